@@ -58,7 +58,7 @@ def _failures(landed: DataFrame, workbooks: DataFrame) -> DataFrame:
     rejected = (
         sheets.check_sheets(grid, REPORTS)
         .where(f"NOT {sheets.ACCEPTED}")
-        .selectExpr("sheet_id AS src_path", "report", "concat(report, ':', status) AS failure")
+        .selectExpr("sheet_id.path AS src_path", "report", "concat(report, ':', status) AS failure")
     )
     # Counting first leaves a run at most one row per report and reason to collect.
     counts = key_counts(match(staged, rejected, ["src_path", "report"]), ["run_id", "failure"], "n")

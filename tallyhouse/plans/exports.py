@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql_text import literal, literal_list
 from tallyhouse.operators import sheets
@@ -26,16 +27,14 @@ def route_by_name(files: DataFrame, specs: Specs, name: str = "file_name") -> Da
     return known.withColumn("report", F.expr(f"explode({routes}[{name}])"))
 
 
-def workbook_grid(workbooks: DataFrame, specs: Specs, sheet_id: str = "path") -> DataFrame:
+def workbook_grid(workbooks: DataFrame, specs: Specs, copy: str = "book_id") -> DataFrame:
     """The grid of the workbooks that belong to one of the specs; no other file is decoded.
 
-    A workbook's ``run_at`` is its modification time. ``sheet_id`` is a SQL expression that tells
-    workbooks apart and orders those with equal times.
+    A workbook's ``run_at`` is its modification time. Its ``sheet_id`` is a struct of its path and
+    of the column ``copy``, since one landed file can, for instance, be staged in several books.
     """
-    routed = route_by_name(workbooks, specs)
-    return scan_workbooks(
-        routed.selectExpr("report", "modified_at AS run_at", f"{sheet_id} AS sheet_id", "content")
-    )
+    identity = ("report", "modified_at AS run_at", f"struct(path, {copy}) AS sheet_id")
+    return scan_workbooks(route_by_name(workbooks, specs).selectExpr(*identity, "content"))
 
 
 class Exports:
@@ -73,10 +72,11 @@ class Exports:
         return sheets.data_rows(self.grid, self.sheets.where(status), self.specs)
 
     def rejected(self) -> DataFrame:
-        """One row per rejected sheet, with its ``reason``."""
+        """One row per rejected ``sheet``, which for a workbook is its path, with the ``reason``."""
+        is_file = isinstance(self.sheets.schema["sheet_id"].dataType, StructType)
         return self.sheets.where(f"NOT {ACCEPTED}").selectExpr(
             "report",
-            "CAST(sheet_id AS STRING) AS sheet",
+            f"{'sheet_id.path' if is_file else 'string(sheet_id)'} AS sheet",
             "run_at",
             "status AS reason",
             "width",

@@ -23,8 +23,7 @@ logger = logging.getLogger(__name__)
 
 def read_exports(workbooks: DataFrame, specs: Specs, store: Store, scratch: Scratch) -> Exports:
     """Decode and check the raw workbooks. The specs of the result have all their column types."""
-    # One landed file can be staged in several books, so its path alone is not an identity.
-    grid = workbook_grid(workbooks.where("area = 'raw'"), specs, "struct(path, book_id)")
+    grid = workbook_grid(workbooks.where("area = 'raw'"), specs)
     if all(kind for spec in specs for kind in spec.types.values()):
         return Exports(scratch.keep(grid.drop("kinds")), specs, scratch)
     grid = scratch.keep(grid)

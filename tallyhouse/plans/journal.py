@@ -10,6 +10,8 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.plans.exports import Exports
 from tallyhouse.sinks.store import Note, Table
@@ -19,23 +21,10 @@ logger = logging.getLogger(__name__)
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
-LOG_SCHEMA = pa.schema(
-    {
-        "run_id": pa.string(),
-        "run_at": pa.timestamp("us"),
-        "report": pa.string(),
-        "mode": pa.string(),
-        "status": pa.string(),
-        "sheets": pa.int64(),
-        "rejected": pa.int64(),
-        "rows_read": pa.int64(),
-        "inserted": pa.int64(),
-        "updated": pa.int64(),
-        "lost": pa.int64(),
-        "rows_after": pa.int64(),
-        "error": pa.string(),
-        "longest_values": pa.map_(pa.string(), pa.int32()),
-    }
+LOG_SCHEMA = (
+    "run_id string, run_at timestamp_ntz, report string, mode string, status string, "
+    "sheets bigint, rejected bigint, rows_read bigint, inserted bigint, updated bigint, "
+    "lost bigint, rows_after bigint, error string, longest_values map<string, int>"
 )
 
 
@@ -107,5 +96,6 @@ class Journal:
         return self.load_log.read().where(F.col("run_id") == run_id)
 
     def _frame(self, results: Sequence[LoadResult]) -> DataFrame:
-        rows = pa.Table.from_pylist([asdict(result) for result in results], LOG_SCHEMA)
-        return self.load_log.spark.createDataFrame(rows)
+        schema = StructType.fromDDL(LOG_SCHEMA)
+        rows = pa.Table.from_pylist(list(map(asdict, results)), to_arrow_schema(schema))
+        return self.load_log.spark.createDataFrame(rows, schema).coalesce(1)

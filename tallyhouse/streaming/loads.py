@@ -42,7 +42,7 @@ def ingest_landing(
         mark = BatchMark.of(files, batch_id)
         workbooks = landed_workbooks(files, folder, checkpoint, batch_id)
         with Scratch(spark) as scratch:
-            grid = workbook_grid(workbooks, specs, "struct(path, place)")
+            grid = workbook_grid(workbooks, specs, copy="place")
             exports = Exports(scratch.keep(grid.drop("kinds")), specs, scratch)
 
             def load_table(spec: LoadSpec) -> None:
