@@ -23,8 +23,12 @@ class Folder:
         """The folder's path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._at("")).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def uri(self) -> str:
-        """The folder's full address, with the scheme of its file system."""
+        """The :meth:`qualified` path, percent-escaped."""
         return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
 
     def create(self) -> None:

@@ -1,6 +1,7 @@
 """JSON text without a schema, strictly by RFC 8259 and entirely inside the JVM.
 
 Spark's variant type is not used: it refuses repeated keys, which are legal and do occur.
+As the RFC allows, the parser has limits: 1,000 levels of nesting and keys of 50,000 characters.
 """
 
 from __future__ import annotations
@@ -8,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql_text import literal
+
+STRING_MARK = "~"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 
 
 def is_json(text: Column) -> Column:
@@ -22,20 +27,16 @@ def is_json(text: Column) -> Column:
     Spark stops reading after the first value and would overlook trailing text. So the text is
     put into an array before its own hash, which the parser only reaches if nothing trails.
     """
-    seal = F.md5(text)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    items = F.from_json(sealed, "array<string>", _STRICT)
     return F.coalesce(F.slice(items, 2, 2) == F.array(seal), F.lit(False))
 
 
-def json_type(text: Column) -> Column:
-    """The type of a valid JSON text: object, array, string, number, boolean or null.
-
-    It also tells the type of a value from :func:`members` or :func:`elements`.
-    """
-    types = F.expr(
-        """map('{', 'object', '[', 'array', '"', 'string',
-               't', 'boolean', 'f', 'boolean', 'n', 'null')"""
-    )
+def json_type(text: Column, string_start: str = '"') -> Column:
+    """The type of a valid JSON text: object, array, string, number, boolean or null."""
+    others = "'{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null'"
+    types = F.expr(f"map({literal(string_start)}, 'string', {others})")
     first = F.regexp_substr(F.coalesce(text, F.lit("null")), F.lit(r"\S"))
     return F.coalesce(types[first], F.lit("number"))
 
@@ -54,16 +55,22 @@ def json_size(text: Column) -> Column:
 
 
 def mark_strings(text: Column) -> Column:
-    """A valid JSON text with an escaped quote put at the start of every string and key.
+    """A valid JSON text with ``STRING_MARK`` put at the start of every string and key.
 
     Spark hands back nested values as text, in which ``"1"`` and ``1`` would look the same.
     """
-    return F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1')
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{STRING_MARK}$1')
+
+
+def marked_type(value: Column) -> Column:
+    """The :func:`json_type` of a value from :func:`members` or :func:`elements`."""
+    return json_type(value, STRING_MARK)
 
 
-def unmarked(string: Column) -> Column:
-    """The original of a key or string that was read from a :func:`mark_strings` text."""
-    return F.substr(string, F.lit(2))
+def unmarked(value: Column) -> Column:
+    """The original text of a key or value from :func:`members` or :func:`elements`."""
+    nested = F.regexp_replace(value, f'"{STRING_MARK}{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2))).otherwise(nested)
 
 
 def members(marked: Column) -> Column:

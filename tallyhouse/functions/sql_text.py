@@ -19,9 +19,14 @@ def quoted_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def as_texts(names: Iterable[str]) -> str:
+    """Columns of any types as one array of text, so that rows of different tables line up."""
+    return f"array({', '.join(f'string({quoted(name)})' for name in names)})"
+
+
 def literal(text: str) -> str:
-    """A Python string as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literal_list(texts: Iterable[str]) -> str:

@@ -40,7 +40,7 @@ def staged_name(rename_to: Column, src_path: Column) -> Column:
 
 
 def standalone_code(text: Column, digits: int = 6) -> Column:
-    """The first run of exactly ``digits`` decimal digits, of any script, outside a word; or null."""
+    """The first run of exactly so many decimal digits, of any script, outside a word; or null."""
     # A look-behind would see only half of a preceding letter from outside the basic plane.
     pattern = rf"(?:^|[^{_WORD_CHARACTERS}])(\p{{Nd}}{{{digits}}})(?![{_WORD_CHARACTERS}])"
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

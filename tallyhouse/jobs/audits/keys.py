@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
-from tallyhouse.functions.sql_text import literal, quoted, quoted_list
-from tallyhouse.jobs.common import backlog
+from tallyhouse.functions.sql_text import as_texts, literal, quoted, quoted_list
+from tallyhouse.jobs.common import typed_backlog
 from tallyhouse.operators.joins import is_complete, lookup, match, union_all
 from tallyhouse.operators.merge import key_counts, last_per_key
+from tallyhouse.operators.sheets import ACCEPTED
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_stored
 from tallyhouse.spec import ORIGIN, STAMP, UPSERT, LoadSpec
 
@@ -49,7 +51,7 @@ def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     An upsert stamps every row it matches, so ``updated_at`` alone does not tell.
     """
     specs = [spec for spec in catalog.REPORTS if spec.mode == UPSERT]
-    exports = backlog(spark, data_dir, specs)
+    exports = typed_backlog(spark, data_dir, specs)
     return union_all(
         _value_changes(exports.batch(spec), read_stored(spark, data_dir, spec), spec)
         for spec in specs
@@ -80,18 +82,17 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def keyed_rows(spec: LoadSpec) -> DataFrame:
         keys = [f"string({quoted(key)}) AS key_{at}" for at, key in enumerate(spec.keys, start=1)]
-        values = ", ".join(f"string({quoted(name)})" for name in spec.value_columns)
-        # Rows are told apart by a digest, so that only keys and 32 bytes are shuffled.
-        digest = f"unhex(sha2(to_json(array({values})), 256)) AS digest"
+        texts = f"{as_texts(spec.value_columns)} AS texts"
         blocks = f"{is_complete(spec.keys)} AS blocks_unique_index"
-        return _labelled(read_stored(spark, data_dir, spec), spec, *keys, blocks, digest)
+        return _labelled(read_stored(spark, data_dir, spec), spec, *keys, blocks, texts)
 
     key = ["report", "key_1", "key_2", "key_3"]
+    rows = union_all(map(keyed_rows, catalog.KEYED_REPORTS))
+    repeated = materialize(key_counts(rows, key, "copies").where("copies > 1").select(*key))
     return (
-        union_all(map(keyed_rows, catalog.KEYED_REPORTS))
+        match(rows, repeated, key, "left_semi")
         .groupBy(*key, "blocks_unique_index")
-        .agg(F.expr("count(*) AS copies"), F.expr("count(DISTINCT digest) AS variants"))
-        .where("copies > 1")
+        .agg(F.expr("count(*) AS copies"), F.expr("count(DISTINCT texts) AS variants"))
         .select(*key, "copies", "variants", "blocks_unique_index")
     )
 
@@ -99,7 +100,7 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored suppliers, customers and products that their newest export no longer holds."""
     specs = [catalog.DIM_SUPPLIER, catalog.DIM_CUSTOMER, catalog.DIM_PRODUCT]
-    exports = backlog(spark, data_dir, specs)
+    exports = typed_backlog(spark, data_dir, specs)
     sightings = []
     for spec in specs:
         key = f"string({quoted(spec.keys[0])}) AS key_value"
@@ -115,7 +116,8 @@ def stale_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(run_at) AS last_exported_at"),
         )
     )
-    accepted = exports.sheets.where("status = 'accepted'")
+    accepted = exports.sheets.where(ACCEPTED)
+    # One row per report.
     newest_runs = accepted.groupBy("report").agg(F.expr("max(run_at) AS newest_run"))
     return (
         match(keys, F.broadcast(newest_runs), ["report"])
@@ -126,7 +128,7 @@ def stale_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running numbers at which an upsert would put another warehouse, supplier or product."""
-    exports = backlog(spark, data_dir, [spec for spec, _ in NUMBERED_REPORTS])
+    exports = typed_backlog(spark, data_dir, [spec for spec, _ in NUMBERED_REPORTS])
     exported = union_all(
         _labelled(exports.batch(spec), spec, "index", f"{code} AS new_code", *ORIGIN)
         for spec, code in NUMBERED_REPORTS
@@ -163,7 +165,8 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     used = union_all(references).where("value IS NOT NULL")
     known = union_all(listings.values()).distinct()
-    orphans = match(key_counts(used, used.columns, "orphan_rows"), known, known.columns, "left_anti")
+    uses = key_counts(used, used.columns, "orphan_rows")
+    orphans = match(uses, known, ["dimension", "value"], "left_anti")
     loosely = F.expr("lower(trim(value)) AS loosely")
     near_matches = known.groupBy("dimension", loosely).agg(F.expr("min(value) AS near_match"))
     matched = lookup(orphans.select("*", loosely), near_matches, ["dimension", "loosely"])

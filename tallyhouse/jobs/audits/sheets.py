@@ -34,7 +34,8 @@ def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = materialize(
         lookup(non_empty, title_rows, SHEET)
         .selectExpr("*", f"posexplode({sheets.column_names(REPORTS)}) AS (at, column_name)")
-        .selectExpr(*SHEET, "at + 1 AS col_no", "column_name", "nvl(get(cells, at), '') AS found_title")
+        .withColumn("found_title", F.expr("coalesce(get(cells, at), '')"))
+        .selectExpr(*SHEET, "at + 1 AS col_no", "column_name", "found_title")
     )
     # These two have at most one row per column of the ten reports, whatever the data.
     usual = (
@@ -71,7 +72,9 @@ def total_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total row against the sum of the lines between it and the total before it."""
     specs = [STOCK_IN, STOCK_OUT]
     exports = backlog(spark, data_dir, specs)
-    position = sheets.per_report(specs, lambda spec: spec.names.index(TOTALLED_COLUMNS[spec.report]))
+    position = sheets.per_report(
+        specs, lambda spec: spec.names.index(TOTALLED_COLUMNS[spec.report])
+    )
     amount = typed_value(f"get(cells, {position})", CellType.DECIMAL)
 
     marked = sheets.skip_header(exports.grid, specs).where(sheets.is_total_row(specs))
@@ -99,7 +102,7 @@ def total_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def misfit_cell_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every cell that does not fit its column to ``quarantined_cells``, with what it causes."""
+    """Write every cell that does not fit its column to ``quarantined_cells``, with its effect."""
     rows = backlog(spark, data_dir).data_rows(sheets.WELL_FORMED)
     misfits = sheets.misfit_columns(REPORTS, lenient_too=True)
     cells = rows.selectExpr("*", f"explode({misfits}) AS misfit").selectExpr(
@@ -123,7 +126,9 @@ def snapshot_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFra
     snapshots = (
         runs_of(exports.sheets)
         .where("rejected = 0")
-        .selectExpr("run_at", f"lag(run_at) {in_order} AS before", f"lead(run_at) {in_order} AS after")
+        .selectExpr(
+            "run_at", f"lag(run_at) {in_order} AS before", f"lead(run_at) {in_order} AS after"
+        )
     )
     # A balance is the new side of one comparison and the old side of the next.
     sides = """inline(array(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,13 @@ JOIN_COLUMNS = (
 )
 
 
-def _per_column(rows: DataFrame, spec: LoadSpec, aggregates: dict[str, str]) -> DataFrame:
-    """One row per column, from one pass over a table that evaluates each column's aggregates."""
-    columns = [f"struct({literal(name)} AS column_name, {sql})" for name, sql in aggregates.items()]
+def _per_column(
+    rows: DataFrame, spec: LoadSpec, names: Sequence[str], aggregates: Callable[[str], str]
+) -> DataFrame:
+    """One row per named column with its SQL ``aggregates``, all from one pass over the table."""
+    columns = [
+        f"struct({literal(name)} AS column_name, {aggregates(quoted(name))})" for name in names
+    ]
     totals = rows.selectExpr(f"array({', '.join(columns)}) AS columns")
     return totals.selectExpr(f"{literal(spec.report)} AS table_name", "inline(columns)")
 
@@ -42,11 +48,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         """
 
     return union_all(
-        _per_column(
-            read_stored(spark, data_dir, spec),
-            spec,
-            {name: profile(quoted(name)) for name in spec.table_schema.names},
-        )
+        _per_column(read_stored(spark, data_dir, spec), spec, spec.table_schema.names, profile)
         for spec in REPORTS
         if spec not in LOOKUPS
     )
@@ -63,7 +65,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"count(*) AS row_count, approx_top_k({column}, 200, 4096) AS frequent"
 
     candidates = union_all(
-        _per_column(read_stored(spark, data_dir, spec), spec, {name: frequent(name) for name in names})
+        _per_column(read_stored(spark, data_dir, spec), spec, names, frequent)
         for spec, names in JOIN_COLUMNS
     )
     return (
@@ -74,7 +76,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly quantiles of purchase quantities, prices and values, to within 0.01 percent in rank."""
+    """Monthly quantiles of purchase quantities, prices and values, within 0.01 percent in rank."""
     group = ["month", "column_name"]
     amounts = (
         read_stored(spark, data_dir, STOCK_IN)
@@ -87,7 +89,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = (
         amounts.groupBy(*group)
         .agg(F.expr("count(*) AS n"), quantiles.alias("quantiles"))
-        .selectExpr(*group, "n", f"inline(arrays_zip(array{PERCENTS}, quantiles)) AS (percent, estimate)")
+        .selectExpr("*", f"inline(arrays_zip(array{PERCENTS}, quantiles)) AS (percent, estimate)")
     )
     # The sketch works on doubles, which cannot hold 20 digits, so a second pass finds the amounts
     # themselves. There are twelve estimates per calendar month, however large the table is.

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import LOOKUPS, REPORTS
 from tallyhouse.operators.sheets import Specs
-from tallyhouse.plans.exports import Exports
+from tallyhouse.plans.exports import Exports, TypedExports
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.tables import read_stored, read_table, table_path
+from tallyhouse.sources.tables import has_table, read_stored, read_table, table_path
 from tallyhouse.spec import LoadSpec
 from tallyhouse.threads import side_by_side
 
@@ -26,14 +26,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def open_warehouse(
     spark: SparkSession, data_dir: str, specs: Specs = (), output_dir: str | None = None
 ) -> Warehouse:
-    """A warehouse in which the specs' tables, unless they exist, start as the data folder's."""
+    """A warehouse with the specs' tables. New ones start with the data folder's rows, if any."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
 
     def start_table(spec: LoadSpec) -> None:
         table = warehouse.table(spec.table_name)
         if table.schema() is not None:
             return
-        if spec in LOOKUPS:
+        if not has_table(spark, data_dir, "dim_lookups" if spec in LOOKUPS else spec.report):
+            table.create(spec.table_schema)
+        elif spec in LOOKUPS:
             table.replace(read_stored(spark, data_dir, spec))
         else:
             table.create(spec.table_schema, [table_path(data_dir, spec.report)])
@@ -44,9 +46,17 @@ def open_warehouse(
 
 def backlog(spark: SparkSession, data_dir: str, specs: Specs = REPORTS) -> Exports:
     """The exported sheets of these reports that wait in ``sheet_rows``."""
-    return Exports(read_table(spark, data_dir, "sheet_rows"), specs)
+    return Exports(read_table(spark, data_dir, "sheet_rows"), specs, Scratch(spark))
+
+
+def typed_backlog(
+    spark: SparkSession, data_dir: str, specs: Specs, scratch: Scratch | None = None
+) -> Exports:
+    """The :func:`backlog`, typed once, for work that reads several batches or one several times."""
+    grid = read_table(spark, data_dir, "sheet_rows")
+    return TypedExports(grid, specs, scratch or Scratch(spark))
 
 
 def backlog_batch(spark: SparkSession, data_dir: str, spec: LoadSpec) -> DataFrame:
-    """The typed rows of one report's accepted sheets in the backlog, from all runs."""
+    """One report's typed rows from the :func:`backlog`, for work that reads them once."""
     return backlog(spark, data_dir, [spec]).batch(spec)

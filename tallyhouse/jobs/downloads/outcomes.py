@@ -38,7 +38,7 @@ def download_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per download run, the files that landed and could be staged, and those a load would reject."""
+    """Per download run, the files that landed, those that can be staged, and the rejected ones."""
     downloads = read_table(spark, data_dir, "downloads")
     workbooks = read_workbooks(spark, data_dir)
     newest = last_per_key(staging.landed_entries(downloads), ["run_id", *staging.TARGET], ["seq"])
@@ -62,7 +62,8 @@ def _failures(landed: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
     # Counting first leaves a run at most one row per report and reason to collect.
     counts = key_counts(match(staged, rejected, ["src_path", "report"]), ["run_id", "failure"], "n")
-    listed = "transform(sort_array(collect_list(struct(failure, n))), f -> array_repeat(f.failure, int(f.n)))"
+    kinds = "sort_array(collect_list(struct(failure, n)))"
+    listed = f"flatten(transform({kinds}, kind -> array_repeat(kind.failure, int(kind.n))))"
     return counts.groupBy("run_id").agg(
-        F.expr("sum(n) AS failures"), F.expr(f"array_join(flatten({listed}), ',') AS failed_reports")
+        F.expr("sum(n) AS failures"), F.expr(f"array_join({listed}, ',') AS failed_reports")
     )

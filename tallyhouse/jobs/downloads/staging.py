@@ -26,7 +26,7 @@ def latest_file_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the downloads. Gives each staged file's source, size, MD5 and whether it replaces one."""
+    """Stage the downloads; gives each file's source, size and MD5, and whether it replaces one."""
     workbooks = read_workbooks(spark, data_dir)
     warehouse = open_warehouse(spark, data_dir, (), output_dir)
     staged = staging.stage(read_table(spark, data_dir, "downloads"), workbooks, warehouse)

@@ -16,6 +16,7 @@ from tallyhouse.catalog import DIM_PRODUCT, REPORTS, STOCK_IN
 from tallyhouse.functions.sql_text import time_literal
 from tallyhouse.functions.values import holds_value
 from tallyhouse.operators.joins import lookup, match
+from tallyhouse.operators.merge import key_counts
 from tallyhouse.operators.sheets import SHEET
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.tables import read_stored, read_table
@@ -55,21 +56,23 @@ def learn_short_delivery(
     past, new = lines.where("is_past"), lines.where("NOT is_past")
     with Scratch(spark) as scratch:
         records, found = scratch.keep_measured(
-            past.groupBy("supplier_code").agg(F.expr("sum(label) AS short"), F.expr("count(*) AS n")),
+            past.groupBy("supplier_code").agg(
+                F.expr("sum(label) AS short"), F.expr("count(*) AS n")
+            ),
             rate="sum(short) / sum(n)",
         )
         rate = found["rate"]
         if rate in (None, 0, 1):
             scored = new.withColumn("score", F.lit(0.5 if rate is None else rate))
         else:
-            chance = _fit_chance(_with_risk_factors(past, records, rate))
+            chance = _fit_chance(_with_risk_factors(past, records, rate), scratch)
             scored = _with_risk_factors(new, records, rate).withColumn("score", chance)
         result = scored.selectExpr(*STOCK_IN.keys, "order_date", "label = 1 AS is_short", "score")
         result, found = Scratch(spark).keep_measured(result, rows="count(*)")
     if found["rows"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         area = evaluator.evaluate(result.selectExpr("score", "double(is_short) AS label"))
-        logger.info("short deliveries: area under the ROC curve %.3f on %d lines", area, found["rows"])
+        logger.info("short deliveries: area under the ROC curve %.3f on the scored lines", area)
     return result
 
 
@@ -85,11 +88,17 @@ def _with_risk_factors(lines: DataFrame, records: DataFrame, overall_rate: float
     )
 
 
-def _fit_chance(lines: DataFrame) -> Column:
-    """Fit a logistic regression and give its prediction as a plain column expression."""
+def _fit_chance(lines: DataFrame, scratch: Scratch) -> Column:
+    """Fit a logistic regression and give its prediction as a plain column expression.
+
+    Lines with nearly equal factors are counted first, so that the iterations run over a weighted
+    summary and the lines are read only once.
+    """
     factors = ["supplier_odds", "size", "lead", "haste"]
-    examples = VectorAssembler(inputCols=factors, outputCol="features").transform(lines)
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
+    rounded = lines.selectExpr("label", *(f"rint({name} * 20) / 20 AS {name}" for name in factors))
+    summary = scratch.keep(key_counts(rounded, rounded.columns, "lines"))
+    examples = VectorAssembler(inputCols=factors, outputCol="features").transform(summary)
+    model = LogisticRegression(weightCol="lines", regParam=1e-4, tol=1e-4).fit(examples)
     terms = [F.col(name) * float(weight) for name, weight in zip(factors, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -147,7 +156,8 @@ def learn_report_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     last_run = grid.agg(F.expr("max(run_at) AS run_at"), F.expr("true AS is_last"))
     examples = match(described, F.broadcast(last_run), ["run_at"], "left")
-    classified = _classify(examples.withColumnRenamed("report", "known"), "is_last IS NULL", "reports")
+    examples = examples.withColumnRenamed("report", "known")
+    classified = _classify(examples, "is_last IS NULL", "report kinds")
     return classified.selectExpr("sheet_id", "known AS report", "predicted AS predicted_report")
 
 
@@ -164,7 +174,9 @@ def _classify(examples: DataFrame, is_training: str, subject: str) -> DataFrame:
                 NaiveBayes(smoothing=0.01),
             ]
             labels, hashing, model = Pipeline(stages=stages).fit(examples.where(is_training)).stages
-            naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+            naming = IndexToString(
+                inputCol="prediction", outputCol="predicted", labels=labels.labels
+            )
             scored = naming.transform(model.transform(hashing.transform(others)))
         else:
             scored = others.withColumn("predicted", F.expr("string(NULL)"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import DIM_CUSTOMER, DIM_SUPPLIER, STOCK_IN, STOCK_REMAINING
 from tallyhouse.functions.sql_text import quoted_list, time_literal
-from tallyhouse.jobs.common import LOAD_TIME, backlog, backlog_batch, open_warehouse
+from tallyhouse.jobs.common import LOAD_TIME, backlog, backlog_batch, open_warehouse, typed_backlog
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import is_complete, match
 from tallyhouse.plans.ingest import load_exports
@@ -28,7 +28,8 @@ logger = logging.getLogger(__name__)
 
 def _purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The purchase lines of the backlog, and the stored ones."""
-    return backlog_batch(spark, data_dir, STOCK_IN), read_stored(spark, data_dir, STOCK_IN)
+    batch = typed_backlog(spark, data_dir, [STOCK_IN]).batch(STOCK_IN)
+    return batch, read_stored(spark, data_dir, STOCK_IN)
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def append_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Add the purchase lines with new keys. Stored rows are neither changed nor rewritten."""
     table = open_warehouse(spark, data_dir, [STOCK_IN], output_dir).table(STOCK_IN.table_name)
     with Scratch(spark) as scratch:
-        batch = scratch.keep(backlog_batch(spark, data_dir, STOCK_IN).drop(*ORIGIN))
+        batch = typed_backlog(spark, data_dir, [STOCK_IN], scratch).batch(STOCK_IN).drop(*ORIGIN)
         inserted = table.append(merge.new_rows(batch, table.read(), STOCK_IN.keys))
     logger.info("%s: %d rows inserted", STOCK_IN.report, inserted)
     return table.read()
@@ -116,8 +117,9 @@ def _load_backlog(
     warehouse: Warehouse, data_dir: str, spec: LoadSpec, load_time: datetime
 ) -> DataFrame:
     """Load a report's whole backlog as one load, and read its table back."""
-    exports = backlog(warehouse.spark, data_dir, [spec])
-    load_exports(exports, warehouse, Journal(warehouse), Run(load_time))
+    with Scratch(warehouse.spark) as scratch:
+        exports = typed_backlog(warehouse.spark, data_dir, [spec], scratch)
+        load_exports(exports, warehouse, Journal(warehouse), Run(load_time))
     return warehouse.table(spec.table_name).read()
 
 
@@ -161,7 +163,8 @@ def merge_conflict(
     stored = table.read()
     with Scratch(spark) as scratch:
         repeated = scratch.keep(merge.repeated_keys(stored, spec.keys))
-        warehouse.table("stock_in_set_aside").append(match(stored, repeated, spec.keys, "left_semi"))
+        set_aside = match(stored, repeated, spec.keys, "left_semi")
+        warehouse.table("stock_in_set_aside").append(set_aside)
         table.replace(match(stored, repeated, spec.keys, "left_anti"))
     return _load_backlog(warehouse, data_dir, spec, load_time)
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import REPORTS, STOCK_IN
-from tallyhouse.jobs.common import open_warehouse
-from tallyhouse.plans.exports import Exports
-from tallyhouse.plans.journal import Journal
+from tallyhouse.jobs.common import open_warehouse, typed_backlog
+from tallyhouse.plans.journal import LOG_COUNTS, Journal
 from tallyhouse.plans.load import Run
 from tallyhouse.plans.replay import Backlog
 from tallyhouse.scratch import Scratch
@@ -20,8 +19,7 @@ def replay_backlog_upserts(
     """The purchase table as loading each missed run in turn would leave it, in one merge."""
     warehouse = open_warehouse(spark, data_dir, [STOCK_IN], output_dir)
     with Scratch(spark) as scratch:
-        exports = Exports(read_table(spark, data_dir, "sheet_rows"), [STOCK_IN], scratch)
-        Backlog(exports, warehouse, scratch).catch_up()
+        Backlog(typed_backlog(spark, data_dir, [STOCK_IN], scratch), warehouse).catch_up()
     return warehouse.table(STOCK_IN.table_name).read()
 
 
@@ -31,13 +29,12 @@ def replay_backlog_log(
     """Catch all ten tables up, and return the load log: one row per missed run and report."""
     warehouse = open_warehouse(spark, data_dir, REPORTS, output_dir)
     journal, run_id = Journal(warehouse), Run().run_id
-    grid = read_table(spark, data_dir, "sheet_rows")
+    run_times = read_table(spark, data_dir, "sheet_rows").select("run_at").distinct()
     with Scratch(spark) as scratch:
-        exports = Exports(grid, REPORTS, scratch)
+        exports = typed_backlog(spark, data_dir, REPORTS, scratch)
         journal.report_rejected(exports, run_id)
-        missed = Backlog(exports, warehouse, scratch)
-        log = missed.load_log(grid.select("run_at").distinct())
+        missed = Backlog(exports, warehouse)
+        log = scratch.keep(missed.load_log(run_times))
         missed.catch_up()
         journal.log_rows(log, run_id)
-    counts = ("sheets", "rejected", "rows_read", "inserted", "updated", "lost", "rows_after")
-    return journal.rows_of(run_id).selectExpr("run_at", "report", "status", *counts)
+    return journal.rows_of(run_id).selectExpr("run_at", "report", "status", "sheets", *LOG_COUNTS)

@@ -7,6 +7,7 @@ reason in the table ``rejected_sheets``, and row counts are logged. ``options``
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import catalog
 from tallyhouse.jobs.common import LOAD_TIME, open_warehouse
-from tallyhouse.plans.ingest import load_exports, load_workbooks, read_exports
+from tallyhouse.plans.ingest import load_exports, read_exports
 from tallyhouse.plans.journal import Journal
 from tallyhouse.plans.load import Run
 from tallyhouse.scratch import Scratch
@@ -33,9 +34,13 @@ def load_table(
     """Run any spec. A table of the ten reports starts with its stored rows, another one empty."""
     stored = [known for known in catalog.REPORTS if known.table_name == spec.table_name]
     warehouse = open_warehouse(spark, data_dir, stored, output_dir)
-    workbooks = read_workbooks(spark, data_dir)
-    load_workbooks(workbooks, [spec], warehouse, Journal(warehouse), Run(load_time))
-    return warehouse.table(spec.table_name).read()
+    table = warehouse.table(spec.table_name)
+    with Scratch(spark) as scratch:
+        exports = read_exports(read_workbooks(spark, data_dir), [spec], warehouse, scratch)
+        load_exports(exports, warehouse, Journal(warehouse), Run(load_time))
+    if table.schema() is None:
+        return spark.createDataFrame([], exports.specs[0].table_schema)
+    return table.read()
 
 
 def load_dim_measurement_unit(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -122,6 +127,16 @@ def load_with_custom_spec(spark: SparkSession, data_dir: str, **options: Any) ->
     return load_table(spark, data_dir, SUPPLIERS_BY_CODE, **options)
 
 
+def load_with_inferred_types(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """The exported customers in a new table, from a spec that gives nothing but column names.
+
+    Each column takes the narrowest type that all its cells have, so no value can misfit.
+    """
+    known = catalog.DIM_CUSTOMER
+    spec = replace(known, report="exported_customers", columns=known.names, stamped=False)
+    return load_table(spark, data_dir, spec, **options)
+
+
 def load_same_exports_twice(
     spark: SparkSession,
     data_dir: str,

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import match
+from tallyhouse.operators.spread import spread
 from tallyhouse.sources.mail import with_text_and_code
 from tallyhouse.sources.tables import read_table
 
+_DECODE_TASK_BYTES = 64 << 10
+
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    """Decode on all cores, shuffling only an archive that is too small to occupy them as it is."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        messages = messages.repartition(cores, "mailbox", "seq")
-    return with_text_and_code(messages)
+    return with_text_and_code(spread(messages, _DECODE_TASK_BYTES, "mailbox", "seq"))
 
 
 def mime_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:

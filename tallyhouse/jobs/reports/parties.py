@@ -39,7 +39,10 @@ def party_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parties = rows.select("role", "code", "node").distinct()
     return lookup(parties, match(linked, clusters, ["component"]), ["node"]).selectExpr(
-        "role", "code", "nvl(cluster_id, node) AS cluster_id", "nvl(cluster_size, 1) AS cluster_size"
+        "role",
+        "code",
+        "coalesce(cluster_id, node) AS cluster_id",
+        "coalesce(cluster_size, 1) AS cluster_size",
     )
 
 

@@ -89,7 +89,10 @@ def bill_of_materials_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _recipes(spark, data_dir)
     made = links.selectExpr("source AS target", "true AS has_recipe").distinct()
     return lookup(graph.shortest_paths(links), made, ["target"]).selectExpr(
-        "source AS product_code", "target AS material_code", "depth", "has_recipe IS NULL AS is_base"
+        "source AS product_code",
+        "target AS material_code",
+        "depth",
+        "has_recipe IS NULL AS is_base",
     )
 
 
@@ -110,6 +113,7 @@ def base_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     needs = graph.weights_to_leaves(links).withColumn("loops", F.expr("target IS NULL"))
     return (
         lookup(demand, needs, ["source"])
-        .groupBy(F.expr("nvl(target, source) AS good_code"), F.expr("if(loops, 'loop', 'base') AS state"))
+        .withColumn("good_code", F.expr("coalesce(target, source)"))
+        .groupBy("good_code", F.expr("if(loops, 'loop', 'base') AS state"))
         .agg(F.expr("sum(demand * nvl(weight, 1)) AS quantity"))
     )

@@ -44,9 +44,13 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook would be accepted by the report that has its name, and its extent."""
     reports = literal_list(name for spec in REPORTS for name in (spec.file_name, spec.report))
     files = read_workbooks(spark, data_dir).selectExpr(
-        f"map({reports})[file_name] AS report", "modified_at AS run_at", "path AS sheet_id", "content"
+        f"map({reports})[file_name] AS report",
+        "modified_at AS run_at",
+        "path AS sheet_id",
+        "content",
     )
-    facts = Scratch(spark).keep(sheets.row_facts(scan_workbooks(files), REPORTS))
+    facts = sheets.row_facts(scan_workbooks(files), REPORTS)
+    facts = Scratch(spark).keep(facts.drop("cells", "kinds"))
     verdicts = sheets.verdicts(facts, REPORTS)
     data_rows = sheets.skip_footer(facts.where("is_data"), verdicts, REPORTS)
     counts = key_counts(data_rows, ["sheet_id"], "data_rows")

@@ -26,7 +26,8 @@ REPORT_LAYOUTS = " UNION ALL ".join(
 @cache
 def _sources() -> dict[str, str]:
     files = sorted(Path(__file__).parent.rglob("*.sql"))
-    return {"report_layouts": REPORT_LAYOUTS} | {file.stem: file.read_text("utf-8") for file in files}
+    texts = {file.stem: file.read_text("utf-8") for file in files}
+    return {"report_layouts": REPORT_LAYOUTS, **texts}
 
 
 def _needed_by(name: str) -> list[str]:

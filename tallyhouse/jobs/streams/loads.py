@@ -21,7 +21,8 @@ def stream_landing_ingest(
     warehouse = open_warehouse(spark, data_dir, KEYED_REPORTS, output_dir)
     backfill = Backfill(spark)
     backfill.of_workbooks(read_workbooks(spark, data_dir).where("area = 'raw'"))
-    backfill.run(ingest_landing, spark, backfill.inbox, KEYED_REPORTS, warehouse, Journal(warehouse))
+    journal = Journal(warehouse)
+    backfill.run(ingest_landing, spark, backfill.inbox, KEYED_REPORTS, warehouse, journal)
     return warehouse.table(STOCK_IN.table_name).read()
 
 

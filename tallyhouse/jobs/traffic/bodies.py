@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import json_text
 from tallyhouse.jobs.common import open_warehouse
 from tallyhouse.operators import flatten, traffic
+from tallyhouse.operators.spread import spread
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.tables import read_table
 
+_PARSE_TASK_BYTES = 128 << 10
+
+
+def _json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = traffic.json_responses(read_table(spark, data_dir, "http_events"))
+    return spread(responses, _PARSE_TASK_BYTES)
+
 
 def parse_json_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type and size of every response body, and whether it carries an access token."""
@@ -39,10 +47,10 @@ def api_body_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields and types that each endpoint returns, with when they were seen."""
     members = json_text.members(json_text.mark_strings(F.col("body")))
     fields = (
-        traffic.json_responses(read_table(spark, data_dir, "http_events"))
+        _json_responses(spark, data_dir)
         .select("event_id", "ts", traffic.endpoint(), F.posexplode(members).alias("at", "member"))
         .withColumn("field", json_text.unmarked(F.col("member.key")))
-        .withColumn("json_type", json_text.json_type(F.col("member.value")))
+        .withColumn("json_type", json_text.marked_type(F.col("member.value")))
         .groupBy("event_id", "ts", "endpoint", "field")
         .agg(F.expr("max_by(json_type, at) AS json_type"))
     )
@@ -60,7 +68,7 @@ def api_bodies_to_tables(
     :func:`endpoint_table` cuts out one endpoint's own table. A record that mentions an access
     token has all its text masked.
     """
-    responses = traffic.json_responses(read_table(spark, data_dir, "http_events"))
+    responses = _json_responses(spark, data_dir)
     bodies = responses.select(traffic.endpoint(), "event_id", "ts", "status", "body").distinct()
     secret = f"exists(fields, f -> concat(f.path, ' ', f.text) RLIKE '(?i){traffic.TOKEN_KEY}')"
     masked = "struct(f.path, if(f.is_string, '***', f.text) AS text, f.is_string)"

@@ -49,7 +49,8 @@ def jsonl_append(
     log = f"{output_folder(spark, output_dir)}/requests"
     requests = traffic.with_log_fields(traffic.api_events(_events(spark, data_dir), "request"))
     for comparison in ("<", ">="):
-        append_jsonl(requests.where(f"ts {comparison} {time_literal(split_at)}").select(*fields), log)
+        part = requests.where(f"ts {comparison} {time_literal(split_at)}")
+        append_jsonl(part.select(*fields), log)
     return read_jsonl(spark, log, ", ".join(f"{name} string" for name in fields))
 
 

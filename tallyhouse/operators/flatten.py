@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import elements, mark_strings, members, unmarked
+from tallyhouse.functions.json_text import STRING_MARK, elements, mark_strings, members, unmarked
 from tallyhouse.functions.sql_text import literal, literal_list, quoted
 from tallyhouse.functions.values import CellType, typed_value
 
@@ -26,20 +26,24 @@ def json_records(bodies: DataFrame) -> DataFrame:
     ``text`` and whether it ``is_string``. Nothing is shuffled.
     """
     carried = [name for name in bodies.columns if name != "body"]
-    is_array = F.expr("filter(leaves, leaf -> startswith(leaf.value, '['))")
+    arrays = F.expr("filter(leaves, leaf -> startswith(leaf.value, '['))")
     around = F.expr("filter(leaves, leaf -> NOT startswith(leaf.value, '['))")
-    items = F.flatten(F.transform(is_array, _items))
-    typed = """transform(filter(leaves, leaf -> leaf.value IS NOT NULL), leaf -> struct(
-        substr(leaf.path, 2) AS path,
-        if(startswith(leaf.value, '"'), substr(leaf.value, 2), leaf.value) AS text,
-        startswith(leaf.value, '"') AS is_string
-    ))"""
+    items = F.flatten(F.transform(arrays, _items))
+    leaves = F.filter(F.concat("around", _leaves(F.col("item"))), lambda n: n.value.isNotNull())
     return (
         bodies.withColumn("leaves", _leaves(_node(F.lit(""), _root(F.col("body")))))
         .select(*carried, around.alias("around"), items.alias("items"))
         .selectExpr(*carried, "around", "posexplode_outer(items) AS (at, item)")
-        .withColumn("leaves", F.concat("around", _leaves(F.col("item"))))
-        .selectExpr(*carried, "coalesce(at, 0) + 1 AS record_no", f"{typed} AS fields")
+        .withColumn("fields", F.transform(leaves, _field))
+        .selectExpr(*carried, "coalesce(at, 0) + 1 AS record_no", "fields")
+    )
+
+
+def _field(leaf: Column) -> Column:
+    return F.struct(
+        F.substr(leaf.path, F.lit(2)).alias("path"),
+        unmarked(leaf.value).alias("text"),
+        leaf.value.startswith(STRING_MARK).alias("is_string"),
     )
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import quoted
 
 
-def match(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the key columns of ``rows``."""
+def match(
+    rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
+    """Join on ``keys``, null equal to null, and the SQL condition ``also``. Keys appear once."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = rows.join(keyed.withColumnsRenamed(aliases), F.expr(condition), how)
+    equal = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    joined = rows.join(keyed.withColumnsRenamed(aliases), F.expr(f"{equal} AND {also}"), how)
     return joined.drop(*aliases.values())
 
 

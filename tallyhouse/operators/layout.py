@@ -36,11 +36,12 @@ def propose_layouts(grid: DataFrame, scratch: Scratch) -> DataFrame:
     rows = grid.where("row_no > 0").withColumn(
         "filled", F.expr(f"size(filter(cells, cell -> {holds_value('cell')}))")
     )
-    titled = match(rows, scratch.keep(_title_rows(rows)), ["sheet_id"]).where("row_no > header_rows")
+    titled = match(rows, scratch.keep(_title_rows(rows)), ["sheet_id"], also="row_no > header_rows")
     frames = scratch.keep(_frames(titled))
     data = scratch.keep(
         match(rows, frames.drop("titles"), ["sheet_id"])
-        .where(f"row_no > header_rows AND row_no <= last_data_row AND filled > 0 AND NOT {_IS_TOTAL}")
+        .where("row_no > header_rows AND row_no <= last_data_row")
+        .where(f"filled > 0 AND NOT {_IS_TOTAL}")
         .transform(normalize_nulls)
         .select("sheet_id", "cells", "kinds")
     )
@@ -78,14 +79,15 @@ def _title_rows(rows: DataFrame) -> DataFrame:
 
 def _frames(rows: DataFrame) -> DataFrame:
     """Where the data ends. Below it are only totals and rows with a single remark."""
+    is_data = f"filled >= least(2, size(titles)) AND NOT {_IS_TOTAL}"
     ends = rows.groupBy("sheet_id", "header_rows", "titles").agg(
         F.expr("max(row_no) AS last_row"),
-        F.expr(f"max(row_no) FILTER (WHERE filled >= least(2, size(titles)) AND NOT {_IS_TOTAL}) AS last_data_row"),
+        F.expr(f"max(row_no) FILTER (WHERE {is_data}) AS last_data_row"),
         F.expr(f"min(row_no) FILTER (WHERE {_IS_TOTAL}) AS first_total_row"),
         F.expr(f"max(row_no) FILTER (WHERE {_IS_TOTAL}) AS last_total_row"),
     )
-    # Subtotals above the last total are no part of the footer; the next export may have none.
-    footer_start = "greatest(last_data_row + 1, last_total_row)"
+    # A footer is cut whatever it holds, so totals above the last row are left to their marker.
+    footer_start = "greatest(last_data_row + 1, last_total_row + int(last_total_row < last_row))"
     return ends.where("last_data_row IS NOT NULL").selectExpr(
         "sheet_id",
         "header_rows",
@@ -107,9 +109,11 @@ def _columns(data: DataFrame, frames: DataFrame) -> DataFrame:
 
     # Digits stored as text, such as phone numbers, stay text.
     is_number = f"avg(int(kind = 'n')) > 0.5 AND {mostly(fits(CellType.DECIMAL))}"
+    # Amounts that happen to be whole may have fractions next time; only a running number will not.
+    counts_rows = "at = 0 AND NOT bool_or(contains(value, '.'))"
     kind = f"""CASE
         WHEN {mostly(fits(CellType.TIMESTAMP))} THEN 'ts'
-        WHEN {is_number} THEN if(bool_or(contains(value, '.')), 'dec', 'bigint')
+        WHEN {is_number} THEN if({counts_rows}, 'bigint', 'dec')
         WHEN bool_and(kind = 'b') THEN 'boolean'
         ELSE 'string'
     END"""
@@ -124,10 +128,11 @@ def _columns(data: DataFrame, frames: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(at, kind))) AS types"))
     )
     words = r"btrim(regexp_replace(lower(title), '[^\\p{L}\\p{M}\\p{N}]+', '_'), '_')"
+    plain = f"coalesce(nullif({words}, ''), 'column')"
     unique = "if(array_position(names, name) = at + 1, name, concat(name, '_', at + 1))"
     return (
         match(frames, types, ["sheet_id"])
-        .withColumn("names", F.expr(f"transform(titles, title -> nvl(nullif({words}, ''), 'column'))"))
+        .withColumn("names", F.expr(f"transform(titles, title -> {plain})"))
         .selectExpr(
             "* EXCEPT (titles, names, types)",
             f"transform(names, (name, at) -> {unique}) AS column_names",
@@ -147,13 +152,16 @@ def _keys(data: DataFrame) -> DataFrame:
         for size in range(1, MAX_KEY_COLUMNS + 1)
         for positions in combinations(range(KEY_SEARCH_COLUMNS), size)
     )
-    eligible = f"filter(array({choices}), key -> forall(key, at -> get(column_types, at) = 'string'))"
+    all_text = "forall(key, at -> get(column_types, at) = 'string')"
+    eligible = f"filter(array({choices}), key -> {all_text})"
     values = "xxhash64(transform(key, at -> coalesce(get(cells, at), '')))"
     shares = (
         data.selectExpr("sheet_id", "cells", f"explode_outer({eligible}) AS key")
         .selectExpr("sheet_id", "key", f"if(key IS NULL, NULL, {values}) AS value")
         .groupBy("sheet_id", "key")
-        .agg(F.expr("count(*) AS data_rows"), F.expr("count(DISTINCT value) / count(*) AS key_share"))
+        .agg(
+            F.expr("count(*) AS data_rows"), F.expr("count(DISTINCT value) / count(*) AS key_share")
+        )
     )
     cost = f"struct({KEY_COLUMN_COST} * size(key) - key_share, key)"
     best = F.expr(f"min_by(struct(key, key_share, data_rows), {cost}) AS best")

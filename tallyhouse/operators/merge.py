@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted, quoted_list
 from tallyhouse.operators.joins import is_complete, lookup, match, union_all
+from tallyhouse.operators.spread import input_bytes
 from tallyhouse.spec import ORIGIN, STAMP, LoadSpec
 
 ACTION = "_action"
@@ -30,7 +31,14 @@ STORED_ROWS = "_stored_rows"
 
 IS_INSERT = f"{ACTION} = 'insert'"
 IS_UPDATE = f"{ACTION} = 'update'"
-IS_LOST = f"{ACTION} = 'lost'"
+
+# SQL aggregates over a change set that count batch rows. Lost rows count as updated too.
+ROW_COUNTS = {
+    "rows_read": f"coalesce(sum({BATCH_ROWS}), 0)",
+    "inserted": f"count_if({IS_INSERT})",
+    "updated": f"coalesce(sum({BATCH_ROWS}), 0) - count_if({IS_INSERT})",
+    "lost": f"coalesce(sum(if({ACTION} = 'lost', {BATCH_ROWS}, 0)), 0)",
+}
 
 
 def key_counts(rows: DataFrame, keys: Sequence[str], name: str = STORED_ROWS) -> DataFrame:
@@ -59,12 +67,15 @@ def last_per_key(
 
 
 def stored_matches(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The :func:`key_counts` of the stored keys that occur in the batch.
+    """The :func:`key_counts` of at least those stored keys that occur in the batch.
 
-    Filtering comes before counting, so a small batch never shuffles the keys of a large table.
+    A table that is larger than the batch is first filtered by the batch's keys. While these can
+    be broadcast, no other key of the table is shuffled.
     """
-    wanted = batch.selectExpr(*map(quoted, keys)).distinct()
-    return key_counts(match(stored, wanted, keys, "left_semi"), keys)
+    if input_bytes(stored) > input_bytes(batch):
+        wanted = batch.selectExpr(*map(quoted, keys)).distinct()
+        stored = match(stored, wanted, keys, "left_semi")
+    return key_counts(stored, keys)
 
 
 def with_stored_rows(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -61,7 +61,11 @@ def as_of(
     point = [*keys, time]
     known = history.where(is_complete([*point, value])).select(*point, value)
     asked = rows.where(is_complete(point)).select(*point)
-    points = union_all([known, asked]).groupBy(*point).agg(F.max(value).alias(value))
+    points = (
+        union_all([known, asked])
+        .groupBy(*point)
+        .agg(F.max(value).alias(value), F.expr(f"bool_or({value} IS NULL) AS _asked"))
+    )
     answered = running(
         points,
         keys,
@@ -70,7 +74,7 @@ def as_of(
         aggregate="max",
         value=f"if({value} IS NULL, NULL, struct({time}, {value}))",
     )
-    return lookup(rows, answered.selectExpr(*point, "running AS latest"), point)
+    return lookup(rows, answered.where("_asked").selectExpr(*point, "running AS latest"), point)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

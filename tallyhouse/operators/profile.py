@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import literal, quoted
+from tallyhouse.functions.sql_text import quoted
 from tallyhouse.functions.values import CellType, typed_value
 from tallyhouse.operators import sheets
 from tallyhouse.spec import LoadSpec
@@ -58,7 +58,7 @@ def with_inferred_types(spec: LoadSpec, grid: DataFrame) -> LoadSpec:
     return replace(spec, columns=columns)
 
 
-def longest_values(columns: Sequence[str]) -> str:
-    """A SQL aggregate: a JSON object of the greatest length of each column, in code points."""
-    lengths = ", ".join(f"{literal(name)}, max(length({quoted(name)}))" for name in columns)
-    return f"to_json(named_struct({lengths}), map('ignoreNullFields', 'false'))"
+def longest_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, int | None]:
+    """The greatest length of each text column, in code points."""
+    lengths = [f"max(length({quoted(name)})) AS {quoted(name)}" for name in columns]
+    return rows.selectExpr(*lengths).first().asDict() if columns else {}

@@ -102,10 +102,9 @@ def of_reports(rows: DataFrame, specs: Specs) -> DataFrame:
 
 
 def row_facts(grid: DataFrame, specs: Specs) -> DataFrame:
-    """What can be told of each row alone: ``width``, ``is_data`` (but for the footer), ``misfits``."""
+    """Add what each row tells by itself: ``width``, ``is_data`` (footer aside) and ``misfits``."""
     return grid.selectExpr(
-        *SHEET,
-        "row_no",
+        "*",
         "cells IS NULL AS unreadable",
         f"{ROW_WIDTH} AS width",
         f"row_no > {header_rows(specs)} AND NOT {is_total_row(specs)} AND {has_value(specs)}"
@@ -156,7 +155,7 @@ def skip_header(grid: DataFrame, specs: Specs) -> DataFrame:
 def skip_footer(grid: DataFrame, sheets: DataFrame, specs: Specs) -> DataFrame:
     """Keep the rows of ``sheets`` that lie above the footer, whatever the footer holds."""
     ends = sheets.selectExpr(*SHEET, f"{last_body_row(specs)} AS last_body_row")
-    return match(grid, ends, SHEET).where("row_no <= last_body_row").drop("last_body_row")
+    return match(grid, ends, SHEET, "left_semi", also="row_no <= last_body_row")
 
 
 def drop_total_rows(grid: DataFrame, specs: Specs) -> DataFrame:
@@ -201,7 +200,7 @@ def data_rows(grid: DataFrame, sheets: DataFrame, specs: Specs) -> DataFrame:
 
 
 def named_cells(rows: DataFrame, specs: Specs) -> DataFrame:
-    """One row per non-null cell of data rows: its position ``at``, ``column_name`` and ``value``."""
+    """One row per non-null cell of data rows: position ``at``, ``column_name`` and ``value``."""
     return (
         rows.selectExpr("*", "posexplode(cells) AS (at, value)")
         .where("value IS NOT NULL")
@@ -210,18 +209,15 @@ def named_cells(rows: DataFrame, specs: Specs) -> DataFrame:
     )
 
 
+def column_values(spec: LoadSpec, typed: bool = True) -> dict[str, str]:
+    """SQL for each column of a report: the cell at its position, read as its type."""
+    return {
+        name: typed_value(f"get(cells, {at})", kind if typed else CellType.TEXT, spec.day_first)
+        for at, (name, kind) in enumerate(spec.types.items())
+    }
+
+
 def bind_columns(rows: DataFrame, spec: LoadSpec, typed: bool = True) -> DataFrame:
-    """Name the cells of one report's data rows by position, and read each as its column's type."""
-    columns = []
-    for at, (name, kind) in enumerate(spec.types.items()):
-        value = typed_value(f"get(cells, {at})", kind if typed else CellType.TEXT, spec.day_first)
-        columns.append(f"{value} AS {quoted(name)}")
-    return rows.selectExpr(*ORIGIN, *columns)
-
-
-def batch_of(grid: DataFrame, sheets: DataFrame, spec: LoadSpec) -> DataFrame:
-    """A report's batch: the typed data rows of its accepted sheets, with their ``ORIGIN``."""
-    batch = bind_columns(data_rows(grid, sheets.where(ACCEPTED), [spec]), spec)
-    if hook := spec.cleanup.hook:
-        return hook(batch).selectExpr(*ORIGIN, *map(quoted, spec.names))
-    return batch
+    """One report's data rows as its named columns, with their ``ORIGIN``."""
+    values = column_values(spec, typed)
+    return rows.selectExpr(*ORIGIN, *(f"{sql} AS {quoted(name)}" for name, sql in values.items()))

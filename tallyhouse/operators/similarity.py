@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HASHES_PER_BAND = 10
 CROWDED_ABOVE = 256
 
+_JACCARD = "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b))"
+
 
 def similar_names(
     names: DataFrame,
@@ -55,7 +57,7 @@ def similar_names(
         members = members.where(~is_crowded).unionByName(_in_shared_buckets(divided))
 
     verified = _both_ends(_candidates(members, crowded_above), sets, "grams").selectExpr(
-        "a", "b", "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b)) AS similarity"
+        "a", "b", f"{_JACCARD} AS similarity"
     )
     respelled = key_counts(spelled, ["set_id"], "spellings").where("spellings > 1")
     pairs = verified.where(F.col("similarity") >= threshold).unionByName(
@@ -64,7 +66,9 @@ def similar_names(
     return (
         _both_ends(pairs, spelled, "name")
         .where("a <> b OR name_a < name_b")
-        .selectExpr("least(name_a, name_b) AS name_a", "greatest(name_a, name_b) AS name_b", "similarity")
+        .selectExpr(
+            "least(name_a, name_b) AS name_a", "greatest(name_a, name_b) AS name_b", "similarity"
+        )
     )
 
 
@@ -88,7 +92,7 @@ def _band_keys(gram_hashes: pd.Series, bands: int) -> pd.Series:
     """For each set of gram hashes, one key per band of MinHash values."""
     hashes = np.concatenate(gram_hashes.to_list()).astype(np.uint64)
     starts = np.cumsum([0, *gram_hashes.map(len)[:-1]])
-    factors = np.random.default_rng(0).integers(2**64, size=(bands, HASHES_PER_BAND), dtype=np.uint64)
+    factors = np.random.default_rng(0).integers(0, 2**64, (bands, HASHES_PER_BAND), np.uint64)
     keys = np.zeros((bands, len(starts)), np.uint64)
     for key, band in zip(keys, factors | np.uint64(1)):
         for factor in band:
@@ -123,11 +127,13 @@ def _candidates(members: DataFrame, tile_size: int) -> DataFrame:
     """The sets ``a`` and ``b`` that share a bucket. A large bucket is paired in many tiles."""
     tiles = f"ceil(bucket_size / {tile_size})"
     left = members.selectExpr("set_id AS a", "bucket", f"pmod(xxhash64(set_id), {tiles}) AS tile")
-    right = members.selectExpr("set_id AS b", "bucket", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    every_tile = f"explode(sequence(0, {tiles} - 1))"
+    right = members.selectExpr("set_id AS b", "bucket", f"{every_tile} AS tile")
     return left.join(right, ["bucket", "tile"]).where("a < b").select("a", "b").distinct()
 
 
 def _both_ends(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     for end in ("a", "b"):
-        pairs = match(pairs, sets.selectExpr(f"set_id AS {end}", f"{column} AS {column}_{end}"), [end])
+        values = sets.selectExpr(f"set_id AS {end}", f"{column} AS {column}_{end}")
+        pairs = match(pairs, values, [end])
     return pairs

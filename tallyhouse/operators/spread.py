@@ -1,0 +1,30 @@
+"""Keeping all cores busy when an input is small but the work on each of its rows is not."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark does not split files into smaller pieces than this by itself.
+_MIN_SPLIT_BYTES = 4 << 20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` are computed from. No job runs to find it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+
+
+def cores_of(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame, task_bytes: int, *by: str) -> DataFrame:
+    """Deal a small input out to one task per ``task_bytes``, if Spark would use far fewer.
+
+    An input that occupies at least half of the cores as it is stored is never shuffled.
+    """
+    size = input_bytes(rows)
+    tasks = min(cores_of(rows), size // task_bytes)
+    if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) and tasks > 2 * len(rows.inputFiles()):
+        return rows.repartition(tasks, *by)
+    return rows

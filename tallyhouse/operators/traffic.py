@@ -49,7 +49,7 @@ def with_log_fields(events: DataFrame) -> DataFrame:
 
 
 def log_lines(events: DataFrame) -> DataFrame:
-    """All three logs in one pass without a shuffle: the name of the ``log`` and the JSON ``line``."""
+    """All three logs in one pass without a shuffle: the ``log``'s name and the JSON ``line``."""
     body = F.col("body")
     logs = (
         F.when(F.expr("kind = 'request'"), F.expr("array('requests')"))
@@ -57,7 +57,7 @@ def log_lines(events: DataFrame) -> DataFrame:
         .when(has_key(body, TOKEN_KEY), F.expr("array('responses', 'tokens')"))
         .otherwise(F.expr("array('responses')"))
     )
-    lines = [F.when(F.col("log") == log, json_record(*fields)) for log, fields in LOG_FIELDS.items()]
+    lines = [F.when(F.col("log") == log, json_record(*names)) for log, names in LOG_FIELDS.items()]
     records = api_events(events, "request", "response").withColumn("log", F.explode(logs))
     return with_log_fields(records).select("log", F.coalesce(*lines).alias("line"))
 

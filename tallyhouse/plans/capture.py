@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import traffic
+from tallyhouse.sinks.store import find_note
 from tallyhouse.sinks.summary import SummaryTable
 from tallyhouse.sinks.warehouse import ParquetTable
 
 
 class CaptureFolder:
-    """Logs go to ``logs/log=<name>``, and the latest body of each URL to the table ``bodies``."""
+    """Logs go to ``logs/log=<name>``, and the latest body of each URL to the table ``bodies``.
+
+    A folder's logs are written either by batch jobs or by one stream, never by both.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.logs_path = f"{path}/logs"
         self.bodies = SummaryTable(ParquetTable(spark, f"{path}/bodies"), traffic.latest_bodies)
 
-    def capture(self, events: DataFrame) -> None:
-        """Append the events to the logs and bring the body store up to date."""
+    def capture(self, events: DataFrame, run_id: str | None = None) -> None:
+        """Append the events to the logs and update the body store, unless this run already has."""
+        if run_id and find_note(self.bodies.table, run_id=run_id):
+            return
         traffic.log_lines(events).write.mode("append").partitionBy("log").text(self.logs_path)
-        self.bodies.add(traffic.stored_bodies(events))
+        self.bodies.add(traffic.stored_bodies(events), {"run_id": run_id})
 
     def read_logs(self) -> DataFrame:
         """The records of all three logs; a field that a log lacks is null."""

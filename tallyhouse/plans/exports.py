@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql_text import literal, literal_list
+from tallyhouse.functions.sql_text import literal, literal_list, quoted
 from tallyhouse.operators import sheets
 from tallyhouse.operators.sheets import ACCEPTED, Specs
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.workbooks import scan_workbooks
-from tallyhouse.spec import LoadSpec
+from tallyhouse.spec import ORIGIN, LoadSpec
 
 
 def route_by_name(files: DataFrame, specs: Specs, name: str = "file_name") -> DataFrame:
@@ -37,6 +38,13 @@ def workbook_grid(workbooks: DataFrame, specs: Specs, copy: str = "book_id") ->
     return scan_workbooks(route_by_name(workbooks, specs).selectExpr(*identity, "content"))
 
 
+class Tally(NamedTuple):
+    """How many sheets a report has, and how many of them are rejected."""
+
+    sheets: int
+    rejected: int
+
+
 class Exports:
     """A grid together with the verdict on each of its sheets.
 
@@ -44,28 +52,31 @@ class Exports:
     broadcast, cutting footers and dropping rejected sheets shuffles none of the grid.
     """
 
-    def __init__(self, grid: DataFrame, specs: Specs, scratch: Scratch | None = None) -> None:
+    def __init__(self, grid: DataFrame, specs: Specs, scratch: Scratch) -> None:
         self.specs = specs
         self.grid = sheets.of_reports(grid, specs)
         measures = {}
-        for position, spec in enumerate(specs):
+        for at, spec in enumerate(specs):
             of_report = f"report = {literal(spec.report)}"
-            measures[f"sheets_{position}"] = f"count_if({of_report})"
-            measures[f"rejected_{position}"] = f"count_if({of_report} AND NOT {ACCEPTED})"
-        scratch = scratch or Scratch(grid.sparkSession)
-        verdicts = sheets.check_sheets(self.grid, specs)
+            measures[f"sheets_{at}"] = f"count_if({of_report})"
+            measures[f"rejected_{at}"] = f"count_if({of_report} AND NOT {ACCEPTED})"
+        verdicts = sheets.verdicts(self._read_rows(scratch), specs)
         self.sheets, counts = scratch.keep_measured(verdicts, **measures)
-        self.sheet_count = {spec.report: counts[f"sheets_{at}"] for at, spec in enumerate(specs)}
-        self.rejected_count = {
-            spec.report: counts[f"rejected_{at}"] for at, spec in enumerate(specs)
+        self.tallies = {
+            spec.report: Tally(counts[f"sheets_{at}"], counts[f"rejected_{at}"])
+            for at, spec in enumerate(specs)
         }
 
-    def accepted_count(self, spec: LoadSpec) -> int:
-        return self.sheet_count[spec.report] - self.rejected_count[spec.report]
-
     def batch(self, spec: LoadSpec, only: str = "true") -> DataFrame:
-        """A report's typed rows, from the accepted sheets that meet the SQL condition ``only``."""
-        return sheets.batch_of(self.grid.where(only), self.sheets.where(only), spec)
+        """A report's typed rows with their ``ORIGIN``, after its hook.
+
+        They come from the accepted sheets that meet ``only``, a SQL condition on ``run_at``.
+        """
+        accepted = sheets.of_reports(self.sheets, [spec]).where(f"{ACCEPTED} AND {only}")
+        batch = self._typed_rows(spec, accepted).where(only)
+        if hook := spec.cleanup.hook:
+            return hook(batch).selectExpr(*ORIGIN, *map(quoted, spec.names))
+        return batch
 
     def data_rows(self, status: str = ACCEPTED) -> DataFrame:
         """The data rows, as a grid of text, of all sheets whose status meets a SQL condition."""
@@ -82,3 +93,34 @@ class Exports:
             "width",
             "misfit_row",
         )
+
+    def _read_rows(self, scratch: Scratch) -> DataFrame:
+        return sheets.row_facts(self.grid, self.specs)
+
+    def _typed_rows(self, spec: LoadSpec, accepted: DataFrame) -> DataFrame:
+        return sheets.bind_columns(sheets.data_rows(self.grid, accepted, [spec]), spec)
+
+
+class TypedExports(Exports):
+    """Exports whose grid is computed only once, for grids that are costly or batches used often.
+
+    The one pass types all rows and writes them out, each report in columns of its own. Verdicts
+    and batches then read just the columns that they need.
+    """
+
+    def _read_rows(self, scratch: Scratch) -> DataFrame:
+        slot = f"if(is_data, {sheets.per_report(self.specs, self.specs.index)}, NULL)"
+        typed = [
+            f"if(slot = {at}, {sql}, NULL) AS {quoted(f'{at}:{name}')}"
+            for at, spec in enumerate(self.specs)
+            for name, sql in sheets.column_values(spec).items()
+        ]
+        rows = sheets.normalize_nulls(super()._read_rows(scratch)).withColumn("slot", F.expr(slot))
+        self._rows = scratch.keep(rows.drop("kinds").selectExpr("* EXCEPT (cells, slot)", *typed))
+        return self._rows
+
+    def _typed_rows(self, spec: LoadSpec, accepted: DataFrame) -> DataFrame:
+        at = self.specs.index(spec)
+        columns = [f"{quoted(f'{at}:{name}')} AS {quoted(name)}" for name in spec.names]
+        rows = self._rows.where(f"report = {literal(spec.report)} AND is_data")
+        return sheets.skip_footer(rows, accepted, [spec]).selectExpr(*ORIGIN, *columns)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.values import CellType
 from tallyhouse.operators.profile import with_inferred_types
 from tallyhouse.operators.sheets import Specs
-from tallyhouse.plans.exports import Exports, workbook_grid
-from tallyhouse.plans.journal import FAILED, Journal, LoadResult, find_note
+from tallyhouse.plans.exports import Exports, TypedExports, workbook_grid
+from tallyhouse.plans.journal import FAILED, Journal, LoadResult
 from tallyhouse.plans.load import Run, load_report
 from tallyhouse.scratch import Scratch
-from tallyhouse.sinks.store import Store, Table
+from tallyhouse.sinks.store import Store, Table, find_note
 from tallyhouse.spec import LoadSpec
 from tallyhouse.threads import side_by_side
 
@@ -25,10 +27,10 @@ def read_exports(workbooks: DataFrame, specs: Specs, store: Store, scratch: Scra
     """Decode and check the raw workbooks. The specs of the result have all their column types."""
     grid = workbook_grid(workbooks.where("area = 'raw'"), specs)
     if all(kind for spec in specs for kind in spec.types.values()):
-        return Exports(scratch.keep(grid.drop("kinds")), specs, scratch)
+        return TypedExports(grid, specs, scratch)
     grid = scratch.keep(grid)
     specs = [_with_table_types(spec, store.table(spec.table_name)) for spec in specs]
-    return Exports(grid, [with_inferred_types(spec, grid) for spec in specs], scratch)
+    return TypedExports(grid, [with_inferred_types(spec, grid) for spec in specs], scratch)
 
 
 def load_exports(
@@ -45,9 +47,10 @@ def load_exports(
             if spec.table_name == name:
                 results[spec.report] = load_report(exports, spec, store.table(name), run, isolate)
 
-    journal.report_rejected(exports, run.run_id)
     names = dict.fromkeys(spec.table_name for spec in exports.specs)
-    side_by_side(exports.grid.sparkSession, load_table, names)
+    work = [partial(load_table, name) for name in names]
+    work.append(partial(journal.report_rejected, exports, run.run_id))
+    side_by_side(exports.grid.sparkSession, call, work)
     return [results[spec.report] for spec in exports.specs]
 
 
@@ -77,21 +80,23 @@ def ingest(
     A run that is already in the log does nothing.
     """
     run = run or Run()
-    if journal.has_run(run.run_id):
-        return journal.rows_of(run.run_id)
-    spark = workbooks.sparkSession
     tables = {spec.report: store.table(spec.table_name) for spec in specs}
-
-    notes = [find_note(table, run_id=run.run_id, report=name) for name, table in tables.items()]
-    results = [LoadResult.from_note(note) for note in notes if note]
-    if unfinished := [spec for spec, note in zip(specs, notes, strict=True) if not note]:
+    results = []
+    if journal.begin(f"run {run.run_id}"):
+        if journal.has_run(run.run_id):
+            return journal.rows_of(run.run_id)
+        notes = (find_note(table, run_id=run.run_id, report=name) for name, table in tables.items())
+        results = [LoadResult.from_note(note) for note in notes if note]
+
+    done = {result.report for result in results}
+    if unfinished := [spec for spec in specs if spec.report not in done]:
         results += load_workbooks(workbooks, unfinished, store, journal, run, isolate=True)
 
     def with_table_size(result: LoadResult) -> LoadResult:
         table = tables[result.report]
         return replace(result, rows_after=0 if table.schema() is None else table.count())
 
-    journal.log_results(side_by_side(spark, with_table_size, results), run.run_id)
+    journal.log_results(side_by_side(workbooks.sparkSession, with_table_size, results), run.run_id)
     if failed := [result.report for result in results if result.status == FAILED]:
         logger.error("run %s ended with failed loads: %s", run.run_id, ", ".join(failed))
     return journal.rows_of(run.run_id)
@@ -100,4 +105,5 @@ def ingest(
 def _with_table_types(spec: LoadSpec, table: Table) -> LoadSpec:
     """The spec with its untyped columns typed like those of its table, if that exists."""
     stored = {column.name: CellType.holding(column.dataType) for column in table.schema() or ()}
-    return replace(spec, columns={name: kind or stored.get(name) for name, kind in spec.types.items()})
+    columns = {name: kind or stored.get(name) for name, kind in spec.types.items()}
+    return replace(spec, columns=columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.files import Folder
 from tallyhouse.plans.exports import Exports
-from tallyhouse.sinks.store import Note, Table
+from tallyhouse.sinks.store import Note, find_note
 from tallyhouse.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
+LOG_COUNTS = ("rejected", "rows_read", "inserted", "updated", "lost", "rows_after")
 LOG_SCHEMA = (
     "run_id string, run_at timestamp_ntz, report string, mode string, status string, "
     "sheets bigint, rejected bigint, rows_read bigint, inserted bigint, updated bigint, "
@@ -59,27 +62,40 @@ class LoadResult:
         return cls(**{**note, "run_at": datetime.fromisoformat(note["run_at"])})
 
 
-def find_note(table: Table, **wanted: object) -> Note | None:
-    """The newest note of a table that has all the ``wanted`` entries."""
-    return next((note for note in table.notes() if wanted.items() <= note.items()), None)
-
-
 class Journal:
     """The tables ``load_log`` and ``rejected_sheets`` of a warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.load_log = warehouse.table("load_log")
         self.rejected_sheets = warehouse.table("rejected_sheets")
+        self._started = Folder(warehouse.spark, f"{warehouse.path}/started")
+
+    def begin(self, work: str) -> bool:
+        """Record that a piece of work has started, and tell whether it had been started before.
+
+        Only then need the notes of tables be searched for what it has already done.
+        """
+        marker = hashlib.sha256(work.encode()).hexdigest()
+        if self._started.exists(marker):
+            return True
+        self._started.publish_text(marker, work)
+        return False
 
     def report_rejected(self, exports: Exports, run_id: str) -> None:
-        """List each rejected sheet with its reason, unless that is already done for this run."""
-        counts = {report: count for report, count in exports.rejected_count.items() if count}
-        if not counts or find_note(self.rejected_sheets, run_id=run_id):
+        """List each rejected sheet with its reason, once per run and report."""
+        counts = {report: rejected for report, (_, rejected) in exports.tallies.items() if rejected}
+        if counts and self.begin(f"rejections of {run_id}"):
+            notes = (note for note in self.rejected_sheets.notes() if note["run_id"] == run_id)
+            listed = {report for note in notes for report in note["reports"]}
+            counts = {report: count for report, count in counts.items() if report not in listed}
+        if not counts:
             return
-        rejected = exports.rejected().select(F.lit(run_id).alias("run_id"), "*")
-        self.rejected_sheets.append(rejected, {"run_id": run_id})
+        rejected = exports.rejected().where(F.col("report").isin(*counts))
+        table = self.rejected_sheets
+        note = {"run_id": run_id, "reports": list(counts)}
+        table.append(rejected.select(F.lit(run_id).alias("run_id"), "*"), note)
         for report, count in counts.items():
-            logger.warning("%s: %d rejected, listed in %s", report, count, self.rejected_sheets.path)
+            logger.warning("%s: %d exports rejected, listed in %s", report, count, table.path)
 
     def has_run(self, run_id: str) -> bool:
         return find_note(self.load_log, run_id=run_id) is not None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from dataclasses import dataclass, field, replace
@@ -10,14 +9,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql_text import time_literal
+from tallyhouse.functions.sql_text import quoted, time_literal
 from tallyhouse.operators import merge
 from tallyhouse.operators.profile import longest_values
 from tallyhouse.plans.exports import Exports
 from tallyhouse.plans.journal import FAILED, LOADED, SKIPPED, LoadResult
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.store import Table
-from tallyhouse.spec import CONFLICT, TRUNCATE, LoadSpec
+from tallyhouse.spec import CONFLICT, ORIGIN, TRUNCATE, LoadSpec
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +51,7 @@ def load_report(
     so only with ``isolate`` and are otherwise raised.
     """
     report = spec.report
-    sheets, rejected = exports.sheet_count[report], exports.rejected_count[report]
+    sheets, rejected = exports.tallies[report]
     result = LoadResult(run.run_id, run.load_time, report, spec.mode, SKIPPED, sheets, rejected)
     if not sheets:
         logger.warning("%s: skipped, there is no %s", report, spec.file_name)
@@ -74,20 +73,17 @@ def load_report(
 
 def _load_batch(batch: DataFrame, spec: LoadSpec, table: Table, result: LoadResult) -> LoadResult:
     """Apply a batch. The result is the note of the change, so the two are recorded together."""
-    with Scratch(batch.sparkSession) as scratch:
-        profiled = spec.text_columns if spec.profiled else []
-        batch, found = scratch.keep_measured(batch, rows="count(*)", longest=longest_values(profiled))
-        rows, longest = found["rows"], json.loads(found["longest"])
-        result = replace(result, status=LOADED, rows_read=rows, inserted=rows, longest_values=longest)
-        if spec.mode == TRUNCATE:
-            table.replace(batch.select(*spec.names), result.as_note())
-        else:
-            changes, found = scratch.keep_measured(
-                _changes(batch, spec, table, time_literal(result.run_at)),
-                inserted=f"count_if({merge.IS_INSERT})",
-                lost=f"coalesce(sum(if({merge.IS_LOST}, {merge.BATCH_ROWS}, 0)), 0)",
-            )
-            result = replace(result, updated=rows - found["inserted"], **found)
+    longest = longest_values(batch, spec.text_columns) if spec.profiled else {}
+    result = replace(result, status=LOADED, longest_values=longest)
+    if spec.mode == TRUNCATE:
+        rows = batch.count()
+        result = replace(result, rows_read=rows, inserted=rows)
+        table.replace(batch.drop(*ORIGIN), result.as_note())
+    else:
+        with Scratch(batch.sparkSession) as scratch:
+            changes = _changes(batch, spec, table, time_literal(result.run_at))
+            changes, counts = scratch.keep_measured(changes, **merge.ROW_COUNTS)
+            result = replace(result, **counts)
             table.merge(changes, spec.keys, result.as_note())
     _announce(result)
     return result
@@ -104,7 +100,7 @@ def _changes(batch: DataFrame, spec: LoadSpec, table: Table, stamp: str) -> Data
 def stored_keys(table: Table, batch: DataFrame, spec: LoadSpec) -> DataFrame:
     """The key columns of a table; no rows if its first load is still to come."""
     rows = batch.limit(0) if table.schema() is None else table.read()
-    return rows.select(*spec.keys)
+    return rows.selectExpr(*map(quoted, spec.keys))
 
 
 def require_unique_keys(stored: DataFrame, spec: LoadSpec) -> None:
@@ -122,7 +118,7 @@ def _announce(result: LoadResult) -> None:
         result.updated,
     )
     if result.lost:
-        logger.warning("%s: %d rows lost, their stored key holds a null", result.report, result.lost)
+        logger.warning("%s: %d rows lost to keys that hold a null", result.report, result.lost)
     if result.longest_values:
         logger.info("%s: longest values %s", result.report, result.longest_values)
 

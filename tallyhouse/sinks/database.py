@@ -241,7 +241,8 @@ class DatabaseTable:
             f"{identifier(column.name)} {column_type(column.dataType, column.name in keys)}"
             for column in schema
         ]
-        self.database.transaction(f"CREATE TABLE {self.sql_name} ({', '.join([*columns, *extras])})")
+        definition = ", ".join([*columns, *extras])
+        self.database.transaction(f"CREATE TABLE {self.sql_name} ({definition})")
 
     def _insert_statement(self, staged: DatabaseTable, names: Sequence[str]) -> str:
         columns = ", ".join(map(identifier, names))

@@ -16,4 +16,4 @@ def append_jsonl(records: DataFrame, folder: str) -> None:
 def read_jsonl(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The records of a log, each with the raw text that it was parsed from in ``line``."""
     lines = spark.read.text(folder).withColumnRenamed("value", "line")
-    return lines.withColumn("record", F.from_json("line", schema)).select("record.*", *lines.columns)
+    return lines.withColumn("record", F.from_json("line", schema)).select("record.*", "line")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, count, islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,11 +24,14 @@ from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
+from tallyhouse.operators.spread import spread
 from tallyhouse.sinks.store import Note
 
 # A merge rewrites files below this size even if it does not change them, so that they add up.
 SMALL_FILE_BYTES = 32 << 20
 
+_REWRITE_TASK_BYTES = 512 << 10
+
 
 @dataclass(frozen=True)
 class Version:
@@ -52,11 +56,10 @@ class ParquetTable:
 
     def history(self) -> Iterator[Version]:
         """The table's versions, newest first."""
-        for name in reversed(self._versions.names()):
-            if name.endswith(".json"):
-                entry = json.loads(self._versions.read_text(name))
-                schema = StructType.fromJson(entry["schema"])
-                yield Version(int(name.removesuffix(".json")), entry["paths"], schema, entry["note"])
+        for number in range(self._latest_number(), 0, -1):
+            entry = json.loads(self._versions.read_text(_file_name(number)))
+            schema = StructType.fromJson(entry["schema"])
+            yield Version(number, entry["paths"], schema, entry["note"])
 
     def latest(self) -> Version:
         return next(self.history(), Version())
@@ -79,7 +82,7 @@ class ParquetTable:
 
     def create(self, schema: StructType, paths: Sequence[str] = ()) -> None:
         """Start the table, either empty or from existing Parquet data, which is read in place."""
-        self.publish(Version(1, paths, schema))
+        self.publish(Version(1, [Folder(self.spark, path).qualified() for path in paths], schema))
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         self._write(self.latest(), rows, kept=(), note=note)
@@ -95,8 +98,24 @@ class ParquetTable:
         base = self.latest()
         rewritten, kept = self._split_paths(base, changes, keys)
         stored = self._scan(rewritten, base.schema or inserts_of(changes).schema)
+        stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
         self._write(base, apply_changes(stored, changes, keys), kept, note)
 
+    def publish(self, version: Version) -> None:
+        """Make a version current. This fails if another writer has taken its number."""
+        entry = {"paths": version.paths, "schema": version.schema.jsonValue(), "note": version.note}
+        self._versions.publish_text(_file_name(version.number), json.dumps(entry))
+
+    def obsolete_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that the newest versions do not use: old rewrites and dead writes.
+
+        They can be removed while nothing writes to the table.
+        """
+        versions = islice(self.history(), kept_versions)
+        used = {part for version in versions for path in version.paths for part in path.split("/")}
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+
     def _split_paths(
         self, base: Version, changes: DataFrame, keys: Sequence[str]
     ) -> tuple[Sequence[str], Sequence[str]]:
@@ -118,18 +137,24 @@ class ParquetTable:
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, base: Version, rows: DataFrame, kept: Sequence[str], note: Note | None) -> None:
+    def _write(
+        self, base: Version, rows: DataFrame, kept: Sequence[str], note: Note | None
+    ) -> None:
         if base.schema is not None:
             rows = _conformed(rows, base.schema)
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = Folder(self.spark, f"{self.path}/data/{uuid.uuid4().hex}").qualified()
         rows.write.parquet(folder)
         schema = base.schema or rows.schema
         self.publish(Version(base.number + 1, [*kept, folder], schema, note or {}))
 
-    def publish(self, version: Version) -> None:
-        """Make a version current. This fails if another writer has taken its number."""
-        entry = {"paths": version.paths, "schema": version.schema.jsonValue(), "note": version.note}
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(entry))
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so bisecting finds the last among any number."""
+
+        def is_unused(number: int) -> bool:
+            return not self._versions.exists(_file_name(number))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_unused) - 1
 
 
 class Warehouse:
@@ -143,6 +168,10 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.path}/{name}")
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with the columns and types of ``schema``; columns that they lack are null."""
     if rows.schema.simpleString() == schema.simpleString():
@@ -152,5 +181,6 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     columns = []
     for column in schema:
         value = quoted(column.name) if column.name in rows.columns else "NULL"
-        columns.append(f"CAST({value} AS {column.dataType.simpleString()}) AS {quoted(column.name)}")
+        kind = column.dataType.simpleString()
+        columns.append(f"CAST({value} AS {kind}) AS {quoted(column.name)}")
     return rows.selectExpr(*columns)

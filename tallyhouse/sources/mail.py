@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import email
 import sys
+from email.message import Message
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,10 +43,16 @@ def _text(raw: bytes) -> str:
         parts = [message]
         if message.is_multipart():
             parts = [part for part in message.walk() if part.get_content_type() == "text/plain"]
-        bodies = [part.get_payload(decode=True) or b"" for part in parts]
+        return "".join(map(_body, parts))
     except MemoryError:
         raise
     except Exception:
         # The mail package has no error type of its own for, say, endless nesting.
         return ""
-    return "".join(body.decode("utf-8", "ignore") for body in bodies)
+
+
+def _body(part: Message) -> str:
+    # The mail package does not recognize an encoding whose name is followed by white space.
+    if encoding := part["Content-Transfer-Encoding"]:
+        part.replace_header("Content-Transfer-Encoding", str(encoding).strip())
+    return (part.get_payload(decode=True) or b"").decode("utf-8", "ignore")

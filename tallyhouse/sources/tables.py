@@ -44,6 +44,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -51,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``workbooks`` table or, where there is none, the files in the ``workbooks`` folder."""
-    if Folder(spark, data_dir).exists("workbooks.parquet"):
+    if has_table(spark, data_dir, "workbooks"):
         return read_table(spark, data_dir, "workbooks")
     return read_workbook_folder(spark, f"{data_dir}/workbooks")
 

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.files import Folder
+from tallyhouse.operators.spread import cores_of, input_bytes
 from tallyhouse.sources import xlsx
 
 # Task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A workbook is decoded by one task per this many bytes. Each of these tasks receives the whole
-# file, so their number is limited; a sheet has at most 2**20 rows, and a task then 2**16.
-SHARE_BYTES = 2 << 20
+# How many compressed bytes one task decodes: its even part of the input, within these bounds.
+MIN_TASK_BYTES = 512 << 10
+MAX_TASK_BYTES = 16 << 20
+# A workbook above that size is shared between tasks. Each of them receives the whole file, so
+# their number is limited; a sheet has at most 2**20 rows, which leaves a task 2**16.
 MAX_SHARES = 16
 
 _ROWS_PER_BATCH = 4096
@@ -33,7 +36,7 @@ _ROW_FIELDS = [
 ]
 
 
-def scan_workbooks(workbooks: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
+def scan_workbooks(workbooks: DataFrame, task_bytes: int | None = None) -> DataFrame:
     """Decode the first tab of every file in the binary column ``content``.
 
     The result has the other columns of ``workbooks``, plus ``row_no``, ``cells`` (text from column
@@ -41,17 +44,20 @@ def scan_workbooks(workbooks: DataFrame, share_bytes: int = SHARE_BYTES) -> Data
     Empty rows are left out. So that no file goes unseen, each also gives rows numbered 0, whose
     ``cells`` is an empty array if the file could be read to its end and null if not.
     """
+    size = input_bytes(workbooks)
+    task_bytes = task_bytes or min(max(size // cores_of(workbooks), MIN_TASK_BYTES), MAX_TASK_BYTES)
+    shares = workbooks.selectExpr(
+        "*", f"int(least(length(content) div {task_bytes} + 1, {MAX_SHARES})) AS shares"
+    ).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    # Decoding costs far more than moving the compressed files, so they are dealt out evenly.
+    if task_bytes < MAX_TASK_BYTES:
+        shares = shares.repartition(min(size // task_bytes + 1, cores_of(workbooks)))
+    else:
+        shares = shares.hint("rebalance")
     carried = [field for field in workbooks.schema if field.name != "content"]
-    shares = f"int(least(length(content) div {share_bytes} + 1, {MAX_SHARES}))"
-    return (
-        workbooks.selectExpr("*", f"{shares} AS shares")
-        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        # Decoding costs far more than moving the compressed files, so they are dealt out evenly.
-        .hint("rebalance")
-        # Files with equal leading columns stay together, which lets readers skip Parquet pages.
-        .sortWithinPartitions(*[field.name for field in carried])
-        .mapInArrow(_decode_batches, T.StructType(carried + _ROW_FIELDS))
-    )
+    # Files with equal leading columns stay together, which lets readers skip Parquet pages.
+    ordered = shares.sortWithinPartitions(*[field.name for field in carried])
+    return ordered.mapInArrow(_decode_batches, T.StructType(carried + _ROW_FIELDS))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache, lru_cache, partial
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -60,7 +61,9 @@ class _CellDecoder:
         namespace = book.tag.removesuffix("workbook")
         self._v, self._is, self._t, self._r = (namespace + tag for tag in ("v", "is", "t", "r"))
         properties = book.find("{*}workbookPr")
-        self._from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        self._date = lru_cache(4096)(partial(_date_text, from_1904))
+        self._position = cache(_column_position)
         self._strings, self._date_styles = [], set()
         if "sharedStrings" in links:
             items = _children(_chunks(archive, links["sharedStrings"]), "*")
@@ -69,18 +72,16 @@ class _CellDecoder:
             self._date_styles = _date_styles(ElementTree.fromstring(archive.read(links["styles"])))
 
     def row(self, row: Element) -> tuple[list[str | None], list[str | None]]:
-        texts, kinds, position = [], [], -1
+        """The texts and kinds of a row, from column A to its last non-empty cell."""
+        texts, kinds, position = {}, {}, -1
         for cell in row:
             address = cell.get("r")
-            position = _column_position(address) if address else position + 1
+            position = self._position(address.rstrip("0123456789")) if address else position + 1
             text, kind = self._cell(cell)
-            if not text:
-                continue
-            while len(texts) <= position:
-                texts.append(None)
-                kinds.append(None)
-            texts[position], kinds[position] = text, kind
-        return texts, kinds
+            if text:
+                texts[position], kinds[position] = text, kind
+        positions = range(max(texts, default=-1) + 1)
+        return list(map(texts.get, positions)), list(map(kinds.get, positions))
 
     def _cell(self, cell: Element) -> tuple[str | None, str | None]:
         encoding = cell.get("t", "n")
@@ -94,7 +95,7 @@ class _CellDecoder:
             return self._strings[int(stored)], "s"
         if encoding == "n":
             if cell.get("s", "0") in self._date_styles:
-                return _date_text(float(stored), self._from_1904), "d"
+                return self._date(stored), "d"
             return _number_text(stored), "n"
         if encoding == "b":
             return ("TRUE" if stored.strip() in ("1", "true") else "FALSE"), "b"
@@ -164,12 +165,12 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
-def _column_position(address: str) -> int:
+def _column_position(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + (ord(letter) & 31)
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number - 1
 
 
@@ -189,8 +190,9 @@ def _number_text(stored: str) -> str | None:
     return format(Decimal(text), "f") if "e" in text else text.removesuffix(".0")
 
 
-def _date_text(days: float, from_1904: bool) -> str | None:
+def _date_text(from_1904: bool, stored: str) -> str | None:
     """A day count as date and time; one that lies outside the calendar is an empty cell."""
+    days = float(stored)
     # The 1900 system counts a 29 February 1900 that never was, as day 60.
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 0 <= days < 60 else 30)
     try:

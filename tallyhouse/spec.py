@@ -103,7 +103,7 @@ class LoadSpec:
             problems.append("header and footer rows cannot be negative")
         if not folded or len(set(folded)) < len(folded):
             problems.append("columns must be given, each name once")
-        if reserved := sorted(set(folded) & {*ORIGIN, STAMP}):
+        if reserved := [name for name in folded if name in (*ORIGIN, STAMP) or name[:1] == "_"]:
             problems.append(f"column names {reserved} are reserved")
         if unknown := sorted(used - set(self.names)):
             problems.append(f"{unknown} are not among the columns")

@@ -78,14 +78,14 @@ def landing_place() -> Column:
     """
     named = "if(substring_index(path, '/', -1) = file_name, path, concat(path, '/', file_name))"
     escaped = F.url_encode(F.expr(named))
-    escapes = ((r"\+", "%20"), (r"\*", "%2A"), ("%2F", "/"), (r"(^|/)\.", "$1%2E"), ("(^|/)_", "$1%5F"))
-    for pattern, replacement in escapes:
+    escapes = {r"\+": "%20", r"\*": "%2A", "%2F": "/", r"(^|/)\.": "$1%2E", "(^|/)_": "$1%5F"}
+    for pattern, replacement in escapes.items():
         escaped = F.regexp_replace(escaped, pattern, replacement)
     return F.concat_ws("/", F.translate(iso_text(F.col("modified_at")), "-:", ""), escaped)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its relative ``place`` below a new folder, on the executors."""
+    """Have executors write each row's ``content`` to its ``place`` below a new folder."""
     # Arrow knows Hadoop's s3a file system under the name s3.
     uri = Folder(files.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
     written = files.select("place", "content").mapInArrow(partial(_write, uri), "place string")

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.sheets import Specs, of_reports
-from tallyhouse.plans.exports import Exports, workbook_grid
+from tallyhouse.plans.exports import TypedExports, workbook_grid
 from tallyhouse.plans.journal import Journal
-from tallyhouse.plans.load import LoadError
 from tallyhouse.plans.replay import apply_in_turn, reload_newest
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.store import Store
@@ -19,8 +16,6 @@ from tallyhouse.streaming.landing import file_stream, landed_workbooks
 from tallyhouse.streaming.queries import POLL_INTERVAL, BatchMark, start
 from tallyhouse.threads import side_by_side
 
-logger = logging.getLogger(__name__)
-
 
 def ingest_landing(
     spark: SparkSession,
@@ -42,17 +37,14 @@ def ingest_landing(
         mark = BatchMark.of(files, batch_id)
         workbooks = landed_workbooks(files, folder, checkpoint, batch_id)
         with Scratch(spark) as scratch:
-            grid = workbook_grid(workbooks, specs, copy="place")
-            exports = Exports(scratch.keep(grid.drop("kinds")), specs, scratch)
+            exports = TypedExports(workbook_grid(workbooks, specs, copy="place"), specs, scratch)
 
             def load_table(spec: LoadSpec) -> None:
                 table = store.table(spec.table_name)
-                if exports.accepted_count(spec) and mark.is_new_to(table):
-                    batch = scratch.keep(exports.batch(spec))
-                    try:
-                        apply_in_turn(batch, spec, table, ["run_at", "sheet_id"], mark.as_note())
-                    except LoadError as error:
-                        logger.error("%s: failed: %s", spec.report, error)
+                sheets, rejected = exports.tallies[spec.report]
+                if sheets > rejected and mark.is_new_to(table):
+                    batch = exports.batch(spec)
+                    apply_in_turn(batch, spec, table, ["run_at", "sheet_id"], mark.as_note())
 
             journal.report_rejected(exports, mark.run_id)
             side_by_side(spark, load_table, specs)
@@ -77,7 +69,7 @@ def reload_snapshots(
 
     def reload(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            exports = Exports(batch, [spec], scratch)
+            exports = TypedExports(batch, [spec], scratch)
             journal.report_rejected(exports, BatchMark.of(batch, batch_id).run_id)
             reload_newest(exports, spec, store.table(spec.table_name))
 

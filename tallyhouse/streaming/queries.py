@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sinks.store import Note, Table
+from tallyhouse.sinks.store import Note, Table, find_note
 from tallyhouse.sinks.summary import SummaryTable
 
 POLL_INTERVAL = "5 seconds"
@@ -44,7 +44,7 @@ class BatchMark:
         return {"stream": self.stream, "batch_id": self.batch_id}
 
     def is_new_to(self, table: Table) -> bool:
-        last = next((note for note in table.notes() if note.get("stream") == self.stream), None)
+        last = find_note(table, stream=self.stream)
         return last is None or last["batch_id"] < self.batch_id
 
 

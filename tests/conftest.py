@@ -30,6 +30,8 @@ def spark(request, tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        # The optimizing compiler costs more than it saves on thousands of tiny stages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -28,7 +28,7 @@ STORED = {
     "bigint": [1, 1, 2, 3, 4, 5, 6, None],
     "dec": [*map(Decimal, ("0", "-2.5", "1", "7", "0.0005", "0.0999", "123456.7891")), None],
     "ts": [
-        *(datetime(2023, month, day) for month, day in ((3, 1), (10, 2), (10, 3), (12, 1), (12, 2))),
+        *(datetime(2023, *day) for day in ((3, 1), (10, 2), (10, 3), (12, 1), (12, 2))),
         *(datetime(2023, 3, 1, 0, 0, 0, 1), datetime(2024, 1, 1, 9), GAP_TIME, None),
     ],
 }
@@ -49,8 +49,10 @@ URLS = ["/api/a", "/api/a", "/api/a?p=1", "/api/tìm?q=/x?y", "/API/a", "/apis/"
 BODIES = [
     *('{"access_token":"made-up-1"}', '{"access\\u005ftoken":null}', '{"a":{"access_token":1}}'),
     *('["access_token"]', '"access_token"', '{"k":1,"k":"1"}', '{"k":"[1]","":null,"\\"":{}}'),
-    *(' {"rows":[{"n":1.5},{"n":2}],"ok":true}\n', "{}", "[]", "[[1],2]", "-1.5e3", "null", "false"),
-    *("", " ", None, "{'a':1}", '{"a":1,}', '{"a":1} x', "1]", '1,"2"', "NaN", "01", '{"a":', "<p>"),
+    ' {"rows":[{"n":1.5},{"n":2}],"ok":true}\n',
+    *("{}", "[]", "[[1],2]", "-1.5e3", "null", "false"),
+    *("", " ", None, "{'a':1}", '{"a":1,}', '{"a":1} x'),
+    *("1]", '1,"2"', "NaN", "01", '{"a":', "<p>"),
 ]
 MAIL_TEXTS = ["code 012345.", "1234567 then 654321", "mã123456", "_123456", "１２３４５６", "", "no"]
 
@@ -164,7 +166,8 @@ class _Maker:
             content = workbook_of(self.sheet(spec, self.fault(spec)))
             area, name = self.pick(
                 [("raw", spec.file_name)] * 8
-                + [("raw", f"_{spec.file_name.upper()}"), ("download", f"Bảng {spec.report}+%.xlsx")]
+                + [("raw", f"_{spec.file_name.upper()}")]
+                + [("download", f"Bảng {spec.report}+%.xlsx")]
                 + [("download", spec.file_name)]
             )
             if spec.mode != "truncate":
@@ -207,7 +210,7 @@ class _Maker:
                 "event_id": event_id,
                 "run_id": self.pick([1, 1, 2]),
                 "kind": self.pick(["request"] * 4 + ["response"] * 8 + ["Response"]),
-                "ts": GAP_TIME + timedelta(microseconds=self.pick([0, 1, 120000, 10**8, -(10**10)])),
+                "ts": GAP_TIME + timedelta(seconds=self.pick([0, 1e-6, 0.12, 100, -10_000])),
                 "method": self.pick(["GET", None]),
                 "url": self.pick(URLS),
                 "payload": self.pick([*TEXTS, "", "a\r\nb"]),

@@ -26,6 +26,10 @@ def parse(text, kind):
         return text
     if kind == "bigint":
         return int(text) if re.fullmatch(r"-?[0-9]{1,18}", text) else None
+    if kind == "double":
+        return float(text)
+    if kind == "boolean":
+        return text == "TRUE"
     if kind == "dec":
         if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text):
             return None

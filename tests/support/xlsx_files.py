@@ -96,7 +96,8 @@ def read_cells(content):
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
     cells = {}
-    for row_no, row in re.findall(r'<row r="(\d+)">(.*?)</row>', parts[f"xl/worksheets/{tab}"], re.S):
+    sheet = parts[f"xl/worksheets/{tab}"]
+    for row_no, row in re.findall(r'<row r="(\d+)">(.*?)</row>', sheet, re.S):
         col_no = 0
         for attributes, inner in re.findall(r"<c\b([^>]*?)(?:/>|>(.*?)</c>)", row, re.S):
             cell = dict(re.findall(r'(\w+)="(\w+)"', attributes))
@@ -104,7 +105,8 @@ def read_cells(content):
             col_no = sum((ord(c) - 64) * 26**i for i, c in enumerate(letters)) or col_no + 1
             stored = "".join(re.findall(r"<v>(.*?)</v>", inner, re.S))
             if cell.get("t") in ("s", "inlineStr"):
-                runs = re.findall(r"<t\b[^>]*>(.*?)</t>", strings[int(stored)] if stored else inner, re.S)
+                item = strings[int(stored)] if stored else inner
+                runs = re.findall(r"<t\b[^>]*>(.*?)</t>", item, re.S)
                 found = "s", html.unescape("".join(runs))
             elif not stored or cell.get("t") == "e":
                 continue

@@ -1,15 +1,26 @@
 """The jobs that read workbooks or mail, which SQL cannot state, against row-at-a-time models."""
 
 import email
+import json
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
-from tallyhouse.catalog import DIM_PRODUCT, DIM_SUPPLIER, KEYED_REPORTS, REPORTS, STOCK_IN
+from tallyhouse.catalog import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_SUPPLIER,
+    KEYED_REPORTS,
+    REPORTS,
+    STOCK_IN,
+)
+from tallyhouse.functions.values import CellType
 from tallyhouse.jobs import mail
+from tallyhouse.jobs.audits.books import cross_book_overwrite_audit
 from tallyhouse.jobs.common import LOAD_TIME
 from tallyhouse.jobs.downloads.outcomes import run_summary
 from tallyhouse.jobs.loads import database, merges, replay, runs, tables
@@ -33,7 +44,7 @@ def loaded(data_dir, spec, files=None, time=LOAD_TIME):
 
 
 def test_xlsx_scan(spark, data_dir, warehouse):
-    files = {file["path"]: read_cells(file["content"]) for file in table_rows(data_dir, "workbooks")}
+    files = {row["path"]: read_cells(row["content"]) for row in table_rows(data_dir, "workbooks")}
     expected = [
         {"path": path, "row_no": row_no, "col_no": col_no, "kind": kind, "value": text}
         for path, cells in files.items()
@@ -65,7 +76,8 @@ def test_validate_workbooks(spark, data_dir):
 @pytest.mark.parametrize("spec", REPORTS, ids=lambda spec: spec.report)
 def test_load_of_one_report(spark, data_dir, warehouse, spec):
     job = getattr(tables, f"load_{spec.report}")
-    assert_same_rows(job(spark, data_dir, output_dir=warehouse.path), loaded(data_dir, spec)[0].rows)
+    table, _ = loaded(data_dir, spec)
+    assert_same_rows(job(spark, data_dir, output_dir=warehouse.path), table.rows)
 
     rejected = [
         {"sheet": file["path"], "reason": status}
@@ -87,6 +99,40 @@ def test_load_with_custom_spec(spark, data_dir):
     assert_same_rows(tables.load_with_custom_spec(spark, data_dir), table.rows)
 
 
+def test_load_with_inferred_types(spark, data_dir):
+    result = tables.load_with_inferred_types(spark, data_dir)
+
+    types = {field.name: CellType.holding(field.dataType) for field in result.schema}
+    spec = replace(DIM_CUSTOMER, columns=types, stamped=False)
+    sheets = model.workbook_sheets(model.raw_files(data_dir), spec)
+    assert "misfit" not in {sheet.status for sheet in sheets}
+    table = model.Table(spec.names, [])
+    table.load(sheets, spec, LOAD_TIME)
+    assert_same_rows(result, table.rows)
+
+
+def test_cross_book_overwrite_audit(spark, data_dir):
+    expected = []
+    for spec in KEYED_REPORTS:
+        versions, winners = defaultdict(dict), {}
+        for file in model.files_of(model.raw_files(data_dir), spec):
+            sheet = model.read_workbook(file["content"], spec)
+            for row in sheet.rows if sheet.status == "accepted" else ():
+                key = tuple(row[name] for name in spec.keys)
+                versions[key][file["book_id"]], winners[key] = tuple(row.values()), file["book_id"]
+        expected += [
+            {
+                "report": spec.report,
+                "key": json.dumps(list(map(str, key)), ensure_ascii=False, separators=",:"),
+                "books": len(by_book),
+                "winning_book": winners[key],
+            }
+            for key, by_book in versions.items()
+            if None not in key and len(set(by_book.values())) > 1
+        ]
+    assert_same_rows(cross_book_overwrite_audit(spark, data_dir), expected)
+
+
 def test_load_same_exports_twice(spark, data_dir):
     table, first = loaded(data_dir, STOCK_IN)
     sheets = model.workbook_sheets(model.raw_files(data_dir), STOCK_IN)
@@ -298,7 +344,8 @@ def test_first_matching_message(spark, data_dir):
     boxes = {}
     for message in decoded_mail(data_dir, "seen", "code"):
         name = message["mailbox"]
-        box = boxes.setdefault(name, {"mailbox": name, "seq": None, "code": None, "messages_read": 0})
+        nothing_found = {"mailbox": name, "seq": None, "code": None, "messages_read": 0}
+        box = boxes.setdefault(name, nothing_found)
         if not message["seen"] and box["code"] is None:
             box["messages_read"] += 1
             if message["code"]:
