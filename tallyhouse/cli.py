@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 PASSWORD_VARIABLE = "TALLYHOUSE_DATABASE_PASSWORD"
 
 LOAD_FAILED = 1
-DATABASE_UNREACHABLE = 3
+COULD_NOT_RUN = 3
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,22 +52,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
 
-    settings = ConnectionSettings.from_session(spark)
-    if arguments.database_url:
-        password = os.environ.get(PASSWORD_VARIABLE)
-        settings = ConnectionSettings(arguments.database_url, arguments.database_user, password)
     mode = Mode(arguments.mode)
-    try:
-        database = Database(spark, settings) if settings and mode is not Mode.CAPTURE_ONLY else None
-    except ConnectionError as error:
-        logger.error("%s", error)
-        return DATABASE_UNREACHABLE
-
     given = {"load_time": arguments.load_time, "run_id": arguments.run_id}
     run = Run(**{name: value for name, value in given.items() if value})
-    logger.info("starting run %s", run.run_id)
-    report = execute(spark, arguments.data_dir, mode, arguments.output_dir, run, database)
+    logger.info("starting run %s with load time %s", run.run_id, run.load_time)
+    try:
+        database = None if mode is Mode.CAPTURE_ONLY else _database(spark, arguments)
+        report = execute(spark, arguments.data_dir, mode, arguments.output_dir, run, database)
+    except (ConnectionError, FileNotFoundError) as error:
+        logger.error("%s", error)
+        return COULD_NOT_RUN
     if report is None:
         return 0
     report.show(truncate=False)
     return 0 if report.where(report.status == FAILED).isEmpty() else LOAD_FAILED
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database | None:
+    """The database that the arguments name, or else the session's settings, if any."""
+    settings = ConnectionSettings.from_session(spark)
+    if arguments.database_url:
+        password = os.environ.get(PASSWORD_VARIABLE)
+        settings = ConnectionSettings(arguments.database_url, arguments.database_user, password)
+    return Database(spark, settings) if settings else None

@@ -19,6 +19,7 @@ from tallyhouse.jobs.common import LOAD_TIME, open_warehouse
 from tallyhouse.plans.ingest import load_exports, read_exports
 from tallyhouse.plans.journal import Journal
 from tallyhouse.plans.load import Run
+from tallyhouse.plans.staging import files_to_load
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.tables import read_workbooks
 from tallyhouse.spec import LoadSpec
@@ -35,8 +36,9 @@ def load_table(
     stored = [known for known in catalog.REPORTS if known.table_name == spec.table_name]
     warehouse = open_warehouse(spark, data_dir, stored, output_dir)
     table = warehouse.table(spec.table_name)
+    workbooks = files_to_load(read_workbooks(spark, data_dir), warehouse)
     with Scratch(spark) as scratch:
-        exports = read_exports(read_workbooks(spark, data_dir), [spec], warehouse, scratch)
+        exports = read_exports(workbooks, [spec], warehouse, scratch)
         load_exports(exports, warehouse, Journal(warehouse), Run(load_time))
     if table.schema() is None:
         return spark.createDataFrame([], exports.specs[0].table_schema)
@@ -149,8 +151,9 @@ def load_same_exports_twice(
     """
     spec = catalog.STOCK_IN
     warehouse = open_warehouse(spark, data_dir, [spec], output_dir)
+    workbooks = files_to_load(read_workbooks(spark, data_dir), warehouse)
     with Scratch(spark) as scratch:
-        exports = read_exports(read_workbooks(spark, data_dir), [spec], warehouse, scratch)
+        exports = read_exports(workbooks, [spec], warehouse, scratch)
         for day in (load_time, load_time + timedelta(days=1)):
             load_exports(exports, warehouse, Journal(warehouse), Run(day))
     return warehouse.table(spec.table_name).read()

@@ -16,6 +16,7 @@ from tallyhouse.operators.ordered import as_of, with_rank
 from tallyhouse.plans.ingest import load_workbooks
 from tallyhouse.plans.journal import Journal
 from tallyhouse.plans.load import Run
+from tallyhouse.plans.staging import files_to_load
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_stored, read_workbooks
 from tallyhouse.spec import STAMP
@@ -36,7 +37,7 @@ def load_then_supplier_spend(
     """Load purchases and suppliers from their workbooks, then total each supplier's months."""
     specs = [STOCK_IN, DIM_SUPPLIER]
     warehouse = open_warehouse(spark, data_dir, specs, output_dir)
-    workbooks = read_workbooks(spark, data_dir)
+    workbooks = files_to_load(read_workbooks(spark, data_dir), warehouse)
     load_workbooks(workbooks, specs, warehouse, Journal(warehouse), Run(load_time))
     purchases, suppliers = (warehouse.table(spec.table_name).read() for spec in specs)
     spend = purchases.groupBy("supplier_code", F.expr(f"{month_of('order_date')} AS month")).agg(

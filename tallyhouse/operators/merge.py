@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import quoted, quoted_list
 from tallyhouse.operators.joins import is_complete, lookup, match, union_all
 from tallyhouse.operators.spread import input_bytes
+from tallyhouse.scratch import Scratch
 from tallyhouse.spec import ORIGIN, STAMP, LoadSpec
 
 ACTION = "_action"
@@ -126,7 +127,7 @@ def conflict_changes(batch: DataFrame, stored: DataFrame, spec: LoadSpec, stamp:
 
 
 def successive_upsert_changes(
-    batch: DataFrame, stored: DataFrame, spec: LoadSpec, load: Sequence[str]
+    batch: DataFrame, stored: DataFrame, spec: LoadSpec, load: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """One change set with the effect of many ``upsert`` loads, each at its own ``run_at``.
 
@@ -135,17 +136,13 @@ def successive_upsert_changes(
     they hold. So the cost does not depend on the number of loads. Lost rows are not listed.
     """
     batch = batch.withColumn("_load", F.expr(f"struct({quoted_list(load)})"))
-    matches = stored_matches(batch, stored, spec.keys)
-
-    unstored = match(batch, matches, spec.keys, "left_anti")
-    first_loads = unstored.groupBy(*map(quoted, spec.keys)).agg(F.expr("min(_load) AS _load"))
-    inserts = match(unstored, first_loads, [*spec.keys, "_load"], "left_semi")
+    last = last_per_key(batch, spec.keys, _first_load="min(_load)", **{BATCH_ROWS: "count(*)"})
+    last = scratch.keep(with_stored_rows(last, stored_matches(batch, stored, spec.keys), spec.keys))
 
-    keyed = batch.where(is_complete(spec.keys))
-    last = last_per_key(keyed, spec.keys, _first_load="min(_load)", **{BATCH_ROWS: "count(*)"})
-    updates = with_stored_rows(last, matches, spec.keys).where(
-        f"{STORED_ROWS} > 0 OR _load > _first_load"
-    )
+    new_keys = last.where(f"{STORED_ROWS} = 0")
+    first_loads = new_keys.selectExpr(*map(quoted, spec.keys), "_first_load AS _load")
+    inserts = match(batch, first_loads, [*spec.keys, "_load"], "left_semi")
+    updates = last.where(is_complete(spec.keys)).where(f"{STORED_ROWS} > 0 OR _load > _first_load")
     return _inserts(inserts, spec).unionByName(_changes(updates, spec, "'update'", "run_at"))
 
 

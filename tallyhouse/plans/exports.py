@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,7 @@ class Exports:
     """
 
     def __init__(self, grid: DataFrame, specs: Specs, scratch: Scratch) -> None:
+        self.spark = scratch.spark
         self.specs = specs
         self.grid = sheets.of_reports(grid, specs)
         measures = {}
@@ -116,11 +118,20 @@ class TypedExports(Exports):
             for name, sql in sheets.column_values(spec).items()
         ]
         rows = sheets.normalize_nulls(super()._read_rows(scratch)).withColumn("slot", F.expr(slot))
-        self._rows = scratch.keep(rows.drop("kinds").selectExpr("* EXCEPT (cells, slot)", *typed))
-        return self._rows
+        rows = rows.drop("kinds").selectExpr("* EXCEPT (cells, slot)", *typed)
+        self._path, self._schema = scratch.write(rows), rows.schema
+        return self._read(rows.columns[: -len(typed)])
 
     def _typed_rows(self, spec: LoadSpec, accepted: DataFrame) -> DataFrame:
         at = self.specs.index(spec)
-        columns = [f"{quoted(f'{at}:{name}')} AS {quoted(name)}" for name in spec.names]
-        rows = self._rows.where(f"report = {literal(spec.report)} AND is_data")
-        return sheets.skip_footer(rows, accepted, [spec]).selectExpr(*ORIGIN, *columns)
+        stored_names = {f"{at}:{name}": name for name in spec.names}
+        rows = self._read([*ORIGIN, "report", "is_data", *stored_names])
+        own_rows = sheets.of_reports(rows, [spec]).where("is_data")
+        body = sheets.skip_footer(own_rows, accepted, [spec])
+        return body.drop("report", "is_data").withColumnsRenamed(stored_names)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        # Spark judges the size of a selection by its share of the declared columns. With the null
+        # columns of all other reports declared, a large batch would look fit to be broadcast.
+        schema = StructType([self._schema[name] for name in names])
+        return self.spark.read.schema(schema).parquet(self._path)

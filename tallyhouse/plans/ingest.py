@@ -50,7 +50,7 @@ def load_exports(
     names = dict.fromkeys(spec.table_name for spec in exports.specs)
     work = [partial(load_table, name) for name in names]
     work.append(partial(journal.report_rejected, exports, run.run_id))
-    side_by_side(exports.grid.sparkSession, call, work)
+    side_by_side(exports.spark, call, work)
     return [results[spec.report] for spec in exports.specs]
 
 
@@ -91,6 +91,7 @@ def ingest(
     done = {result.report for result in results}
     if unfinished := [spec for spec in specs if spec.report not in done]:
         results += load_workbooks(workbooks, unfinished, store, journal, run, isolate=True)
+    results.sort(key=lambda result: list(tables).index(result.report))
 
     def with_table_size(result: LoadResult) -> LoadResult:
         table = tables[result.report]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -25,22 +25,23 @@ class LoadError(Exception):
     """A load cannot go ahead, because of its exports or of what its table holds."""
 
 
-def _utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class Run:
     """One pass over the reports.
 
     Attributes:
-        load_time: what updated rows are stamped with, on a UTC clock.
+        load_time: what updated rows are stamped with. A time with a zone is converted to UTC.
         run_id: starting a run again under the same id finishes it instead of repeating it.
     """
 
-    load_time: datetime = field(default_factory=_utc_now)
+    load_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def __post_init__(self) -> None:
+        if self.load_time.tzinfo:
+            on_utc_clock = self.load_time.astimezone(UTC).replace(tzinfo=None)
+            object.__setattr__(self, "load_time", on_utc_clock)
+
 
 def load_report(
     exports: Exports, spec: LoadSpec, table: Table, run: Run, isolate: bool = False
@@ -91,8 +92,9 @@ def _load_batch(batch: DataFrame, spec: LoadSpec, table: Table, result: LoadResu
 
 def _changes(batch: DataFrame, spec: LoadSpec, table: Table, stamp: str) -> DataFrame:
     stored = stored_keys(table, batch, spec)
+    if problem := key_problem(stored, spec):
+        raise LoadError(problem)
     if spec.mode == CONFLICT:
-        require_unique_keys(stored, spec)
         return merge.conflict_changes(batch, stored, spec, stamp)
     return merge.upsert_changes(batch, stored, spec, stamp)
 
@@ -103,9 +105,11 @@ def stored_keys(table: Table, batch: DataFrame, spec: LoadSpec) -> DataFrame:
     return rows.selectExpr(*map(quoted, spec.keys))
 
 
-def require_unique_keys(stored: DataFrame, spec: LoadSpec) -> None:
-    if repeated := merge.repeated_keys(stored, spec.keys).first():
-        raise LoadError(f"stored keys are not unique, for example {repeated.asDict()}")
+def key_problem(stored: DataFrame, spec: LoadSpec) -> str | None:
+    """Why the stored keys do not allow the spec's mode, if they do not."""
+    if spec.mode == CONFLICT and (repeated := merge.repeated_keys(stored, spec.keys).first()):
+        return f"stored keys are not unique, for example {repeated.asDict()}"
+    return None
 
 
 def _announce(result: LoadResult) -> None:

@@ -19,6 +19,8 @@ from tallyhouse.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+STAGED_TABLE = "staged_workbooks"
+
 # A place in the load folders, which holds at most one file.
 TARGET = ("book_id", "staged_name")
 
@@ -53,7 +55,7 @@ def stage(downloads: DataFrame, workbooks: DataFrame, warehouse: Warehouse) -> D
     A staged file keeps the ``path`` and ``modified_at`` of its source, and has its entry's ``seq``.
     Entries whose file is gone are listed in ``missing_downloads``.
     """
-    staged, missing = warehouse.table("staged_workbooks"), warehouse.table("missing_downloads")
+    staged, missing = warehouse.table(STAGED_TABLE), warehouse.table("missing_downloads")
     with Scratch(warehouse.spark) as scratch:
         entries, found = scratch.keep_measured(
             with_file_exists(landed_entries(downloads), workbooks), gone="count_if(NOT file_exists)"
@@ -78,8 +80,10 @@ def stage(downloads: DataFrame, workbooks: DataFrame, warehouse: Warehouse) -> D
     return staged.read()
 
 
-def after_staging(workbooks: DataFrame, staged: DataFrame) -> DataFrame:
-    """What the loads read: the staged files, and the raw workbooks that none of them replaces."""
-    place = ["book_id", "file_name"]
-    untouched = match(workbooks.where("area = 'raw'"), staged.select(*place), place, "left_anti")
-    return untouched.unionByName(staged.drop("seq"))
+def files_to_load(workbooks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files last staged in a warehouse, and the raw workbooks that none of them replaces."""
+    raw, table = workbooks.where("area = 'raw'"), warehouse.table(STAGED_TABLE)
+    if table.schema() is None:
+        return raw
+    staged, place = table.read().drop("seq"), ["book_id", "file_name"]
+    return match(raw, staged.select(*place), place, "left_anti").unionByName(staged)

@@ -41,7 +41,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
 
     def __enter__(self) -> Scratch:
@@ -53,11 +53,15 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
+    def write(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a new Parquet folder and return its path."""
+        path = self.path(uuid.uuid4().hex)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        return path
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from the written files."""
-        path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows))
 
     def keep_measured(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
         """Like :meth:`keep`, also evaluating the SQL aggregates ``measures`` in the same pass."""

@@ -23,7 +23,7 @@ from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.merge import inserts_of, updates_of
 from tallyhouse.scratch import Scratch, is_local
 from tallyhouse.sinks.dialects import dialect_of, identifier
-from tallyhouse.sinks.store import Note
+from tallyhouse.sinks.store import ChangeRefused, Note
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +31,8 @@ PAGE_ROWS = 1000
 SETTINGS_PREFIX = "spark.tallyhouse.database."
 
 _STAGING_ATTEMPTS = 3
+# The SQLSTATE classes "data exception" and "integrity constraint violation".
+_REFUSAL_STATES = ("22", "23")
 
 
 @dataclass(frozen=True)
@@ -92,10 +94,13 @@ class Database:
                 for statement in statements:
                     parts = (statement,) if isinstance(statement, str) else statement
                     _prepared(connection, *parts).executeLargeUpdate()
-            except BaseException:
-                connection.rollback()
+                connection.commit()
+            except Py4JJavaError as error:
+                if _sql_state(error).startswith(_REFUSAL_STATES):
+                    raise ChangeRefused(error.java_exception.getMessage()) from error
                 raise
-            connection.commit()
+            finally:
+                connection.rollback()
 
     def values(self, query: str, *parameters: str) -> list[str]:
         """The first column of a query with a small result."""
@@ -124,8 +129,9 @@ class Database:
         try:
             return java.sql.DriverManager.getConnection(self.settings.url, properties)
         except Py4JJavaError as error:
-            reason = error.java_exception.getMessage()
-            raise ConnectionError(f"cannot reach the database: {reason}") from error
+            # The URL can hold a password, so neither it nor the original error is passed on.
+            reason = str(error.java_exception.getMessage()).replace(self.settings.url, "its URL")
+            raise ConnectionError(f"cannot reach the database: {reason}") from None
 
 
 class DatabaseTable:
@@ -148,7 +154,7 @@ class DatabaseTable:
         try:
             self.database.values(f"SELECT 1 FROM {self.sql_name} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if error.java_exception.getSQLState() == self.database.dialect.no_such_table:
+            if _sql_state(error) == self.database.dialect.no_such_table:
                 return False
             raise
         return True
@@ -276,3 +282,7 @@ def _prepared(connection, sql: str, *parameters: str):
     for position, parameter in enumerate(parameters, start=1):
         statement.setString(position, parameter)
     return statement
+
+
+def _sql_state(error: Py4JJavaError) -> str:
+    return error.java_exception.getSQLState() or ""

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 Note = Mapping[str, Any]
 
 
+class ChangeRefused(Exception):
+    """A table's own types or constraints do not allow a change, which was rolled back."""
+
+
 class Table(Protocol):
     """A table whose every change happens entirely or not at all, together with its note."""
 

@@ -57,6 +57,8 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``workbooks`` table or, where there is none, the files in the ``workbooks`` folder."""
     if has_table(spark, data_dir, "workbooks"):
         return read_table(spark, data_dir, "workbooks")
+    if not Folder(spark, data_dir).exists("workbooks"):
+        raise FileNotFoundError(f"{data_dir} has neither a table nor a folder of workbooks")
     return read_workbook_folder(spark, f"{data_dir}/workbooks")
 
 

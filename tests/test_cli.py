@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.jobs.downloads.staging import stage_files
+from tallyhouse.jobs.loads.tables import load_dim_storage_group
 from tests.support.rows import column
 from tests.support.xlsx_files import workbook_of
 
 
 @pytest.fixture
-def exports(tmp_path):
+def exports(spark, tmp_path):
     """A data folder with one raw workbook, a newer download of it, and one API request."""
     folder = tmp_path / "data"
     for path, group in (("raw/book_1/storage_group.xlsx", "old"), ("download/x.xlsx", "new")):
@@ -40,6 +42,12 @@ def test_modes(exports, warehouse, tmp_path, mode, groups, logged):
     assert sum(len(log.read_text().splitlines()) for log in logs) == logged
 
 
+def test_a_later_load_reads_the_staged_files(spark, exports, warehouse):
+    stage_files(spark, str(exports), warehouse.path)
+    groups = load_dim_storage_group(spark, str(exports), output_dir=warehouse.path)
+    assert column(groups, "storage_group_name") == ["new"]
+
+
 def test_a_failed_load_shows_in_the_exit_status(exports, warehouse):
     (exports / "workbooks" / "stock_out.xlsx").write_bytes(b"")
     assert cli.main([str(exports), warehouse.path, "--mode", "ingest-only"]) == cli.LOAD_FAILED
@@ -48,5 +56,18 @@ def test_a_failed_load_shows_in_the_exit_status(exports, warehouse):
 
 def test_an_unreachable_database_ends_the_run(exports, warehouse, tmp_path):
     arguments = [str(exports), warehouse.path, "--database-url", f"jdbc:derby:{tmp_path}/absent"]
-    assert cli.main(arguments) == cli.DATABASE_UNREACHABLE
+    assert cli.main(arguments) == cli.COULD_NOT_RUN
     assert not (tmp_path / "warehouse").exists()
+
+
+@pytest.mark.parametrize("folder", ["mistyped", "."])
+def test_a_wrong_data_folder_leaves_no_empty_tables_behind(warehouse, tmp_path, folder):
+    assert cli.main([str(tmp_path / folder), warehouse.path]) == cli.COULD_NOT_RUN
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_password_in_the_url_is_not_logged(exports, warehouse, caplog):
+    # The password is made up for the test.
+    url = "jdbc:postgresql://localhost:1/db?password=made-up"
+    assert cli.main([str(exports), warehouse.path, "--database-url", url]) == cli.COULD_NOT_RUN
+    assert "cannot reach" in caplog.text and "made-up" not in caplog.text

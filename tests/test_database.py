@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
+from tallyhouse.catalog import INTEGER, TEXT
 from tallyhouse.operators.merge import ACTION, BATCH_ROWS, key_counts
+from tallyhouse.plans.exports import Exports
+from tallyhouse.plans.replay import reload_run_by_run
+from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.database import SETTINGS_PREFIX, ConnectionSettings, Database
 from tallyhouse.sinks.dialects import dialect_of
+from tallyhouse.sinks.store import ChangeRefused
+from tallyhouse.spec import LoadSpec
 from tests.support.plans import executed_plan
 from tests.support.rows import assert_same_rows, collected, frame
 
@@ -69,7 +75,7 @@ def test_a_refused_change_is_rolled_back_and_leaves_no_staging_table(spark, data
     before = collected(table.read())
     refused = changes(spark, ["insert", "update"], code=["B", "A"], price=[5, -1])
 
-    with pytest.raises(Exception, match="check constraint"):
+    with pytest.raises(ChangeRefused, match="check constraint"):
         if operation == "merge":
             table.merge(refused, ["code"], {"run_id": "r"})
         else:
@@ -80,6 +86,18 @@ def test_a_refused_change_is_rolled_back_and_leaves_no_staging_table(spark, data
     assert not database.values("SELECT tablename FROM sys.systables WHERE tablename LIKE 'staged%'")
 
 
+def test_a_refused_snapshot_leaves_the_one_before(spark, database):
+    spec = LoadSpec("goods", "goods.xlsx", {"code": TEXT, "price": INTEGER}, mode="truncate")
+    cells = [["a code too long", "1"], ["good", "2"], ["negative", "-3"]]
+    grid = frame(spark, run_at=[datetime(2024, 1, day) for day in (1, 2, 3)], cells=cells)
+    grid = grid.selectExpr("*", "1L AS sheet_id", "'goods' AS report", "1L AS row_no")
+    table = hand_made_table(database)
+
+    reload_run_by_run(Exports(grid, [spec], Scratch(spark)), spec, table)
+
+    assert_same_rows(table.read(), [{"code": "good", "name": None, "price": 2, "shelf": 7}])
+
+
 def test_rows_that_a_retried_task_sent_twice_are_not_loaded_twice(spark, database, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, iter([2])
 

@@ -161,6 +161,10 @@ def test_catching_up_again_applies_only_newer_runs(spark, store):
     assert rows_of(table) == sorted([*STORED, (None, "n1", None), ("D", "d2", days[2])], key=repr)
 
 
+def test_load_times_are_on_a_utc_clock():
+    assert Run(datetime.fromisoformat("2024-02-01T07:00+07:00")).load_time == T1
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
