@@ -62,24 +62,29 @@ def api_body_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_bodies_to_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The records in API bodies as the typed, flat table ``api_records``, returned as read back.
+    """The records in API bodies as typed, flat rows, an alternative to the workbook exports.
 
-    A body's array elements become rows and nested fields columns, such as ``rows_price``.
-    :func:`endpoint_table` cuts out one endpoint's own table. A record that mentions an access
-    token has all its text masked.
+    A body's array elements become rows and nested fields columns, such as ``rows_price``. The
+    table ``api_rows``, which is returned, holds the rows of all endpoints. ``api_records`` keeps
+    them untyped, for :func:`endpoint_table`. A body that mentions an access token has all its
+    text masked.
     """
     responses = _json_responses(spark, data_dir)
     bodies = responses.select(traffic.endpoint(), "event_id", "ts", "status", "body").distinct()
-    secret = f"exists(fields, f -> concat(f.path, ' ', f.text) RLIKE '(?i){traffic.TOKEN_KEY}')"
+    token = f"'(?i){traffic.TOKEN_KEY}'"
+    bodies = bodies.withColumn("mentions_token", F.expr(f"body RLIKE {token}"))
+    # A key that is spelt with escapes shows only in the parsed paths.
+    secret = f"mentions_token OR exists(fields, f -> f.path RLIKE {token})"
     masked = "struct(f.path, if(f.is_string, '***', f.text) AS text, f.is_string)"
     safe = F.expr(f"if({secret}, transform(fields, f -> {masked}), fields)")
-    table = open_warehouse(spark, data_dir, (), output_dir).table("api_records")
-    with Scratch(spark) as scratch:
-        records = flatten.json_records(bodies.sortWithinPartitions("endpoint"))
-        table.replace(flatten.as_columns(scratch.keep(records.withColumn("fields", safe))))
-    return table.read()
+    warehouse = open_warehouse(spark, data_dir, (), output_dir)
+    records, rows = warehouse.table("api_records"), warehouse.table("api_rows")
+    found = flatten.json_records(bodies.sortWithinPartitions("endpoint"))
+    records.replace(found.withColumn("fields", safe).drop("mentions_token"))
+    rows.recreate(flatten.as_columns(records.read()))
+    return rows.read()
 
 
 def endpoint_table(records: DataFrame, endpoint: str) -> DataFrame:
-    """One endpoint's rows of ``api_records``, with just the columns that it fills."""
-    return flatten.without_empty_columns(records.where(F.col("endpoint") == endpoint))
+    """One endpoint's part of ``api_records``, with columns and types that are only its own."""
+    return flatten.as_columns(records.where(F.col("endpoint") == endpoint).drop("endpoint"))

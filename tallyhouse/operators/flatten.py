@@ -133,9 +133,3 @@ def _column_names(paths: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
         taken.add(name)
         names[path] = name
     return names
-
-
-def without_empty_columns(rows: DataFrame) -> DataFrame:
-    """Drop the columns in which no row has a value."""
-    counts = rows.selectExpr(*(f"count({quoted(name)})" for name in rows.columns)).first()
-    return rows.drop(*(name for name, filled in zip(rows.columns, counts) if not filled))

@@ -87,6 +87,10 @@ class ParquetTable:
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         self._write(self.latest(), rows, kept=(), note=note)
 
+    def recreate(self, rows: DataFrame) -> None:
+        """Replace the table's columns together with its rows."""
+        self._write(Version(self.latest().number), rows, kept=(), note=None)
+
     def append(self, rows: DataFrame, note: Note | None = None) -> int:
         """Add rows without touching the stored ones, and return how many they were."""
         base, observation = self.latest(), Observation()

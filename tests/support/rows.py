@@ -30,7 +30,11 @@ def assert_same_rows(actual, expected):
     """``actual`` is a DataFrame and ``expected`` a list of dicts with the same columns in order."""
     if expected:
         assert actual.columns == list(expected[0]), f"columns are {actual.columns}"
-    found, wanted = _bag(collected(actual)), _bag(expected)
+    assert_same_bags(collected(actual), expected)
+
+
+def assert_same_bags(actual, expected):
+    found, wanted = _bag(actual), _bag(expected)
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 

@@ -108,6 +108,9 @@ def test_every_valid_body_gives_records_and_no_token_leaks(spark, data_dir):
     assert "made-up" not in repr(rows)
 
 
-def test_an_endpoints_table_has_only_its_own_columns(spark):
-    records = frame(spark, endpoint=["a", "b"], x=[1, None], y=[None, 2])
-    assert_same_rows(endpoint_table(records, "a"), [{"endpoint": "a", "x": 1}])
+def test_each_endpoint_has_its_own_columns_and_types(spark):
+    bodies = frame(spark, endpoint=["a", "b"], body=['{"x":1}', '{"x":"one","y":true}'])
+    records = flatten.json_records(bodies)
+    for endpoint, values in (("a", {"x": 1}), ("b", {"x": "one", "y": True})):
+        expected = {"record_no": 1, **values, "other_fields": None}
+        assert_same_rows(endpoint_table(records, endpoint), [expected])

@@ -40,6 +40,8 @@ def test_appended_rows_are_fitted_to_the_tables_columns(spark, warehouse):
     assert_same_rows(table.read(), [{"id": 1, "name": "a"}, {"id": 2, "name": None}])
     with pytest.raises(ValueError, match="colour"):
         table.append(frame(spark, colour=["red"]))
+    table.recreate(frame(spark, colour=["red"]))
+    assert_same_rows(table.read(), [{"colour": "red"}])
 
 
 def test_the_latest_version_is_found_and_never_published_twice(spark, warehouse):
