@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import DIM_CUSTOMER, DIM_SUPPLIER, STOCK_IN, STOCK_REMAINING
-from tallyhouse.functions.sql_text import quoted_list, time_literal
+from tallyhouse.functions.sql_text import time_literal
 from tallyhouse.jobs.common import LOAD_TIME, backlog, backlog_batch, open_warehouse, typed_backlog
 from tallyhouse.operators import merge
-from tallyhouse.operators.joins import is_complete, match
+from tallyhouse.operators.joins import match
 from tallyhouse.plans.ingest import load_exports
 from tallyhouse.plans.journal import Journal
 from tallyhouse.plans.load import Run
@@ -56,36 +56,23 @@ def last_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_new_and_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the purchase upsert: each line is an insert, an update, superseded or lost."""
-    batch, stored = _purchases(spark, data_dir)
     keys = STOCK_IN.keys
-    place = f"struct({quoted_list(ORIGIN)})"
-    ends = batch.groupBy(*keys).agg(F.expr(f"max({place}) AS last_place"))
-    ends = merge.with_stored_rows(ends, merge.stored_matches(batch, stored, keys), keys)
-    action = f"""CASE
-        WHEN {merge.STORED_ROWS} = 0 THEN 'insert'
-        WHEN NOT {is_complete(keys)} THEN 'lost'
-        WHEN {place} = last_place THEN 'update'
-        ELSE 'superseded'
-    END"""
-    return match(batch, ends, keys).selectExpr(
-        "sheet_id", "row_no", *keys, f"{merge.STORED_ROWS} AS stored_rows", f"{action} AS action"
+    return merge.upsert_actions(*_purchases(spark, data_dir), keys).selectExpr(
+        "sheet_id",
+        "row_no",
+        *keys,
+        f"{merge.STORED_ROWS} AS stored_rows",
+        f"{merge.ACTION} AS action",
     )
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each purchase sheet an upsert would read, insert, update and lose."""
-    batch, stored = _purchases(spark, data_dir)
-    keys = STOCK_IN.keys
-    is_stored = f"{merge.STORED_ROWS} > 0"
     return (
-        merge.with_stored_rows(batch, merge.stored_matches(batch, stored, keys), keys)
+        merge.upsert_actions(*_purchases(spark, data_dir), STOCK_IN.keys)
+        .withColumn(merge.BATCH_ROWS, F.lit(1))
         .groupBy("run_at", "sheet_id")
-        .agg(
-            F.expr("count(*) AS rows_read"),
-            F.expr(f"count_if(NOT {is_stored}) AS inserted"),
-            F.expr(f"count_if({is_stored}) AS updated"),
-            F.expr(f"count_if({is_stored} AND NOT {is_complete(keys)}) AS lost"),
-        )
+        .agg(*[F.expr(sql).alias(name) for name, sql in merge.ROW_COUNTS.items()])
     )
 
 

@@ -9,7 +9,6 @@ from tallyhouse.functions import json_text
 from tallyhouse.jobs.common import open_warehouse
 from tallyhouse.operators import flatten, traffic
 from tallyhouse.operators.spread import spread
-from tallyhouse.scratch import Scratch
 from tallyhouse.sources.tables import read_table
 
 _PARSE_TASK_BYTES = 128 << 10

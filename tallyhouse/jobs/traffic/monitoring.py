@@ -39,7 +39,7 @@ def api_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     call = ["run_id", "url"]
     responses = traffic.api_events(events, "response").select("event_id", *call, "ts").distinct()
     requests = traffic.api_events(events, "request")
-    paired = as_of(responses, requests, call, time="ts", value="event_id", span="1 MINUTE")
+    paired = as_of(responses, requests, call, time="ts", value="event_id", span="1 SECOND")
     return paired.selectExpr(
         "event_id",
         *call,

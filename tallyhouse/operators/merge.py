@@ -95,6 +95,28 @@ def known_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return match(batch, stored_matches(batch, stored, keys), keys, "left_semi")
 
 
+def upsert_actions(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``STORED_ROWS`` and ``ACTION`` to each row: insert, update, superseded or lost."""
+    place = f"struct({quoted_list(ORIGIN)})"
+    places = batch.selectExpr(*map(quoted, keys), f"{place} AS _place")
+    # One aggregation gathers both facts about a key; after a join, hot keys could not be split.
+    per_key = (
+        union_all([places, stored_matches(batch, stored, keys)])
+        .groupBy(*map(quoted, keys))
+        .agg(
+            F.expr("max(_place) AS _last_place"),
+            F.expr(f"coalesce(max({STORED_ROWS}), 0) AS {STORED_ROWS}"),
+        )
+    )
+    action = f"""CASE
+        WHEN {STORED_ROWS} = 0 THEN 'insert'
+        WHEN NOT {is_complete(keys)} THEN 'lost'
+        WHEN {place} = _last_place THEN 'update'
+        ELSE 'superseded'
+    END"""
+    return match(batch, per_key, keys).withColumn(ACTION, F.expr(action)).drop("_last_place")
+
+
 def update_changes(batch: DataFrame, spec: LoadSpec, stamp: str) -> DataFrame:
     """The change set that overwrites each key with its last row and inserts nothing.
 

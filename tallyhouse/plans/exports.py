@@ -16,7 +16,7 @@ from tallyhouse.operators import sheets
 from tallyhouse.operators.sheets import ACCEPTED, Specs
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.workbooks import scan_workbooks
-from tallyhouse.spec import ORIGIN, LoadSpec
+from tallyhouse.spec import ORIGIN, LoadSpec, require_distinct
 
 
 def route_by_name(files: DataFrame, specs: Specs, name: str = "file_name") -> DataFrame:
@@ -54,6 +54,7 @@ class Exports:
     """
 
     def __init__(self, grid: DataFrame, specs: Specs, scratch: Scratch) -> None:
+        require_distinct(specs, "report")
         self.spark = scratch.spark
         self.specs = specs
         self.grid = sheets.of_reports(grid, specs)

@@ -105,6 +105,7 @@ def ingest(
 
 def _with_table_types(spec: LoadSpec, table: Table) -> LoadSpec:
     """The spec with its untyped columns typed like those of its table, if that exists."""
-    stored = {column.name: CellType.holding(column.dataType) for column in table.schema() or ()}
-    columns = {name: kind or stored.get(name) for name, kind in spec.types.items()}
+    fields = table.schema() or ()
+    stored = {field.name.lower(): CellType.holding(field.dataType) for field in fields}
+    columns = {name: kind or stored.get(name.lower()) for name, kind in spec.types.items()}
     return replace(spec, columns=columns)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.merge import inserts_of, updates_of
 from tallyhouse.scratch import Scratch, is_local
-from tallyhouse.sinks.dialects import dialect_of, identifier
+from tallyhouse.sinks.dialects import columns_of, dialect_of, identifier
 from tallyhouse.sinks.store import ChangeRefused, Note
 
 logger = logging.getLogger(__name__)
@@ -30,9 +30,14 @@ logger = logging.getLogger(__name__)
 PAGE_ROWS = 1000
 SETTINGS_PREFIX = "spark.tallyhouse.database."
 
-_STAGING_ATTEMPTS = 3
+# SQL text, alone or followed by its text parameters.
+Statement = str | tuple[str, ...]
+
+_ATTEMPTS = 3
 # The SQLSTATE classes "data exception" and "integrity constraint violation".
-_REFUSAL_STATES = ("22", "23")
+_REFUSED_STATES = ("22", "23")
+# The SQLSTATEs of serialization failures, deadlocks and lock timeouts.
+_ROLLED_BACK_STATES = ("40001", "40P01", "40XL1")
 
 
 @dataclass(frozen=True)
@@ -80,48 +85,62 @@ class Database:
         self.settings = settings
         self.prefix = prefix
         self.dialect = dialect_of(settings.url)
-        self._notes_lock = threading.Lock()
+        self._catalog_lock = threading.RLock()
         self._connect().close()
 
     def table(self, name: str) -> DatabaseTable:
         return DatabaseTable(self, name)
 
-    def transaction(self, *statements: str | tuple[str, ...]) -> None:
-        """Run the statements, each alone or with its text parameters, all or nothing."""
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
+    def transaction(self, *statements: Statement) -> None:
+        """Run the statements all or nothing. A transaction that loses a deadlock is run again."""
+        for attempts_left in reversed(range(_ATTEMPTS)):
             try:
-                for statement in statements:
-                    parts = (statement,) if isinstance(statement, str) else statement
-                    _prepared(connection, *parts).executeLargeUpdate()
-                connection.commit()
+                return self._run(statements)
             except Py4JJavaError as error:
-                if _sql_state(error).startswith(_REFUSAL_STATES):
+                state = _sql_state(error)
+                if state.startswith(_REFUSED_STATES):
                     raise ChangeRefused(error.java_exception.getMessage()) from error
-                raise
-            finally:
-                connection.rollback()
+                if not (attempts_left and state.startswith(_ROLLED_BACK_STATES)):
+                    raise
+                logger.warning("a transaction was rolled back with SQLSTATE %s; retrying", state)
 
-    def values(self, query: str, *parameters: str) -> list[str]:
-        """The first column of a query with a small result."""
+    def define(self, statement: str) -> None:
+        """Change the catalog. Loads take turns at that, so that they cannot deadlock on it."""
+        with self._catalog_lock:
+            self.transaction(statement)
+
+    def values(self, query: str, *parameters: str) -> Iterator[str]:
+        """The first column of a bookkeeping query, fetched as far as it is read."""
         with closing(self._connect()) as connection:
             result = _prepared(connection, query, *parameters).executeQuery()
-            return [result.getString(1) for _ in iter(result.next, False)]
+            while result.next():
+                yield result.getString(1)
 
-    def number(self, query: str) -> int:
-        return int(self.values(query)[0])
+    def number(self, query: str, *parameters: str) -> int:
+        (value,) = self.values(query, *parameters)
+        return int(value)
 
     def notes_table(self) -> DatabaseTable:
         """The table in which changes record their notes; it is created on first use."""
         notes = self.table("tallyhouse_notes")
-        with self._notes_lock:
+        with self._catalog_lock:
             if not notes.exists():
-                self.transaction(
-                    f"CREATE TABLE {notes.sql_name} (entry BIGINT GENERATED ALWAYS AS IDENTITY, "
-                    f"table_name VARCHAR(256), note {self.dialect.text_type})"
-                )
+                columns = f"table_name VARCHAR(256), entry BIGINT, note {self.dialect.text_type}"
+                self.define(f"CREATE TABLE {notes.sql_name} ({columns})")
         return notes
 
+    def _run(self, statements: Sequence[Statement]) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    parts = (statement,) if isinstance(statement, str) else statement
+                    _prepared(connection, *parts).executeLargeUpdate()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -147,12 +166,12 @@ class DatabaseTable:
 
     def create(self, schema: StructType, unique: Sequence[str] = ()) -> None:
         """Create the table, with a unique index on the rows whose ``unique`` key is complete."""
-        key = {identifier(name): schema[name].dataType for name in unique}
-        self._create(schema, extras=self.database.dialect.table_extras(key))
+        extras = self.database.dialect.unique_key(columns_of(schema, unique)) if unique else ()
+        self._create(schema, extras=extras)
 
     def exists(self) -> bool:
         try:
-            self.database.values(f"SELECT 1 FROM {self.sql_name} WHERE 1 = 0")
+            self.database.number(f"SELECT COUNT(*) FROM {self.sql_name} WHERE 1 = 0")
         except Py4JJavaError as error:
             if _sql_state(error) == self.database.dialect.no_such_table:
                 return False
@@ -164,8 +183,8 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The rows, read in parallel slices. Only the columns that Spark needs are fetched."""
-        database = self.database
-        columns = [identifier(name) for name in self._scan().columns]
+        database, schema = self.database, self._scan().schema
+        columns = columns_of(schema, schema.names)
         count = database.settings.connections
         slices = database.dialect.slices(self.sql_name, columns, count, database.number)
         return _visible(self._scan(slices))
@@ -189,20 +208,20 @@ class DatabaseTable:
         expected = rows.count()
         settings = self.database.settings
         options = {"batchsize": str(PAGE_ROWS), "numPartitions": str(settings.connections)}
-        for _ in range(_STAGING_ATTEMPTS):
+        for _ in range(_ATTEMPTS):
             rows.write.jdbc(settings.url, self.sql_name, "append", settings.credentials() | options)
             if (found := self.count()) == expected:
                 return
             logger.warning("%s: %d rows arrived instead of %d", self.name, found, expected)
-            self.database.transaction(f"TRUNCATE TABLE {self.sql_name}")
+            self.database.transaction(self._empty_statement())
         raise RuntimeError(f"table {self.name} could not be filled exactly once")
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         """Empty and refill the table in one transaction. Its definition stays as it is."""
         rows = rows.withColumnsRenamed(self._spellings())
         with self._staged(rows) as staged:
-            emptying = f"TRUNCATE TABLE {self.sql_name}"
-            self._commit([emptying, self._insert_statement(staged, rows.columns)], note)
+            refill = self._insert_statement(staged, rows.columns)
+            self._commit([self._empty_statement(), refill], note)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], note: Note | None = None) -> None:
         """Apply a change set in one transaction. Columns that it lacks keep value or default."""
@@ -216,16 +235,18 @@ class DatabaseTable:
             statements = [self._insert_statement(staged, inserts.columns)]
             if values:
                 staged = staging.enter_context(self._staged(updates, keys))
-                key_types = {identifier(key): updates.schema[key].dataType for key in keys}
-                statements += self.database.dialect.update_statements(
-                    self.sql_name, staged.sql_name, key_types, values
-                )
+                dialect, key_columns = self.database.dialect, columns_of(updates.schema, keys)
+                self.database.define(dialect.prepare_updates(staged.sql_name, key_columns))
+                update = dialect.update(self.sql_name, staged.sql_name, key_columns, values)
+                statements.append(update)
             self._commit(statements, note)
 
-    def _commit(self, statements: Sequence[str], note: Note | None) -> None:
+    def _commit(self, statements: Sequence[Statement], note: Note | None) -> None:
         if note:
             notes = self.database.notes_table().sql_name
-            insert = f"INSERT INTO {notes} (table_name, note) VALUES (?, ?)"
+            last = f"SELECT COALESCE(MAX(entry), 0) FROM {notes} WHERE table_name = ?"
+            entry = self.database.number(last, self.name) + 1
+            insert = f"INSERT INTO {notes} VALUES (?, {entry}, ?)"
             statements = [*statements, (insert, self.name, json.dumps(note))]
         self.database.transaction(*statements)
 
@@ -237,7 +258,7 @@ class DatabaseTable:
             staged.fill(rows)
             yield staged
         finally:
-            self.database.transaction(f"DROP TABLE {staged.sql_name}")
+            self.database.define(f"DROP TABLE {staged.sql_name}")
 
     def _create(
         self, schema: StructType, keys: Sequence[str] = (), extras: Sequence[str] = ()
@@ -248,7 +269,10 @@ class DatabaseTable:
             for column in schema
         ]
         definition = ", ".join([*columns, *extras])
-        self.database.transaction(f"CREATE TABLE {self.sql_name} ({definition})")
+        self.database.define(f"CREATE TABLE {self.sql_name} ({definition})")
+
+    def _empty_statement(self) -> str:
+        return f"{self.database.dialect.empty_table} {self.sql_name}"
 
     def _insert_statement(self, staged: DatabaseTable, names: Sequence[str]) -> str:
         columns = ", ".join(map(identifier, names))

@@ -24,7 +24,7 @@ from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
-from tallyhouse.operators.spread import spread
+from tallyhouse.operators.spread import input_bytes, spread
 from tallyhouse.sinks.store import Note
 
 # A merge rewrites files below this size even if it does not change them, so that they add up.
@@ -105,6 +105,15 @@ class ParquetTable:
         stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
         self._write(base, apply_changes(stored, changes, keys), kept, note)
 
+    def cluster(self, keys: Sequence[str], file_bytes: int = 8 * SMALL_FILE_BYTES) -> None:
+        """Rewrite the table in key order, so that a batch of recent keys touches few files."""
+        base = self.latest()
+        rows, columns = self.read(base), [quoted(key) for key in keys]
+        # Each row's place in its file lets the rows of a hot key continue in the next range.
+        placed = rows.selectExpr("*", "hash(_metadata.file_path, _metadata.row_index) AS _salt")
+        ranges = placed.repartitionByRange(input_bytes(rows) // file_bytes + 1, *columns, "_salt")
+        self._write(base, ranges.drop("_salt").sortWithinPartitions(*columns), kept=(), note=None)
+
     def publish(self, version: Version) -> None:
         """Make a version current. This fails if another writer has taken its number."""
         entry = {"paths": version.paths, "schema": version.schema.jsonValue(), "note": version.note}

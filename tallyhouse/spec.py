@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -149,3 +150,10 @@ class LoadSpec:
         if self.stamped:
             fields.append(T.StructField(STAMP, T.TimestampNTZType()))
         return T.StructType(fields)
+
+
+def require_distinct(specs: Sequence[LoadSpec], attribute: str) -> None:
+    """Refuse a set of specs in which two have the same ``report`` or ``table_name``."""
+    counts = Counter(getattr(spec, attribute) for spec in specs)
+    if repeated := sorted(name for name, count in counts.items() if count > 1):
+        raise ValueError(f"several load specs have the {attribute} {repeated}")

@@ -11,7 +11,7 @@ from tallyhouse.plans.journal import Journal
 from tallyhouse.plans.replay import apply_in_turn, reload_newest
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.store import Store
-from tallyhouse.spec import LoadSpec
+from tallyhouse.spec import TRUNCATE, LoadSpec, require_distinct
 from tallyhouse.streaming.landing import file_stream, landed_workbooks
 from tallyhouse.streaming.queries import POLL_INTERVAL, BatchMark, start
 from tallyhouse.threads import side_by_side
@@ -32,6 +32,9 @@ def ingest_landing(
     table in one merge that has the effect of applying them in turn, so the tables do not depend
     on where batches end. Rejected workbooks are listed in the journal and change nothing.
     """
+    require_distinct(specs, "table_name")
+    if snapshots := [spec.report for spec in specs if spec.mode == TRUNCATE]:
+        raise ValueError(f"one workbook cannot replace a table of all books: {snapshots}")
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
         mark = BatchMark.of(files, batch_id)

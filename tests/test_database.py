@@ -18,9 +18,12 @@ from tallyhouse.sinks.database import SETTINGS_PREFIX, ConnectionSettings, Datab
 from tallyhouse.sinks.dialects import dialect_of
 from tallyhouse.sinks.store import ChangeRefused
 from tallyhouse.spec import LoadSpec
+from tallyhouse.threads import side_by_side
 from tests.support.plans import executed_plan
 from tests.support.rows import assert_same_rows, collected, frame
 
+TABLE_NAMES = "SELECT tablename FROM sys.systables"
+
 
 @pytest.fixture
 def database(spark):
@@ -83,7 +86,7 @@ def test_a_refused_change_is_rolled_back_and_leaves_no_staging_table(spark, data
 
     assert_same_rows(table.read(), before)
     assert list(table.notes()) == []
-    assert not database.values("SELECT tablename FROM sys.systables WHERE tablename LIKE 'staged%'")
+    assert not any("staged" in name for name in database.values(TABLE_NAMES))
 
 
 def test_a_refused_snapshot_leaves_the_one_before(spark, database):
@@ -112,6 +115,20 @@ def test_rows_that_a_retried_task_sent_twice_are_not_loaded_twice(spark, databas
     assert table.count() == table.read().distinct().count() == 2500
 
 
+def test_many_tables_load_at_the_same_time(spark, database):
+    def load_repeatedly(name):
+        table = database.table(name)
+        table.create(T.StructType().add("k", "long").add("v", "string"), unique=["k"])
+        for n in range(3):
+            batch = changes(spark, ["insert", "update"], k=[n, 0], v=["new", f"load {n}"])
+            table.merge(batch, ["k"], {"load": n})
+        return dict(table.read().collect()), [note["load"] for note in table.notes()]
+
+    outcomes = side_by_side(spark, load_repeatedly, "abcdefghij")
+
+    assert outcomes == [({0: "load 2", 1: "new", 2: "new"}, [2, 1, 0])] * 10
+
+
 def test_a_key_scan_is_parallel_and_fetches_only_the_keys(spark, database):
     rows = spark.range(100).selectExpr("id % 10 AS key", "'text' AS note")
     table = database.table("t")
@@ -139,7 +156,7 @@ def test_settings_come_from_the_session_and_hide_the_password(spark):
 
 @pytest.mark.parametrize("pages", [0, 1, 3, 1000])
 def test_postgresql_slices_cover_every_page_once(pages):
-    slices = dialect_of("jdbc:postgresql:db").slices('"t"', [], 4, lambda _: pages)
+    slices = dialect_of("jdbc:postgresql:db").slices('"t"', {}, 4, lambda _: pages)
     bounds = [[*map(int, re.findall(r"\((\d+),0\)", text)), float("inf")] for text in slices]
     for page in range(pages + 5):
         assert sum(bound[0] <= page < bound[1] for bound in bounds) == 1
@@ -147,7 +164,7 @@ def test_postgresql_slices_cover_every_page_once(pages):
 
 def test_postgresql_updates_in_one_statement():
     keys = {'"code"': T.StringType(), '"n"': T.LongType()}
-    assert dialect_of("jdbc:postgresql:db").update_statements('"a"', '"b"', keys, ['"v"']) == [
+    assert dialect_of("jdbc:postgresql:db").update('"a"', '"b"', keys, ['"v"']) == (
         'UPDATE "a" t SET "v" = s."v" FROM "b" s WHERE t."code" = s."code" AND t."n" = s."n"'
         ' AND CAST(t."code" AS TEXT) COLLATE "C" = s."code"'
-    ]
+    )

@@ -46,6 +46,10 @@ def test_a_hot_batch_key_is_split_when_it_is_looked_up(skewed):
     assert executed_plan(changes).count("skew=true") == 2
 
 
+def test_a_hot_batch_key_is_split_in_a_dry_run(skewed):
+    assert "skew=true" in executed_plan(merge.upsert_actions(skewed, skewed, ["k"]))
+
+
 def test_a_giant_sheet_is_split_when_its_footer_is_cut(skewed):
     grid = skewed.selectExpr(
         "k AS sheet_id",

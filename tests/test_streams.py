@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.catalog import TEXT
+from tallyhouse.catalog import STOCK_IN, STOCK_OUT, TEXT
 from tallyhouse.plans.journal import Journal
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.spec import LoadSpec
@@ -100,6 +100,12 @@ def test_a_repeated_batch_of_workbooks_changes_nothing(spark, inbox, warehouse):
     assert column(journal.rejected_sheets.read(), "sheet") == ["undated/t.xlsx"]
 
 
+@pytest.mark.parametrize("specs", [[STOCK_OUT], [STOCK_IN, STOCK_IN]])
+def test_a_landing_stream_takes_only_keyed_tables_and_each_once(spark, inbox, warehouse, specs):
+    with pytest.raises(ValueError, match=specs[0].report):
+        ingest_landing(spark, str(inbox.path), specs, warehouse, Journal(warehouse), "unused")
+
+
 def test_a_snapshot_ignores_late_and_broken_runs(inbox, warehouse):
     spec = LoadSpec("t", "t.xlsx", {"k": TEXT, "v": TEXT}, mode="truncate")
     journal = Journal(warehouse)

@@ -67,6 +67,21 @@ def test_a_merge_keeps_the_large_files_that_it_does_not_change(spark, tmp_path):
     assert table.obsolete_folders() == []
 
 
+def test_clustering_gathers_neighbouring_keys_and_splits_a_hot_one(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(spark.range(9000).selectExpr("if(id < 3000, 0, id) AS id").repartition(6))
+    stored_bytes = sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+
+    table.cluster(["id"], file_bytes=stored_bytes // 8)
+
+    def files_with(condition):
+        return table.read().where(condition).select("_metadata.file_path").distinct().count()
+
+    assert table.count() == 9000
+    assert files_with("id > 8900") == 1
+    assert files_with("id = 0") >= 3
+
+
 def test_a_summary_is_current_after_every_batch_and_is_compacted(spark, warehouse):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

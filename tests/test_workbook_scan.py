@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from tallyhouse.sources import xlsx
-from tallyhouse.sources.workbooks import read_workbook_folder, scan_workbooks
+from tallyhouse.sources.workbooks import MAX_TASK_BYTES, read_workbook_folder, scan_workbooks
 from tests.support.rows import assert_same_rows, collected, frame
 from tests.support.xlsx_files import MAIN, workbook, workbook_of
 
@@ -104,7 +104,8 @@ def test_a_large_workbook_is_decoded_by_several_tasks(spark):
     assert len({row["task"] for row in rows}) > 1
 
 
-def test_every_file_is_marked_as_readable_or_not(spark):
+@pytest.mark.parametrize("task_bytes", [None, MAX_TASK_BYTES], ids=["small input", "large input"])
+def test_every_file_is_marked_as_readable_or_not(spark, task_bytes):
     contents = {
         "good": workbook_of([["a"]]),
         "empty": workbook(""),
@@ -113,7 +114,8 @@ def test_every_file_is_marked_as_readable_or_not(spark):
         "broken late": workbook("<row><c><v>1</v></c></row>" * 20_000 + "<row>"),
         "missing string": workbook('<row><c t="s"><v>4</v></c></row>'),
     }
-    grid = scan_workbooks(frame(spark, path=list(contents), content=list(contents.values())))
+    files = frame(spark, path=list(contents), content=list(contents.values()))
+    grid = scan_workbooks(files, task_bytes)
     readable = ("good", "empty")
     expected = [{"path": path, "cells": [] if path in readable else None} for path in contents]
     marks = collected(grid.where("row_no = 0").select("path", "cells"))
