@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ten tables load side by side, with more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Listing landed files takes a task per file, by default up to 10,000 at a time.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The status counts remember every event id, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

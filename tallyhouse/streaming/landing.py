@@ -2,7 +2,7 @@
 
 Spark takes each path only once, while exports reuse their file names. So every export should land
 below a folder named after its time, as in ``20240131T183000.000000/book_7/stock_in.xlsx``. A file
-outside such a folder is dated by its modification time.
+outside such a folder is dated by its modification time. Percent-escapes in paths are undone.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DATED_PATH = r"(?s)^(?:.*?/)??(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{6})?)/(.+)"
+# What form encoding leaves open: spaces, wildcards, and first characters that hide a file.
+_FURTHER_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"%2F\.": "%2F%2E", "%2F_": "%2F%5F"}
+_MAX_NAME_BYTES = 240
 
 
 def file_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +57,12 @@ def landed_workbooks(files: DataFrame, folder: str, checkpoint: str, batch_id: i
     )
     zero_byte_files = listed.join(read, "place", "left_anti").withColumn("content", F.lit(b""))
 
-    place = F.col("place")
+    place = _unescaped(F.col("place"))
     is_dated = place.rlike(_DATED_PATH)
     folder_time = F.when(is_dated, F.regexp_replace(place, _DATED_PATH, "$1-$2-$3 $4:$5:$6"))
-    path = _unescaped(F.regexp_replace(place, _DATED_PATH, "$7"))
+    path = F.regexp_replace(place, _DATED_PATH, "$7")
     return read.unionByName(zero_byte_files, allowMissingColumns=True).select(
-        place,
+        "place",
         path.alias("path"),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.coalesce(folder_time.try_cast("timestamp_ntz"), "written_at").alias("modified_at"),
@@ -72,16 +75,18 @@ def _unescaped(path: Column) -> Column:
 
 
 def landing_place() -> Column:
-    """Where a row of the ``workbooks`` table goes in a landing folder.
+    """Where a row of ``workbooks`` lands: its time, its path and, if that lacks it, its file name.
 
-    Names are percent-escaped, so that none can leave the folder or be hidden from Spark.
+    Names are percent-escaped, so that none can leave the folder or be hidden from Spark. Unless
+    the name would get too long, so are the slashes: Spark starts a task for each folder it lists.
     """
+    time = F.translate(iso_text(F.col("modified_at")), "-:", "")
     named = "if(substring_index(path, '/', -1) = file_name, path, concat(path, '/', file_name))"
-    escaped = F.url_encode(F.expr(named))
-    escapes = {r"\+": "%20", r"\*": "%2A", "%2F": "/", r"(^|/)\.": "$1%2E", "(^|/)_": "$1%5F"}
-    for pattern, replacement in escapes.items():
+    escaped = F.url_encode(F.concat_ws("/", time, F.expr(named)))
+    for pattern, replacement in _FURTHER_ESCAPES.items():
         escaped = F.regexp_replace(escaped, pattern, replacement)
-    return F.concat_ws("/", F.translate(iso_text(F.col("modified_at")), "-:", ""), escaped)
+    in_folders = F.regexp_replace(escaped, "%2F", "/")
+    return F.when(F.length(escaped) <= _MAX_NAME_BYTES, escaped).otherwise(in_folders)
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -13,8 +13,9 @@ from tallyhouse.plans.journal import Journal
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.spec import LoadSpec
 from tallyhouse.streaming import feeds
+from tallyhouse.streaming.backfill import Backfill
 from tallyhouse.streaming.loads import ingest_landing, reload_snapshots
-from tests.support.rows import assert_same_rows, collected, column
+from tests.support.rows import assert_same_rows, collected, column, frame
 from tests.support.xlsx_files import workbook_of
 
 
@@ -100,6 +101,24 @@ def test_a_repeated_batch_of_workbooks_changes_nothing(spark, inbox, warehouse):
     assert column(journal.rejected_sheets.read(), "sheet") == ["undated/t.xlsx"]
 
 
+def test_a_backfill_lands_any_path_inside_its_inbox(spark, warehouse):
+    paths = ["../../t.xlsx", "_hidden/.a b+%41*:[1]/t.xlsx", "../_sổ/" * 20 + "t.xlsx", "no name"]
+    workbooks = frame(spark, path=paths).selectExpr(
+        "path",
+        "'t.xlsx' AS file_name",
+        "TIMESTAMP_NTZ '2024-01-01' AS modified_at",
+        "X'00' AS content",
+    )
+    backfill, journal = Backfill(spark), Journal(warehouse)
+    specs = [LoadSpec("t", "t.xlsx", {"k": TEXT}, keys=["k"])]
+
+    backfill.of_workbooks(workbooks)
+    backfill.run(ingest_landing, spark, backfill.inbox, specs, warehouse, journal)
+
+    landed = column(journal.rejected_sheets.read(), "sheet")
+    assert sorted(landed) == sorted([*paths[:-1], "no name/t.xlsx"])
+
+
 @pytest.mark.parametrize("specs", [[STOCK_OUT], [STOCK_IN, STOCK_IN]])
 def test_a_landing_stream_takes_only_keyed_tables_and_each_once(spark, inbox, warehouse, specs):
     with pytest.raises(ValueError, match=specs[0].report):
