@@ -19,6 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.merge import inserts_of, updates_of
 from tallyhouse.scratch import Scratch, is_local
@@ -63,11 +64,12 @@ class ConnectionSettings:
         """A new Derby database inside the Spark process, which only a local session can use."""
         if not is_local(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
-        folder = Scratch(spark).path("database").removeprefix("file:")
+        folder = Folder(spark, Scratch(spark).path("database"))
+        storage = "directory" if folder.qualified().startswith("file:") else "memory"
         # Derby would otherwise leave a derby.log in the working directory.
         quiet = "java.io.OutputStream.nullOutputStream"
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", quiet)
-        return cls(f"jdbc:derby:{folder};create=true")
+        return cls(f"jdbc:derby:{storage}:{folder.absolute_path()};create=true")
 
     def credentials(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password}

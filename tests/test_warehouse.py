@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Folder
 from tallyhouse.operators.merge import ACTION, BATCH_ROWS
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.summary import SummaryTable
@@ -97,8 +98,8 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
     other = Scratch(spark).keep(spark.range(2))
     with Scratch(spark) as scratch:
         _, found = scratch.keep_measured(spark.range(4), total="sum(id)")
-        folder = Path(scratch.path(""))
-        assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        folder = Folder(spark, scratch.path(""))
+        assert folder.exists() and folder.path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert found == {"total": 6}
     assert not folder.exists()
     assert other.count() == 2
