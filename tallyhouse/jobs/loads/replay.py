@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import REPORTS, STOCK_IN
@@ -11,6 +14,7 @@ from tallyhouse.plans.load import Run
 from tallyhouse.plans.replay import Backlog
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.tables import read_table
+from tallyhouse.threads import side_by_side
 
 
 def replay_backlog_upserts(
@@ -32,9 +36,13 @@ def replay_backlog_log(
     run_times = read_table(spark, data_dir, "sheet_rows").select("run_at").distinct()
     with Scratch(spark) as scratch:
         exports = typed_backlog(spark, data_dir, REPORTS, scratch)
-        journal.report_rejected(exports, run_id)
         missed = Backlog(exports, warehouse)
-        log = scratch.keep(missed.load_log(run_times))
-        missed.catch_up()
+        # The log reads the versions that the tables have now, so it need not wait its turn.
+        work = [
+            partial(scratch.keep, missed.load_log(run_times)),
+            partial(journal.report_rejected, exports, run_id),
+            missed.catch_up,
+        ]
+        log, *_ = side_by_side(spark, call, work)
         journal.log_rows(log, run_id)
     return journal.rows_of(run_id).selectExpr("run_at", "report", "status", "sheets", *LOG_COUNTS)

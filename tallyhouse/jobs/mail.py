@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import match
-from tallyhouse.operators.spread import spread
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.mail import with_text_and_code
 from tallyhouse.sources.tables import read_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import json_text
 from tallyhouse.jobs.common import open_warehouse
 from tallyhouse.operators import flatten, traffic
-from tallyhouse.operators.spread import spread
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.tables import read_table
 
 _PARSE_TASK_BYTES = 128 << 10

@@ -8,7 +8,7 @@ key. A stored key that holds a null can address no row, so its batch rows are *l
 row, and rows whose key holds a null are all inserted.
 
 Both are split into two halves. The first reads only the table's keys and gives a *change set*: the
-report's columns plus ``ACTION``, ``BATCH_ROWS`` (how many batch rows the change stands for) and,
+batch's columns plus ``ACTION``, ``BATCH_ROWS`` (how many batch rows the change stands for) and,
 for stamped tables, ``updated_at``. The second half inserts and then updates; that is
 :func:`apply_changes` for files, and one transaction for a database.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted, quoted_list
 from tallyhouse.operators.joins import is_complete, lookup, match, union_all
-from tallyhouse.operators.spread import input_bytes
+from tallyhouse.operators.sizing import fits_broadcast, input_bytes
 from tallyhouse.scratch import Scratch
 from tallyhouse.spec import ORIGIN, STAMP, LoadSpec
 
@@ -70,11 +70,11 @@ def last_per_key(
 def stored_matches(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The :func:`key_counts` of at least those stored keys that occur in the batch.
 
-    A table that is larger than the batch is first filtered by the batch's keys. While these can
-    be broadcast, no other key of the table is shuffled.
+    While the batch's keys can be broadcast, they filter a larger table first, and none of its
+    other keys is shuffled. Beyond that size, filtering would only add shuffles.
     """
-    if input_bytes(stored) > input_bytes(batch):
-        wanted = batch.selectExpr(*map(quoted, keys)).distinct()
+    wanted = batch.selectExpr(*map(quoted, keys)).distinct()
+    if fits_broadcast(wanted) and input_bytes(stored) > input_bytes(wanted):
         stored = match(stored, wanted, keys, "left_semi")
     return key_counts(stored, keys)
 
@@ -169,12 +169,12 @@ def successive_upsert_changes(
 
 
 def inserts_of(changes: DataFrame) -> DataFrame:
-    return changes.where(IS_INSERT).drop(ACTION, BATCH_ROWS)
+    return changes.where(IS_INSERT).drop(*ORIGIN, ACTION, BATCH_ROWS)
 
 
 def updates_of(changes: DataFrame) -> DataFrame:
     """The updates of a change set: one row per key, and no key holds a null."""
-    return changes.where(IS_UPDATE).drop(ACTION, BATCH_ROWS)
+    return changes.where(IS_UPDATE).drop(*ORIGIN, ACTION, BATCH_ROWS)
 
 
 def overwrite(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -209,4 +209,5 @@ def _changes(
     columns = [*map(quoted, spec.names), f"{action} AS {ACTION}", f"{batch_rows} AS {BATCH_ROWS}"]
     if spec.stamped:
         columns.append(f"CAST({stamp} AS TIMESTAMP_NTZ) AS {STAMP}")
-    return rows.selectExpr(*columns)
+    # With the origin on inserts too, both halves of an upsert share one shuffle of the batch.
+    return rows.selectExpr(*ORIGIN, *columns)

@@ -1,4 +1,4 @@
-"""Keeping all cores busy when an input is small but the work on each of its rows is not."""
+"""Choices that depend on the size of an input. They use Spark's statistics and run no job."""
 
 from __future__ import annotations
 
@@ -9,9 +9,15 @@ _MIN_SPLIT_BYTES = 4 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that ``rows`` are computed from. No job runs to find it."""
+    """The stored size of all that ``rows`` are computed from."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return sum(_bytes_of(sources.apply(at)) for at in range(sources.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast ``rows`` of its own accord when they are joined."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
 def cores_of(rows: DataFrame) -> int:
@@ -21,10 +27,15 @@ def cores_of(rows: DataFrame) -> int:
 def spread(rows: DataFrame, task_bytes: int, *by: str) -> DataFrame:
     """Deal a small input out to one task per ``task_bytes``, if Spark would use far fewer.
 
-    An input that occupies at least half of the cores as it is stored is never shuffled.
+    This is for costly work on each row. An input that occupies at least half of the cores as it
+    is stored is never shuffled.
     """
     size = input_bytes(rows)
     tasks = min(cores_of(rows), size // task_bytes)
     if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) and tasks > 2 * len(rows.inputFiles()):
         return rows.repartition(tasks, *by)
     return rows
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -24,7 +24,7 @@ from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
-from tallyhouse.operators.spread import input_bytes, spread
+from tallyhouse.operators.sizing import input_bytes, spread
 from tallyhouse.sinks.store import Note
 
 # A merge rewrites files below this size even if it does not change them, so that they add up.

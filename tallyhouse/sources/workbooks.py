@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.files import Folder
-from tallyhouse.operators.spread import cores_of, input_bytes
+from tallyhouse.operators.sizing import cores_of, input_bytes
 from tallyhouse.sources import xlsx
 
 # Task code travels with the job, so executors need not have the package installed.

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache, lru_cache, partial
+from string import ascii_letters, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -47,7 +48,7 @@ def first_tab_rows(
             chunks = _without_foreign_rows(chunks, owns)
         row_no = 0
         for row in _children(chunks, "*/{*}sheetData"):
-            row_no = int(row.get("r") or row_no + 1)
+            row_no = int(row.get("r") or _row_of_cells(row) or row_no + 1)
             if owns(row_no):
                 texts, kinds = decoder.row(row)
                 if texts:
@@ -76,7 +77,7 @@ class _CellDecoder:
         texts, kinds, position = {}, {}, -1
         for cell in row:
             address = cell.get("r")
-            position = self._position(address.rstrip("0123456789")) if address else position + 1
+            position = self._position(address.rstrip(digits)) if address else position + 1
             text, kind = self._cell(cell)
             if text:
                 texts[position], kinds[position] = text, kind
@@ -165,6 +166,12 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
+def _row_of_cells(row: Element) -> str | None:
+    """The row number in the first cell address of a row, if there is one."""
+    addresses = (cell.get("r") for cell in row)
+    return next((address.lstrip(ascii_letters) for address in addresses if address), None)
+
+
 def _column_position(letters: str) -> int:
     number = 0
     for letter in letters:

@@ -46,6 +46,18 @@ def test_a_hot_batch_key_is_split_when_it_is_looked_up(skewed):
     assert executed_plan(changes).count("skew=true") == 2
 
 
+def test_an_upsert_reads_a_large_batch_and_the_table_once_each(skewed):
+    changes = merge.upsert_changes(skewed, skewed.where("k % 2 = 0"), SPEC, "NULL")
+    assert executed_plan(changes).count("Range (") == 2
+
+
+def test_a_small_batch_filters_the_table_before_its_keys_are_shuffled(spark):
+    batch, stored = (spark.range(size).selectExpr("id % 9999 AS k") for size in (3, ROWS))
+    matches = merge.stored_matches(batch, stored, ["k"])
+    assert "BroadcastHashJoin" in executed_plan(matches)
+    assert matches.count() == 3
+
+
 def test_a_hot_batch_key_is_split_in_a_dry_run(skewed):
     assert "skew=true" in executed_plan(merge.upsert_actions(skewed, skewed, ["k"]))
 

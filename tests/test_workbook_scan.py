@@ -67,10 +67,10 @@ def test_only_date_formats_make_dates(number_format, kind):
 def test_rows_and_cells_without_an_address_follow_the_one_before():
     content = workbook(
         '<row r="3"><c r="B3"><v>1</v></c><c/><c><v>2</v></c><c r="AA3" s="1"/></row>'
-        '<row/><row><c r="AA5"><v>3</v></c></row>'
+        '<row/><row><c r="AA5"><v>3</v></c></row><row><c r="A9"><v>4</v></c></row>'
     )
     rows = [(row_no, texts) for row_no, texts, _ in xlsx.first_tab_rows(content)]
-    assert rows == [(3, [None, "1", None, "2"]), (5, [None] * 26 + ["3"])]
+    assert rows == [(3, [None, "1", None, "2"]), (5, [None] * 26 + ["3"]), (9, ["4"])]
 
 
 def test_namespace_prefixes_and_encoding_do_not_matter():
