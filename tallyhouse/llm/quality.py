@@ -104,13 +104,15 @@ def _scorer(model: QualityModel):
 
 
 def _buckets(tokens: Tokens) -> list[np.ndarray]:
-    """Three features of each word: itself, its shape after the previous one, and its repetition."""
+    """Four features of each word: itself, its shape, that after the last shape, its repetition."""
     shapes = tokens.shapes.astype(np.int32)
-    by_shapes = arrays.scrambled(np.arange(4 + (1 << 16))) % BUCKETS
+    hashed = arrays.scrambled(np.arange(3 << 16)).reshape(3, -1) % BUCKETS
+    of_shape, of_pair, of_repetition = hashed.view(np.int64)
     return [
         (tokens.hashes % BUCKETS).view(np.int64),
-        by_shapes[4 + (tokens.shifted(shapes) << 8 | shapes)].view(np.int64),
-        by_shapes[tokens.is_stutter * 2 + tokens.is_echo].view(np.int64),
+        of_shape[shapes],
+        of_pair[tokens.shifted(shapes) << 8 | shapes],
+        of_repetition[tokens.is_stutter * 2 + tokens.is_echo],
     ]
 
 
