@@ -13,7 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import quoted
+from tallyhouse.functions.sql_text import quoted, quoted_list
+from tallyhouse.operators.sizing import fits_broadcast
+
+# The number of 64-bit words in a bitmap of keys, which bounds its broadcast.
+_BITMAP_WORDS = 1 << 20
 
 
 def match(
@@ -31,6 +35,30 @@ def lookup(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return match(rows, keyed.where(is_complete(keys)), keys, "left")
 
 
+def screened(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose key ``keyed`` lacks, so that a join shuffles few of them.
+
+    If ``keyed`` is small enough to be broadcast, the join shuffles nothing and all rows stay.
+    """
+    return rows if fits_broadcast(keyed) else _by_bitmap(rows, keyed, keys, "left_semi")
+
+
+def without(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for wide rows: only those that may have a key of ``keyed`` are shuffled."""
+    unmatched = match(screened(rows, keyed, keys), keyed, keys, "left_anti")
+    if fits_broadcast(keyed):
+        return unmatched
+    return _by_bitmap(rows, keyed, keys, "left_anti").union(unmatched)
+
+
+def _by_bitmap(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    hashed = f"xxhash64({quoted_list(keys)})"
+    word = f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS})"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keyed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits <> 0"), how)
+
+
 def is_complete(keys: Sequence[str]) -> str:
     """The SQL condition that none of the key columns is null."""
     return "(" + " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys) + ")"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,15 +54,16 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
-    def write(self, rows: DataFrame) -> str:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new Parquet folder and return its path."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(path, partitionBy=list(partition_by) or None)
         return path
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **layout: Sequence[str]) -> DataFrame:
         """Compute ``rows`` now and return them as read from the written files."""
-        return self.spark.read.schema(rows.schema).parquet(self.write(rows))
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows, **layout))
 
     def keep_measured(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
         """Like :meth:`keep`, also evaluating the SQL aggregates ``measures`` in the same pass."""
