@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,11 +74,11 @@ class Steps(Scratch):
     step rather than the sum of all.
     """
 
-    def write(self, rows: DataFrame) -> str:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         before = self.spark.conf.get(_RELEASE_SHUFFLES)
         self.spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
-            return super().write(rows)
+            return super().write(rows, partition_by)
         finally:
             self.spark.conf.set(_RELEASE_SHUFFLES, before)
 

@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import Steps, named, text_of, unused_name
 from tallyhouse.llm.union_find import union_find
-from tallyhouse.operators.joins import match
+from tallyhouse.operators.joins import match, screened
 
 # Lines are shingled in UTF-16, where the n-th character is found without scanning the line.
 _ENCODING = "UTF-16LE"
 _CHAR_BYTES = 2
 # Shingles hashed per generated row. More of them mean fewer updates of the signature's buffer.
 _SHINGLES_PER_ROW = 16
-# 64-bit words of the filter of shared buckets, which bounds its broadcast, and of a parity sketch.
-_FILTER_WORDS = 1 << 20
-_PARITY_WORDS = 32
+# The 64-bit words of a line's parity sketch.
+_PARITY = [f"parity_{word}" for word in range(16)]
 # A document is told by its id and its text, so that null and repeated ids do no harm.
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
@@ -180,7 +179,8 @@ def _near_copies(
     the components are those that comparing all pairs of every bucket would give.
     """
     members = steps.keep(_shared_buckets(lines, steps))
-    suspects = steps.keep(_with_text(_among(lines, members, "line_id"), corpus))
+    listed = screened(lines, members, ["line_id"])
+    suspects = steps.keep(_with_text(listed.join(members, "line_id", "left_semi"), corpus))
 
     def verified(pairs: DataFrame) -> DataFrame:
         scored = steps.keep(_with_jaccard(pairs.where("a <> b").distinct(), suspects, similarity))
@@ -201,22 +201,6 @@ def _near_copies(
     return placed.join(earliest, ["root", "place"], "left_anti").select("place.*")
 
 
-def _prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """``rows`` without most of those whose key is not in ``wanted``, so that few are shuffled.
-
-    The keys are folded into a bitmap of at most ``_FILTER_WORDS`` rows, which is broadcast.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _FILTER_WORDS)
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return _prefiltered(rows, wanted, key).join(wanted, key, "left_semi")
-
-
 def _shared_buckets(lines: DataFrame, steps: Steps) -> DataFrame:
     """The members of each bucket of several lines, with its ``size`` and its ``pivot`` line."""
     entries = lines.select("line_id", F.explode("buckets").alias("bucket"))
@@ -225,7 +209,7 @@ def _shared_buckets(lines: DataFrame, steps: Steps) -> DataFrame:
         .agg(F.min("line_id").alias("pivot"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return _prefiltered(entries, shared, "bucket").join(shared, "bucket")
+    return screened(entries, shared, ["bucket"]).join(shared, "bucket")
 
 
 def _with_text(lines: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -283,16 +267,13 @@ def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Shared shingles cancel, so two lines differ in at least as many shingles as ``parity`` bits.
     """
     hashes = f"array_distinct({_shingle_hashes('line', similarity)})"
-    flip = "shiftleft(1L, int(shingle & 63))"
-    words = ", ".join(
-        f"bit_xor(if(pmod(shiftright(shingle, 6), {_PARITY_WORDS}) = {word}, {flip}, 0))"
-        for word in range(_PARITY_WORDS)
-    )
-    return (
-        lines.selectExpr("line_id", f"explode({hashes}) AS shingle")
-        .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), F.expr(f"array({words}) AS parity"))
+    flips = lines.selectExpr("line_id", f"explode({hashes}) AS shingle").selectExpr(
+        "line_id",
+        f"pmod(shiftright(shingle, 6), {len(_PARITY)}) AS word",
+        "shiftleft(1L, int(shingle & 63)) AS bit",
     )
+    words = [F.expr(f"bit_xor(if(word = {at}, bit, 0)) AS {name}") for at, name in enumerate(_PARITY)]
+    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), *words)
 
 
 def _unsettled_pairs(mixed: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -301,9 +282,7 @@ def _unsettled_pairs(mixed: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Only lines outside the bucket's largest component look for partners, so a large group of copies
     is never joined with itself.
     """
-    differing = " + ".join(
-        f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(_PARITY_WORDS)
-    )
+    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _PARITY)
     allowed = (1 - similarity.threshold) / (1 + similarity.threshold)
     possible = F.expr(
         f"""x.bucket = y.bucket AND (y.root = y.largest OR y.root < x.root)
