@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -25,6 +26,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _SLICE_BYTES = 8 << 20
 # A task forgets the words it has seen once they take this much memory.
 _MEMORY_BYTES = 32 << 20
+# How byte-level BPE tokenizers split a text before merging.
+_PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Words that can be strung together, in scripts that all Unicode versions classify alike.
+_PLAIN_WORD = r"^ [\x00-\x{4FF}]*[!-~\x{C0}-\x{4FF}]$"
+_LONGEST_PLAIN_WORD = 200
 
 
 def token_pieces(
@@ -89,20 +95,25 @@ class Encoder:
     """Gives exactly the ids of a tokenizer, without special tokens added.
 
     A byte-level BPE never merges a character with a space that follows it. Texts are therefore cut
-    at such spaces, and each distinct word goes through the tokenizer once instead of every time.
-    Other kinds of tokenizer get whole texts.
+    at such spaces, and each distinct word is encoded once instead of every time. Plain words take
+    the faster merge loop of ``tiktoken``, loaded with the same vocabulary. Other kinds of tokenizer
+    get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(json.loads(definition))
+        parts = json.loads(definition)
+        self._merger = _merger(parts["model"]["vocab"]) if _is_plain_byte_bpe(parts) else None
+        self._added = [token["content"] for token in parts["added_tokens"]]
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
-        if not self._by_word:
+        if not self._merger:
             return self._encode_each(texts)
         words, word_bounds = _cut_before_spaces(texts)
         encoded = words.dictionary_encode()
@@ -120,6 +131,11 @@ class Encoder:
         lengths = np.fromiter(map(len, each), np.int64)
         return np.fromiter(chain.from_iterable(each), np.uint32), arrays.bounds_of(lengths)
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = arrays.utf8(words)
+        ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        return ids, np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds)
+
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The positions of distinct words in the memory, after adding the new ones to it."""
         if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _MEMORY_BYTES:
@@ -127,12 +143,18 @@ class Encoder:
         asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         positions = np.full(len(words), -1)
         positions[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(positions < 0)
-        positions[positions < 0] = len(self._words) + np.arange(len(new))
-        ids, bounds = self._encode_each(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        unknown = np.flatnonzero(positions < 0)
+        new = words.take(unknown)
+        is_plain = np.asarray(pc.match_substring_regex(new, _PLAIN_WORD))
+        is_plain = is_plain & (pc.binary_length(new).to_numpy() <= _LONGEST_PLAIN_WORD)
+        for token in self._added:
+            is_plain &= ~np.asarray(pc.match_substring(new, token))
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
+            ids, bounds = encode(new.filter(chosen))
+            positions[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._words = pa.concat_arrays([self._words, new.filter(chosen)])
+            self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
+            self._ids = np.concatenate([self._ids, ids])
         return positions
 
     def _forget(self) -> None:
@@ -141,21 +163,29 @@ class Encoder:
         self._bounds = np.zeros(1, np.int64)
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_bpe(parts: dict) -> bool:
+    """Whether a tokenizer is a byte-level BPE and no more, with ids in the order of merging."""
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    if (splitter.get("type"), model.get("type", "BPE")) != ("ByteLevel", "BPE"):
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model["merges"]]
     return (
-        splitter.get("type") == "ByteLevel"
+        merged == list(range(256, 256 + len(merged)))
+        and len(model["vocab"]) <= 256 + len(merged) + len(parts["added_tokens"])
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            " " in token["content"] or token.get("rstrip")
-            for token in definition.get("added_tokens", [])
-        )
+        and not (splitter["add_prefix_space"] or parts["normalizer"] or model.get("dropout"))
+        and not any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
     )
 
 
+def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    # Such a vocabulary spells printable bytes as themselves and the others from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    to_bytes = dict(enumerate(hidden, start=0x100))
+    ranks = {token.translate(to_bytes).encode("latin-1"): at for token, at in vocabulary.items()}
+    return tiktoken.Encoding("plain", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that follows a character known not to be white space.
 
