@@ -5,8 +5,8 @@ in web pages for data mining", 2003). A node is important if it varies between p
 of its layouts (presentation) and of how its phrases spread over the pages (content). Branches of
 low importance are the site's template and are removed from each page.
 
-The tree is a table with a row per node, built by aggregation and joined back to the pages, so no
-host is ever gathered in one place.
+The tree is a table with a row per node, built by aggregation, so no host is ever gathered in one
+place. It is sent to the pages while it is small, and joined to them page by page beyond that.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tallyhouse.llm.batches import text_slices
-from tallyhouse.llm.frames import Steps, named, on_all_cores, text_of, type_of
+from tallyhouse.llm.frames import Steps, named, on_all_cores, per_worker, text_of, type_of
 from tallyhouse.llm.html_regions import Page, Region
 
 # Each further layout of a node shifts this much of its weight from content to presentation.
@@ -43,6 +45,7 @@ def extract_main_text(
     pages: DataFrame,
     threshold: float = 0.5,
     *,
+    max_broadcast_nodes: int = 500_000,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -54,6 +57,7 @@ def extract_main_text(
     for nothing, nor does what calls itself a menu, footer, advert, form or comment. Null, empty and
     textless pages give an empty text; cut-off and very long ones are read to their end. Pages
     without a host form one site. Copies of a page count once in the tree, and each gets its row.
+    ``max_broadcast_nodes`` changes the plan and never the result.
     """
     html = text_of(html_col)
     site = F.regexp_extract(F.lower(text_of(url_col)), _HOST, 1)
@@ -66,13 +70,19 @@ def extract_main_text(
     )
     with Steps(pages.sparkSession) as steps:
         sightings = steps.keep(_sightings(on_all_cores(keyed))).selectExpr("page", "inline(seen)")
-        tree = steps.keep(style_tree(sightings))
-        own_nodes = sightings.where("chars = 0").join(tree, "node").groupBy("page")
-        branches = Steps(pages.sparkSession).keep(
-            own_nodes.agg(F.collect_list(F.struct("node", "importance")).alias("nodes"))
-        )
-    return keyed.join(branches, "page", "left").mapInArrow(
-        partial(_extract_batches, threshold),
+        tree, n_nodes = steps.keep_counted(style_tree(sightings).select("node", "importance"))
+        if n_nodes <= max_broadcast_nodes:
+            shared = dict(zip(*tree.toArrow().to_pydict().values()))
+            described = keyed
+        else:
+            own_nodes = sightings.where("chars = 0").join(tree, "node").groupBy("page")
+            branches = Steps(pages.sparkSession).keep(
+                own_nodes.agg(F.expr("map_from_entries(collect_list((node, importance))) AS nodes"))
+            )
+            # These maps compress so well that Spark would take them for fit to be broadcast.
+            shared, described = {}, keyed.join(branches.hint("merge"), "page", "left")
+    return on_all_cores(described).mapInArrow(
+        partial(_extract_batches, per_worker(pages.sparkSession, shared), threshold),
         f"page_id {type_of(keyed, 'page_id')}, url string, text string",
     )
 
@@ -137,12 +147,13 @@ def _digest(text: str) -> int:
 
 
 def _extract_batches(
-    threshold: float, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "html"):
         texts = []
-        for page, nodes in zip(_pages_of(batch), batch["nodes"].to_pylist()):
-            learnt = {node["node"]: node["importance"] for node in nodes or ()}
+        own = batch["nodes"].to_pylist() if "nodes" in batch.schema.names else repeat(None)
+        for page, nodes in zip(_pages_of(batch), own):
+            learnt = dict(nodes) if nodes else shared.value
             kept = _important_regions(page.regions, learnt, threshold)
             runs = [text for region, text in page.runs if region is None or region in kept]
             texts.append(" ".join("".join(runs).split()))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tallyhouse.llm.style_tree import extract_main_text
 from tests.llm.corpus import prose, sentence
 from tests.support.rows import assert_same_rows, column, frame
@@ -27,9 +29,9 @@ SINGLE_PAGES = {
 }
 
 
-def extracted(spark, urls, htmls):
+def extracted(spark, urls, htmls, **settings):
     pages = frame(spark, page_id=range(len(urls)), url=urls, html=htmls).repartition(3)
-    return column(extract_main_text(pages).orderBy("page_id"), "text")
+    return column(extract_main_text(pages, **settings).orderBy("page_id"), "text")
 
 
 def test_markup_decides_for_a_page_that_is_alone_on_its_host(spark):
@@ -37,7 +39,8 @@ def test_markup_decides_for_a_page_that_is_alone_on_its_host(spark):
     assert extracted(spark, urls, list(SINGLE_PAGES)) == list(SINGLE_PAGES.values())
 
 
-def test_an_unmarked_template_is_learnt_from_the_other_pages_of_its_host(spark):
+@pytest.mark.parametrize("plan", [{}, {"max_broadcast_nodes": 0}], ids=["broadcast", "joined"])
+def test_an_unmarked_template_is_learnt_from_the_other_pages_of_its_host(spark, plan):
     draw = random.Random(13)
     notice, offers = prose(draw, 12), [sentence(draw) for _ in range(2)]
     articles = [[prose(draw, 3), "Summary", *[prose(draw, 2)] * (n % 3)] for n in range(24)]
@@ -48,7 +51,7 @@ def test_an_unmarked_template_is_learnt_from_the_other_pages_of_its_host(spark):
     ]
     urls = [f"HTTP://user@News.example:{n}/{n}" for n in range(24)]
 
-    *learnt, elsewhere = extracted(spark, [*urls, "//other.example"], [*htmls, htmls[0]])
+    *learnt, elsewhere = extracted(spark, [*urls, "//other.example"], [*htmls, htmls[0]], **plan)
 
     assert learnt == [" ".join(blocks) for blocks in articles]
     assert notice in elsewhere
