@@ -34,6 +34,10 @@ _OUTSIDE_ARTICLE = 0.4
 # Lets a long text be a page's main region even if other pages of the site have it too.
 _LEAST_IMPORTANCE = 0.1
 
+# Whole pages are put into forms, or into boxes named after the furniture that they also hold.
+_WRAPPERS = ("div", "section", "form", "table")
+_NEVER_WRAPPERS = frozenset({"comment", "comments", "related"})
+
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _NUMBER = re.compile("[0-9]+")
 _PHRASE_BREAK = re.compile(" [|·•–—-] ")
@@ -196,11 +200,18 @@ def _important_regions(
 
 def _furniture(regions: list[Region], chars: Counter) -> set[Region]:
     """Regions in a branch that is marked as furniture, unless that branch wraps the article."""
-    anchors = {r: 1 for r in regions if r.is_landmark or r.tag == "h1" or "h1" in r.layout}
-    holds = _branch_sums(regions, anchors)
+    titles = _branch_sums(regions, {r: r.tag == "h1" or "h1" in r.layout for r in regions})
+    landmarks = _branch_sums(regions, {r: r.is_landmark for r in regions})
+    sidebars = _branch_sums(regions, {r: "sidebar" in r.names or r.tag == "aside" for r in regions})
 
     def wraps_article(region: Region) -> bool:
-        return 0 < holds[region] == len(anchors) and 2 * chars[region] > chars[regions[0]]
+        if region.is_landmark and titles[region]:
+            return True
+        if region.tag not in _WRAPPERS or not _NEVER_WRAPPERS.isdisjoint(region.names):
+            return False
+        has_parts = titles[region] or landmarks[region] or sidebars[region] > 1
+        is_elsewhere = landmarks[regions[0]] > landmarks[region] == 0
+        return has_parts and not is_elsewhere and 2 * chars[region] > chars[regions[0]]
 
     return _below(regions, {r for r in regions if r.is_furniture and not wraps_article(r)})
 

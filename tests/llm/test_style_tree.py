@@ -11,7 +11,8 @@ from tests.support.rows import assert_same_rows, column, frame
 STORY = prose(random.Random(12))
 # Pages that are alone on their host, and the text that each should give.
 SINGLE_PAGES = {
-    "<p>a &amp;lt; b&#x21; <b>c</b>d<br>e\n\t f<p>g &lt;p&gt; 1 < 2": "a &lt; b! cd e f g <p> 1 < 2",
+    "<p>a &amp;lt; b&#x21; <b>c</b>d<br>e\n\t f<p>g": "a &lt; b! cd e f g",
+    "<p>&lt;p&gt; 1 < 2": "<p> 1 < 2",
     '<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p>kept': "kept",
     f"<header>Site</header><nav>Home</nav><div class='ad-top'>Buy</div><article><header><h1>Title"
     f"</h1></header><p>{STORY}</p><aside>More</aside><p hidden>No</p><form>Mail</form><p>See "
@@ -19,7 +20,11 @@ SINGLE_PAGES = {
     f"<article>{STORY * 3}</article></section><footer>Legal</footer>": f"Title {STORY} See this.",
     f"<form><div class='with-sidebar'><h1>Title</h1><p>{STORY}</div></form>": f"Title {STORY}",
     f"<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><div>{STORY}</div>": STORY,
-    f"<div><p>{STORY}<table><tr><td>1<td>2<tr><td>3</table><ul><li>x<li>y</ul>": f"{STORY} 1 2 3 x y",
+    f"<div><p>{STORY}<table><tr><td>1<td>2<tr><td>3</table><ul><li>x<li>y": f"{STORY} 1 2 3 x y",
+    f"<header><h1>Site</h1></header><div class='has-sidebar'><h1>T</h1><p>{STORY}": f"T {STORY}",
+    f"<div class='has-sidebar'><div>{STORY}</div><div id='sidebar'>More</div>": STORY,
+    f"<article class='tag-social'><h1>T</h1><p>Short.</article><footer>{STORY}": "T Short.",
+    f"<div>Short.</div><aside><article>{STORY}</article></aside>": "Short.",
     "<div>" * 3000 + "deep" + "</span>" * 3000: "deep",
     f"<p>{STORY}</p>" * 2000 + '<a href="cut off': " ".join([STORY] * 2000),
     "<nav>only a menu</nav>": "",
