@@ -13,7 +13,9 @@ _PROSE = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption caption "
     "address details summary".split()
 )
-_GROUPS = frozenset("div section article main header center table thead tbody tfoot tr td th".split())
+_GROUPS = frozenset(
+    "div section article main header center table thead tbody tfoot tr td th".split()
+)
 _FURNITURE = frozenset(
     "nav menu footer aside form fieldset button select label dialog noscript template iframe "
     "object svg canvas audio video".split()

@@ -74,8 +74,9 @@ def fit_toxicity(
         candidates = _candidate_cues(examples, found["rate"] or 0.0, max_cues)
         cues = candidates["cue"].to_numpy()
         present = examples.mapInArrow(partial(_cue_lists, cues), "toxic boolean, cues array<int>")
-        patterns = present.groupBy("toxic", "cues").count().orderBy(F.desc("count"), "cues", "toxic")
-        chances, leak = _noisy_or(patterns.limit(max_examples).toArrow(), candidates)
+        patterns = present.groupBy("toxic", "cues").count()
+        commonest = patterns.orderBy(F.desc("count"), "cues", "toxic").limit(max_examples)
+        chances, leak = _noisy_or(commonest.toArrow(), candidates)
     useful = chances > 0.01
     return ToxicityModel(characters, cues[useful], chances[useful], leak)
 

@@ -99,7 +99,7 @@ def votes(tokens: Tokens) -> np.ndarray:
     columns = []
     for labeller in LABELLERS:
         share = tokens.mean(labeller.marks(tokens))
-        good, bad = ((low <= share) & (share <= high) for low, high in (labeller.good, labeller.bad))
+        good, bad = (share == np.clip(share, *span) for span in (labeller.good, labeller.bad))
         columns.append((good * GOOD + bad * BAD) * (tokens.counts >= labeller.min_words))
     return np.column_stack(columns)
 

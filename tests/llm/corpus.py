@@ -54,7 +54,8 @@ def odd_documents(spark):
     """The :func:`odd_rows` with sources, some null, and many columns of clashing names."""
     ids, texts = zip(*odd_rows())
     sources = [None if doc_id in (2, 7) else f"s{(doc_id or 0) % 2}" for doc_id in ids]
-    return documents(spark, texts, ids, source=sources, **dict.fromkeys(CLASHING, ["own"] * len(ids)))
+    clashing = dict.fromkeys(CLASHING, ["own"] * len(ids))
+    return documents(spark, texts, ids, source=sources, **clashing)
 
 
 def least_connected(items, is_linked):

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.embedding_dedup import Forest, embedding_components
@@ -12,7 +11,9 @@ from tests.support.rows import assert_same_rows, collected, frame
 
 
 @pytest.mark.parametrize(
-    "forest", [Forest(leaf_rows=8), Forest(trees=6, leaf_rows=200, tile_rows=50)], ids=["deep", "tiled"]
+    "forest",
+    [Forest(leaf_rows=8), Forest(trees=6, leaf_rows=200, tile_rows=50)],
+    ids=["deep", "tiled"],
 )
 def test_links_near_the_threshold_are_found_and_counted_once(spark, forest):
     random = np.random.default_rng(11)
@@ -48,6 +49,6 @@ def test_odd_rows(spark):
         (6, [1.0, 2.0], None, 0, 6),
     ]
     ids, vectors, labels, *_ = zip(*cases)
-    table = frame(spark, vec_id=ids, embedding=pa.array(vectors), label=labels, node=ids, family=ids)
+    table = frame(spark, vec_id=ids, embedding=list(vectors), label=labels, node=ids, family=ids)
     expected = [{"vec_id": c[0], "n_links": c[3], "component_id": c[4]} for c in cases]
     assert_same_rows(embedding_components(table, group_col="label"), expected)

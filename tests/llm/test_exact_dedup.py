@@ -26,7 +26,7 @@ def test_the_job_equals_its_statement(spark, sample_dir):
 
 @pytest.mark.parametrize("counters", [1, 1000])
 def test_the_result_does_not_depend_on_the_summary(spark, counters):
-    spellings = {"hot": ["a b", "a\t\r\n b"], "padded": [" a b"], "case": ["A b"], "none": [None, ""]}
+    spellings = dict(hot=["a b", "a\t\r\n b"], padded=[" a b"], case=["A b"], none=[None, ""])
     kinds = ["hot"] * 200 + ["padded", "case", "none", "none", "none"]
     texts = [spellings[kind][at % len(spellings[kind])] for at, kind in enumerate(kinds)]
     expected = [
@@ -50,7 +50,7 @@ def test_the_summary_is_bounded_and_keeps_every_frequent_item():
 def test_winners_are_verified_over_all_rows(spark):
     digests = [b"hot" if n % 3 == 1 else b"%d" % n for n in range(600)]
     rows = frame(spark, doc_id=range(600), digest=digests).repartition(4)
-    assert collected(heavy_winners(rows, 3)) == [{"digest": b"hot", "keep_id": 1, "group_size": 200}]
+    assert collected(heavy_winners(rows, 3)) == [dict(digest=b"hot", keep_id=1, group_size=200)]
 
 
 def test_odd_rows(spark):

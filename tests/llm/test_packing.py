@@ -45,7 +45,10 @@ def fewest_bins(items, capacity):
         if not left:
             return 1, 0
         before = [(*best(left - {at}), items[at]) for at in left]
-        return min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in before)
+        return min(
+            (n, used + size) if used + size <= capacity else (n + 1, size)
+            for n, used, size in before
+        )
 
     return best(frozenset(range(len(items))))[0]
 
@@ -94,7 +97,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
 def test_equal_pieces_are_placed_alike_however_they_are_partitioned(spark):
     pieces = frame(spark, doc_id=range(60), piece=[0] * 60, length=[4, 3, 3] * 20)
     first, second = (
-        collected(pack_pieces(pieces.repartition(n), max_tokens=10).orderBy("doc_id")) for n in (1, 5)
+        collected(pack_pieces(pieces.repartition(n), max_tokens=10).orderBy("doc_id"))
+        for n in (1, 5)
     )
     assert first == second and len({row["sequence_id"] for row in first}) == 20
 

@@ -17,7 +17,8 @@ def test_accuracies_are_recovered_from_agreement_alone():
     on_good, on_bad = np.array([0.99, 0.9, 0.8, 0.95, 0.7]), np.array([0.6, 0.9, 0.85, 0.7, 0.95])
     is_good = random.random((40_000, 1)) < 0.7
     is_right = random.random((40_000, 5)) < np.where(is_good, on_good, on_bad)
-    cast = np.where(random.random((40_000, 5)) < 0.2, ABSTAIN, np.where(is_right == is_good, GOOD, BAD))
+    cast = np.where(is_right == is_good, GOOD, BAD)
+    cast[random.random(cast.shape) < 0.2] = ABSTAIN
 
     model = fit_label_model(*np.unique(cast, axis=0, return_counts=True))
 

@@ -31,7 +31,7 @@ DISGUISES = {
 def model(spark):
     draw = random.Random(14)
     toxic = [n % 8 == 0 for n in range(400)]
-    texts = [f"{prose(draw, 2)} {draw.choice(INSULTS) * is_toxic} {prose(draw, 2)}" for is_toxic in toxic]
+    texts = [f"{prose(draw, 2)} {draw.choice(INSULTS) * bad} {prose(draw, 2)}" for bad in toxic]
     labels = frame(spark, doc_id=[*range(400), None, 1, 8], toxic=[*map(int, toxic), 1, None, 0])
     return fit_toxicity(documents(spark, texts), labels)
 
