@@ -1,36 +1,40 @@
-"""JSON text without a schema, strictly by RFC 8259 and entirely inside the JVM.
+"""JSON text without a schema, strictly by RFC 8259 and of any size.
 
-Spark's variant type is not used: it refuses repeated keys, which are legal and do occur.
-As the RFC allows, the parser has limits: 1,000 levels of nesting and keys of 50,000 characters.
+Spark's variant type is not used: it refuses repeated keys, which are legal and do occur. Texts are
+parsed in the JVM, whose parser stops at 1,000 levels of nesting and at keys of 50,000 characters.
+Only a refused text that could have met one of these limits is read again, in Python.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_tokens import tokens, unquoted
 from tallyhouse.functions.sql_text import literal
 
-STRING_MARK = "~"
+# Task code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_SAFE_DEPTH = 990
+_SAFE_KEY_BYTES = 49_990
+_STRING_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value. Scalars and repeated keys are fine.
-
-    Spark stops reading after the first value and would overlook trailing text. So the text is
-    put into an array before its own hash, which the parser only reaches if nothing trails.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    items = F.from_json(sealed, "array<string>", _STRICT)
-    return F.coalesce(F.slice(items, 2, 2) == F.array(seal), F.lit(False))
+    """Whether the text is exactly one JSON value. Scalars and repeated keys are fine."""
+    return _parses(text) | _reread(text).isNotNull()
 
 
 def json_type(text: Column, string_start: str = '"') -> Column:
@@ -44,45 +48,78 @@ def json_type(text: Column, string_start: str = '"') -> Column:
 def has_key(text: Column, key: str) -> Column:
     """Whether a valid JSON text is an object with this top-level key, whatever its value."""
     could_spell_key = text.contains(key) | text.contains("\\")
-    found = F.when(could_spell_key, F.array_contains(F.json_object_keys(text), key))
-    return F.coalesce(found, F.lit(False))
+    return F.coalesce(F.when(could_spell_key, F.array_contains(_keys(text), key)), F.lit(False))
 
 
 def json_size(text: Column) -> Column:
-    """The number of distinct keys of an object or of elements of an array; else null."""
-    keys = F.array_size(F.array_distinct(F.json_object_keys(text)))
-    return F.coalesce(keys, F.json_array_length(text)).cast("bigint")
+    """The number of distinct keys of a valid object or of elements of an array; else null."""
+    elements = F.coalesce(_reread(text).json_type, F.from_json(text, "array<string>", _STRICT))
+    counted = F.when(json_type(text) == "array", elements).when(
+        json_type(text) == "object", F.array_distinct(_keys(text))
+    )
+    return F.array_size(counted).cast("bigint")
+
+
+def members(text: Column) -> Column:
+    """The ``key`` and ``json_type`` of each member of a valid object, repeats too; else null."""
+    # Spark hands back values as text, in which "1" and 1 look the same unless strings are marked.
+    marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1')
 
+    def described(member: Column) -> Column:
+        key = F.substr(member.key, F.lit(2))
+        return F.struct(key.alias("key"), json_type(member.value, _STRING_MARK).alias("json_type"))
 
-def mark_strings(text: Column) -> Column:
-    """A valid JSON text with ``STRING_MARK`` put at the start of every string and key.
+    parsed = F.transform(F.map_entries(_as_map(marked)), described)
+    return F.when(json_type(text) == "object", F.coalesce(_reread(text, marked), parsed))
 
-    Spark hands back nested values as text, in which ``"1"`` and ``1`` would look the same.
+
+def json_record(*columns: Column | str) -> Column:
+    """The columns as a one-line JSON object that keeps nulls and does not escape accents."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _parses(text: Column) -> Column:
+    """Whether the JVM's parser takes the text for exactly one value.
+
+    Spark stops reading after the first value and would overlook trailing text. So the text is
+    put into an array before its own hash, which the parser only reaches if nothing trails.
     """
-    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{STRING_MARK}$1')
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    items = F.from_json(sealed, "array<string>", _STRICT)
+    return F.coalesce(F.slice(items, 2, 2) == F.array(seal), F.lit(False))
 
 
-def marked_type(value: Column) -> Column:
-    """The :func:`json_type` of a value from :func:`members` or :func:`elements`."""
-    return json_type(value, STRING_MARK)
+def _as_map(text: Column) -> Column:
+    return F.from_json(text, "map<string, string>", _STRICT)
 
 
-def unmarked(value: Column) -> Column:
-    """The original text of a key or value from :func:`members` or :func:`elements`."""
-    nested = F.regexp_replace(value, f'"{STRING_MARK}{_REST_OF_STRING}', '"$1')
-    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2))).otherwise(nested)
+def _keys(text: Column) -> Column:
+    return F.coalesce(_reread(text).key, F.map_keys(_as_map(text)))
 
 
-def members(marked: Column) -> Column:
-    """The ``key`` and ``value`` of each member of a marked object, in order, repeats included."""
-    return F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
+def _reread(text: Column, as_parsed: Column | None = None) -> Column:
+    """The top-level members or elements of a valid text that is beyond the JVM; else null."""
+    size = F.octet_length(text)
+    openers = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    is_large = (size > _SAFE_KEY_BYTES) | (size > 2 * _SAFE_DEPTH) & (openers > _SAFE_DEPTH)
+    refused = F.when(is_large & ~_parses(text if as_parsed is None else as_parsed), text)
+    return F.arrow_udf(_outlines, "array<struct<key: string, json_type: string>>")(refused)
 
 
-def elements(marked: Column) -> Column:
-    """The values of a marked array."""
-    return F.from_json(marked, "array<string>", _STRICT)
+def _outlines(texts: pa.Array) -> pa.Array:
+    entry = pa.struct({"key": pa.string(), "json_type": pa.string()})
+    return pa.array([text and _outline(text) for text in texts.to_pylist()], pa.list_(entry))
 
 
-def json_record(*columns: Column | str) -> Column:
-    """The columns as a one-line JSON object that keeps nulls and does not escape accents."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+def _outline(text: str) -> list[tuple[str | None, str]] | None:
+    entries, key = [], None
+    try:
+        for kind, spelling, depth in tokens(text):
+            if depth == 1 and kind == "key":
+                key = unquoted(spelling)
+            elif depth == 1 and kind != "close":
+                entries.append((key, kind))
+    except ValueError:
+        return None
+    return entries

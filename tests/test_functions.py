@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_text
 from tallyhouse.functions.amounts import rounded_product
+from tallyhouse.functions.json_tokens import tokens
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.functions.text import safe_label, standalone_code
 from tallyhouse.functions.values import CellType, typed_value
@@ -63,16 +64,57 @@ def test_members_tell_strings_from_what_they_spell(spark):
     body = f'{{"a":"1","b":1e400,"c":"null","d":null,"\\u0065":"{long}","f":[],"g":true}}'
 
     def types(text):
-        members = json_text.members(json_text.mark_strings(text))
-        return F.transform(
-            members,
-            lambda m: F.concat_ws(" ", json_text.unmarked(m.key), json_text.marked_type(m.value)),
-        )
+        return F.transform(json_text.members(text), lambda m: F.concat_ws(" ", m.key, m.json_type))
 
     expected = ["a string", "b number", "c string", "d null", "e string", "f array", "g boolean"]
     assert apply(spark, types, [body]) == [expected]
 
 
+@few_batches
+@given(batches_of(*'{}[],:" \\\n01-.e', '"k"', '{"k":', "null", "true", "NaN", "[1]", "{}"))
+@example([body for body in awkward_tables.BODIES if body is not None])
+@example(['{"a":1,}', "[1,]", "[,1]", "[}", '{"a"}', '{"a":}', "{1:2}", "1 2", "[1]]", '"\\u12"'])
+def test_the_tokenizer_is_as_strict(texts):
+    def is_valid(text):
+        try:
+            return bool(list(tokens(text)))
+        except ValueError:
+            return False
+
+    assert list(map(is_valid, texts)) == [bool(parsed(text)) for text in texts]
+
+
+def test_bodies_beyond_the_parsers_limits(spark):
+    deep, token = "[" * 1500 + "]" * 1500, '"access\\u005ftoken":1'
+    cases = {
+        f'{{"file":"{"x" * 21_000_000}",{token}}}': (2, True, ["string", "number"]),
+        f'{{"a":{deep},"a":1,{token}}}': (2, True, ["array", "number", "number"]),
+        f'{{"{"k" * 50_001}":{{{token}}}}}': (1, False, ["object"]),
+        f'{{"{"k" * 50_000}":null}}': (1, False, ["null"]),
+        f'{{"n":{"1" * 1200},{token}}}': (2, True, ["number", "number"]),
+        f'[{deep},"access_token",2]': (3, False, None),
+        f"{deep}]": None,
+    }
+
+    def described(text):
+        size, has_token = json_text.json_size(text), json_text.has_key(text, "access_token")
+        facts = size, has_token, json_text.members(text).json_type
+        return F.when(json_text.is_json(text), json_text.json_record(*facts))
+
+    found = apply(spark, described, list(cases))
+    assert [facts and tuple(json.loads(facts).values()) for facts in found] == list(cases.values())
+
+
+@few_batches
+@given(batches_of(*"013./ :", "15", "02", "29", "24", "2024", "/2024", " 23:59", "3/4/"))
+@example(["3/4/2024", "15/1/2024", "1/15/2024 10:30", "15/1/2024 10:30", "1/2/2024 24:00"])
+@example(["29.02.24", "29.02.23", "1.02.24", "01.02.00", "01x02x24", "13/1/0000", "1/2/2024 9:30"])
+def test_further_date_spellings(spark, texts):
+    value = typed_value("x", CellType.TIMESTAMP, date_spellings=list(model.DATE_SPELLINGS))
+    found = apply(spark, lambda _: F.expr(value), texts)
+    assert found == [model.parse(text, "ts", model.DATE_SPELLINGS) for text in texts]
+
+
 def test_products_are_rounded_once(spark):
     largest = "9999999999999999.9999"
     pairs = [("0.0005", "0.0999"), ("-0.0005", "0.1"), ("-2.5", "0.0001"), (largest, f"-{largest}")]
