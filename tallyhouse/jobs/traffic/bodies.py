@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_text
+from tallyhouse.functions.sql_text import quoted
 from tallyhouse.jobs.common import open_warehouse
 from tallyhouse.operators import flatten, traffic
+from tallyhouse.operators.joins import match, union_all
 from tallyhouse.operators.sizing import spread
+from tallyhouse.scratch import Scratch
+from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import read_table
+from tallyhouse.threads import side_by_side
 
 _PARSE_TASK_BYTES = 128 << 10
+_ENDPOINTS_TABLE = "api_endpoints"
+_RECORD = ("endpoint", "event_id", "ts", "status", "record_no")
+_FULL_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def _json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,21 +33,19 @@ def _json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type and size of every response body, and whether it carries an access token."""
-    body, valid = F.col("body"), F.col("valid_body")
+    body, valid = F.col("body"), F.col("is_valid")
     json_type = (
-        F.when(body.isNull(), "missing")
-        .when(valid.isNull(), "invalid")
-        .otherwise(json_text.json_type(valid))
+        F.when(body.isNull(), "missing").when(valid, json_text.json_type(body)).otherwise("invalid")
     )
     return (
         read_table(spark, data_dir, "http_events")
         .where("kind = 'response'")
-        .withColumn("valid_body", F.when(json_text.is_json(body), body))
+        .withColumn("is_valid", json_text.is_json(body))
         .select(
             "event_id",
             json_type.alias("json_type"),
-            json_text.json_size(valid).alias("size"),
-            json_text.has_key(valid, traffic.TOKEN_KEY).alias("has_access_token"),
+            F.when(valid, json_text.json_size(body)).alias("size"),
+            (valid & json_text.has_key(body, traffic.TOKEN_KEY)).alias("has_access_token"),
         )
         # Copies are dropped last, so that no body is shuffled.
         .distinct()
@@ -44,14 +54,12 @@ def parse_json_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_body_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields and types that each endpoint returns, with when they were seen."""
-    members = json_text.members(json_text.mark_strings(F.col("body")))
+    members = json_text.members(F.col("body"))
     fields = (
         _json_responses(spark, data_dir)
         .select("event_id", "ts", traffic.endpoint(), F.posexplode(members).alias("at", "member"))
-        .withColumn("field", json_text.unmarked(F.col("member.key")))
-        .withColumn("json_type", json_text.marked_type(F.col("member.value")))
-        .groupBy("event_id", "ts", "endpoint", "field")
-        .agg(F.expr("max_by(json_type, at) AS json_type"))
+        .groupBy("event_id", "ts", "endpoint", F.expr("member.key AS field"))
+        .agg(F.expr("max_by(member.json_type, at) AS json_type"))
     )
     return fields.groupBy("endpoint", "field", "json_type").agg(
         F.expr("count(*) AS bodies"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
@@ -61,29 +69,52 @@ def api_body_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_bodies_to_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The records in API bodies as typed, flat rows, an alternative to the workbook exports.
+    """The records in each endpoint's bodies as a typed, flat table, instead of a workbook export.
 
-    A body's array elements become rows and nested fields columns, such as ``rows_price``. The
-    table ``api_rows``, which is returned, holds the rows of all endpoints. ``api_records`` keeps
-    them untyped, for :func:`endpoint_table`. A body that mentions an access token has all its
-    text masked.
+    A body's array elements become rows and nested fields columns, such as ``rows_price``. Columns
+    and types come from the endpoint's own bodies alone, and the value of an access token is masked.
+    Endpoints that agree in all columns, as those with an id in their path do, share a table;
+    ``api_endpoints`` lists them, and :func:`endpoint_table` reads one. The result has every stored
+    record as a JSON ``row``, with its table's name and ``columns``.
     """
     responses = _json_responses(spark, data_dir)
     bodies = responses.select(traffic.endpoint(), "event_id", "ts", "status", "body").distinct()
-    token = f"'(?i){traffic.TOKEN_KEY}'"
-    bodies = bodies.withColumn("mentions_token", F.expr(f"body RLIKE {token}"))
-    # A key that is spelt with escapes shows only in the parsed paths.
-    secret = f"mentions_token OR exists(fields, f -> f.path RLIKE {token})"
-    masked = "struct(f.path, if(f.is_string, '***', f.text) AS text, f.is_string)"
-    safe = F.expr(f"if({secret}, transform(fields, f -> {masked}), fields)")
     warehouse = open_warehouse(spark, data_dir, (), output_dir)
-    records, rows = warehouse.table("api_records"), warehouse.table("api_rows")
-    found = flatten.json_records(bodies.sortWithinPartitions("endpoint"))
-    records.replace(found.withColumn("fields", safe).drop("mentions_token"))
-    rows.recreate(flatten.as_columns(records.read()))
-    return rows.read()
+    with Scratch(spark) as scratch:
+        records = scratch.keep(flatten.json_records(bodies, traffic.TOKEN_KEY))
+        name = F.expr("'api_' || left(sha2(to_json(columns), 256), 16) AS table_name")
+        endpoints = scratch.keep(flatten.column_types(records, ["endpoint"]).select("*", name))
+        # With a folder for each table, writing one reads no other's records.
+        routed = match(records, endpoints.drop("columns"), ["endpoint"])
+        routed = scratch.keep(routed, partition_by=["table_name"])
 
+        def write_table(table: Row) -> DataFrame:
+            own = routed.where(F.col("table_name") == table.table_name).drop("table_name")
+            stored = warehouse.table(table.table_name)
+            stored.recreate(flatten.as_columns(own, dict(table.columns)))
+            return _as_json_rows(stored.read(), table.table_name)
 
-def endpoint_table(records: DataFrame, endpoint: str) -> DataFrame:
-    """One endpoint's part of ``api_records``, with columns and types that are only its own."""
-    return flatten.as_columns(records.where(F.col("endpoint") == endpoint).drop("endpoint"))
+        # One row per table to write.
+        tables = side_by_side(spark, write_table, endpoints.drop("endpoint").distinct().collect())
+        warehouse.table(_ENDPOINTS_TABLE).replace(endpoints)
+    nothing = spark.createDataFrame([], records.drop("fields").schema)
+    return union_all(tables or [_as_json_rows(nothing, "")])
+
+
+def endpoint_table(warehouse: Warehouse, endpoint: str) -> DataFrame:
+    """The typed rows that :func:`api_bodies_to_tables` stored for one endpoint."""
+    is_wanted = F.col("endpoint") == endpoint
+    entry = warehouse.table(_ENDPOINTS_TABLE).read().where(is_wanted).first()
+    if entry is None:
+        raise KeyError(f"no bodies of {endpoint} are stored")
+    return warehouse.table(entry.table_name).read().where(is_wanted).drop("endpoint")
+
+
+def _as_json_rows(rows: DataFrame, table_name: str) -> DataFrame:
+    own = dict(rows.drop(*_RECORD).dtypes)
+    return rows.select(
+        *_RECORD,
+        F.lit(table_name).alias("table_name"),
+        F.lit(", ".join(f"{name} {kind}" for name, kind in own.items())).alias("columns"),
+        F.to_json(F.struct(*map(quoted, own)), _FULL_TIMES).alias("row"),
+    )

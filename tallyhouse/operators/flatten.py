@@ -3,129 +3,103 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import STRING_MARK, elements, mark_strings, members, unmarked
-from tallyhouse.functions.sql_text import literal, literal_list, quoted
-from tallyhouse.functions.values import CellType, typed_value
+from tallyhouse.functions.json_tokens import CONTAINERS, Token, tokens, unquoted
+from tallyhouse.functions.sql_text import literal, quoted
 
-# Objects nested deeper than this, and arrays inside records, stay JSON text in their column.
-MAX_DEPTH = 3
-# Fields beyond the most frequent ones go to the JSON column ``other_fields``.
-MAX_COLUMNS = 100
+# Task code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MASK = "***"
 
-def json_records(bodies: DataFrame) -> DataFrame:
-    """Replace the valid JSON ``body`` by one row per record, with ``record_no`` and ``fields``.
-
-    The records of a body are the elements of its arrays; a body without any is one record. Each
-    has its own fields and those that surround the arrays. A field has a dotted ``path``, its
-    ``text`` and whether it ``is_string``. Nothing is shuffled.
-    """
-    carried = [name for name in bodies.columns if name != "body"]
-    arrays = F.expr("filter(leaves, leaf -> startswith(leaf.value, '['))")
-    around = F.expr("filter(leaves, leaf -> NOT startswith(leaf.value, '['))")
-    items = F.flatten(F.transform(arrays, _items))
-    leaves = F.filter(F.concat("around", _leaves(F.col("item"))), lambda n: n.value.isNotNull())
-    return (
-        bodies.withColumn("leaves", _leaves(_node(F.lit(""), _root(F.col("body")))))
-        .select(*carried, around.alias("around"), items.alias("items"))
-        .selectExpr(*carried, "around", "posexplode_outer(items) AS (at, item)")
-        .withColumn("fields", F.transform(leaves, _field))
-        .selectExpr(*carried, "coalesce(at, 0) + 1 AS record_no", "fields")
-    )
-
-
-def _field(leaf: Column) -> Column:
-    return F.struct(
-        F.substr(leaf.path, F.lit(2)).alias("path"),
-        unmarked(leaf.value).alias("text"),
-        leaf.value.startswith(STRING_MARK).alias("is_string"),
-    )
+# Spellings that a type gives back unchanged, or as the same number.
+_PLAIN_NUMBER = r"^-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\z"
+_SHORT_NUMBER = r"^-?(?=[0-9.]{1,15}(?:[eE]|\z))(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?\d\d?)?\z"
+_DATE = r"^\d{4}-\d\d-\d\d\z"
+_TIME = r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
+_INSTANT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z\z"
 
+Fields = dict[str, tuple[str, bool]]
 
-def _root(body: Column) -> Column:
-    return elements(F.concat(F.lit("["), mark_strings(body), F.lit("]")))[0]
 
+def json_records(bodies: DataFrame, secret_key: str | None = None) -> DataFrame:
+    """Replace the valid JSON ``body`` by one row per record, with ``record_no`` and ``fields``.
 
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _items(array: Column) -> Column:
-    return F.transform(elements(array.value), lambda item: _node(array.path, item))
-
-
-def _opened(node: Column) -> Column:
-    """The members of a node that is an object; any other node alone."""
-
-    def child(member: Column) -> Column:
-        return _node(F.concat(node.path, F.lit("."), unmarked(member.key)), member.value)
-
-    children = F.transform(members(node.value), child)
-    return F.when(node.value.startswith("{"), children).otherwise(F.array(node))
+    The records of a body are the elements of its outermost arrays; a body without any is one
+    record. Each has its own fields and those that surround the arrays, from objects of any depth.
+    ``fields`` maps a dotted path to its ``text`` and whether it ``is_string``. An array inside a
+    record stays JSON text. Wherever a key is ``secret_key``, in any case, its value is masked.
+    """
+    carried = [quoted(name) for name in bodies.columns if name != "body"]
+    to_records = partial(_records_of_bodies, secret_key)
 
+    @F.arrow_udf("array<map<string, struct<text: string, is_string: boolean>>>")
+    def records(texts: pa.Array) -> pa.Array:
+        return to_records(texts)
 
-def _leaves(node: Column) -> Column:
-    nodes = F.array(node)
-    for _ in range(MAX_DEPTH):
-        nodes = F.flatten(F.transform(nodes, _opened))
-    return nodes
+    exploded = bodies.select(*carried, F.posexplode(records("body")).alias("at", "fields"))
+    return exploded.selectExpr(*carried, "at + 1 AS record_no", "fields")
 
 
-def as_columns(records: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Replace the ``fields`` of :func:`json_records` by one typed column per path.
+def column_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group of :func:`json_records`, its ``columns``: each ``path`` and SQL ``type``.
 
-    A column is numeric if some value is a number and every other one is text that spells one.
+    A column gets the narrowest type that loses nothing of any value. Text counts as a number only
+    beside real numbers, and only if it is spelt as JSON would spell it.
     """
-    paths = _field_types(records, max_columns)
-    carried = [name for name in records.columns if name != "fields"]
-    names = _column_names(paths, taken=[*carried, "other_fields"])
-    # Of a key that a body repeats, the last value counts.
-    texts = [
-        f"try_element_at(filter(fields, f -> f.path = {literal(path)}), -1).text AS {quoted(name)}"
-        for path, name in names.items()
-    ]
-    rest = f"filter(fields, f -> NOT array_contains(array({literal_list(paths)}), f.path))"
-    typed = [
-        f"{typed_value(_spelling(quoted(name), paths[path]), paths[path])} AS {quoted(name)}"
-        for path, name in names.items()
-    ]
-    return records.selectExpr(*carried, *texts, f"{rest} AS fields").selectExpr(
-        *carried, *typed, "if(size(fields) > 0, to_json(fields), NULL) AS other_fields"
-    )
-
 
-def _spelling(text: str, kind: CellType) -> str:
-    return f"upper({text})" if kind is CellType.BOOLEAN else text
+    def all_match(pattern: str) -> str:
+        return f"bool_and(text RLIKE {literal(pattern)})"
 
+    def all_are(pattern: str, sql_type: str) -> str:
+        fits = f"text RLIKE {literal(pattern)} AND try_cast(text AS {sql_type}) IS NOT NULL"
+        return f"WHEN bool_and({fits}) THEN '{sql_type}'"
 
-def _field_types(records: DataFrame, limit: int) -> dict[str, CellType]:
-    def all_spell(kind: CellType) -> str:
-        return f"bool_and({typed_value('text', kind)} IS NOT NULL)"
-
-    kind = f"""CASE
+    whole = "substring_index(text, '.', 1)"
+    digits = f"max(length({whole}) - int(startswith(text, '-')))"
+    scale = f"greatest(max(length(text) - length({whole})) - 1, 0)"
+    sql_type = f"""CASE
+        {all_are(_DATE, "date")}
+        {all_are(_TIME, "timestamp_ntz")}
+        {all_are(_INSTANT, "timestamp")}
         WHEN bool_and(is_string) THEN 'string'
-        WHEN {all_spell(CellType.INTEGER)} THEN 'bigint'
-        WHEN {all_spell(CellType.DOUBLE)} THEN 'double'
         WHEN bool_and(text IN ('true', 'false')) THEN 'boolean'
+        WHEN {all_match(_PLAIN_NUMBER)} AND {scale} = 0 AND {digits} <= 18 THEN 'bigint'
+        WHEN {all_match(_PLAIN_NUMBER)} AND {digits} + {scale} <= 38
+            THEN format_string('decimal(38,%d)', {scale})
+        WHEN {all_match(_SHORT_NUMBER)} THEN 'double'
         ELSE 'string'
     END"""
-    commonest = (
-        records.selectExpr("inline(fields)")
-        .groupBy("path")
-        .agg(F.expr("count(*) AS uses"), F.expr(f"{kind} AS kind"))
-        .orderBy(F.desc("uses"), "path")
-        .take(limit)
+    return (
+        records.selectExpr(*by, "explode_outer(fields) AS (path, value)")
+        .select(*by, "path", "value.*")
+        .groupBy(*by, "path")
+        .agg(F.expr(f"{sql_type} AS type"))
+        .groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(nvl2(path, struct(path, type), NULL))) AS columns"))
     )
-    return {field.path: CellType(field.kind) for field in sorted(commonest)}
+
+
+def as_columns(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Replace the ``fields`` of :func:`json_records` by one column per path, of the given type."""
+    carried = [name for name in records.columns if name != "fields"]
+    typed = [
+        f"CAST(fields[{literal(path)}].text AS {types[path]}) AS {quoted(name)}"
+        for path, name in _column_names(types, taken=carried).items()
+    ]
+    return records.selectExpr(*map(quoted, carried), *typed)
 
 
 def _column_names(paths: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
-    names, taken = {}, {*taken, "fields"}
+    names, taken = {}, set(taken)
     for path in paths:
         name = re.sub(r"\W+", "_", path.lower()).strip("_") or "value"
         while name in taken:
@@ -133,3 +107,62 @@ def _column_names(paths: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
         taken.add(name)
         names[path] = name
     return names
+
+
+def _records_of_bodies(secret_key: str | None, bodies: pa.Array) -> pa.Array:
+    field = pa.struct({"text": pa.string(), "is_string": pa.bool_()})
+    found = [_records(_masked(tokens(body), secret_key)) for body in bodies.to_pylist()]
+    return pa.array(found, pa.list_(pa.map_(pa.string(), field)))
+
+
+def _masked(stream: Iterator[Token], secret_key: str | None) -> Iterator[Token]:
+    for kind, spelling, depth in stream:
+        yield kind, spelling, depth
+        if kind == "key" and unquoted(spelling).lower() == secret_key:
+            _whole_value(next(stream), stream)
+            yield "string", f'"{MASK}"', depth
+
+
+def _whole_value(first: Token, stream: Iterator[Token]) -> str:
+    """Read a value to its end, and give it back as compact JSON text."""
+    kind, spelling, depth = first
+    parts, follows_value = [spelling], False
+    for inner_kind, inner_spelling, inner_depth in stream if kind in CONTAINERS else ():
+        comma, colon = "," * (follows_value and inner_kind != "close"), ":" * (inner_kind == "key")
+        parts.append(comma + inner_spelling + colon)
+        follows_value = inner_kind not in ("key", *CONTAINERS)
+        if inner_depth == depth:
+            break
+    return "".join(parts)
+
+
+def _records(stream: Iterator[Token]) -> list[Fields]:
+    around: Fields = {}
+    items: list[Fields] = []
+    # The path of each open container, and the depth of the array whose elements are being read.
+    paths: list[str] = []
+    path, array_depth, fields = "", None, around
+    for token in stream:
+        kind, spelling, depth = token
+        if kind == "key":
+            step = unquoted(spelling).replace("\\", "\\\\").replace(".", "\\.")
+            path = f"{paths[-1]}.{step}"
+            continue
+        if kind == "close":
+            paths.pop()
+            if depth == array_depth:
+                array_depth, fields = None, around
+            continue
+        if depth - 1 == array_depth:
+            path, fields = paths[-1], {}
+            items.append(fields)
+        # Of a key that a body repeats, the last value counts.
+        fields.pop(path[1:], None)
+        if kind == "object" or kind == "array" and array_depth is None:
+            paths.append(path)
+            array_depth = depth if kind == "array" else array_depth
+        elif kind == "string":
+            fields[path[1:]] = unquoted(spelling), True
+        elif kind != "null":
+            fields[path[1:]] = _whole_value(token, stream), False
+    return [around | item for item in items] or [around]
