@@ -68,13 +68,14 @@ def infer_report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed load spec for each workbook that holds a table, judged by its cells alone.
 
     One row per workbook and column: the rows to cut above and below the data, and the column's
-    name, type and part in the key. See :mod:`tallyhouse.operators.layout` for how to use it.
+    name, type, number of misfits and part in the key, with the share of rows that the key tells
+    apart. See :mod:`tallyhouse.operators.layout` for how to turn a proposal into a spec.
     """
     scratch = Scratch(spark)
     files = read_workbooks(spark, data_dir).selectExpr("path AS sheet_id", "content")
     grid = scratch.keep(scan_workbooks(files))
     unreadable = grid.where("cells IS NULL").select("sheet_id").distinct()
-    layouts = match(propose_layouts(grid, scratch), unreadable, ["sheet_id"], "left_anti")
+    layouts = propose_layouts(match(grid, unreadable, ["sheet_id"], "left_anti"), scratch)
     return layouts.select("*", F.posexplode("column_names").alias("at", "column_name")).selectExpr(
         "sheet_id AS path",
         "header_rows",
@@ -84,5 +85,7 @@ def infer_report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         "at + 1 AS col_no",
         "column_name",
         "column_types[at] AS column_type",
+        "column_misfits[at] AS misfits",
         "array_contains(key_columns, column_name) AS in_key",
+        "key_share",
     )

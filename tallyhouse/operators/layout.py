@@ -1,25 +1,24 @@
-"""A proposal for how to load a sheet that no spec describes yet, from its cells alone."""
+"""A proposal for how to load a sheet that no spec describes yet, from its cells alone.
 
-from __future__ import annotations
+Header and footer are found sheet by sheet. Sheets with equal titles are taken for exports of one
+report, a *layout*, and pool their rows to decide its column types and its key.
+"""
 
-from itertools import combinations
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import literal
+from tallyhouse.functions.sql_text import literal, literal_list
 from tallyhouse.functions.values import CellType, holds_value, typed_value
-from tallyhouse.operators.joins import lookup, match
+from tallyhouse.operators.joins import lookup, match, union_all
 from tallyhouse.operators.sheets import normalize_nulls
 from tallyhouse.scratch import Scratch
-from tallyhouse.spec import TOTAL_MARKER, TRUNCATE, UPSERT, Cleanup, LoadSpec
+from tallyhouse.spec import ORIGIN, STAMP, TOTAL_MARKER, TRUNCATE, UPSERT, Cleanup, LoadSpec
 
 # A column gets a type that this share of its values has; the rest are taken for typing errors.
 TYPE_SHARE = 0.8
-# Keys are looked for among this many leading columns, and have at most this many of them.
-KEY_SEARCH_COLUMNS = 7
-MAX_KEY_COLUMNS = 3
-# A key must tell this share of the rows apart; each column of it has to earn this much more.
+# A key must tell this share of a sheet's rows apart; each column of it has to earn this much more.
 KEY_SHARE = 0.75
 KEY_COLUMN_COST = 0.05
 
@@ -30,34 +29,38 @@ def propose_layouts(grid: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per ``sheet_id`` of a grid that holds a table.
 
     Gives ``header_rows``, ``footer_rows``, ``data_rows``, ``has_total_rows``, and the arrays
-    ``column_names``, ``column_types`` and ``key_columns``. ``key_share`` is the share of the data
-    rows that the best key tells apart; where that is too low, no key is proposed.
+    ``column_names``, ``column_types``, ``column_misfits`` (values of the layout's sheets that do
+    not fit the type) and ``key_columns``. ``key_share`` is the share of a sheet's rows that the
+    best key tells apart, over the whole layout; where that is too low, no key is proposed.
     """
     rows = grid.where("row_no > 0").withColumn(
         "filled", F.expr(f"size(filter(cells, cell -> {holds_value('cell')}))")
     )
     titled = match(rows, scratch.keep(_title_rows(rows)), ["sheet_id"], also="row_no > header_rows")
     frames = scratch.keep(_frames(titled))
+    # Exactly the rows that a load by the proposed spec would take for data.
     data = scratch.keep(
         match(rows, frames.drop("titles"), ["sheet_id"])
-        .where("row_no > header_rows AND row_no <= last_data_row")
-        .where(f"filled > 0 AND NOT {_IS_TOTAL}")
+        .where("row_no > header_rows AND row_no < footer_start AND filled > 0")
+        .where(f"NOT get(cells, 0) <=> {literal(TOTAL_MARKER)}")
         .transform(normalize_nulls)
-        .select("sheet_id", "cells", "kinds")
+        .selectExpr("layout", "sheet_id", "row_no", "slice(cells, 1, width) AS cells", "kinds")
     )
-    columns = scratch.keep(_columns(data, frames))
-    keys = _keys(match(data, columns.select("sheet_id", "column_types"), ["sheet_id"]))
+    columns = scratch.keep(_columns(data))
+    keys = _keys(data.where(f"NOT {_IS_TOTAL}"), columns, scratch)
     key_columns = f"if(key_share >= {KEY_SHARE}, transform(key, at -> column_names[at]), array())"
-    return lookup(columns, keys, ["sheet_id"]).selectExpr(
+    described = lookup(match(_with_names(frames), columns, ["layout"]), keys, ["layout"])
+    return described.selectExpr(
         "sheet_id",
         "int(header_rows) AS header_rows",
         "footer_rows",
         "has_total_rows",
         "data_rows",
         "column_names",
-        "column_types",
+        "transform(column_names, (name, at) -> nvl(columns[at].type, 'string')) AS column_types",
+        "transform(column_names, (name, at) -> nvl(columns[at].misfits, 0)) AS column_misfits",
         f"{key_columns} AS key_columns",
-        "key_share",
+        "nvl(key_share, 0) AS key_share",
     )
 
 
@@ -83,6 +86,7 @@ def _frames(rows: DataFrame) -> DataFrame:
     ends = rows.groupBy("sheet_id", "header_rows", "titles").agg(
         F.expr("max(row_no) AS last_row"),
         F.expr(f"max(row_no) FILTER (WHERE {is_data}) AS last_data_row"),
+        F.expr(f"count_if({is_data}) AS data_rows"),
         F.expr(f"min(row_no) FILTER (WHERE {_IS_TOTAL}) AS first_total_row"),
         F.expr(f"max(row_no) FILTER (WHERE {_IS_TOTAL}) AS last_total_row"),
     )
@@ -92,14 +96,21 @@ def _frames(rows: DataFrame) -> DataFrame:
         "sheet_id",
         "header_rows",
         "titles",
-        "last_data_row",
+        "data_rows",
+        "if(header_rows > 0, xxhash64(to_json(titles)), xxhash64(sheet_id)) AS layout",
+        "size(titles) AS width",
+        f"{footer_start} AS footer_start",
         f"int(last_row - {footer_start} + 1) AS footer_rows",
         f"coalesce(first_total_row < {footer_start}, false) AS has_total_rows",
     )
 
 
-def _columns(data: DataFrame, frames: DataFrame) -> DataFrame:
-    """The frames with ``column_names`` and ``column_types``."""
+def _columns(data: DataFrame) -> DataFrame:
+    """For each layout its ``columns``: by position, the ``type``, ``misfits`` and ``key_rank``.
+
+    Text makes the best key, then whole numbers and times. Amounts make none, and nor does a running
+    number, which shifts whenever a row is added above.
+    """
 
     def mostly(condition: str) -> str:
         return f"avg(int({condition})) >= {TYPE_SHARE}"
@@ -117,60 +128,112 @@ def _columns(data: DataFrame, frames: DataFrame) -> DataFrame:
         WHEN bool_and(kind = 'b') THEN 'boolean'
         ELSE 'string'
     END"""
-    types = (
-        data.selectExpr("sheet_id", "kinds", "posexplode(cells) AS (at, value)")
+    typed = [kind for kind in CellType if kind is not CellType.TEXT]
+    misfits = ", ".join(f"'{kind.value}', count_if(NOT {fits(kind)})" for kind in typed)
+    follows_rows = "avg(int(try_cast(value AS BIGINT) BETWEEN 0 AND row_no)) > 0.5"
+    key_rank = f"""CASE
+        WHEN {kind} = 'string' THEN 0
+        WHEN {kind} <> 'bigint' AND NOT bool_or(contains(value, '.')) THEN 1
+        WHEN {kind} = 'bigint' AND NOT {follows_rows} THEN 1
+    END"""
+    return (
+        data.selectExpr("layout", "row_no", "kinds", "posexplode(cells) AS (at, value)")
         .where("value IS NOT NULL")
         .withColumn("kind", F.expr("get(kinds, at)"))
-        .groupBy("sheet_id", "at")
-        .agg(F.expr(f"{kind} AS kind"))
+        .groupBy("layout", "at")
+        .agg(
+            F.expr(f"{kind} AS type"),
+            F.expr(f"map({misfits})[{kind}] AS misfits"),
+            F.expr(f"{key_rank} AS key_rank"),
+        )
         # A sheet has at most 16,384 columns.
-        .groupBy("sheet_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(at, kind))) AS types"))
+        .groupBy("layout")
+        .agg(F.expr("map_from_entries(collect_list((at, (type, misfits, key_rank)))) AS columns"))
     )
+
+
+def _with_names(frames: DataFrame) -> DataFrame:
     words = r"btrim(regexp_replace(lower(title), '[^\\p{L}\\p{M}\\p{N}]+', '_'), '_')"
     plain = f"coalesce(nullif({words}, ''), 'column')"
-    unique = "if(array_position(names, name) = at + 1, name, concat(name, '_', at + 1))"
-    return (
-        match(frames, types, ["sheet_id"])
-        .withColumn("names", F.expr(f"transform(titles, title -> {plain})"))
-        .selectExpr(
-            "* EXCEPT (titles, names, types)",
-            f"transform(names, (name, at) -> {unique}) AS column_names",
-            "transform(names, (name, at) -> coalesce(types[at], 'string')) AS column_types",
-        )
+    reserved = literal_list([*ORIGIN, STAMP])
+    is_free = f"array_position(names, name) = at + 1 AND name NOT IN ({reserved})"
+    unique = f"if({is_free}, name, concat(name, '_', at + 1))"
+    return frames.withColumn("names", F.expr(f"transform(titles, title -> {plain})")).selectExpr(
+        "* EXCEPT (titles, names)", f"transform(names, (name, at) -> {unique}) AS column_names"
     )
 
 
-def _keys(data: DataFrame) -> DataFrame:
-    """The ``key`` positions that tell most rows of each sheet apart, for the fewest columns.
+def _keys(data: DataFrame, columns: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``key`` positions of each layout and its ``key_share``, grown one column per pass.
 
-    Only text columns qualify: the one unique number in an export is usually its running number,
-    which shifts whenever a row is added above.
+    A key scores by the rows that it tells apart within their sheets, and by the different rows of
+    text that it tells apart over all sheets. The second part keeps a column that merely happens to
+    be unique in each small sheet from passing for a key.
     """
-    choices = ", ".join(
-        f"array({', '.join(map(str, positions))})"
-        for size in range(1, MAX_KEY_COLUMNS + 1)
-        for positions in combinations(range(KEY_SEARCH_COLUMNS), size)
+    texts = "transform(cells, (cell, at) -> if(columns[at].key_rank = 0, nvl(cell, ''), ''))"
+    sizes = (
+        match(data, columns, ["layout"])
+        .groupBy("layout")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"count(DISTINCT xxhash64({texts})) AS variants"))
     )
-    all_text = "forall(key, at -> get(column_types, at) = 'string')"
-    eligible = f"filter(array({choices}), key -> {all_text})"
-    values = "xxhash64(transform(key, at -> coalesce(get(cells, at), '')))"
-    shares = (
-        data.selectExpr("sheet_id", "cells", f"explode_outer({eligible}) AS key")
-        .selectExpr("sheet_id", "key", f"if(key IS NULL, NULL, {values}) AS value")
-        .groupBy("sheet_id", "key")
+    no_key = "CAST(array() AS ARRAY<INT>) AS key", "0D AS key_share", "0D AS score"
+    growing = scratch.keep(match(columns, sizes, ["layout"]).selectExpr("*", *no_key))
+    passes = [growing]
+    while True:
+        growing, found = scratch.keep_measured(_grown(data, growing), layouts="count(*)")
+        if not found["layouts"]:
+            longest = F.expr("max_by((sort_array(key) AS key, key_share), size(key)) AS best")
+            return union_all(passes).groupBy("layout").agg(longest).select("layout", "best.*")
+        passes.append(growing)
+
+
+def _grown(data: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Those ``layouts`` whose key gains enough from one more column, with that column added."""
+    so_far = "xxhash64(transform(key, at -> nvl(get(cells, at), '')))"
+    # Numbers and times are tried only once text has failed to give a key.
+    eligible = f"columns[at].key_rank <= int(key_share < {KEY_SHARE})"
+    eligible += " AND NOT array_contains(key, at)"
+    values = f"transform(cells, (cell, at) -> if({eligible}, cell, NULL))"
+    counts = (
+        match(data, layouts, ["layout"])
+        .selectExpr("layout", "sheet_id", f"{so_far} AS so_far", f"{values} AS candidates")
+        .selectExpr("layout", "sheet_id", "so_far", "posexplode(candidates) AS (at, value)")
+        .where("value IS NOT NULL")
+        .groupBy("layout", "at", F.expr("xxhash64(so_far, value)"))
+        .agg(F.expr("count(DISTINCT sheet_id) AS sheets"))
+        .groupBy("layout", "at")
+        .agg(F.expr("sum(sheets) AS within"), F.expr("count(*) AS across"))
+    )
+    reached = "(within / rows + least(across / variants, 1)) / 2"
+    candidates = (
+        match(counts, layouts, ["layout"])
+        .selectExpr("*", "within / rows AS share", f"{reached} AS reached")
+        .where(f"reached >= score + {KEY_COLUMN_COST}")
+        .withColumn("merit", F.expr("reached - columns[at].key_rank * 0.4"))
+        .groupBy("layout")
         .agg(
-            F.expr("count(*) AS data_rows"), F.expr("count(DISTINCT value) / count(*) AS key_share")
+            F.expr("max(merit) AS top"),
+            F.expr("collect_list((at, share, reached, merit)) AS options"),
         )
     )
-    cost = f"struct({KEY_COLUMN_COST} * size(key) - key_share, key)"
-    best = F.expr(f"min_by(struct(key, key_share, data_rows), {cost}) AS best")
-    return shares.groupBy("sheet_id").agg(best).select("sheet_id", "best.*")
+    # Of columns that do about equally well, the leftmost is likeliest to be meant as a code.
+    chosen = f"array_min(filter(options, one -> one.merit >= top - {KEY_COLUMN_COST}))"
+    grown = {
+        "key": F.expr("array_append(key, chosen.at)"),
+        "key_share": F.col("chosen.share"),
+        "score": F.col("chosen.reached"),
+    }
+    chosen = candidates.selectExpr("layout", f"{chosen} AS chosen")
+    return match(layouts, chosen, ["layout"]).withColumns(grown).drop("chosen")
 
 
 def spec_from_layout(layout: Row, report: str, file_name: str) -> LoadSpec:
-    """A row of :func:`propose_layouts` as a spec: an upsert on its key, or else a full reload."""
+    """A row of :func:`propose_layouts` as a spec: an upsert on its key, or else a full reload.
+
+    Columns with misfits are lenient, so the spec accepts the sheets that it was proposed for.
+    """
     names = layout.column_names
+    lenient = tuple(name for name, misfits in zip(names, layout.column_misfits) if misfits)
     return LoadSpec(
         report=report,
         file_name=file_name,
@@ -179,5 +242,5 @@ def spec_from_layout(layout: Row, report: str, file_name: str) -> LoadSpec:
         footer_rows=layout.footer_rows,
         mode=UPSERT if layout.key_columns else TRUNCATE,
         keys=tuple(layout.key_columns),
-        preprocess=Cleanup(total_column=names[0]) if layout.has_total_rows else None,
+        preprocess=Cleanup(names[0] if layout.has_total_rows else None, lenient),
     )

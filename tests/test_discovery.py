@@ -1,16 +1,18 @@
 """Finding the structure of unfamiliar sheets and JSON bodies. Tokens are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 from tallyhouse.catalog import REPORTS
 from tallyhouse.jobs.sheets.workbooks import infer_report_layout
 from tallyhouse.jobs.traffic.bodies import api_bodies_to_tables, endpoint_table
-from tallyhouse.operators import flatten
 from tallyhouse.operators.layout import propose_layouts, spec_from_layout
 from tallyhouse.scratch import Scratch
+from tallyhouse.sources.tables import read_workbooks
 from tallyhouse.sources.workbooks import scan_workbooks
-from tests.support.rows import assert_same_rows, collected, column, frame, table_rows
+from tests.support import model
+from tests.support.rows import assert_same_rows, collected, frame, table_rows
 from tests.support.xlsx_files import workbook_of
 
 
@@ -58,39 +60,77 @@ def test_layouts_of_known_reports_are_recovered(spark, sample_dir):
     assert min(accuracy.values()) >= 0.85, accuracy
 
 
+def test_a_key_is_found_in_any_column(spark):
+    def sheet(title, code):
+        return [[*"abcdefg", title], *([n + 1, *"xxxxx", n + 0.5, code(n)] for n in range(20))]
+
+    sheets = [sheet("code", lambda n: f"C{n}"), sheet("number", lambda n: 7000 + 3 * n)]
+    files = frame(spark, sheet_id=["a", "b"], content=list(map(workbook_of, sheets)))
+    layouts = propose_layouts(scan_workbooks(files), Scratch(spark)).orderBy("sheet_id").collect()
+    assert [(row.key_columns, row.key_share) for row in layouts] == [(["code"], 1), (["number"], 1)]
+
+
+def test_accepted_workbooks_are_accepted_by_their_proposed_spec(spark, large_sample_dir):
+    known = {spec.file_name: spec for spec in REPORTS}
+    files = read_workbooks(spark, large_sample_dir).selectExpr("path AS sheet_id", "content")
+    scratch = Scratch(spark)
+    layouts = propose_layouts(scratch.keep(scan_workbooks(files)), scratch).collect()
+    proposed = {row.sheet_id: spec_from_layout(row, "t", "t.xlsx") for row in layouts}
+
+    for file in table_rows(large_sample_dir, "workbooks"):
+        spec, own = known.get(file["file_name"]), proposed.get(file["path"])
+        sheet = model.read_workbook(file["content"], spec)
+        if sheet.status == "accepted" and sheet.rows:
+            assert model.read_workbook(file["content"], own).status == "accepted", file["path"]
+            if spec.report == "stock_in" and own.names == spec.names:
+                assert {"order_id", "good_code"} <= set(own.keys)
+
+
 def test_layouts_are_proposed_for_odd_workbooks_too(spark, data_dir):
     rows = collected(infer_report_layout(spark, data_dir))
     assert len({(row["path"], row["column_name"]) for row in rows}) == len(rows)
     assert all(None not in row.values() and row["footer_rows"] >= 0 for row in rows)
 
 
-def test_bodies_flatten_into_typed_columns(spark):
-    bodies = [
-        '{"ok":true,"total":"2","rows":[{"code":"007","price":1},{"price":2.5,"tags":["a"]}]}',
-        '{"ok":true,"ok":false,"total":0,"rows":[],"page":{"a":{"b":{"c":"deep"}}}}',
-        '"text"',
-    ]
-    empty = dict.fromkeys(
-        ["value", "ok", "page_a_b", "rows_code", "rows_price", "rows_tags", "total", "other_fields"]
-    )
-    found = [
-        (0, 1, {"ok": True, "total": 2, "rows_code": "007", "rows_price": 1.0}),
-        (0, 2, {"ok": True, "total": 2, "rows_price": 2.5, "rows_tags": '["a"]'}),
-        (1, 1, {"ok": False, "total": 0, "page_a_b": '{"c":"deep"}'}),
-        (2, 1, {"value": "text"}),
-    ]
-    records = flatten.json_records(frame(spark, id=range(3), body=bodies))
-    expected = [{"id": at, "record_no": no} | empty | values for at, no, values in found]
-    assert_same_rows(flatten.as_columns(records), expected)
+def test_each_endpoint_gets_its_own_columns_and_types_without_loss(spark, tmp_path, warehouse):
+    bodies = {
+        "/api/goods?page=1": (
+            '{"total":"2","rows":[{"code":"007","price":1},{"price":2.5,"tags":["a"]}]}'
+        ),
+        "/api/goods?page=2": '{"total":9,"total":0,"rows":[],"a":{"b":{"c":{"d":{"e":true}}}}}',
+        "/api/orders": '{"code":7,"id":12345678901234567891,"day":"2024-01-02","x":1e-7,"ts":null}',
+        "/api/login": (
+            '{"help":"send access_token","access_token":42,"list":[[{"Access_Token":[1]},2]]}'
+        ),
+        "/api/wide": json.dumps({f"f{n}": n for n in range(150)}),
+        "/api/ping": '"pong"',
+    }
+    events = frame(spark, event_id=range(len(bodies)), url=list(bodies), body=list(bodies.values()))
+    events.selectExpr("*", "'response' AS kind").write.parquet(f"{tmp_path}/http_events.parquet")
 
+    result = api_bodies_to_tables(spark, str(tmp_path), warehouse.path)
 
-def test_rare_fields_are_kept_beside_the_columns(spark):
-    records = flatten.json_records(frame(spark, id=[1, 2], body=['{"id":5}', '{"id":6,"x":"y"}']))
-    table = flatten.as_columns(records, max_columns=1).orderBy("id")
-    assert column(table, "id_") == [5, 6]
-    assert json.loads(column(table, "other_fields")[1]) == [
-        {"path": "x", "text": "y", "is_string": True}
+    def rows(endpoint):
+        table = endpoint_table(warehouse, endpoint).orderBy("event_id", "record_no")
+        own = collected(table.drop("event_id", "ts", "status", "record_no"))
+        return [{name: value for name, value in row.items() if value is not None} for row in own]
+
+    assert rows("/api/goods") == [
+        {"total": 2, "rows_code": "007", "rows_price": Decimal(1)},
+        {"total": 2, "rows_price": Decimal("2.5"), "rows_tags": '["a"]'},
+        {"total": 0, "a_b_c_d_e": True},
+    ]
+    assert rows("/api/orders") == [
+        {"code": 7, "id": 12345678901234567891, "day": date(2024, 1, 2), "x": 1e-7}
     ]
+    assert rows("/api/login") == [
+        {"help": "send access_token", "access_token": "***", "list": '[{"Access_Token":"***"},2]'}
+    ]
+    assert rows("/api/wide") == [json.loads(bodies["/api/wide"])]
+    assert_same_rows(
+        result.where("endpoint = '/api/ping'").select("columns", "row"),
+        [{"columns": "value string", "row": '{"value":"pong"}'}],
+    )
 
 
 def test_every_valid_body_gives_records_and_no_token_leaks(spark, data_dir):
@@ -106,11 +146,3 @@ def test_every_valid_body_gives_records_and_no_token_leaks(spark, data_dir):
     assert {row["event_id"] for row in rows} == wanted
     assert len({(row["event_id"], row["record_no"]) for row in rows}) == len(rows)
     assert "made-up" not in repr(rows)
-
-
-def test_each_endpoint_has_its_own_columns_and_types(spark):
-    bodies = frame(spark, endpoint=["a", "b"], body=['{"x":1}', '{"x":"one","y":true}'])
-    records = flatten.json_records(bodies)
-    for endpoint, values in (("a", {"x": 1}), ("b", {"x": "one", "y": True})):
-        expected = {"record_no": 1, **values, "other_fields": None}
-        assert_same_rows(endpoint_table(records, endpoint), [expected])
