@@ -41,6 +41,10 @@ class Folder:
         """The number of bytes stored at or below this path."""
         return self._fs.getContentSummary(self._at("")).getLength()
 
+    def file_count(self) -> int:
+        """The number of files at any depth."""
+        return self._fs.getContentSummary(self._at("")).getFileCount()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         if not self.exists():

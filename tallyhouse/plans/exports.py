@@ -14,10 +14,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.sql_text import literal, literal_list, quoted
 from tallyhouse.operators import sheets
 from tallyhouse.operators.sheets import ACCEPTED, Specs
+from tallyhouse.operators.sizing import input_bytes
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.spec import ORIGIN, LoadSpec, require_distinct
 
+_ONE_FOLDER_BYTES = 128 << 20
+
 
 def route_by_name(files: DataFrame, specs: Specs, name: str = "file_name") -> DataFrame:
     """Add ``report`` to the files whose ``name`` is exactly that of a spec; drop the others."""
@@ -118,9 +121,12 @@ class TypedExports(Exports):
             for at, spec in enumerate(self.specs)
             for name, sql in sheets.column_values(spec).items()
         ]
-        rows = sheets.normalize_nulls(super()._read_rows(scratch)).withColumn("slot", F.expr(slot))
-        rows = rows.drop("kinds").selectExpr("* EXCEPT (cells, slot)", *typed)
-        self._path, self._schema = scratch.write(rows), rows.schema
+        rows = sheets.normalize_nulls(super()._read_rows(scratch), self.specs).drop("kinds")
+        rows = rows.withColumn("slot", F.expr(slot)).selectExpr("* EXCEPT (cells, slot)", *typed)
+        # A folder per report spares each load of a large grid the files of all the others.
+        is_large = len(self.specs) > 1 and input_bytes(rows) > _ONE_FOLDER_BYTES
+        self._path = scratch.write(rows, partition_by=["report"] if is_large else [])
+        self._schema = rows.schema
         return self._read(rows.columns[: -len(typed)])
 
     def _typed_rows(self, spec: LoadSpec, accepted: DataFrame) -> DataFrame:

@@ -5,17 +5,15 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from itertools import islice
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyhouse.files import Folder
 from tallyhouse.operators.sizing import cores_of, input_bytes
 from tallyhouse.sources import xlsx
+from tallyhouse.sources.folders import read_files
 
 # Task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -46,18 +44,22 @@ def scan_workbooks(workbooks: DataFrame, task_bytes: int | None = None) -> DataF
     """
     size = input_bytes(workbooks)
     task_bytes = task_bytes or min(max(size // cores_of(workbooks), MIN_TASK_BYTES), MAX_TASK_BYTES)
-    shares = workbooks.selectExpr(
-        "*", f"int(least(length(content) div {task_bytes} + 1, {MAX_SHARES})) AS shares"
-    ).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-    # Decoding costs far more than moving the compressed files, so they are dealt out evenly.
+    files = workbooks.selectExpr(
+        "*", f"int(least(nvl(length(content), 0) div {task_bytes} + 1, {MAX_SHARES})) AS shares"
+    )
+    share = "explode(sequence(0, shares - 1)) AS share"
+    carried = [field for field in workbooks.schema if field.name != "content"]
     if task_bytes < MAX_TASK_BYTES:
-        shares = shares.repartition(min(size // task_bytes + 1, cores_of(workbooks)))
+        # A small input is dealt out to the cores, as decoding costs far more than moving it. Files
+        # with equal leading columns stay together, which lets readers skip Parquet pages.
+        tasks = min(size // task_bytes + 1, cores_of(files))
+        dealt = files.selectExpr("*", share).repartition(tasks)
+        shares = dealt.sortWithinPartitions(*[field.name for field in carried])
     else:
-        shares = shares.hint("rebalance")
-    carried = [field for field in workbooks.schema if field.name != "content"]
-    # Files with equal leading columns stay together, which lets readers skip Parquet pages.
-    ordered = shares.sortWithinPartitions(*[field.name for field in carried])
-    return ordered.mapInArrow(_decode_batches, T.StructType(carried + _ROW_FIELDS))
+        # In a large input, files are decoded by the task that reads them. Only oversized ones move.
+        oversized = files.where("shares > 1").selectExpr("*", share).hint("rebalance")
+        shares = files.where("shares = 1").selectExpr("*", "0 AS share").union(oversized)
+    return shares.mapInArrow(_decode_batches, T.StructType(carried + _ROW_FIELDS))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,21 +97,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``path`` is relative to the folder. Files below ``download/`` are landed but not yet staged;
     all others are raw. A folder named ``book_<n>`` on the way gives the book, else it is book 0.
     """
-    root = Folder(spark, folder).absolute_path()
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = scan.select(
-        path_below(F.col("path"), root).alias("path"),
-        utc_clock(F.col("modificationTime")).alias("modified_at"),
-        "content",
-    )
-    # Spark lists zero-byte files but gives no row for them; they are broken exports all the same.
-    listed = [unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in scan.inputFiles()]
-    zero_byte_files = (
-        spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-        .join(files, "path", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    return files.unionByName(zero_byte_files, allowMissingColumns=True).selectExpr(
+    return read_files(spark, folder).selectExpr(
         "path",
         "if(startswith(path, 'download/'), 'download', 'raw') AS area",
         "nvl(try_cast(regexp_extract(path, '(?:^|/)book_([0-9]+)/') AS BIGINT), 0) AS book_id",
@@ -117,15 +105,3 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
         "modified_at",
         "content",
     )
-
-
-def path_below(uri: Column, root: str) -> Column:
-    """The part of a file's address that follows the absolute folder path ``root``."""
-    path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    return F.substr(path, F.lit(len(root) + 2))
-
-
-def utc_clock(instant: Column) -> Column:
-    """An instant as the zone-less time that a UTC clock shows."""
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.files import Folder
 from tallyhouse.functions.text import iso_text
-from tallyhouse.sources.workbooks import path_below, utc_clock
+from tallyhouse.sources.folders import (
+    HIDDEN_PATH,
+    arrow_uri,
+    has_hidden_files,
+    overlooked_files,
+    path_below,
+    unescaped,
+    utc_clock,
+)
 
 # Task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,11 +61,11 @@ def landed_workbooks(files: DataFrame, folder: str, checkpoint: str, batch_id: i
         spark.read.schema("path string, batchId bigint")
         .json(f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}")
         .where(F.col("batchId") == batch_id)
-        .select(path_below(_unescaped(F.col("path")), root).alias("place"))
+        .select(path_below(unescaped(F.col("path")), root).alias("place"))
     )
     zero_byte_files = listed.join(read, "place", "left_anti").withColumn("content", F.lit(b""))
 
-    place = _unescaped(F.col("place"))
+    place = unescaped(F.col("place"))
     is_dated = place.rlike(_DATED_PATH)
     folder_time = F.when(is_dated, F.regexp_replace(place, _DATED_PATH, "$1-$2-$3 $4:$5:$6"))
     path = F.regexp_replace(place, _DATED_PATH, "$7")
@@ -70,8 +78,13 @@ def landed_workbooks(files: DataFrame, folder: str, checkpoint: str, batch_id: i
     )
 
 
-def _unescaped(path: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.regexp_replace(path, r"\+", "%2B")), path)
+def hidden_workbook(spark: SparkSession, folder: str, names: Sequence[str]) -> str | None:
+    """The place of a file with one of these names that no stream will ever see, if there is one."""
+    if not has_hidden_files(spark, folder):
+        return None
+    path = F.col("path")
+    is_lost = path.rlike(HIDDEN_PATH) & F.substring_index(path, "/", -1).isin(*names)
+    return overlooked_files(spark, folder).where(is_lost).agg(F.min(path)).first()[0]
 
 
 def landing_place() -> Column:
@@ -91,8 +104,7 @@ def landing_place() -> Column:
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Have executors write each row's ``content`` to its ``place`` below a new folder."""
-    # Arrow knows Hadoop's s3a file system under the name s3.
-    uri = Folder(files.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+    uri = arrow_uri(Folder(files.sparkSession, folder))
     written = files.select("place", "content").mapInArrow(partial(_write, uri), "place string")
     written.write.format("noop").mode("append").save()
 

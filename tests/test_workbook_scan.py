@@ -5,8 +5,11 @@ from datetime import datetime, timezone
 
 import pytest
 
+from tallyhouse.catalog import STOCK_IN
+from tallyhouse.plans.exports import workbook_grid
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.workbooks import MAX_TASK_BYTES, read_workbook_folder, scan_workbooks
+from tests.support.plans import configured, executed_plan
 from tests.support.rows import assert_same_rows, collected, frame
 from tests.support.xlsx_files import MAIN, workbook, workbook_of
 
@@ -122,6 +125,20 @@ def test_every_file_is_marked_as_readable_or_not(spark, task_bytes):
     assert sorted(marks, key=str) == sorted(expected, key=str)
 
 
+def test_a_large_input_shuffles_only_its_oversized_files(spark, sample_dir):
+    files = spark.read.parquet(f"{sample_dir}/workbooks.parquet").select("path", "content")
+    plan = executed_plan(scan_workbooks(files, MAX_TASK_BYTES))
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_files_of_other_reports_are_never_opened(spark, tmp_path):
+    for name in ("stock_in.xlsx", "stock_out.xlsx", "stray.iso"):
+        (tmp_path / name).write_bytes(b"x" if name == "stock_in.xlsx" else b"too long")
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        grid = workbook_grid(read_workbook_folder(spark, str(tmp_path)), [STOCK_IN])
+        assert [row["sheet_id"]["path"] for row in collected(grid)] == ["stock_in.xlsx"]
+
+
 def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
     root = tmp_path / "my exports"
     time = datetime(2024, 3, 10, 2, 30)
@@ -129,6 +146,9 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
         ("stock_in.xlsx", "raw", 0, b"a"),
         ("raw/book_12/stock in+%.xlsx", "raw", 12, b"b"),
         ("download/book_3/no bytes+%.xlsx", "download", 3, b""),
+        ("_export.xlsx", "raw", 0, b"c"),
+        ("raw/_branch/book_4/deep/.er/stock_in.xlsx", "raw", 4, b"d"),
+        ("_day=1/stock_in.xlsx", "raw", 0, b"e"),
     ]
     for path, _, _, content in files:
         (root / path).parent.mkdir(parents=True, exist_ok=True)
@@ -140,7 +160,7 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
             "area": area,
             "book_id": book,
             "file_name": path.split("/")[-1],
-            "modified_at": time if content else None,
+            "modified_at": time,
             "content": content,
         }
         for path, area, book, content in files
