@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import types as T
@@ -65,6 +67,13 @@ _SPELLINGS = {
 }
 _ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _SLASHED_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+# The fields of a date spelling: what each matches, and what goes before it in an ISO time.
+_DATE_FIELDS = {
+    "yyyy": ("(?!0000)[0-9]{4}", ""),
+    "yy": ("[0-9]{2}", "20"),
+    **{letter: ("[0-9]{1,2}", "") for letter in "MdHms"},
+    **{letter * 2: ("[0-9]{2}", "") for letter in "MdHms"},
+}
 
 
 def holds_value(text: str) -> str:
@@ -82,11 +91,44 @@ def timestamp_value(text: str, day_first: bool = False) -> str:
     END AS TIMESTAMP_NTZ)"""
 
 
-def typed_value(text: str, cell_type: CellType, day_first: bool = False) -> str:
-    """The value of a cell's text, or null where the text does not fit ``cell_type``."""
+def date_rewriting(spelling: str) -> tuple[str, str]:
+    """The pattern of a spelling such as ``dd.MM.yy HH:mm``, and the replacement that makes it ISO.
+
+    A single letter is one or two digits and a doubled one exactly two; ``yy`` is 2000 to 2099.
+    Other characters stand for themselves. Raises ``ValueError`` unless it names one whole date.
+    """
+    pattern, fields = "", {}
+    for part in re.findall("y+|M+|d+|H+|m+|s+|.", spelling, re.DOTALL):
+        if part[0] not in "yMdHms":
+            pattern += re.escape(part)
+        elif part in _DATE_FIELDS and part[0] not in fields:
+            digits, prefix = _DATE_FIELDS[part]
+            pattern += f"({digits})"
+            fields[part[0]] = f"{prefix}${len(fields) + 1}"
+        else:
+            raise ValueError(f"date spelling {spelling!r} cannot have {part!r}")
+    if not set("yMd") <= set(fields):
+        raise ValueError(f"date spelling {spelling!r} needs a year, a month and a day")
+    return rf"^{pattern}\z", "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", 0) | fields)
+
+
+def _spelt_timestamp(text: str, spelling: str) -> str:
+    pattern, iso = map(literal, date_rewriting(spelling))
+    rewritten = f"if({text} RLIKE {pattern}, regexp_replace({text}, {pattern}, {iso}), NULL)"
+    return f"try_cast({rewritten} AS TIMESTAMP_NTZ)"
+
+
+def typed_value(
+    text: str, cell_type: CellType, day_first: bool = False, date_spellings: Sequence[str] = ()
+) -> str:
+    """The value of a cell's text, or null where the text does not fit ``cell_type``.
+
+    ``date_spellings`` are tried in order after the usual ones, until one gives a real date.
+    """
     if cell_type is CellType.TEXT:
         return text
     if cell_type is CellType.TIMESTAMP:
-        return timestamp_value(text, day_first)
+        further = [_spelt_timestamp(text, spelling) for spelling in date_spellings]
+        return f"coalesce({', '.join([timestamp_value(text, day_first), *further])})"
     spelling, target = literal(_SPELLINGS[cell_type]), cell_type.spark_type.simpleString()
     return f"CASE WHEN {text} RLIKE {spelling} THEN try_cast({text} AS {target}) END"

@@ -129,6 +129,21 @@ def load_with_custom_spec(spark: SparkSession, data_dir: str, **options: Any) ->
     return load_table(spark, data_dir, SUPPLIERS_BY_CODE, **options)
 
 
+PURCHASES_AS_TYPED_BY_HAND = replace(
+    catalog.STOCK_IN,
+    missing_tokens=("na", "-", "chưa rõ", " "),
+    date_spellings=("M/d/yyyy HH:mm", "d/M/yyyy", "dd.MM.yy"),
+)
+
+
+def load_with_own_formats(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """The purchase lines, read with the further dates and "unknown" marks that clerks type.
+
+    The usual rules would turn such dates into null and reject a workbook for such a mark.
+    """
+    return load_table(spark, data_dir, PURCHASES_AS_TYPED_BY_HAND, **options)
+
+
 def load_with_inferred_types(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The exported customers in a new table, from a spec that gives nothing but column names.
 

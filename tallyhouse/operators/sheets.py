@@ -68,9 +68,17 @@ def is_total_row(specs: Specs) -> str:
     return f"(get(cells, {per_report(specs, marker_position)}) <=> {literal(TOTAL_MARKER)})"
 
 
+def is_value(cell: str, specs: Specs) -> str:
+    """The condition that a cell is not empty and none of its report's missing-value tokens."""
+    if not any(spec.missing_tokens for spec in specs):
+        return holds_value(cell)
+    own = per_report(specs, lambda spec: list(spec.missing_tokens), "array<string>")
+    return f"({holds_value(cell)} AND NOT array_contains({own}, {cell}) <=> true)"
+
+
 def has_value(specs: Specs) -> str:
     """The condition that a row has a value in one of its report's columns."""
-    return f"exists(slice(cells, 1, {column_count(specs)}), cell -> {holds_value('cell')})"
+    return f"exists(slice(cells, 1, {column_count(specs)}), cell -> {is_value('cell', specs)})"
 
 
 def misfit_columns(specs: Specs, lenient_too: bool = False) -> str:
@@ -82,7 +90,7 @@ def misfit_columns(specs: Specs, lenient_too: bool = False) -> str:
         for at, (name, kind) in enumerate(spec.types.items()):
             lenient = name in spec.cleanup.lenient_columns
             if kind not in (None, CellType.TEXT) and (lenient_too or not lenient):
-                value = typed_value("get(cells, col.at)", kind, spec.day_first)
+                value = typed_value("get(cells, col.at)", kind, spec.day_first, spec.date_spellings)
                 reader = readers.setdefault(value, len(readers))
                 columns.append(
                     {"at": at, "name": name, "type": kind.value, "lenient": lenient, "by": reader}
@@ -92,7 +100,7 @@ def misfit_columns(specs: Specs, lenient_too: bool = False) -> str:
     fields = "at: int, name: string, type: string, lenient: boolean, by: int"
     columns = per_report(specs, typed_columns, f"array<struct<{fields}>>")
     unread = [f"(col.by = {reader} AND isnull({value}))" for value, reader in readers.items()]
-    condition = f"{holds_value('get(cells, col.at)')} AND ({' OR '.join(unread) or 'false'})"
+    condition = f"{is_value('get(cells, col.at)', specs)} AND ({' OR '.join(unread) or 'false'})"
     return f"filter({columns}, col -> {condition})"
 
 
@@ -173,9 +181,9 @@ def take_leading_cells(grid: DataFrame, specs: Specs) -> DataFrame:
     return grid.withColumn("cells", F.expr(f"slice(cells, 1, {column_count(specs)})"))
 
 
-def normalize_nulls(grid: DataFrame) -> DataFrame:
-    """Turn empty cells and missing-value tokens into null."""
-    cells = f"transform(cells, cell -> if({holds_value('cell')}, cell, NULL))"
+def normalize_nulls(grid: DataFrame, specs: Specs = ()) -> DataFrame:
+    """Turn empty cells and missing-value tokens, the usual ones and the specs' own, into null."""
+    cells = f"transform(cells, cell -> if({is_value('cell', specs)}, cell, NULL))"
     return grid.withColumn("cells", F.expr(cells))
 
 
@@ -187,7 +195,7 @@ def cleaning_steps(sheets: DataFrame, specs: Specs) -> dict[str, Callable[[DataF
         "drop_total_rows": partial(drop_total_rows, specs=specs),
         "drop_blank_rows": partial(drop_blank_rows, specs=specs),
         "take_leading_cells": partial(take_leading_cells, specs=specs),
-        "normalize_nulls": normalize_nulls,
+        "normalize_nulls": partial(normalize_nulls, specs=specs),
     }
 
 
@@ -211,8 +219,9 @@ def named_cells(rows: DataFrame, specs: Specs) -> DataFrame:
 
 def column_values(spec: LoadSpec, typed: bool = True) -> dict[str, str]:
     """SQL for each column of a report: the cell at its position, read as its type."""
+    dates = spec.day_first, spec.date_spellings
     return {
-        name: typed_value(f"get(cells, {at})", kind if typed else CellType.TEXT, spec.day_first)
+        name: typed_value(f"get(cells, {at})", kind if typed else CellType.TEXT, *dates)
         for at, (name, kind) in enumerate(spec.types.items())
     }
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tallyhouse.functions.values import CellType
+from tallyhouse.functions.values import CellType, date_rewriting
 
 UPSERT, CONFLICT, TRUNCATE = "upsert", "conflict", "truncate"
 MODES = (UPSERT, CONFLICT, TRUNCATE)
@@ -71,6 +71,8 @@ class LoadSpec:
         preprocess: a :class:`Cleanup`, the name of a ready-made one, or just a hook.
         day_first: read ``3/4/2024`` as 3 April rather than as 4 March.
         profiled: whether the load reports the longest value of each text column.
+        date_spellings: further ways to write dates, such as ``dd.MM.yy`` or ``M/d/yyyy HH:mm``.
+        missing_tokens: further texts that stand for no value, matched exactly in every column.
     """
 
     report: str
@@ -85,6 +87,8 @@ class LoadSpec:
     day_first: bool = False
     profiled: bool = False
     table: str | None = None
+    date_spellings: Sequence[str] = ()
+    missing_tokens: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if problems := self._problems():
@@ -110,6 +114,13 @@ class LoadSpec:
             problems.append(f"{unknown} are not among the columns")
         if not all(kind is None or isinstance(kind, CellType) for kind in self.types.values()):
             problems.append("column types must be CellType members")
+        if isinstance(self.missing_tokens, str) or isinstance(self.date_spellings, str):
+            return [*problems, "date spellings and missing tokens must be lists of texts"]
+        for spelling in self.date_spellings:
+            try:
+                date_rewriting(spelling)
+            except ValueError as error:
+                problems.append(str(error))
         return problems
 
     @property
