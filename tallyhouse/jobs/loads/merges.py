@@ -15,11 +15,12 @@ from tallyhouse.jobs.common import LOAD_TIME, backlog, backlog_batch, open_wareh
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import match
 from tallyhouse.plans.ingest import load_exports
-from tallyhouse.plans.journal import Journal
-from tallyhouse.plans.load import Run
+from tallyhouse.plans.journal import FAILED, Journal
+from tallyhouse.plans.load import Run, load_report
 from tallyhouse.plans.replay import reload_newest
 from tallyhouse.scratch import Scratch
-from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sinks.store import find_note
+from tallyhouse.sinks.warehouse import DraftTable, Warehouse
 from tallyhouse.sources.tables import read_stored
 from tallyhouse.spec import CONFLICT, ORIGIN, STAMP, LoadSpec
 
@@ -142,18 +143,24 @@ def merge_conflict(
     """Merge the purchase lines so that each complete key ends as exactly one row.
 
     That mode needs unique keys, so the rows of keys that are stored more than once first move to
-    the table ``stock_in_set_aside``.
+    the table ``stock_in_set_aside``. Their removal and the merge are one change of the table, and
+    trying again after a failure sets no row aside twice.
     """
-    spec = replace(STOCK_IN, mode=CONFLICT)
+    spec, run = replace(STOCK_IN, mode=CONFLICT), Run(load_time)
     warehouse = open_warehouse(spark, data_dir, [STOCK_IN], output_dir)
-    table = warehouse.table(spec.table_name)
-    stored = table.read()
+    draft = DraftTable(warehouse.table(spec.table_name))
+    set_aside = warehouse.table("stock_in_set_aside")
+    stored, source = draft.read(), {"from_version": draft.latest().number}
     with Scratch(spark) as scratch:
         repeated = scratch.keep(merge.repeated_keys(stored, spec.keys))
-        set_aside = match(stored, repeated, spec.keys, "left_semi")
-        warehouse.table("stock_in_set_aside").append(set_aside)
-        table.replace(match(stored, repeated, spec.keys, "left_anti"))
-    return _load_backlog(warehouse, data_dir, spec, load_time)
+        draft.replace(match(stored, repeated, spec.keys, "left_anti"))
+        exports = typed_backlog(spark, data_dir, [spec], scratch)
+        Journal(warehouse).report_rejected(exports, run.run_id)
+        if load_report(exports, spec, draft, run).status != FAILED:
+            if not find_note(set_aside, **source):
+                set_aside.append(match(stored, repeated, spec.keys, "left_semi"), source)
+            draft.commit()
+    return draft.read()
 
 
 def truncate_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,21 +36,27 @@ def lookup(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def screened(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` without most of those whose key ``keyed`` lacks, so that a join shuffles few of them.
+    """``rows`` without most of those whose key ``keyed`` lacks, so that a join shuffles few.
 
     If ``keyed`` is small enough to be broadcast, the join shuffles nothing and all rows stay.
     """
-    return rows if fits_broadcast(keyed) else _by_bitmap(rows, keyed, keys, "left_semi")
+    return _by_bitmap(rows, keyed, keys, "left_semi") if _screens(rows, keyed, keys) else rows
 
 
 def without(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti join for wide rows: only those that may have a key of ``keyed`` are shuffled."""
     unmatched = match(screened(rows, keyed, keys), keyed, keys, "left_anti")
-    if fits_broadcast(keyed):
+    if not _screens(rows, keyed, keys):
         return unmatched
     return _by_bitmap(rows, keyed, keys, "left_anti").union(unmatched)
 
 
+def _screens(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> bool:
+    # Equal values of different types have different hashes.
+    hash_alike = rows.select(*map(quoted, keys)).dtypes == keyed.select(*map(quoted, keys)).dtypes
+    return hash_alike and not fits_broadcast(keyed)
+
+
 def _by_bitmap(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hashed = f"xxhash64({quoted_list(keys)})"
     word = f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,9 @@ class Table(Protocol):
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None: ...
 
+    def reload(self, rows: DataFrame, note_for: Callable[[int], Note]) -> int:
+        """Replace the rows, computing them once; their number makes the note and is returned."""
+
     def merge(self, changes: DataFrame, keys: Sequence[str], note: Note | None = None) -> None:
         """Apply a change set of :mod:`tallyhouse.operators.merge`."""
 

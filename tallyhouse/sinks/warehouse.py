@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import accumulate, count, islice
 from urllib.parse import unquote
 
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import match, screened, union_all
 from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
 from tallyhouse.operators.sizing import input_bytes, spread
 from tallyhouse.sinks.store import Note
@@ -31,6 +31,7 @@ from tallyhouse.sinks.store import Note
 SMALL_FILE_BYTES = 32 << 20
 
 _REWRITE_TASK_BYTES = 512 << 10
+_LEAST_FILE_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class ParquetTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self._small_file_bytes = small_file_bytes
+        self.small_file_bytes = small_file_bytes
         self._versions = Folder(spark, f"{path}/versions")
 
     def history(self) -> Iterator[Version]:
@@ -87,6 +88,18 @@ class ParquetTable:
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         self._write(self.latest(), rows, kept=(), note=note)
 
+    def reload(self, rows: DataFrame, note_for: Callable[[int], Note]) -> int:
+        draft = DraftTable(self, replace(self.latest(), paths=()))
+        written = draft.append(rows)
+        draft.commit(note_for(written))
+        return written
+
+    def add_columns(self, schema: StructType) -> None:
+        """Give an existing table the columns of ``schema`` that it lacks, null in all its rows."""
+        base = self.latest()
+        if base.schema and (new := [one for one in schema if one.name not in base.schema.names]):
+            self.publish(Version(base.number + 1, base.paths, StructType(base.schema.fields + new)))
+
     def recreate(self, rows: DataFrame) -> None:
         """Replace the table's columns together with its rows."""
         self._write(Version(self.latest().number), rows, kept=(), note=None)
@@ -98,21 +111,41 @@ class ParquetTable:
         return observation.get["added"]
 
     def merge(self, changes: DataFrame, keys: Sequence[str], note: Note | None = None) -> None:
-        """Apply a change set. Large files that hold no updated key are neither copied nor moved."""
+        """Apply a change set. Large files that hold no updated key are neither copied nor moved.
+
+        Unless it is small, what is written is put in key order. So after any merge, a batch of
+        neighbouring keys still touches few files.
+        """
         base = self.latest()
         rewritten, kept = self._split_paths(base, changes, keys)
         stored = self._scan(rewritten, base.schema or inserts_of(changes).schema)
-        stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
-        self._write(base, apply_changes(stored, changes, keys), kept, note)
+        size = input_bytes(stored) + input_bytes(changes)
+        if size < self.small_file_bytes:
+            stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
+            merged = apply_changes(stored, changes, keys)
+        else:
+            file_bytes = max(8 * self.small_file_bytes, _LEAST_FILE_BYTES)
+            files = max(size // file_bytes + 1, min(len(rewritten), 4 * size // file_bytes))
+            merged = _in_key_order(apply_changes(stored, changes, keys), keys, files, "hash(*)")
+        self._write(base, merged, kept, note)
+
+    def compact(self, most_parts: int = 64) -> None:
+        """Join the small parts that appends leave, once there are more than ``most_parts``."""
+        base = self.latest()
+        if len(base.paths) <= most_parts:
+            return
+        sizes = {path: Folder(self.spark, path).size() for path in base.paths}
+        small = [path for path, size in sizes.items() if size < self.small_file_bytes]
+        if len(small) > most_parts:
+            joined = self._scan(small, base.schema).hint("rebalance")
+            self._write(base, joined, sorted(sizes.keys() - small), note=None)
 
     def cluster(self, keys: Sequence[str], file_bytes: int = 8 * SMALL_FILE_BYTES) -> None:
-        """Rewrite the table in key order, so that a batch of recent keys touches few files."""
+        """Rewrite the whole table in key order, as after starting it from unordered files."""
         base = self.latest()
-        rows, columns = self.read(base), [quoted(key) for key in keys]
-        # Each row's place in its file lets the rows of a hot key continue in the next range.
-        placed = rows.selectExpr("*", "hash(_metadata.file_path, _metadata.row_index) AS _salt")
-        ranges = placed.repartitionByRange(input_bytes(rows) // file_bytes + 1, *columns, "_salt")
-        self._write(base, ranges.drop("_salt").sortWithinPartitions(*columns), kept=(), note=None)
+        rows, place = self.read(base), "hash(_metadata.file_path, _metadata.row_index)"
+        ordered = _in_key_order(rows, keys, input_bytes(rows) // file_bytes + 1, place)
+        self._write(base, ordered, kept=(), note=None)
 
     def publish(self, version: Version) -> None:
         """Make a version current. This fails if another writer has taken its number."""
@@ -134,14 +167,18 @@ class ParquetTable:
     ) -> tuple[Sequence[str], Sequence[str]]:
         """The paths that a merge has to rewrite, and those that it can keep."""
         sizes = accumulate(Folder(self.spark, path).size() for path in base.paths)
-        if all(total < self._small_file_bytes for total in sizes):
+        if all(total < self.small_file_bytes for total in sizes):
             return base.paths, ()
         columns = [quoted(key) for key in keys]
-        located = self.read(base).selectExpr(*columns, "_metadata.file_path", "_metadata.file_size")
-        updated = updates_of(changes).selectExpr(*columns, "true AS _updated")
-        rewrite = f"bool_or(_updated IS NOT NULL OR file_size < {self._small_file_bytes})"
+        rows, updated = self.read(base), updates_of(changes).selectExpr(*columns)
+        file = "_metadata.file_path AS _file"
+        located = screened(rows.selectExpr(*columns, file), updated, keys)
+        reasons = [
+            match(located, updated, keys, "left_semi").selectExpr("_file", "true AS _rewrite"),
+            rows.selectExpr(file, f"_metadata.file_size < {self.small_file_bytes} AS _rewrite"),
+        ]
         # One row per file of the table: the same list that Spark holds to plan any scan of it.
-        files = lookup(located, updated, keys).groupBy("file_path").agg(F.expr(rewrite)).collect()
+        files = union_all(reasons).groupBy("_file").agg(F.bool_or("_rewrite")).collect()
         return (
             [unquote(uri) for uri, rewritten in files if rewritten],
             [unquote(uri) for uri, rewritten in files if not rewritten],
@@ -170,6 +207,29 @@ class ParquetTable:
         return bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_unused) - 1
 
 
+class DraftTable(ParquetTable):
+    """Changes to a table, from its latest version or an earlier one, that become one new version.
+
+    Nobody else sees them before :meth:`commit`.
+    """
+
+    def __init__(self, table: ParquetTable, start: Version | None = None) -> None:
+        super().__init__(table.spark, table.path, table.small_file_bytes)
+        self._table, self._last = table, table.latest()
+        self._current = start or self._last
+
+    def history(self) -> Iterator[Version]:
+        yield self._current
+
+    def publish(self, version: Version) -> None:
+        self._current = version
+
+    def commit(self, note: Note | None = None) -> None:
+        """Publish the draft, by default with the note of its last change."""
+        note = self._current.note if note is None else note
+        self._table.publish(replace(self._current, number=self._last.number + 1, note=note))
+
+
 class Warehouse:
     """A folder of Parquet tables."""
 
@@ -181,6 +241,13 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.path}/{name}")
 
 
+def _in_key_order(rows: DataFrame, keys: Sequence[str], files: int, salt: str) -> DataFrame:
+    """``rows`` in ranges of keys; the SQL ``salt`` lets a hot key continue in the next range."""
+    columns = [quoted(key) for key in keys]
+    ranges = rows.selectExpr("*", f"{salt} AS _salt").repartitionByRange(files, *columns, "_salt")
+    return ranges.drop("_salt").sortWithinPartitions(*columns)
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -10,6 +10,7 @@ from tallyhouse.operators.merge import ACTION, BATCH_ROWS
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.summary import SummaryTable
 from tallyhouse.sinks.warehouse import ParquetTable, Version
+from tests.support.plans import configured
 from tests.support.rows import assert_same_rows, column, frame
 
 
@@ -68,6 +69,24 @@ def test_a_merge_keeps_the_large_files_that_it_does_not_change(spark, tmp_path):
     assert table.obsolete_folders() == []
 
 
+def test_wide_merges_leave_the_table_in_key_order(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "t"), small_file_bytes=1)
+    columns = "id AS file_path", "sha2(string(id), 256) AS file_size"
+    table.replace(spark.range(4000).selectExpr(*columns).repartition(8))
+
+    def update(keys):
+        changes = keys.selectExpr(*columns, f"'update' AS {ACTION}", f"1 AS {BATCH_ROWS}")
+        table.merge(Scratch(spark).keep(changes), ["file_path"])
+        return set(table.read().inputFiles())
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        update(spark.range(0, 4000, 7))
+        before = update(spark.range(0, 4000, 11))
+        after = update(spark.range(3950, 4000))
+
+    assert len(before) >= 8 and len(before - after) == 1 and table.count() == 4000
+
+
 def test_clustering_gathers_neighbouring_keys_and_splits_a_hot_one(spark, warehouse):
     table = warehouse.table("t")
     table.replace(spark.range(9000).selectExpr("if(id < 3000, 0, id) AS id").repartition(6))
@@ -83,6 +102,14 @@ def test_clustering_gathers_neighbouring_keys_and_splits_a_hot_one(spark, wareho
     assert files_with("id = 0") >= 3
 
 
+def test_many_small_appends_are_joined(spark, warehouse):
+    table = warehouse.table("t")
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+        table.compact(most_parts=2)
+    assert len(table.latest().paths) == 2 and sorted(column(table.read(), "id")) == [0, 1, 2, 3]
+
+
 def test_a_summary_is_current_after_every_batch_and_is_compacted(spark, warehouse):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
