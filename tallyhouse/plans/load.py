@@ -6,6 +6,7 @@ import logging
 import uuid
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -69,7 +70,7 @@ def load_report(
         if not isolate:
             raise
         logger.exception("%s: failed", report)
-        return replace(result, status=FAILED, error=_summary(error))
+        return replace(result, status=FAILED, error=error_summary(error))
 
 
 def _load_batch(batch: DataFrame, spec: LoadSpec, table: Table, result: LoadResult) -> LoadResult:
@@ -77,9 +78,8 @@ def _load_batch(batch: DataFrame, spec: LoadSpec, table: Table, result: LoadResu
     longest = longest_values(batch, spec.text_columns) if spec.profiled else {}
     result = replace(result, status=LOADED, longest_values=longest)
     if spec.mode == TRUNCATE:
-        rows = batch.count()
-        result = replace(result, rows_read=rows, inserted=rows)
-        table.replace(batch.drop(*ORIGIN), result.as_note())
+        reloaded = partial(_reloaded, result)
+        result = reloaded(table.reload(batch.drop(*ORIGIN), lambda rows: reloaded(rows).as_note()))
     else:
         with Scratch(batch.sparkSession) as scratch:
             changes = _changes(batch, spec, table, time_literal(result.run_at))
@@ -90,6 +90,10 @@ def _load_batch(batch: DataFrame, spec: LoadSpec, table: Table, result: LoadResu
     return result
 
 
+def _reloaded(result: LoadResult, rows: int) -> LoadResult:
+    return replace(result, rows_read=rows, inserted=rows)
+
+
 def _changes(batch: DataFrame, spec: LoadSpec, table: Table, stamp: str) -> DataFrame:
     stored = stored_keys(table, batch, spec)
     if problem := key_problem(stored, spec):
@@ -127,6 +131,6 @@ def _announce(result: LoadResult) -> None:
         logger.info("%s: longest values %s", result.report, result.longest_values)
 
 
-def _summary(error: Exception) -> str:
+def error_summary(error: Exception) -> str:
     """An error's message without the stack trace that errors from the JVM carry."""
     return str(error).partition("\n\tat ")[0].strip() or type(error).__name__

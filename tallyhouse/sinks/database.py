@@ -11,7 +11,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
-from tallyhouse.operators.merge import inserts_of, updates_of
+from tallyhouse.operators.merge import IS_INSERT, IS_UPDATE, inserts_of, updates_of
 from tallyhouse.scratch import Scratch, is_local
 from tallyhouse.sinks.dialects import columns_of, dialect_of, identifier
 from tallyhouse.sinks.store import ChangeRefused, Note
@@ -88,6 +88,7 @@ class Database:
         self.prefix = prefix
         self.dialect = dialect_of(settings.url)
         self._catalog_lock = threading.RLock()
+        self._created: list[str] = []
         self._connect().close()
 
     def table(self, name: str) -> DatabaseTable:
@@ -111,6 +112,16 @@ class Database:
         with self._catalog_lock:
             self.transaction(statement)
 
+    def create_table(self, sql_name: str, definition: str) -> None:
+        self.define(f"CREATE TABLE {sql_name} ({definition})")
+        self._created.append(sql_name)
+
+    def drop_created(self, *sql_names: str) -> None:
+        """Drop tables that were made through this object, by default all, such as trial copies."""
+        for sql_name in sql_names or list(self._created):
+            self._created.remove(sql_name)
+            self.define(f"DROP TABLE {sql_name}")
+
     def values(self, query: str, *parameters: str) -> Iterator[str]:
         """The first column of a bookkeeping query, fetched as far as it is read."""
         with closing(self._connect()) as connection:
@@ -128,7 +139,7 @@ class Database:
         with self._catalog_lock:
             if not notes.exists():
                 columns = f"table_name VARCHAR(256), entry BIGINT, note {self.dialect.text_type}"
-                self.define(f"CREATE TABLE {notes.sql_name} ({columns})")
+                self.create_table(notes.sql_name, columns)
         return notes
 
     def _run(self, statements: Sequence[Statement]) -> None:
@@ -199,15 +210,25 @@ class DatabaseTable:
         query = f"SELECT note FROM {notes} WHERE table_name = ? ORDER BY entry DESC"
         return map(json.loads, self.database.values(query, self.name))
 
-    def fill(self, rows: DataFrame) -> None:
+    def fill(self, rows: DataFrame) -> int:
         """Write ``rows`` into this table, which must be empty and unused until that is done.
 
-        An executor that is lost just after committing has its partition written a second time.
-        The row count shows that, and the write then starts over.
+        They are computed once, by any number of tasks; only sending them is limited to the
+        database's connections. Returns their number.
         """
         if self.count():
             raise ValueError(f"table {self.name} is not empty")
-        expected = rows.count()
+        with Scratch(self.database.spark) as scratch:
+            rows, found = scratch.keep_measured(rows, written="count(*)")
+            self._send(rows, found["written"])
+        return found["written"]
+
+    def _send(self, rows: DataFrame, expected: int) -> None:
+        """Send stored rows, exactly once.
+
+        An executor that is lost just after committing has its partition written a second time.
+        The row count shows that, and the write then starts over.
+        """
         settings = self.database.settings
         options = {"batchsize": str(PAGE_ROWS), "numPartitions": str(settings.connections)}
         for _ in range(_ATTEMPTS):
@@ -219,11 +240,16 @@ class DatabaseTable:
         raise RuntimeError(f"table {self.name} could not be filled exactly once")
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
+        self.reload(rows, lambda _: note)
+
+    def reload(self, rows: DataFrame, note_for: Callable[[int], Note | None]) -> int:
         """Empty and refill the table in one transaction. Its definition stays as it is."""
         rows = rows.withColumnsRenamed(self._spellings())
-        with self._staged(rows) as staged:
+        with self._staged(rows.schema) as staged:
+            written = staged.fill(rows)
             refill = self._insert_statement(staged, rows.columns)
-            self._commit([self._empty_statement(), refill], note)
+            self._commit([self._empty_statement(), refill], note_for(written))
+        return written
 
     def merge(self, changes: DataFrame, keys: Sequence[str], note: Note | None = None) -> None:
         """Apply a change set in one transaction. Columns that it lacks keep value or default."""
@@ -232,17 +258,31 @@ class DatabaseTable:
         keys = [spellings[key.lower()] for key in keys]
         inserts, updates = inserts_of(changes), updates_of(changes)
         values = [identifier(name) for name in updates.columns if name not in keys]
+        n_inserts, n_updates = self._checked_counts(changes, keys)
         with ExitStack() as staging:
-            staged = staging.enter_context(self._staged(inserts))
+            staged = staging.enter_context(self._staged(inserts.schema))
+            staged._send(inserts, n_inserts)
             statements = [self._insert_statement(staged, inserts.columns)]
             if values:
-                staged = staging.enter_context(self._staged(updates, keys))
+                staged = staging.enter_context(self._staged(updates.schema, keys))
+                staged._send(updates, n_updates)
                 dialect, key_columns = self.database.dialect, columns_of(updates.schema, keys)
                 self.database.define(dialect.prepare_updates(staged.sql_name, key_columns))
                 update = dialect.update(self.sql_name, staged.sql_name, key_columns, values)
                 statements.append(update)
             self._commit(statements, note)
 
+    def _checked_counts(self, changes: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+        """The numbers of inserts and updates. A key that the database cannot compare is refused."""
+        lengths = [f"max(length(encode(string({quoted(key)}), 'UTF-16LE')) div 2)" for key in keys]
+        counts = (f"count_if({IS_INSERT})", f"count_if({IS_UPDATE})")
+        n_inserts, n_updates, *longest = changes.selectExpr(*counts, *lengths).first()
+        limit = self.database.dialect.longest_key
+        for key, length in zip(keys, longest):
+            if limit and length and length > limit:
+                raise ChangeRefused(f"a {key} has {length} characters, but keys can have {limit}")
+        return n_inserts, n_updates
+
     def _commit(self, statements: Sequence[Statement], note: Note | None) -> None:
         if note:
             notes = self.database.notes_table().sql_name
@@ -253,14 +293,13 @@ class DatabaseTable:
         self.database.transaction(*statements)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, keys: Sequence[str] = ()) -> Iterator[DatabaseTable]:
+    def _staged(self, schema: StructType, keys: Sequence[str] = ()) -> Iterator[DatabaseTable]:
         staged = self.database.table(f"staged_{uuid.uuid4().hex}")
-        staged._create(rows.schema, keys)
+        staged._create(schema, keys)
         try:
-            staged.fill(rows)
             yield staged
         finally:
-            self.database.define(f"DROP TABLE {staged.sql_name}")
+            self.database.drop_created(staged.sql_name)
 
     def _create(
         self, schema: StructType, keys: Sequence[str] = (), extras: Sequence[str] = ()
@@ -270,8 +309,7 @@ class DatabaseTable:
             f"{identifier(column.name)} {column_type(column.dataType, column.name in keys)}"
             for column in schema
         ]
-        definition = ", ".join([*columns, *extras])
-        self.database.define(f"CREATE TABLE {self.sql_name} ({definition})")
+        self.database.create_table(self.sql_name, ", ".join([*columns, *extras]))
 
     def _empty_statement(self) -> str:
         return f"{self.database.dialect.empty_table} {self.sql_name}"
