@@ -9,6 +9,7 @@ from tallyhouse import catalog
 from tallyhouse.functions.amounts import total
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_stored
 
 _QUANTITIES = ("stock_in_quantity", "stock_out_quantity", "stock_remaining_quantity")
@@ -98,22 +99,24 @@ def bill_of_materials_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base materials that open sales need. Goods whose recipe loops are listed unexpanded."""
-    links = (
+    links = materialize(
         _recipes(spark, data_dir)
         .where("material_quantity > 0")
         .groupBy("source", "target")
         .agg(F.expr("double(max(material_quantity)) AS weight"))
     )
-    demand = (
+    demand = materialize(
         read_stored(spark, data_dir, catalog.STOCK_OUT)
         .where("good_code IS NOT NULL AND remaining_quantity > 0")
-        .groupBy(F.expr("good_code AS source"))
-        .agg(F.expr("double(sum(remaining_quantity)) AS demand"))
+        .groupBy(F.expr("good_code AS node"))
+        .agg(F.expr("double(sum(remaining_quantity)) AS amount"))
     )
-    needs = graph.weights_to_leaves(links).withColumn("loops", F.expr("target IS NULL"))
-    return (
-        lookup(demand, needs, ["source"])
-        .withColumn("good_code", F.expr("coalesce(target, source)"))
-        .groupBy("good_code", F.expr("if(loops, 'loop', 'base') AS state"))
-        .agg(F.expr("sum(demand * nvl(weight, 1)) AS quantity"))
+    looping = graph.looping_sources(links).toDF("node")
+    needs = {
+        "loop": demand.join(looping, "node", "left_semi"),
+        "base": graph.flow_to_leaves(demand.join(looping, "node", "left_anti"), links),
+    }
+    return union_all(
+        goods.selectExpr("node AS good_code", f"'{state}' AS state", "amount AS quantity")
+        for state, goods in needs.items()
     )

@@ -1,8 +1,9 @@
 """Recipes and shared identities as graphs.
 
-Every algorithm here needs a number of passes that is logarithmic in the depth or size of the
-graph. Each pass is written out, which cuts the lineage and gives both sides of the next join a
-shuffle of their own, so adaptive execution can split a node with very many links.
+Paths and components take a number of passes that is logarithmic in the depth or size of the graph.
+Loops and flows take a pass per level, but never hold more than a row per link. Each pass is
+written out, which cuts the lineage and gives both sides of the next join a shuffle of their own, so
+adaptive execution can split a node with very many links.
 """
 
 from __future__ import annotations
@@ -38,40 +39,44 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             return known
 
 
-def weights_to_leaves(links: DataFrame) -> DataFrame:
-    """How much of each leaf one unit of each ``source`` comes to, over links with a ``weight``.
+def looping_sources(links: DataFrame) -> DataFrame:
+    """Each ``source`` from which a loop can be reached.
 
-    A leaf is a node without links of its own. The result has a row per source and leaf ``target``
-    whose ``weight`` sums, over all paths, the product of the links' weights. A source from which a
-    loop can be reached has a single row instead, with null target and weight.
+    Links into dead ends are dropped until there are none; only those that lead to a loop remain.
     """
-    scratch = Scratch(links.sparkSession)
-    inner = links.selectExpr("source AS target", "true AS is_open").distinct()
-    paths = lookup(links, inner, ["target"]).withColumn("is_open", F.expr("is_open IS NOT NULL"))
-    paths = scratch.keep(paths)
-    unfinished = None
-    # Each pass doubles the length of the open paths. Some source finishes in every pass for as
-    # long as one can, so those that remain after a pass without progress reach a loop.
-    while unfinished != 0:
-        paths = scratch.keep(_doubled(paths))
-        looping = paths.where("is_open").select("source").distinct()
-        before, unfinished = unfinished, looping.count()
-        if unfinished == before:
-            break
-    finished = match(paths, looping, ["source"], "left_anti")
-    return union_all([finished.drop("is_open"), looping])
-
-
-def _doubled(paths: DataFrame) -> DataFrame:
-    first_half = paths.where("is_open").selectExpr("source", "target AS via", "weight AS so_far")
-    extended = first_half.join(paths.withColumnRenamed("source", "via"), "via").selectExpr(
-        "source", "target", "is_open", "so_far * weight AS weight"
-    )
-    return (
-        extended.unionByName(paths.where("NOT is_open"))
-        .groupBy("source", "target", "is_open")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
+    with Scratch(links.sparkSession) as scratch:
+        links, before = links.select("source", "target"), None
+        while True:
+            onward = links.selectExpr("source AS target").distinct()
+            links, found = scratch.keep_measured(
+                match(links, onward, ["target"], "left_semi"), left="count(*)"
+            )
+            if found["left"] in (0, before):
+                return materialize(links.select("source").distinct())
+            before = found["left"]
+
+
+def flow_to_leaves(amounts: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``amount`` that reaches each ``node`` without links of its own.
+
+    Amounts pass down every link, multiplied by its ``weight``, and are added up per node at each
+    level. They must not start at any of the :func:`looping_sources`.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        arrived, moving = [], True
+        while moving:
+            passed = amounts.join(links, F.expr("node = source"), "left").selectExpr(
+                "coalesce(target, node) AS node",
+                "target IS NOT NULL AS moved",
+                "amount * coalesce(weight, 1) AS amount",
+            )
+            level, found = scratch.keep_measured(
+                passed.groupBy("node", "moved").agg(F.expr("sum(amount) AS amount")),
+                moving="count_if(moved)",
+            )
+            arrived.append(level.where("NOT moved"))
+            amounts, moving = level.where("moved"), found["moving"]
+        return materialize(union_all(arrived).groupBy("node").agg(F.expr("sum(amount) AS amount")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 
 from tallyhouse.operators import graph
-from tests.support.rows import assert_same_rows, collected, frame
+from tests.support.rows import assert_same_rows, collected, column, frame
 
 
 def distances(links, source):
@@ -32,15 +32,14 @@ def test_weights_add_up_over_a_billion_paths_and_loops_are_set_apart(spark):
     levels = 31
     links = [(f"{a}{n}", f"{b}{n + 1}", 1.5) for n in range(levels) for a in "xy" for b in "xy"]
     links += [("above", "x0", 1.0), ("above", "p", 1.0), ("p", "q", 1e9), ("q", "p", 1e9)]
-    expected = [
-        {"source": f"{a}{n}", "target": f"{b}{levels}", "weight": 3.0 ** (levels - n) / 2}
-        for n in range(levels)
-        for a in "xy"
-        for b in "xy"
-    ]
-    expected += [{"source": name, "target": None, "weight": None} for name in ("above", "p", "q")]
     rows = frame(spark, **dict(zip(("source", "target", "weight"), zip(*links))))
-    assert_same_rows(graph.weights_to_leaves(rows), expected)
+    amounts = frame(spark, node=["x0", "y29", "x31", "alone"], amount=[2.0, 1.0, 1.0, 5.0])
+
+    arrived = dict(graph.flow_to_leaves(amounts, rows).collect())
+
+    each = 3.0**levels + 4.5
+    assert arrived == {"x31": each + 1, "y31": each, "alone": 5}
+    assert sorted(column(graph.looping_sources(rows), "source")) == ["above", "p", "q"]
 
 
 def test_connected_components(spark):
