@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import REPORTS
 from tallyhouse.functions.text import without_query
 from tallyhouse.operators import sheets
-from tallyhouse.operators.joins import lookup, match
+from tallyhouse.operators.joins import lookup, match, screened
 from tallyhouse.operators.merge import key_counts, last_per_key
 from tallyhouse.plans import staging
 from tallyhouse.plans.exports import route_by_name, workbook_grid
@@ -54,7 +54,8 @@ def _failures(landed: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Per run, its rejected files. A file is checked once per name, however many runs staged it."""
     staged = route_by_name(landed, REPORTS, "staged_name")
     uses = staged.selectExpr("src_path AS path", "staged_name AS file_name").distinct()
-    grid = workbook_grid(match(workbooks.drop("file_name"), uses, ["path"]), REPORTS)
+    used = screened(workbooks.drop("file_name"), uses, ["path"])
+    grid = workbook_grid(match(used, uses, ["path"]), REPORTS)
     rejected = (
         sheets.check_sheets(grid, REPORTS)
         .where(f"NOT {sheets.ACCEPTED}")

@@ -7,15 +7,18 @@ makes staging all or nothing, and spares the loads millions of small files.
 from __future__ import annotations
 
 import logging
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import staged_name
-from tallyhouse.operators.joins import lookup, match
-from tallyhouse.operators.merge import last_per_key
-from tallyhouse.scratch import Scratch
-from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.operators.joins import lookup, match, screened, without
+from tallyhouse.operators.merge import ACTION, last_per_key
+from tallyhouse.scratch import Scratch, materialize
+from tallyhouse.sinks.warehouse import ParquetTable, Warehouse
+from tallyhouse.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +26,7 @@ STAGED_TABLE = "staged_workbooks"
 
 # A place in the load folders, which holds at most one file.
 TARGET = ("book_id", "staged_name")
+PLACE = ("book_id", "file_name")
 
 
 def landed_entries(downloads: DataFrame) -> DataFrame:
@@ -53,37 +57,69 @@ def stage(downloads: DataFrame, workbooks: DataFrame, warehouse: Warehouse) -> D
     """Write the newest existing file of each target to ``staged_workbooks`` and return that table.
 
     A staged file keeps the ``path`` and ``modified_at`` of its source, and has its entry's ``seq``.
-    Entries whose file is gone are listed in ``missing_downloads``.
+    It also records which raw files it ``replaced``. Targets whose entry and source are as at the
+    last staging are left alone. Entries whose file is gone are listed in ``missing_downloads``.
     """
     staged, missing = warehouse.table(STAGED_TABLE), warehouse.table("missing_downloads")
     with Scratch(warehouse.spark) as scratch:
+        listing = workbooks.selectExpr("path AS src_path", "modified_at", "true AS file_exists")
         entries, found = scratch.keep_measured(
-            with_file_exists(landed_entries(downloads), workbooks), gone="count_if(NOT file_exists)"
+            lookup(landed_entries(downloads), listing, ["src_path"]),
+            gone="count_if(file_exists IS NULL)",
         )
-        sources = workbooks.selectExpr("path AS src_path", "modified_at", "content")
-        files = match(newest_per_target(entries.where("file_exists")), sources, ["src_path"])
-        staged.replace(
-            files.selectExpr(
-                "src_path AS path",
-                "'raw' AS area",
-                "book_id",
-                "staged_name AS file_name",
-                "modified_at",
-                "content",
-                "seq",
-            )
+        wanted = newest_per_target(entries.where("file_exists")).selectExpr(
+            "src_path AS path", "book_id", "staged_name AS file_name", "modified_at", "seq"
         )
-        missing.replace(entries.where("NOT file_exists").drop("file_exists"))
+        gone = entries.where("file_exists IS NULL").drop("file_exists", "modified_at")
+        work = [partial(_copy, wanted, workbooks, staged, scratch), partial(missing.replace, gone)]
+        side_by_side(warehouse.spark, call, work)
     if found["gone"]:
         logger.warning("%d downloads have no file, listed in %s", found["gone"], missing.path)
-    logger.info("%d files staged", staged.count())
     return staged.read()
 
 
+def _copy(wanted: DataFrame, workbooks: DataFrame, staged: ParquetTable, scratch: Scratch) -> None:
+    """Stage those ``wanted`` files that are not staged yet. Contents are fetched last."""
+    is_first = staged.schema() is None
+    if not is_first:
+        present = staged.read().select(*wanted.columns)
+        wanted = match(wanted, present, wanted.columns, "left_anti")
+        wanted = lookup(wanted, present.selectExpr(*PLACE, f"'update' AS {ACTION}"), PLACE)
+        wanted = wanted.fillna("insert", ACTION)
+    occupants = _occupants(workbooks).withColumnRenamed("occupants", "replaced")
+    due, found = scratch.keep_measured(lookup(wanted, occupants, PLACE), files="count(*)")
+    files = with_content(due, workbooks).withColumn("area", F.lit("raw"))
+    if is_first:
+        staged.replace(files)
+    elif found["files"]:
+        staged.merge(scratch.keep(files), PLACE)
+    logger.info("%d files staged", found["files"])
+
+
+def with_content(files: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Add the ``content`` at each ``path``. The bytes of other workbooks are not shuffled."""
+    return match(files, screened(workbooks.select("path", "content"), files, ["path"]), ["path"])
+
+
+def _occupants(workbooks: DataFrame) -> DataFrame:
+    """For each place with raw files, a digest of which files they are."""
+    digest = F.expr("bit_xor(xxhash64(path, modified_at)) AS occupants")
+    return workbooks.where("area = 'raw'").groupBy(*PLACE).agg(digest)
+
+
 def files_to_load(workbooks: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The files last staged in a warehouse, and the raw workbooks that none of them replaces."""
-    raw, table = workbooks.where("area = 'raw'"), warehouse.table(STAGED_TABLE)
+    """What was put last in each place of the load folders. Staged files have a ``seq``.
+
+    A staged file hides the raw files that it replaced. Once any other raw file is in its place,
+    as when somebody puts one there by hand, the staged file is no longer loaded.
+    """
+    raw = workbooks.where("area = 'raw'").withColumn("seq", F.expr("bigint(NULL)"))
+    table = warehouse.table(STAGED_TABLE)
     if table.schema() is None:
         return raw
-    staged, place = table.read().drop("seq"), ["book_id", "file_name"]
-    return match(raw, staged.select(*place), place, "left_anti").unionByName(staged)
+    staged = table.read()
+    places = materialize(lookup(staged.select(*PLACE, "replaced"), _occupants(workbooks), PLACE))
+    is_displaced = F.expr("occupants IS NOT NULL AND NOT occupants <=> replaced")
+    in_place = without(staged, places.where(is_displaced).select(*PLACE), PLACE)
+    hidden = places.where(~is_displaced).select(*PLACE)
+    return without(raw, hidden, PLACE).unionByName(in_place.drop("replaced"))
