@@ -2,47 +2,77 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import datetime
 from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import REPORTS, STOCK_IN
 from tallyhouse.jobs.common import open_warehouse, typed_backlog
 from tallyhouse.plans.journal import LOG_COUNTS, Journal
 from tallyhouse.plans.load import Run
-from tallyhouse.plans.replay import Backlog
+from tallyhouse.plans.replay import TOO_LATE, Backlog
 from tallyhouse.scratch import Scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.threads import side_by_side
 
+# All replays log under one id, so that the log has each run and report once.
+REPLAY_ID = "backlog"
+_LOAD = ["report", "run_at"]
+
 
 def replay_backlog_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The purchase table as loading each missed run in turn would leave it, in one merge."""
+    """The purchase table as loading each missed run in turn would leave it, in one merge.
+
+    A run that comes too late to be applied is recorded as failed in the load log.
+    """
     warehouse = open_warehouse(spark, data_dir, [STOCK_IN], output_dir)
     with Scratch(spark) as scratch:
-        Backlog(typed_backlog(spark, data_dir, [STOCK_IN], scratch), warehouse).catch_up()
+        exports = typed_backlog(spark, data_dir, [STOCK_IN], scratch)
+        missed, journal = Backlog(exports, warehouse), Journal(warehouse)
+        if {at for _, at in missed.too_late()} - _logged_runs(journal)[STOCK_IN.report]:
+            log = missed.load_log(exports.sheets.select("run_at").distinct())
+            refused = log.where(F.col("error") == TOO_LATE)
+            if journal.has_run(REPLAY_ID):
+                refused = refused.join(journal.rows_of(REPLAY_ID), _LOAD, "left_anti")
+            journal.log_rows(refused, REPLAY_ID)
+        missed.catch_up()
     return warehouse.table(STOCK_IN.table_name).read()
 
 
 def replay_backlog_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Catch all ten tables up, and return the load log: one row per missed run and report."""
+    """Catch all ten tables up, and return the load log: one row per replayed run and report.
+
+    Calling it again, after a crash or with further runs, adds exactly the rows that the log lacks.
+    """
     warehouse = open_warehouse(spark, data_dir, REPORTS, output_dir)
-    journal, run_id = Journal(warehouse), Run().run_id
+    journal = Journal(warehouse)
     run_times = read_table(spark, data_dir, "sheet_rows").select("run_at").distinct()
     with Scratch(spark) as scratch:
         exports = typed_backlog(spark, data_dir, REPORTS, scratch)
-        missed = Backlog(exports, warehouse)
+        missed = Backlog(exports, warehouse, _logged_runs(journal))
         # The log reads the versions that the tables have now, so it need not wait its turn.
         work = [
             partial(scratch.keep, missed.load_log(run_times)),
-            partial(journal.report_rejected, exports, run_id),
+            partial(journal.report_rejected, exports, Run().run_id, missed.is_unlogged()),
             missed.catch_up,
         ]
         log, *_ = side_by_side(spark, call, work)
-        journal.log_rows(log, run_id)
-    return journal.rows_of(run_id).selectExpr("run_at", "report", "status", "sheets", *LOG_COUNTS)
+        journal.log_rows(log, REPLAY_ID)
+    return journal.rows_of(REPLAY_ID).select("run_at", "report", "status", "sheets", *LOG_COUNTS)
+
+
+def _logged_runs(journal: Journal) -> dict[str, set[datetime]]:
+    logged = defaultdict(set)
+    if journal.has_run(REPLAY_ID):
+        # One row per run and report.
+        for report, run_at in journal.rows_of(REPLAY_ID).select(*_LOAD).collect():
+            logged[report].add(run_at)
+    return logged

@@ -18,6 +18,7 @@ from tallyhouse.files import Folder
 from tallyhouse.plans.exports import Exports
 from tallyhouse.sinks.store import Note, find_note
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.spec import TRUNCATE
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +28,17 @@ LOG_COUNTS = ("rejected", "rows_read", "inserted", "updated", "lost", "rows_afte
 LOG_SCHEMA = (
     "run_id string, run_at timestamp_ntz, report string, mode string, status string, "
     "sheets bigint, rejected bigint, rows_read bigint, inserted bigint, updated bigint, "
-    "lost bigint, rows_after bigint, error string, longest_values map<string, int>"
+    "lost bigint, rows_after bigint, error string, longest_values map<string, int>, "
+    # Filled only where a load is that of one book, or of one workbook.
+    "book_id bigint, path string, reason string"
 )
 
+# SQL for log rows that are worked out in bulk, from ``mode``, ``sheets`` and ``rejected``.
+REJECTION_ERROR = f"""CASE WHEN rejected > 0 AND (rejected = sheets OR mode = '{TRUNCATE}')
+    THEN format_string('%d of %d exports were rejected', rejected, sheets)
+END"""
+LOAD_STATUS = f"if(sheets = 0, '{SKIPPED}', nvl2(error, '{FAILED}', '{LOADED}'))"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -81,18 +90,19 @@ class Journal:
         self._started.publish_text(marker, work)
         return False
 
-    def report_rejected(self, exports: Exports, run_id: str) -> None:
-        """List each rejected sheet with its reason, once per run and report."""
+    def report_rejected(self, exports: Exports, run_id: str, only: str = "true") -> None:
+        """List the rejected sheets that meet the condition ``only``, once per run and report."""
         counts = {report: rejected for report, (_, rejected) in exports.tallies.items() if rejected}
         if counts and self.begin(f"rejections of {run_id}"):
-            notes = (note for note in self.rejected_sheets.notes() if note["run_id"] == run_id)
+            notes = (note for note in self.rejected_sheets.notes() if note.get("run_id") == run_id)
             listed = {report for note in notes for report in note["reports"]}
             counts = {report: count for report, count in counts.items() if report not in listed}
         if not counts:
             return
-        rejected = exports.rejected().where(F.col("report").isin(*counts))
+        rejected = exports.rejected().where(F.col("report").isin(*counts)).where(only)
         table = self.rejected_sheets
         note = {"run_id": run_id, "reports": list(counts)}
+        table.compact()
         table.append(rejected.select(F.lit(run_id).alias("run_id"), "*"), note)
         for report, count in counts.items():
             logger.warning("%s: %d exports rejected, listed in %s", report, count, table.path)
@@ -103,13 +113,20 @@ class Journal:
     def log_results(self, results: Sequence[LoadResult], run_id: str) -> None:
         self.log_rows(self._frame(results), run_id)
 
-    def log_rows(self, rows: DataFrame, run_id: str) -> None:
+    def log_rows(self, rows: DataFrame, run_id: str, note: Note | None = None) -> None:
         """Append a run's rows, which may lack some columns of the log."""
         complete = self._frame([]).unionByName(rows, allowMissingColumns=True)
-        self.load_log.append(complete.withColumn("run_id", F.lit(run_id)), {"run_id": run_id})
+        self.load_log.compact()
+        self.load_log.add_columns(complete.schema)
+        note = {"run_id": run_id, **(note or {})}
+        self.load_log.append(complete.withColumn("run_id", F.lit(run_id)), note)
+
+    def read(self) -> DataFrame:
+        """The whole load log; empty if nothing has been logged."""
+        return self.load_log.read() if self.load_log.schema() else self._frame([])
 
     def rows_of(self, run_id: str) -> DataFrame:
-        return self.load_log.read().where(F.col("run_id") == run_id)
+        return self.read().where(F.col("run_id") == run_id)
 
     def _frame(self, results: Sequence[LoadResult]) -> DataFrame:
         schema = StructType.fromDDL(LOG_SCHEMA)
