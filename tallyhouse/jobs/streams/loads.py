@@ -7,23 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import KEYED_REPORTS, STOCK_IN, STOCK_REMAINING
 from tallyhouse.functions.sql_text import time_literal
 from tallyhouse.jobs.common import open_warehouse
+from tallyhouse.operators.merge import ROW_COUNTS
 from tallyhouse.plans.journal import Journal
 from tallyhouse.plans.replay import applied_through
+from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import read_table, read_workbooks
 from tallyhouse.streaming.backfill import Backfill
 from tallyhouse.streaming.loads import ingest_landing, reload_snapshots
 
 
-def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load the raw workbooks into the eight keyed tables as they land; returns the purchases."""
+def _load_as_landed(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir, KEYED_REPORTS, output_dir)
     backfill = Backfill(spark)
     backfill.of_workbooks(read_workbooks(spark, data_dir).where("area = 'raw'"))
     journal = Journal(warehouse)
     backfill.run(ingest_landing, spark, backfill.inbox, KEYED_REPORTS, warehouse, journal)
-    return warehouse.table(STOCK_IN.table_name).read()
+    return warehouse
+
+
+def stream_landing_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the raw workbooks into the eight keyed tables as they land; returns the purchases."""
+    return _load_as_landed(spark, data_dir, output_dir).table(STOCK_IN.table_name).read()
+
+
+def stream_load_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load as :func:`stream_landing_ingest` does; returns each workbook's counts or its failure."""
+    log = Journal(_load_as_landed(spark, data_dir, output_dir)).read()
+    return log.where("path IS NOT NULL").selectExpr(
+        "path", "report", "run_at AS load_time", "status", "reason", *ROW_COUNTS, "rows_after"
+    )
 
 
 def stream_snapshot_reload(

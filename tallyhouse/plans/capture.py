@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import Folder
 from tallyhouse.operators import traffic
 from tallyhouse.sinks.store import find_note
 from tallyhouse.sinks.summary import SummaryTable
@@ -11,24 +15,32 @@ from tallyhouse.sinks.warehouse import ParquetTable
 
 
 class CaptureFolder:
-    """Logs go to ``logs/log=<name>``, and the latest body of each URL to the table ``bodies``.
+    """Logs go below ``logs``, and the latest body of each URL to the table ``bodies``.
 
-    A folder's logs are written either by batch jobs or by one stream, never by both.
+    A stream writes ``logs/log=<name>`` and a batch run ``logs/run=<key>/log=<name>``. A folder's
+    logs are written either by batch jobs or by one stream, never by both.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
+        self._folder = Folder(spark, path)
         self.logs_path = f"{path}/logs"
         self.bodies = SummaryTable(ParquetTable(spark, f"{path}/bodies"), traffic.latest_bodies)
 
     def capture(self, events: DataFrame, run_id: str | None = None) -> None:
-        """Append the events to the logs and update the body store, unless this run already has."""
-        if run_id and find_note(self.bodies.table, run_id=run_id):
-            return
-        traffic.log_lines(events).write.mode("append").partitionBy("log").text(self.logs_path)
-        self.bodies.add(traffic.stored_bodies(events), {"run_id": run_id})
+        """Append the events to the logs and update the body store, each once per ``run_id``.
+
+        The run's lines appear all at once, so starting it again after a crash repeats none.
+        """
+        lines = f"logs/run={hashlib.sha256((run_id or uuid.uuid4().hex).encode()).hexdigest()}"
+        if not self._folder.exists(lines):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            traffic.log_lines(events).write.partitionBy("log").text(f"{self._folder.path}/{draft}")
+            self._folder.move(draft, lines)
+        if not (run_id and find_note(self.bodies.table, run_id=run_id)):
+            self.bodies.add(traffic.stored_bodies(events), {"run_id": run_id})
 
     def read_logs(self) -> DataFrame:
         """The records of all three logs; a field that a log lacks is null."""
         records = self._spark.read.schema(f"{traffic.LOG_SCHEMA}, log string").json(self.logs_path)
-        return records.selectExpr("log", "* EXCEPT (log)")
+        return records.drop("run").selectExpr("log", "* EXCEPT (log)")

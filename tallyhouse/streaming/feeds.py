@@ -6,6 +6,9 @@ running and polls every five seconds; ``every=None`` makes it stop once it has c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,25 +67,25 @@ def count_statuses(
     responses = traffic.api_events(events, "response").select(
         "event_id", "ts", "status", traffic.endpoint()
     )
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    # Streams have no partial deduplication, so each task thins out its own copies first.
+    responses = responses.mapInArrow(without_copies, responses.schema)
     if lateness:
         timed = responses.withColumn("event_time", F.col("ts").cast("timestamp"))
         responses = timed.withWatermark("event_time", lateness)
-    # An event is new if all its copies came in the current batch. Unlike dropDuplicates, this
-    # aggregation collapses the copies before they are shuffled.
-    first_seen = (
-        responses.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*responses.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
-    counts = first_seen.selectExpr(
+    counts = responses.dropDuplicates().selectExpr(
         "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS window_start",
         "endpoint",
         "1L AS responses",
         "if(status BETWEEN 400 AND 499, 1L, 0L) AS client_errors",
         "if(status >= 500, 1L, 0L) AS server_errors",
     )
-    return start(summarizing(counts, status_counts(table)).outputMode("update"), checkpoint, every)
+    return start(summarizing(counts, status_counts(table)), checkpoint, every)
 
 
 def staging_map(table: ParquetTable) -> SummaryTable:

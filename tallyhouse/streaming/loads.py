@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.sheets import Specs, of_reports
-from tallyhouse.plans.exports import TypedExports, workbook_grid
-from tallyhouse.plans.journal import Journal
-from tallyhouse.plans.replay import apply_in_turn, reload_newest
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.ordered import running
+from tallyhouse.operators.sheets import Specs, of_reports, per_report
+from tallyhouse.plans.exports import Exports, TypedExports, workbook_grid
+from tallyhouse.plans.journal import FAILED, LOADED, Journal
+from tallyhouse.plans.replay import Backlog, apply_in_turn, row_counts, table_states
 from tallyhouse.scratch import Scratch
-from tallyhouse.sinks.store import Store
+from tallyhouse.sinks.store import ChangeRefused, Store, Table
+from tallyhouse.sinks.warehouse import ParquetTable
 from tallyhouse.spec import TRUNCATE, LoadSpec, require_distinct
-from tallyhouse.streaming.landing import file_stream, landed_workbooks
+from tallyhouse.streaming.landing import file_stream, hidden_workbook, landed_workbooks
 from tallyhouse.streaming.queries import POLL_INTERVAL, BatchMark, start
 from tallyhouse.threads import side_by_side
 
+logger = logging.getLogger(__name__)
+
+_WORKBOOK = ["run_at", "sheet_id"]
+_COUNTS = ("rows_read", "inserted", "lost")
+
 
 def ingest_landing(
     spark: SparkSession,
@@ -30,31 +42,95 @@ def ingest_landing(
 
     Each workbook is a load of its own, at its own time. A batch applies all its workbooks to a
     table in one merge that has the effect of applying them in turn, so the tables do not depend
-    on where batches end. Rejected workbooks are listed in the journal and change nothing.
+    on where batches end. Every workbook gets one row in the load log, with its counts or its error,
+    and one that fails changes nothing.
     """
     require_distinct(specs, "table_name")
     if snapshots := [spec.report for spec in specs if spec.mode == TRUNCATE]:
         raise ValueError(f"one workbook cannot replace a table of all books: {snapshots}")
 
+    forecast = ParquetTable(spark, f"{checkpoint}/forecast")
+
     def load_batch(files: DataFrame, batch_id: int) -> None:
         mark = BatchMark.of(files, batch_id)
+        if not mark.is_new_to(journal.load_log):
+            return
+        if hidden := hidden_workbook(spark, folder, [spec.file_name for spec in specs]):
+            logger.error("%s is not loaded: streams skip names that start with _ or .", hidden)
         workbooks = landed_workbooks(files, folder, checkpoint, batch_id)
         with Scratch(spark) as scratch:
             exports = TypedExports(workbook_grid(workbooks, specs, copy="place"), specs, scratch)
-
-            def load_table(spec: LoadSpec) -> None:
-                table = store.table(spec.table_name)
-                sheets, rejected = exports.tallies[spec.report]
-                if sheets > rejected and mark.is_new_to(table):
-                    batch = exports.batch(spec)
-                    apply_in_turn(batch, spec, table, ["run_at", "sheet_id"], mark.as_note())
-
             journal.report_rejected(exports, mark.run_id)
-            side_by_side(spark, load_table, specs)
+            _load_landed(exports, store, journal, forecast, mark)
 
     return start(file_stream(spark, folder).writeStream.foreachBatch(load_batch), checkpoint, every)
 
 
+def _load_landed(
+    exports: Exports, store: Store, journal: Journal, forecast: ParquetTable, mark: BatchMark
+) -> None:
+    """Apply one batch and log it.
+
+    Counts depend on the tables as they were before the batch. They are therefore saved first, as a
+    ``forecast`` that a restart finds, and go to the log once every table has had its turn.
+    """
+    specs = [spec for spec in exports.specs if exports.tallies[spec.report].sheets]
+    if not specs:
+        return
+    tables = {spec.report: store.table(spec.table_name) for spec in specs}
+    if mark.is_new_to(forecast):
+        forecast.replace(_outcomes(exports, specs, tables), mark.as_note())
+
+    def load_table(spec: LoadSpec) -> str | None:
+        table, (sheets, rejected) = tables[spec.report], exports.tallies[spec.report]
+        try:
+            if sheets > rejected and mark.is_new_to(table):
+                apply_in_turn(exports.batch(spec), spec, table, _WORKBOOK, mark.as_note())
+        except ChangeRefused as error:
+            logger.error("%s: failed, %s", spec.report, error)
+            return str(error)
+        return None
+
+    refusals = dict(zip(tables, side_by_side(exports.spark, load_table, specs)))
+    refusal = per_report(specs, lambda spec: refusals[spec.report], "string")
+    journal.log_rows(_log_rows(forecast.read(), refusal), mark.run_id, mark.as_note())
+
+
+def _outcomes(exports: Exports, specs: Specs, tables: Mapping[str, Table]) -> DataFrame:
+    """Each workbook's verdict, the state of its table, and its counts if it loads."""
+    counts = row_counts([(spec, exports.batch(spec)) for spec in specs], tables, _WORKBOOK)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
+    return (
+        union_all([exports.sheets.select("report", *_WORKBOOK, "status"), *counts])
+        .groupBy("report", *_WORKBOOK)
+        .agg(F.expr("nullif(min(status), 'accepted') AS flaw"), *sums)
+        .selectExpr(
+            "*",
+            f"{per_report(specs, lambda spec: spec.mode, 'string')} AS mode",
+            f"{table_states(exports.spark, specs, tables)} AS stored",
+        )
+    )
+
+
+def _log_rows(outcomes: DataFrame, refusal: str) -> DataFrame:
+    reason = f"""coalesce(
+        flaw, nvl2(stored.problem, 'duplicate_key', NULL), nvl2({refusal}, 'refused', NULL)
+    )"""
+    error = f"coalesce('the workbook was rejected as ' || flaw, stored.problem, {refusal})"
+    counts = {name: F.expr(f"nvl2(reason, 0, {name})") for name in _COUNTS}
+    loads = outcomes.selectExpr("*", f"{reason} AS reason", f"{error} AS error").withColumns(counts)
+    minute = "(run_at - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MINUTE"
+    return running(loads, ["report"], "(run_at, sheet_id)", minute, "sum", "inserted").selectExpr(
+        "* EXCEPT (sheet_id, flaw, stored, running)",
+        "sheet_id.path",
+        f"nvl2(reason, '{FAILED}', '{LOADED}') AS status",
+        "1L AS sheets",
+        "nvl2(flaw, 1L, 0L) AS rejected",
+        "rows_read - inserted AS updated",
+        "stored.size + running AS rows_after",
+    )
+
+
 def reload_snapshots(
     grid: DataFrame,
     spec: LoadSpec,
@@ -66,15 +142,22 @@ def reload_snapshots(
     """Keep a snapshot table at the newest run without a rejected sheet.
 
     Each run must arrive within one batch. The table records which run it holds, so neither a late
-    run nor a repeated batch can take it back in time.
+    run nor a repeated batch can take it back in time. Every run gets a row in the load log.
     """
     spark = grid.sparkSession
 
     def reload(batch: DataFrame, batch_id: int) -> None:
+        mark = BatchMark.of(batch, batch_id)
+        if not mark.is_new_to(journal.load_log):
+            return
         with Scratch(spark) as scratch:
             exports = TypedExports(batch, [spec], scratch)
-            journal.report_rejected(exports, BatchMark.of(batch, batch_id).run_id)
-            reload_newest(exports, spec, store.table(spec.table_name))
+            journal.report_rejected(exports, mark.run_id)
+            # A batch that was begun before may have changed the table without reaching the log.
+            runs = Backlog(exports, store, logged={} if journal.begin(mark.run_id) else None)
+            log = scratch.keep(runs.load_log(exports.sheets.select("run_at").distinct()))
+            runs.catch_up()
+            journal.log_rows(log, mark.run_id, mark.as_note())
 
     rows = of_reports(grid, [spec]).drop("kinds")
     return start(rows.writeStream.foreachBatch(reload), checkpoint, every)

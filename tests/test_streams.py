@@ -75,7 +75,9 @@ def test_status_counts_can_ignore_very_late_events(inbox, warehouse):
     assert sorted(hour.day for hour in hours) == [19, 20]
 
 
-def test_a_repeated_batch_of_workbooks_changes_nothing(spark, inbox, warehouse):
+def test_a_repeated_batch_of_workbooks_changes_nothing_and_is_logged_once(
+    spark, inbox, warehouse, monkeypatch, caplog
+):
     columns = {"k": TEXT, "v": TEXT}
     spec = LoadSpec("t", "t.xlsx", columns, mode="conflict", keys=["k"], stamped=True)
     journal = Journal(warehouse)
@@ -84,11 +86,15 @@ def test_a_repeated_batch_of_workbooks_changes_nothing(spark, inbox, warehouse):
         "20240102T000000/a b": workbook_of([["A", "second"]]),
         "20240101T000000": workbook_of([["A", "first"], [None, "keyless"]]),
         "undated": b"",
+        "_unseen": b"",
     }
     for folder, content in landed.items():
         (inbox.path / folder).mkdir(parents=True)
         (inbox.path / folder / "t.xlsx").write_bytes(content)
 
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(Journal, "log_rows", lambda *_: 1 / 0)
+        inbox.catch_up(job)
     inbox.catch_up(job)
     inbox.forget_commit(0)
     inbox.catch_up(job)
@@ -99,6 +105,9 @@ def test_a_repeated_batch_of_workbooks_changes_nothing(spark, inbox, warehouse):
     ]
     assert_same_rows(warehouse.table("t").read(), expected)
     assert column(journal.rejected_sheets.read(), "sheet") == ["undated/t.xlsx"]
+    log = journal.read().orderBy("run_at").select("reason", "inserted", "updated", "rows_after")
+    assert log.collect() == [("unreadable", 0, 0, 0), (None, 2, 0, 2), (None, 0, 1, 2)]
+    assert "_unseen/t.xlsx is not loaded" in caplog.text
 
 
 def test_a_backfill_lands_any_path_inside_its_inbox(spark, warehouse):
@@ -135,6 +144,8 @@ def test_a_snapshot_ignores_late_and_broken_runs(inbox, warehouse):
         inbox.catch_up(job)
         assert column(warehouse.table("t").read(), "v") == ["good"]
     assert column(journal.rejected_sheets.read(), "run_at") == [datetime(2024, 1, 6)]
+    log = journal.read().orderBy("run_at").select("status", "inserted", "rows_after")
+    assert log.collect() == [("failed", 0, 1), ("loaded", 1, 1), ("failed", 0, 1)]
 
 
 def test_a_running_mail_stream_picks_up_new_messages(spark, inbox, tmp_path):
