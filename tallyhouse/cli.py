@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+import pkgutil
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -15,6 +16,7 @@ from tallyhouse.plans.journal import FAILED
 from tallyhouse.plans.load import Run
 from tallyhouse.session import build_session
 from tallyhouse.sinks.database import ConnectionSettings, Database
+from tallyhouse.spec import LoadSpec
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,13 @@ def _parser() -> argparse.ArgumentParser:
         default=Mode.EVERYTHING.value,
         help="everything: stage, load and capture traffic (default); or only load or only capture",
     )
+    parser.add_argument(
+        "--reports",
+        type=_specs,
+        default="tallyhouse.catalog:REPORTS",
+        metavar="MODULE:NAME",
+        help="the list of load specs to run (default: the ten reports)",
+    )
     parser.add_argument("--run-id", help="give the id of a stopped run to finish it")
     parser.add_argument(
         "--load-time", type=datetime.fromisoformat, help="stamp of updated rows (default: now, UTC)"
@@ -45,6 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _specs(name: str) -> Sequence[LoadSpec]:
+    try:
+        return tuple(pkgutil.resolve_name(name))
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run once and return the exit status, which is not 0 if any table failed to load."""
     arguments = _parser().parse_args(argv)
@@ -58,7 +74,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.info("starting run %s with load time %s", run.run_id, run.load_time)
     try:
         database = None if mode is Mode.CAPTURE_ONLY else _database(spark, arguments)
-        report = execute(spark, arguments.data_dir, mode, arguments.output_dir, run, database)
+        report = execute(
+            spark, arguments.data_dir, mode, arguments.output_dir, run, database, arguments.reports
+        )
     except (ConnectionError, FileNotFoundError) as error:
         logger.error("%s", error)
         return COULD_NOT_RUN

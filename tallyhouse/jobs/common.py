@@ -26,21 +26,26 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def open_warehouse(
     spark: SparkSession, data_dir: str, specs: Specs = (), output_dir: str | None = None
 ) -> Warehouse:
-    """A warehouse with the specs' tables. New ones start with the data folder's rows, if any."""
+    """A warehouse with the specs' tables, if their columns have types.
+
+    A new table of the ten reports starts with the data folder's rows, if any; others start empty.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
 
     def start_table(spec: LoadSpec) -> None:
         table = warehouse.table(spec.table_name)
-        if table.schema() is not None:
+        if table.schema() is not None or not all(spec.types.values()):
             return
-        if not has_table(spark, data_dir, "dim_lookups" if spec in LOOKUPS else spec.report):
+        source = "dim_lookups" if spec in LOOKUPS else spec.report
+        if spec not in REPORTS or not has_table(spark, data_dir, source):
             table.create(spec.table_schema)
         elif spec in LOOKUPS:
             table.replace(read_stored(spark, data_dir, spec))
         else:
             table.create(spec.table_schema, [table_path(data_dir, spec.report)])
 
-    side_by_side(spark, start_table, specs)
+    owners = {spec.table_name: spec for spec in (*reversed(specs), *REPORTS)}
+    side_by_side(spark, start_table, map(owners.get, {spec.table_name for spec in specs}))
     return warehouse
 
 

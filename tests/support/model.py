@@ -2,15 +2,24 @@
 
 import re
 from collections import defaultdict
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-from tallyhouse.catalog import LOOKUPS
+from tallyhouse.catalog import LOOKUPS, REPORTS
 from tallyhouse.functions.values import MISSING_TOKENS
 from tests.support.rows import table_rows
 from tests.support.xlsx_files import read_cells
 
+DATE_SPELLINGS = {
+    "M/d/yyyy HH:mm": (
+        r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4}) (?P<hour>\d\d):(?P<minute>\d\d)"
+    ),
+    "d/M/yyyy": r"(?P<day>\d\d?)/(?P<month>\d\d?)/(?P<year>\d{4})",
+    "dd.MM.yy": r"(?P<day>\d\d)\.(?P<month>\d\d)\.(?P<year>\d\d)",
+}
+
 
 @dataclass
 class Sheet:
@@ -20,7 +29,7 @@ class Sheet:
     rows: list = field(default_factory=list)
 
 
-def parse(text, kind):
+def parse(text, kind, date_spellings=()):
     """The typed value of a cell's text, or None if it does not fit."""
     if kind == "string":
         return text
@@ -43,6 +52,12 @@ def parse(text, kind):
             return datetime(year, month, day)
     except ValueError:
         pass
+    for spelling in date_spellings:
+        with suppress(ValueError):
+            if match := re.fullmatch(DATE_SPELLINGS[spelling], text, re.ASCII):
+                fields = {name: int(digits) for name, digits in match.groupdict().items()}
+                fields["year"] += 0 if "yyyy" in spelling else 2000
+                return datetime(**fields)
     return None
 
 
@@ -54,15 +69,16 @@ def read_sheet(cells, spec):
     if spec is None or sheet.width < len(spec.names):
         sheet.status = "narrow" if spec else "unknown"
         return sheet
+    missing = {*MISSING_TOKENS, *spec.missing_tokens}
     for row_no in range(spec.header_rows + 1, sheet.last_row - spec.footer_rows + 1):
         texts = [cells.get((row_no, col_no)) for col_no in range(1, len(spec.names) + 1)]
-        texts = [None if text in MISSING_TOKENS else text for text in texts]
-        if not any(texts) or (spec.report in ("stock_in", "stock_out") and texts[0] == "Tổng cộng"):
+        texts = [None if text in missing else text for text in texts]
+        if not any(texts) or (spec.cleanup.total_column and texts[0] == "Tổng cộng"):
             continue
         row = {}
         for text, (name, kind) in zip(texts, spec.types.items()):
-            row[name] = text and parse(text, kind.value)
-            if text and row[name] is None and (spec.report, kind.value) != ("stock_in", "ts"):
+            row[name] = text and parse(text, kind.value, spec.date_spellings)
+            if text and row[name] is None and name not in spec.cleanup.lenient_columns:
                 sheet.status = "misfit"
         sheet.rows.append(row)
     return sheet
@@ -107,6 +123,30 @@ def staged_name(entry):
     return entry["rename_to"] or entry["src_path"].split("/")[-1]
 
 
+def after_staging(data_dir):
+    """The raw files that staging leaves in place, and the staged ones."""
+    by_path = {file["path"]: file for file in table_rows(data_dir, "workbooks")}
+    staged = {}
+    for entry in sorted(table_rows(data_dir, "downloads"), key=lambda entry: entry["seq"]):
+        if entry["src_path"] in by_path:
+            place = {"book_id": entry["book_id"], "file_name": staged_name(entry)}
+            staged[tuple(place.values())] = by_path[entry["src_path"]] | place
+    kept = [f for f in raw_files(data_dir) if (f["book_id"], f["file_name"]) not in staged]
+    return kept, list(staged.values())
+
+
+def replayed(data_dir):
+    """The tables after loading each run of the backlog in turn, and the log of those loads."""
+    tables, log = {}, []
+    for spec in REPORTS:
+        table = tables[spec.report] = Table.stored(data_dir, spec)
+        sheets = backlog_runs(data_dir, spec)
+        for run_at in sorted({row["run_at"] for row in table_rows(data_dir, "sheet_rows")}):
+            counts = table.load(sheets[run_at], spec, run_at)
+            log.append({"run_at": run_at, "report": spec.report} | counts)
+    return tables, log
+
+
 class Table:
     """A warehouse table as a list of dicts."""
 

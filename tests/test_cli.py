@@ -9,9 +9,12 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs.downloads.staging import stage_files
 from tallyhouse.jobs.loads.tables import load_dim_storage_group
+from tallyhouse.spec import LoadSpec
 from tests.support.rows import column
 from tests.support.xlsx_files import workbook_of
 
+OWN_REPORTS = [LoadSpec("storages", "storage_group.xlsx", ["name"], header_rows=1, keys=["name"])]
+
 
 @pytest.fixture
 def exports(spark, tmp_path):
@@ -38,10 +41,16 @@ def test_modes(exports, warehouse, tmp_path, mode, groups, logged):
 
     table = warehouse.table("dim_storage_group")
     assert (table.schema() and column(table.read(), "storage_group_name")) == groups
-    logs = tmp_path.glob("warehouse/capture/logs/log=requests/part-*")
+    logs = tmp_path.glob("warehouse/capture/logs/*/log=requests/part-*")
     assert sum(len(log.read_text().splitlines()) for log in logs) == logged
 
 
+def test_own_reports_are_named_on_the_command_line(exports, warehouse):
+    assert cli.main([str(exports), warehouse.path, "--reports", f"{__name__}:OWN_REPORTS"]) == 0
+    assert column(warehouse.table("storages").read(), "name") == ["Kho 1"]
+    assert warehouse.table("dim_storage_group").schema() is None
+
+
 def test_a_later_load_reads_the_staged_files(spark, exports, warehouse):
     stage_files(spark, str(exports), warehouse.path)
     groups = load_dim_storage_group(spark, str(exports), output_dir=warehouse.path)

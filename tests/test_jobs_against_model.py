@@ -26,8 +26,8 @@ from tallyhouse.jobs.downloads.outcomes import run_summary
 from tallyhouse.jobs.loads import database, merges, replay, runs, tables
 from tallyhouse.jobs.reports.trade import load_then_supplier_spend
 from tallyhouse.jobs.sheets import workbooks
+from tallyhouse.jobs.streams import loads as streams
 from tallyhouse.jobs.streams.feeds import stream_unseen_messages
-from tallyhouse.jobs.streams.loads import stream_landing_ingest
 from tests.support import model
 from tests.support.rows import assert_same_rows, column, table_rows
 from tests.support.xlsx_files import read_cells
@@ -37,7 +37,8 @@ BY_FILE_NAME = {spec.file_name: spec for spec in REPORTS}
 
 def loaded(data_dir, spec, files=None, time=LOAD_TIME):
     """A report's table after its workbooks are loaded, and the load's line of the run report."""
-    table = model.Table.stored(data_dir, spec)
+    is_stored = spec.report in {known.report for known in REPORTS}
+    table = model.Table.stored(data_dir, spec) if is_stored else model.Table(spec.names, [])
     sheets = model.workbook_sheets(model.raw_files(data_dir) if files is None else files, spec)
     log = {"report": spec.report, "mode": spec.mode} | table.load(sheets, spec, time)
     return table, {name.replace("sheets", "workbooks"): value for name, value in log.items()}
@@ -99,6 +100,20 @@ def test_load_with_custom_spec(spark, data_dir):
     assert_same_rows(tables.load_with_custom_spec(spark, data_dir), table.rows)
 
 
+def test_load_with_own_formats(spark, data_dir):
+    table, _ = loaded(data_dir, tables.PURCHASES_AS_TYPED_BY_HAND)
+    assert_same_rows(tables.load_with_own_formats(spark, data_dir), table.rows)
+
+
+def test_types_inferred_from_the_sample_customers(spark, sample_dir):
+    types = dict(tables.load_with_inferred_types(spark, sample_dir).dtypes)
+    assert (types["index"], types["customer_code"], types["phone_number"]) == (
+        "bigint",
+        "string",
+        "string",
+    )
+
+
 def test_load_with_inferred_types(spark, data_dir):
     result = tables.load_with_inferred_types(spark, data_dir)
 
@@ -167,26 +182,45 @@ def test_ingest_into_database(spark, data_dir, monkeypatch):
         assert_same_rows(opened.table(name).read(), table.rows)
 
 
-def test_stage_and_ingest(spark, data_dir, warehouse):
-    by_path = {file["path"]: file for file in table_rows(data_dir, "workbooks")}
-    staged = {}
-    for entry in sorted(table_rows(data_dir, "downloads"), key=lambda entry: entry["seq"]):
-        if entry["src_path"] in by_path:
-            name = model.staged_name(entry)
-            staged[entry["book_id"], name] = by_path[entry["src_path"]] | {"file_name": name}
-    kept = [f for f in model.raw_files(data_dir) if (f["book_id"], f["file_name"]) not in staged]
+@pytest.mark.parametrize(
+    ("job", "own"), [(runs.stage_and_ingest, ()), (runs.ingest_with_own_reports, runs.OWN_REPORTS)]
+)
+def test_stage_and_ingest(spark, data_dir, warehouse, job, own):
+    kept, staged = model.after_staging(data_dir)
 
-    result = runs.stage_and_ingest(spark, data_dir, warehouse.path)
+    result = job(spark, data_dir, warehouse.path)
 
     expected = []
-    for spec in REPORTS:
-        table, log = loaded(data_dir, spec, [*kept, *staged.values()])
+    for spec in (*REPORTS, *own):
+        table, log = loaded(data_dir, spec, kept + staged)
         assert_same_rows(warehouse.table(spec.report).read(), table.rows)
         leading = {name: log[name] for name in ("report", "mode", "status")}
-        expected.append(leading | {"staged": len(model.files_of(staged.values(), spec))} | log)
+        expected.append(leading | {"staged": len(model.files_of(staged, spec))} | log)
     assert_same_rows(result, expected)
 
 
+def test_ingest_per_book(spark, data_dir, warehouse):
+    kept, staged = model.after_staging(data_dir)
+    files = {LOAD_TIME: model.raw_files(data_dir), LOAD_TIME + timedelta(days=1): kept + staged}
+    listed = table_rows(data_dir, "workbooks") + table_rows(data_dir, "downloads")
+    books = {row["book_id"] for row in listed}
+
+    result = runs.ingest_per_book(spark, data_dir, warehouse.path)
+
+    expected = []
+    for spec in REPORTS:
+        rows = []
+        for book in books:
+            table = model.Table(spec.table_schema.names, [])
+            for time, in_place in files.items():
+                sheets = model.workbook_sheets([f for f in in_place if f["book_id"] == book], spec)
+                load = {"run_at": time, "book_id": book, "report": spec.report}
+                expected.append(load | table.load(sheets, spec, time))
+            rows += [{"book_id": book} | row for row in table.rows]
+        assert_same_rows(warehouse.table(spec.report).read(), rows)
+    assert_same_rows(result.withColumnRenamed("workbooks", "sheets"), expected)
+
+
 def test_ingest_resume_after_stop(spark, data_dir, warehouse):
     result = runs.ingest_resume_after_stop(spark, data_dir, warehouse.path)
 
@@ -212,34 +246,34 @@ def test_ingest_resume_after_stop(spark, data_dir, warehouse):
     )
 
 
-def test_stream_landing_ingest(spark, data_dir, warehouse):
-    result = stream_landing_ingest(spark, data_dir, warehouse.path)
+def test_stream_landing_ingest_and_its_log(spark, data_dir, warehouse, monkeypatch):
+    result = streams.stream_landing_ingest(spark, data_dir, warehouse.path)
 
-    rejected = []
+    rejected, expected = [], []
     for spec in KEYED_REPORTS:
         table = model.Table.stored(data_dir, spec)
         for file in model.files_of(model.raw_files(data_dir), spec):
             sheet = model.read_workbook(file["content"], spec)
-            table.load([sheet], spec, file["modified_at"])
-            if sheet.status != "accepted":
-                rejected.append({"sheet": file["path"], "reason": sheet.status})
+            log = table.load([sheet], spec, file["modified_at"])
+            reason = "duplicate_key" if log["status"] == "failed" else None
+            if log.pop("sheets") == log.pop("rejected"):
+                reason = sheet.status
+                rejected.append({"sheet": file["path"], "reason": reason})
+            load = {"path": file["path"], "report": spec.report, "load_time": file["modified_at"]}
+            expected.append(load | {"status": log["status"], "reason": reason} | log)
         written = result if spec is STOCK_IN else warehouse.table(spec.report).read()
         assert_same_rows(written, table.rows)
     if rejected:
         assert_same_rows(warehouse.table("rejected_sheets").read()["sheet", "reason"], rejected)
+    monkeypatch.setattr(streams, "_load_as_landed", lambda *_: warehouse)
+    assert_same_rows(streams.stream_load_log(spark, data_dir), expected)
 
 
 def test_replay_backlog_log(spark, data_dir, warehouse):
-    result = replay.replay_backlog_log(spark, data_dir, warehouse.path)
-
-    expected = []
-    for spec in REPORTS:
-        table, sheets = model.Table.stored(data_dir, spec), model.backlog_runs(data_dir, spec)
-        for run_at in sorted({row["run_at"] for row in table_rows(data_dir, "sheet_rows")}):
-            log = table.load(sheets[run_at], spec, run_at)
-            expected.append({"run_at": run_at, "report": spec.report} | log)
-        assert_same_rows(warehouse.table(spec.report).read(), table.rows)
-    assert_same_rows(result, expected)
+    replayed, expected = model.replayed(data_dir)
+    assert_same_rows(replay.replay_backlog_log(spark, data_dir, warehouse.path), expected)
+    for name, table in replayed.items():
+        assert_same_rows(warehouse.table(name).read(), table.rows)
 
 
 def backlog_sheets(data_dir, spec):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import DECIMAL, INTEGER, TEXT, TIMESTAMP
+from tallyhouse.plans.books import ingest_books
 from tallyhouse.plans.exports import Exports
 from tallyhouse.plans.ingest import ingest, load_workbooks
 from tallyhouse.plans.journal import Journal
@@ -15,6 +16,7 @@ from tallyhouse.plans.load import Run
 from tallyhouse.plans.replay import Backlog
 from tallyhouse.scratch import Scratch
 from tallyhouse.sinks.database import ConnectionSettings, Database
+from tallyhouse.sinks.store import ChangeRefused
 from tallyhouse.spec import Cleanup, LoadSpec
 from tests.support.rows import collected, frame
 from tests.support.xlsx_files import workbook_of
@@ -147,6 +149,38 @@ def test_reports_can_share_a_file_and_read_its_dates_differently(spark, warehous
     assert rows_of(warehouse.table("vn")) == [(T1,)]
 
 
+def test_a_specs_own_tokens_and_dates_do_not_affect_other_specs(spark, warehouse):
+    usual = LoadSpec("usual", "t.xlsx", {"v": TEXT}, mode="truncate")
+    columns = {"v": DECIMAL, "at": TIMESTAMP}
+    own = {"missing_tokens": ["-"], "date_spellings": ["dd.MM.yy"]}
+    specs = [usual, replace(usual, report="own", columns=columns, **own)]
+    ingest(files(spark, t=[["-", "01.02.24"], ["-", "-"]]), specs, warehouse, Journal(warehouse))
+    assert rows_of(warehouse.table("usual")) == [("-",), ("-",)]
+    assert rows_of(warehouse.table("own")) == [(None, T1)]
+
+
+def test_a_key_that_the_database_cannot_compare_is_refused(spark):
+    database = Database(spark, ConnectionSettings.embedded(spark))
+    table = stock(spark, database)
+    changes = frame(spark, k=["k" * 32_673], v=["v"], _action=["insert"])
+    with pytest.raises(ChangeRefused, match="32673 characters"):
+        table.merge(changes, ["k"])
+    database.drop_created()
+    assert not table.exists()
+
+
+def test_a_stopped_run_per_book_is_finished_without_loading_again(spark, warehouse, monkeypatch):
+    books = frame(spark, book_id=[0, 1])
+    arguments = (files(spark, t=BATCH), books, [SPEC], warehouse, Run(T1, "nightly"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "log_rows", lambda *_: 1 / 0)
+        ingest_books(*arguments)
+
+    log = ingest_books(*arguments).select("book_id", "status", "inserted", "rows_after")
+
+    assert sorted(map(tuple, log.collect())) == [(0, "loaded", 7, 7), (1, "skipped", 0, 0)]
+
+
 def test_catching_up_again_applies_only_newer_runs(spark, store):
     table = stock(spark, store)
     days = [datetime(2024, 1, day) for day in (2, 3, 4)]
@@ -178,6 +212,9 @@ def test_load_times_are_on_a_utc_clock():
         ({"columns": {"k": DECIMAL, "row_no": INTEGER}}, "reserved"),
         ({"columns": ["k", "_action"]}, "reserved"),
         ({"columns": {"k": "text"}}, "CellType"),
+        ({"date_spellings": ["MMM d yyyy"]}, "cannot have 'MMM'"),
+        ({"date_spellings": ["HH:mm"]}, "needs a year"),
+        ({"missing_tokens": "na"}, "lists of texts"),
     ],
 )
 def test_senseless_specs_are_refused(change, complaint):
