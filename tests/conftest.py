@@ -10,6 +10,12 @@ from tests.support.awkward_tables import write_tables
 HANDMADE = ("awkward", "empty")
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
@@ -46,7 +52,7 @@ def spark(request, tmp_path_factory):
 def data_dir(request, tmp_path_factory):
     """The tables that the job tests run on."""
     if request.param not in HANDMADE:
-        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return _data_folder(request.param)
     folder = tmp_path_factory.mktemp(request.param)
     write_tables(folder, empty=request.param == "empty")
     return str(folder)
@@ -54,12 +60,12 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture
