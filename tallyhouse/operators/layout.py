@@ -1,7 +1,8 @@
 """A proposal for how to load a sheet that no spec describes yet, from its cells alone.
 
 Header and footer are found sheet by sheet. Sheets with equal titles are taken for exports of one
-report, a *layout*, and pool their rows to decide its column types and its key.
+report, a *layout*, and pool their rows to decide its column types. Layouts that share most of
+their titles, as when a column was added, moved or renamed, are a *family* and get one key.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from tallyhouse.spec import ORIGIN, STAMP, TOTAL_MARKER, TRUNCATE, UPSERT, Clean
 TYPE_SHARE = 0.8
 # A key must tell this share of a sheet's rows apart; each column of it has to earn this much more.
 KEY_SHARE = 0.75
-KEY_COLUMN_COST = 0.05
+KEY_COLUMN_COST = 0.15
+# Columns whose scores differ by less than this do about equally well.
+_NEAR_TIE = 0.05
 
 _IS_TOTAL = f"coalesce(get(cells, 0) RLIKE {literal(f'(?iu)^ *{TOTAL_MARKER} *$')}, false)"
 
@@ -37,20 +40,25 @@ def propose_layouts(grid: DataFrame, scratch: Scratch) -> DataFrame:
         "filled", F.expr(f"size(filter(cells, cell -> {holds_value('cell')}))")
     )
     titled = match(rows, scratch.keep(_title_rows(rows)), ["sheet_id"], also="row_no > header_rows")
-    frames = scratch.keep(_frames(titled))
+    frames = scratch.keep(_with_names(_frames(titled)))
     # Exactly the rows that a load by the proposed spec would take for data.
     data = scratch.keep(
-        match(rows, frames.drop("titles"), ["sheet_id"])
+        match(rows, frames.drop("column_names"), ["sheet_id"])
         .where("row_no > header_rows AND row_no < footer_start AND filled > 0")
         .where(f"NOT get(cells, 0) <=> {literal(TOTAL_MARKER)}")
         .transform(normalize_nulls)
         .selectExpr("layout", "sheet_id", "row_no", "slice(cells, 1, width) AS cells", "kinds")
     )
     columns = scratch.keep(_columns(data))
-    keys = _keys(data.where(f"NOT {_IS_TOTAL}"), columns, scratch)
-    key_columns = f"if(key_share >= {KEY_SHARE}, transform(key, at -> column_names[at]), array())"
-    described = lookup(match(_with_names(frames), columns, ["layout"]), keys, ["layout"])
-    return described.selectExpr(
+    families = scratch.keep(_families(frames))
+    aligned = match(data.where(f"NOT {_IS_TOTAL}"), families, ["layout"]).selectExpr(
+        "head AS layout", "sheet_id", "transform(places, at -> get(cells, at)) AS cells"
+    )
+    keys = _keys(aligned, columns, scratch).withColumnRenamed("layout", "head")
+    key_names = "array_distinct(array_compact(transform(key, at -> get(column_names, places[at]))))"
+    key_columns = f"if(key_share >= {KEY_SHARE}, {key_names}, array())"
+    layouts = match(lookup(families, keys, ["head"]), columns, ["layout"])
+    return match(frames, layouts, ["layout"]).selectExpr(
         "sheet_id",
         "int(header_rows) AS header_rows",
         "footer_rows",
@@ -163,6 +171,31 @@ def _with_names(frames: DataFrame) -> DataFrame:
     )
 
 
+def _families(frames: DataFrame) -> DataFrame:
+    """Each layout's ``head``, and the ``places`` at which it has the head's columns.
+
+    Every title points to the layout with most rows that has it. The head is the one to which over
+    half of a layout's titles point, and which has few others; else a layout is its own head.
+    """
+    layouts = frames.groupBy("layout", "column_names").agg(
+        F.expr("sum(data_rows) AS rows"), F.expr("max(header_rows) > 0 AS is_titled")
+    )
+    titles = layouts.where("is_titled").selectExpr("*", "explode(column_names) AS title")
+    largest = F.expr("max_by((layout AS head, column_names AS names), (rows, layout)) AS leader")
+    leaders = (
+        match(titles.select("layout", "title"), titles.groupBy("title").agg(largest), ["title"])
+        .groupBy("layout", "leader")
+        .count()
+    )
+    shares_most = "2 * count > greatest(size(column_names), size(leader.names))"
+    place = "int(coalesce(nullif(array_position(column_names, name), 0) - 1, at))"
+    return match(layouts, leaders, ["layout"], "left", also=shares_most).selectExpr(
+        "layout",
+        "nvl(leader.head, layout) AS head",
+        f"transform(nvl(leader.names, column_names), (name, at) -> {place}) AS places",
+    )
+
+
 def _keys(data: DataFrame, columns: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``key`` positions of each layout and its ``key_share``, grown one column per pass.
 
@@ -217,7 +250,7 @@ def _grown(data: DataFrame, layouts: DataFrame) -> DataFrame:
         )
     )
     # Of columns that do about equally well, the leftmost is likeliest to be meant as a code.
-    chosen = f"array_min(filter(options, one -> one.merit >= top - {KEY_COLUMN_COST}))"
+    chosen = f"array_min(filter(options, one -> one.merit >= top - {_NEAR_TIE}))"
     grown = {
         "key": F.expr("array_append(key, chosen.at)"),
         "key_share": F.col("chosen.share"),

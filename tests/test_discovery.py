@@ -82,8 +82,9 @@ def test_accepted_workbooks_are_accepted_by_their_proposed_spec(spark, large_sam
         sheet = model.read_workbook(file["content"], spec)
         if sheet.status == "accepted" and sheet.rows:
             assert model.read_workbook(file["content"], own).status == "accepted", file["path"]
-            if spec.report == "stock_in" and own.names == spec.names:
-                assert {"order_id", "good_code"} <= set(own.keys)
+            if spec.report == "stock_in":
+                assert {"order_id", "good_code"} & set(own.names) <= set(own.keys)
+                assert len(own.keys) == 2
 
 
 def test_layouts_are_proposed_for_odd_workbooks_too(spark, data_dir):
