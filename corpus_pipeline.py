@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.frames import Steps, unused_name
+from tallyhouse.llm.frames import Steps
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.mixing import repeat_documents
 from tallyhouse.llm.quality import drop_low_quality, fit_quality
@@ -24,15 +24,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that nearly repeat earlier ones, ``n_chars`` counted anew.
 
-    A document goes if it consisted of such lines alone. One that was null or blank stays.
+    No row goes. A document of such lines alone is left empty, for the next stage to remove.
     """
-    removed = unused_name(docs, "removed")
-    cleaned = dedup_lines(docs, removed_col=removed)
-    return (
-        cleaned.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .drop(removed)
-    )
+    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
