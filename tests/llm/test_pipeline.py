@@ -17,9 +17,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     draw = random.Random(19)
     footer = prose(draw, 1)
     texts = [f"{prose(draw)}\n{footer}" for _ in range(60)]
-    # A copy, a copy with other line breaks, and made-up junk.
-    texts += [texts[0], texts[1].partition("\n")[0].replace(". ", ".\n")]
-    texts += [prose(draw).upper().replace(" ", "!!! ") for _ in range(8)]
+    # Two copies, one with other line breaks, and made-up junk.
+    texts += [texts[0], texts[2], texts[1].partition("\n")[0].replace(". ", ".\n")]
+    texts += [prose(draw).upper().replace(" ", "!!! ") for _ in range(7)]
     docs = documents(spark, texts, range(100, 170), source=["s0", "s1"] * 35)
     docs = docs.unionByName(odd_documents(spark), allowMissingColumns=True)
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
@@ -31,11 +31,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         results.append(collected(docs))
 
     accepted, trimmed, distinct, mixed, _ = (Counter(r["doc_id"] for r in rows) for rows in results)
-    assert set(accepted) - {7} == {None, 5, 6, *range(100, 162)}
-    assert accepted - trimmed == {160: 1}
+    assert set(accepted) - {7} == {None, 5, 6, *range(100, 163)}
+    assert trimmed == accepted
+    assert sorted(row["doc_id"] for row in results[1] if not row["text"]) == [160, 161]
     assert [row["doc_id"] for row in results[1] if footer in row["text"]] == [100]
     assert all(row["n_chars"] == len(row["text"]) for row in results[1])
-    assert trimmed - distinct == {161: 1, 5: 1}
+    assert trimmed - distinct == {161: 1, 162: 1, 5: 1}
     assert set(mixed) < set(distinct) and max(mixed.values()) > 1
     assert Counter(row["doc_id"] for row in results[4] if row["piece"] == 0) == mixed
 
