@@ -13,11 +13,18 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 
 Bin = tuple[int, ...]
 
+# Fillings are tried in order of their waste plus a price per item, as a share of the capacity.
+# Without it, the first bins would use up the small items that the last ones need.
+_ITEM_PRICES = (1 / 128, 1 / 40, 1 / 512)
+# Bins of more items than this are left to best fit, which packs such small ones tightly.
+_MOST_ITEMS = 200
+
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[Bin]:
     """Best fit decreasing: each item, largest first, goes into the fullest bin that has room."""
@@ -45,22 +52,29 @@ def least_waste(counts: np.ndarray, capacity: int) -> int:
 
 
 def bin_completion(counts: np.ndarray, capacity: int, max_steps: int) -> list[Bin]:
-    """The best packing found within ``max_steps``; an optimal one if the search ends sooner.
+    """The best packing found within ``max_steps``; never worse than best fit decreasing.
 
-    ``counts`` has ``capacity + 1`` entries, and none for size zero.
+    ``counts`` has ``capacity + 1`` entries, and none for size zero. A search that runs out of its
+    share of the steps starts again in another order.
     """
-    return _Search(counts, capacity, max_steps).run()
+    best = best_fit(counts, capacity)
+    for price in _ITEM_PRICES:
+        search = _Search(counts, capacity, ceil(price * capacity), max_steps // len(_ITEM_PRICES))
+        best = search.improve(best)
+        if search.steps > 0:
+            break
+    return best
 
 
 class _Search:
-    def __init__(self, counts: np.ndarray, capacity: int, max_steps: int) -> None:
+    def __init__(self, counts: np.ndarray, capacity: int, item_price: int, max_steps: int) -> None:
         self.counts = counts.astype(np.int64)
         self.capacity = capacity
+        self.item_price = item_price
         self.steps = max_steps
         self.total = int(self.counts @ np.arange(capacity + 1))
 
-    def run(self) -> list[Bin]:
-        best = best_fit(self.counts, self.capacity)
+    def improve(self, best: list[Bin]) -> list[Bin]:
         fewest = -(-(self.total + least_waste(self.counts, self.capacity)) // self.capacity)
         bins: list[Bin] = []
         packed = 0
@@ -91,7 +105,7 @@ class _Search:
         return (len(incumbent) - 1) * self.capacity - self.total
 
     def _bins_around_largest(self, max_waste: int) -> Iterator[Bin]:
-        """The undominated bins that hold the largest item, fullest first, then by fewest items.
+        """The undominated bins that hold the largest item, cheapest first.
 
         The items of a bin are missing from ``counts`` for as long as it is the current one.
         """
@@ -101,11 +115,17 @@ class _Search:
         largest = int(sizes[-1])
         self.counts[largest] -= 1
         room = self.capacity - largest
-        for waste in range(min(max_waste, room) + 1):
-            for n_items in range((room - waste) // int(sizes[0]) + 1):
+        max_waste, price = min(max_waste, room), self.item_price
+        most_items = min(room // int(sizes[0]), _MOST_ITEMS)
+        for cost in range(max_waste + price * most_items + 1):
+            least_items = max(-(-(cost - max_waste) // price), 0)
+            for n_items in range(least_items, min(cost // price, most_items) + 1):
+                waste = cost - n_items * price
                 for filling in self._fillings(room - waste, n_items, largest):
                     if not self._is_dominated(filling, waste):
                         yield largest, *filling
+            if self.steps <= 0:
+                break
         self.counts[largest] += 1
 
     def _fillings(self, total: int, n_items: int, limit: int) -> Iterator[Bin]:
@@ -117,12 +137,14 @@ class _Search:
             if not n_items and not total:
                 yield ()
             return
+        if n_items == 1 and not self.counts[total]:
+            return
+        self.steps -= 1
         sizes = np.arange(-(-total // n_items), min(limit, total - n_items + 1) + 1)
         plenty = self.counts[sizes]
         if n_items == 2:
             plenty = plenty * self.counts[total - sizes]
         for size in sizes[np.argsort(-plenty, kind="stable")[: np.count_nonzero(plenty)]].tolist():
-            self.steps -= 1
             if self.steps <= 0:
                 return
             self.counts[size] -= 1

@@ -19,7 +19,7 @@ from tallyhouse.llm.bin_completion import bin_completion
 from tallyhouse.llm.frames import Steps, unused_name
 
 _PLACEMENT = ["sequence_id", "offset"]
-_MIN_STEPS = 20_000
+_MIN_STEPS = 45_000
 
 
 def pack_pieces(

@@ -74,6 +74,13 @@ def test_a_search_that_is_cut_short_still_places_every_item(steps):
     assert max(map(sum, bins)) <= 1024 and len(bins) <= len(best_fit(counts, 1024))
 
 
+def test_thousands_of_pieces_reach_the_lower_bound_that_best_fit_misses():
+    items = np.random.default_rng(20).lognormal(6.3, 0.9, 6000).astype(int) % 1024 + 1
+    counts = np.bincount(items, minlength=1025)
+    fewest = -(-items.sum() // 1024)
+    assert len(bin_completion(counts, 1024, 100_000)) == fewest < len(best_fit(counts, 1024))
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     pieces = token_pieces(odd_documents(spark), max_tokens=100, end_id=2)
     packed = pack_pieces(pieces.selectExpr("*", "'own' AS shard"), max_tokens=100, shard_pieces=300)
