@@ -195,6 +195,18 @@ def test_catching_up_again_applies_only_newer_runs(spark, store):
     assert rows_of(table) == sorted([*STORED, (None, "n1", None), ("D", "d2", days[2])], key=repr)
 
 
+def test_runs_that_come_late_twice_over_are_all_applied(spark, warehouse):
+    table = stock(spark, warehouse)
+    days = [datetime(2024, 1, day) for day in range(1, 6)]
+    grid = frame(spark, sheet_id=range(1, 6), run_at=days, cells=[[key, "v"] for key in "VWXYZ"])
+    grid = grid.selectExpr("*", "'t' AS report", "1L AS row_no")
+
+    for known in ("sheet_id IN (1, 3)", "sheet_id <> 4", "true"):
+        Backlog(Exports(grid.where(known), [SPEC], Scratch(spark)), warehouse).catch_up()
+
+    assert rows_of(table) == sorted([*STORED, *((key, "v", None) for key in "VWXYZ")], key=repr)
+
+
 def test_load_times_are_on_a_utc_clock():
     assert Run(datetime.fromisoformat("2024-02-01T07:00+07:00")).load_time == T1
 
