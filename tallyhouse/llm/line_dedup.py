@@ -86,11 +86,16 @@ def dedup_lines(
         staying, _with_blank_lines(F.col(found).numbers, F.col(split))
     )
     rebuilt = F.array_join(F.transform(staying, lambda number: F.col(split)[number]), "\n")
-    changes = {text_col: F.when(named(text_col).isNotNull(), rebuilt)}
+    outcome = F.struct(
+        F.when(named(text_col).isNotNull(), rebuilt).alias("text"),
+        (F.size(split) - F.size(staying)).cast("long").alias("removed"),
+    )
+    # Behind a generator, a caller's filter cannot make Spark split the text again for every line.
+    cleaned = marked.withColumn(found, F.explode(F.array(outcome)))
+    columns = {name: named(name) for name in docs.columns} | {text_col: F.col(found).text}
     if removed_col:
-        changes[removed_col] = (F.size(split) - F.size(staying)).cast("long")
-    columns = {name: named(name) for name in docs.columns} | changes
-    return marked.select(*[column.alias(name) for name, column in columns.items()])
+        columns[removed_col] = F.col(found).removed
+    return cleaned.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def _is_blank(line: Column) -> Column:
