@@ -22,6 +22,7 @@ _ENCODING = "UTF-16LE"
 _CHAR_BYTES = 2
 # Shingles hashed per generated row. More of them mean fewer updates of the signature's buffer.
 _SHINGLES_PER_ROW = 16
+_SHARD_LINES = 1024
 # The 64-bit words of a line's parity sketch.
 _PARITY = [f"parity_{word}" for word in range(16)]
 # A document is told by its id and its text, so that null and repeated ids do no harm.
@@ -248,7 +249,8 @@ def _with_jaccard(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilar
 def _mixed_buckets(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
     """The members, pivot aside, of buckets that span several components.
 
-    Each has its component's ``root``, and that of the ``largest`` component in its bucket.
+    Each has its component's ``root``, that of the ``largest`` component in its bucket, and the
+    number of ``shards`` that the bucket is dealt into.
     """
     others = members.where("size > 2 AND line_id <> pivot")
     labelled = steps.keep(
@@ -260,7 +262,11 @@ def _mixed_buckets(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFr
         labelled.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max((count, root)).root AS largest"), F.count("*").alias("components"))
+        .agg(
+            F.expr("max((count, root)).root AS largest"),
+            F.ceil(F.sum("count") / _SHARD_LINES).alias("shards"),
+            F.count("*").alias("components"),
+        )
         .where("components > 1")
     )
     return steps.keep(match(labelled, largest.drop("components"), ["bucket"]))
@@ -285,15 +291,18 @@ def _unsettled_pairs(mixed: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of a bucket that are in different components and not ruled out by their parities.
 
     Only lines outside the bucket's largest component look for partners, so a large group of copies
-    is never joined with itself.
+    is never joined with itself. They visit each shard of the bucket, in a task of its own.
     """
     differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _PARITY)
     allowed = (1 - similarity.threshold) / (1 + similarity.threshold)
     possible = F.expr(
-        f"""x.bucket = y.bucket AND (y.root = y.largest OR y.root < x.root)
+        f"""x.bucket = y.bucket AND x.shard = y.shard AND (y.root = y.largest OR y.root < x.root)
         AND {differing} <= ceil({allowed}D * (x.shingles + y.shingles))"""
     )
-    pairs = mixed.where("root <> largest").alias("x").join(mixed.alias("y"), possible)
+    every_shard = F.explode(F.expr("sequence(0, shards - 1)"))
+    outsiders = mixed.where("root <> largest").withColumn("shard", every_shard)
+    dealt = mixed.withColumn("shard", F.pmod(F.xxhash64("line_id"), "shards"))
+    pairs = outsiders.alias("x").join(dealt.alias("y"), possible)
     ends = "x.line_id, y.line_id"
     return pairs.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
 
