@@ -25,6 +25,8 @@ _SHINGLES_PER_ROW = 16
 _SHARD_LINES = 1024
 # The 64-bit words of a line's parity sketch.
 _PARITY = [f"parity_{word}" for word in range(16)]
+# A value that a shingle's hash has no more often than it collides with another.
+_DIVIDER = "0L"
 # A document is told by its id and its text, so that null and repeated ids do no harm.
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
@@ -186,7 +188,7 @@ def _near_copies(
     """
     members = steps.keep(_shared_buckets(lines, steps))
     listed = screened(lines, members, ["line_id"])
-    suspects = steps.keep(_with_text(listed.join(members, "line_id", "left_semi"), corpus))
+    suspects = steps.keep(_with_text(listed.join(members, "line_id", "left_semi"), corpus, steps))
 
     def verified(pairs: DataFrame) -> DataFrame:
         scored = steps.keep(_with_jaccard(pairs.where("a <> b").distinct(), suspects, similarity))
@@ -218,9 +220,12 @@ def _shared_buckets(lines: DataFrame, steps: Steps) -> DataFrame:
     return screened(entries, shared, ["bucket"]).join(shared, "bucket")
 
 
-def _with_text(lines: DataFrame, corpus: DataFrame) -> DataFrame:
-    wanted = lines.groupBy(*_DOCUMENT).agg(F.expr("collect_list((line_id, line_no)) AS wanted"))
-    documents = match(corpus, wanted, _DOCUMENT).withColumn("lines", F.split("text", "\n"))
+def _with_text(lines: DataFrame, corpus: DataFrame, steps: Steps) -> DataFrame:
+    wanted = steps.keep(
+        lines.groupBy(*_DOCUMENT).agg(F.expr("collect_list((line_id, line_no)) AS wanted"))
+    )
+    documents = match(screened(corpus, wanted, _DOCUMENT), wanted, _DOCUMENT)
+    documents = documents.withColumn("lines", F.split("text", "\n"))
     picked = "transform(wanted, w -> (w.line_id, w.line_no, trim(lines[w.line_no])))"
     found = documents.selectExpr(*_DOCUMENT, f"inline({picked}) AS (line_id, line_no, line)")
     return found.distinct()
@@ -242,8 +247,15 @@ def _with_jaccard(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilar
     shingled = pairs.selectExpr(
         "a", "b", *[f"{_shingle_hashes(f'line_{end}', similarity)} AS in_{end}" for end in "ab"]
     )
-    jaccard = F.size(F.array_intersect("in_a", "in_b")) / F.size(F.array_union("in_a", "in_b"))
-    return shingled.select("a", "b", jaccard.alias("jaccard"))
+    # A union keeps its order, so a divider after one side tells that side's size at no extra cost.
+    merged = shingled.selectExpr(
+        "a",
+        "b",
+        f"array_union(concat(in_a, array({_DIVIDER})), in_b) AS merged",
+        "size(array_distinct(in_b)) AS size_b",
+    )
+    only_b = f"size(merged) - array_position(merged, {_DIVIDER})"
+    return merged.selectExpr("a", "b", f"(size_b - ({only_b})) / (size(merged) - 1) AS jaccard")
 
 
 def _mixed_buckets(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
@@ -278,13 +290,18 @@ def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Shared shingles cancel, so two lines differ in at least as many shingles as ``parity`` bits.
     """
     hashes = f"array_distinct({_shingle_hashes('line', similarity)})"
-    flips = lines.selectExpr("line_id", f"explode({hashes}) AS shingle").selectExpr(
+    # Only a generator over a plain column is compiled, and only an outer one computes it once.
+    shingled = lines.selectExpr("line_id", f"{hashes} AS hashes")
+    flips = shingled.selectExpr("line_id", "explode_outer(hashes) AS shingle").selectExpr(
         "line_id",
         f"pmod(shiftright(shingle, 6), {len(_PARITY)}) AS word",
         "shiftleft(1L, int(shingle & 63)) AS bit",
     )
-    words = [F.expr(f"bit_xor(if(word = {at}, bit, 0)) AS {name}") for at, name in enumerate(_PARITY)]
-    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), *words)
+    filled = flips.groupBy("line_id", "word").agg(
+        F.count("*").alias("shingles"), F.bit_xor("bit").alias("bits")
+    )
+    words = [f"bit_or(if(word = {at}, bits, 0)) AS {name}" for at, name in enumerate(_PARITY)]
+    return filled.groupBy("line_id").agg(F.sum("shingles").alias("shingles"), *map(F.expr, words))
 
 
 def _unsettled_pairs(mixed: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -309,8 +326,12 @@ def _unsettled_pairs(mixed: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _surviving_numbers(lines: DataFrame, absorbed: DataFrame) -> DataFrame:
     """Per document, the ``numbers`` of the lines that are the first of their component."""
-    firsts = lines.selectExpr(*_DOCUMENT, "line_no AS first", "NULL AS absorbed")
-    both = firsts.union(absorbed.selectExpr(*_DOCUMENT, "NULL", "line_no"))
-    return both.groupBy(*_DOCUMENT).agg(
-        F.array_except(F.collect_list("first"), F.collect_list("absorbed")).alias("numbers")
+    # Lines are marked in 64-bit words. An absorbed line comes a second time and clears its mark.
+    marks = (
+        lines.select(*_PLACE)
+        .union(absorbed)
+        .groupBy(*_DOCUMENT, F.expr("line_no - line_no % 64 AS start"))
+        .agg(F.expr("bit_xor(shiftleft(1L, line_no % 64)) AS bits"))
     )
+    marked = "filter(sequence(start, start + length(bin(bits)) - 1), n -> getbit(bits, n % 64) = 1)"
+    return marks.groupBy(*_DOCUMENT).agg(F.expr(f"flatten(collect_list({marked})) AS numbers"))
