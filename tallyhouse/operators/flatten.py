@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,11 +38,10 @@ def json_records(bodies: DataFrame, secret_key: str | None = None) -> DataFrame:
     record stays JSON text. Wherever a key is ``secret_key``, in any case, its value is masked.
     """
     carried = [quoted(name) for name in bodies.columns if name != "body"]
-    to_records = partial(_records_of_bodies, secret_key)
 
     @F.arrow_udf("array<map<string, struct<text: string, is_string: boolean>>>")
     def records(texts: pa.Array) -> pa.Array:
-        return to_records(texts)
+        return _records_of_bodies(texts, secret_key)
 
     exploded = bodies.select(*carried, F.posexplode(records("body")).alias("at", "fields"))
     return exploded.selectExpr(*carried, "at + 1 AS record_no", "fields")
@@ -109,7 +107,7 @@ def _column_names(paths: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def _records_of_bodies(secret_key: str | None, bodies: pa.Array) -> pa.Array:
+def _records_of_bodies(bodies: pa.Array, secret_key: str | None) -> pa.Array:
     field = pa.struct({"text": pa.string(), "is_string": pa.bool_()})
     found = [_records(_masked(tokens(body), secret_key)) for body in bodies.to_pylist()]
     return pa.array(found, pa.list_(pa.map_(pa.string(), field)))
