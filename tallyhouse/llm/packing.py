@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,16 +34,16 @@ def pack_pieces(
     raises ``ValueError``. A shard is searched for ``steps_per_piece`` steps per piece, and never
     takes more sequences than best fit decreasing would.
     """
+    shard = unused_name(pieces, "shard")
     pieces, found = Steps(pieces.sparkSession).keep_measured(
-        pieces.drop(*_PLACEMENT),
+        pieces.drop(*_PLACEMENT).withColumn(shard, F.monotonically_increasing_id()),
         pieces="count(*)",
         fitting=f"count_if(length BETWEEN 1 AND {max_tokens})",
     )
     if found["fitting"] < found["pieces"]:
         raise ValueError(f"every piece needs a length between 1 and {max_tokens}")
     shards = max(-(-found["pieces"] // shard_pieces), 1)
-    shard = unused_name(pieces, "shard")
-    sharded = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), shards))
+    sharded = pieces.withColumn(shard, _shard_of(pieces, F.col(shard), shards, shard_pieces))
     placement = [T.StructField(name, T.LongType()) for name in _PLACEMENT]
     packed = sharded.groupBy(shard).applyInArrow(
         lambda table: _pack_shard(table, max_tokens, steps_per_piece),
@@ -65,6 +65,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _shard_of(pieces: DataFrame, row_number: Column, shards: int, shard_pieces: int) -> Column:
+    """Deal pieces by their ids, so that reruns agree, unless that makes a shard twice too large.
+
+    Only a much repeated or null id can do so. The rows are then dealt by their stored numbers.
+    """
+    by_id = F.pmod(F.xxhash64("doc_id", "piece", "length"), shards)
+    crowded = pieces.groupBy(by_id).count().where(F.col("count") > 2 * shard_pieces)
+    return by_id if shards <= 2 or crowded.isEmpty() else F.pmod(F.xxhash64(row_number), shards)
+
+
 def _pack_shard(pieces: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
     pieces = pieces.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
     counts = np.bincount(pieces["length"].to_numpy(), minlength=capacity + 1)

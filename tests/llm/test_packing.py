@@ -110,6 +110,18 @@ def test_equal_pieces_are_placed_alike_however_they_are_partitioned(spark):
     assert first == second and len({row["sequence_id"] for row in first}) == 20
 
 
+def test_pieces_that_share_one_id_are_spread_over_the_shards(spark):
+    pieces = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "4L AS length", "id AS shard"
+    )
+
+    rows = pack_pieces(pieces, max_tokens=8, shard_pieces=300).collect()
+
+    assert sorted(row.shard for row in rows) == list(range(3000))
+    assert len({(row.sequence_id, row.offset) for row in rows}) == 3000
+    assert np.bincount([row.sequence_id % 10 for row in rows]).max() <= 600
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_pieces_that_cannot_be_placed_are_refused(spark, length):
     with pytest.raises(ValueError, match="length"):
