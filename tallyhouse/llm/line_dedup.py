@@ -7,7 +7,6 @@ union-find joins the similar ones into components. The earliest line of each com
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,10 @@ from tallyhouse.operators.joins import match, screened
 _ENCODING = "UTF-16LE"
 _CHAR_BYTES = 2
 # Shingles hashed per generated row. More of them mean fewer updates of the signature's buffer.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 8
+# A shingle's point holds its bin above this many bits, which give its offset in that bin.
+_OFFSET_BITS = 32
+_EMPTY_BIN = f"{1 << _OFFSET_BITS}L"
 _SHARD_LINES = 1024
 # The 64-bit words of a line's parity sketch.
 _PARITY = [f"parity_{word}" for word in range(16)]
@@ -132,49 +134,60 @@ def _shingle(chars: str, start: str, similarity: LineSimilarity) -> str:
     return f"substr({chars}, {start}, {similarity.shingle_chars * _CHAR_BYTES})"
 
 
-def _permutations(similarity: LineSimilarity) -> list[list[int]]:
-    """For each band, the 32-bit masks whose XOR with a shingle's hash permutes the shingles.
+def _bin_minima(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``minima``: the least hash of its shingles in each equal part of the hash range.
 
-    The masks are spread evenly over the range, so each draws its minimum from another part of the
-    hashes, as in one-permutation hashing. Those of one band lie farthest apart.
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012), where a shingle competes in one bin
+    only. Shingles are generated as rows and reduced by ``min`` because that is compiled, while
+    lambdas over arrays are interpreted. The lines are partitioned by digest, so nothing moves.
     """
-    stride = 2**32 // (similarity.bands * similarity.rows)
-    draw = random.Random(0)
-    starts = range(-(2**31), 2**31 - stride + 1, stride)
-    masks = [start + draw.randrange(stride) for start in starts]
-    return [masks[band :: similarity.bands] for band in range(similarity.bands)]
-
-
-def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A ``line_id`` and the ``buckets`` of its bands for each distinct line.
-
-    Shingles are generated as rows and reduced by ``min`` because that is compiled, while lambdas
-    over arrays are interpreted. The lines are already partitioned by digest, so nothing moves.
-    """
-    last = _last_start("chars", similarity)
+    bins, last = similarity.bands * similarity.rows, _last_start("chars", similarity)
     encoded = lines.withColumn("chars", F.encode("line", _ENCODING)).drop("line")
     runs = encoded.selectExpr(
         "*", f"explode(sequence(1, {last}, {_SHINGLES_PER_ROW * _CHAR_BYTES})) AS start"
     )
-    hashes = {
-        f"hash_{at}": F.hash(
-            F.expr(_shingle("chars", f"least(start + {at * _CHAR_BYTES}, {last})", similarity))
-        )
-        for at in range(_SHINGLES_PER_ROW)
-    }
 
-    def minimum(mask: int) -> str:
-        return f"min(least({', '.join(f'{name} ^ int({mask})' for name in hashes)}))"
+    def point(at: int) -> Column:
+        shingle = _shingle("chars", f"least(start + {at * _CHAR_BYTES}, {last})", similarity)
+        return F.expr(f"(hash({shingle}) & ({_EMPTY_BIN} - 1)) * {bins}")
+
+    points = {f"point_{at}": point(at) for at in range(_SHINGLES_PER_ROW)}
+    hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, {_OFFSET_BITS})))" for name in points)
+
+    def minimum(number: int) -> str:
+        offsets = ", ".join(f"{name} ^ {number << _OFFSET_BITS}L" for name in points)
+        if_hit = f"FILTER (WHERE hit & shiftleft(1L, {number}) <> 0)"
+        return f"coalesce(min(least({_EMPTY_BIN}, {offsets})) {if_hit}, {_EMPTY_BIN})"
 
-    buckets = [f"xxhash64({', '.join(map(minimum, band))})" for band in _permutations(similarity)]
-    signatures = (
-        runs.withColumns(hashes)
+    return (
+        runs.withColumns(points)
+        .withColumn("hit", F.expr(hit))
         .groupBy("digest_0", "digest_1", "copies", *_PLACE)
-        .agg(F.expr(f"array({', '.join(buckets)}) AS buckets"))
+        .agg(F.expr(f"array({', '.join(map(minimum, range(bins)))}) AS minima"))
+    )
+
+
+def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A ``line_id`` and the ``buckets`` of its bands for each distinct line.
+
+    Each empty bin of a short line copies the first filled one in a random order of its own
+    (Shrivastava, "Optimal densification", 2017). If it borrowed from its neighbour instead, one
+    changed shingle could spoil all bands at once.
+    """
+    rank = f"shiftleft(xxhash64(number, lender), {_OFFSET_BITS})"
+    ranked = f"if(lent = {_EMPTY_BIN}, NULL, {rank} | lent)"
+    borrowed = f"array_min(transform(minima, (lent, lender) -> {ranked}))"
+    dense = f"transform(minima, (own, number) -> if(own = {_EMPTY_BIN}, {borrowed}, own))"
+    signatures = _bin_minima(lines, similarity).withColumn(
+        "signature", F.expr(f"if(array_contains(minima, {_EMPTY_BIN}), {dense}, minima)")
+    )
+    buckets = ", ".join(
+        f"xxhash64({band}, slice(signature, {band * similarity.rows + 1}, {similarity.rows}))"
+        for band in range(similarity.bands)
     )
     # Often copied lines get the least ids. They become pivots, and their variants are near them.
     line_id = "shiftleft(bigint(-log2(copies)), 56) + monotonically_increasing_id() AS line_id"
-    return signatures.selectExpr(line_id, *_PLACE, "buckets")
+    return signatures.selectExpr(line_id, *_PLACE, f"array({buckets}) AS buckets")
 
 
 def _near_copies(

@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from string import ascii_lowercase
 
 import pytest
 
@@ -72,6 +73,17 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
     assert len(below) > 300 and not any(below)
 
 
+def test_lines_with_fewer_shingles_than_bins_are_found_as_often(spark):
+    draw = random.Random(4)
+    longer = ["".join(draw.choices(ascii_lowercase, k=draw.choice((17, 22)))) for _ in range(1500)]
+    pairs = [(line, line[: -(len(shingles(line)) // 5)]) for line in longer]
+    assert {jaccard(*pair) for pair in pairs} == {0.8}
+
+    result = dedup_lines(documents(spark, list(map("\n".join, pairs))), removed_col="gone")
+
+    assert sum(column(result, "gone")) >= 0.97 * len(pairs)
+
+
 def test_odd_rows_pass_unharmed_and_no_step_runs_python(spark, monkeypatch):
     plans, write = [], Steps.write
 
