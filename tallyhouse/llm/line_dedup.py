@@ -39,8 +39,9 @@ class LineSimilarity:
     """When two lines count as copies, and how hard to look for them.
 
     A pair with similarity s shares a band with probability 1 - (1 - s ** rows) ** bands. By
-    default that is 98.5% at the threshold, 99.7% at 0.85 and 99.98% at 0.9. Unrelated lines meet
-    less often with more ``rows``; beyond some terabytes of text take 5 rows and 12 bands.
+    default that is 98.5% at the threshold, 99.7% at 0.85 and 99.98% at 0.9, and slightly less for
+    lines of a few words. Unrelated lines meet less often with more ``rows``; beyond some terabytes
+    of text take 5 rows and 12 bands.
     """
 
     threshold: float = 0.8
