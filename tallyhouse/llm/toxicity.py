@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import batches as arrays
 from tallyhouse.llm.deobfuscation import SLICE_BYTES, Decoder, character_model, restore_text
 from tallyhouse.llm.frames import Steps, named, on_all_cores, per_worker, text_of, type_of
+from tallyhouse.llm.near_copies import near_copy_groups
 
 # A stem is the first so many bytes of a longer word.
 _STEM_BYTES = 3, 12
@@ -45,16 +46,16 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 40_000,
-    max_cues: int = 2_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Count the character model on all ``docs``, and learn cues from those that have a 0/1 label.
 
-    At most ``max_examples`` labelled ids are used, chosen by their hash, and the ``max_cues`` cues
-    with the strongest evidence. Null labels and ids are ignored, an id with several labels is
-    toxic if any says so, and equal texts count once. Without examples no text scores as toxic.
+    At most ``max_examples`` labelled ids are used, chosen by their hash, and every cue with enough
+    evidence is fitted. Null labels and ids are ignored, and an id with several labels is toxic if
+    any says so. A cue counts once in a group of equal or nearly equal texts with the same label,
+    whether one of them has it or all. Without examples no text scores as toxic.
     """
     characters = character_model(docs, text_col)
     drawn = (
@@ -68,15 +69,18 @@ def fit_toxicity(
     texts = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     with Steps(docs.sparkSession) as steps:
         labelled = texts.join(F.broadcast(drawn), "doc_id").select("toxic", "text")
-        examples, found = steps.keep_measured(
-            restore_text(labelled, characters).distinct(), rate="avg(int(toxic))"
-        )
-        candidates = _candidate_cues(examples, found["rate"] or 0.0, max_cues)
+        restored = restore_text(labelled, characters).distinct()
+        numbered = steps.keep(restored.withColumn("example", F.xxhash64("toxic", "text")))
+        groups = steps.keep(near_copy_groups(numbered, "toxic", steps))
+        examples = numbered.join(groups, "example", "left")
+        firsts = examples.where("group IS NULL OR group = example")
+        n_groups, rate = firsts.selectExpr("count(*)", "avg(int(toxic))").first()
+        candidates = _candidate_cues(_one_text_per_group(examples), rate or 0.0)
         cues = candidates["cue"].to_numpy()
-        present = examples.mapInArrow(partial(_cue_lists, cues), "toxic boolean, cues array<int>")
-        patterns = present.groupBy("toxic", "cues").count()
-        commonest = patterns.orderBy(F.desc("count"), "cues", "toxic").limit(max_examples)
-        chances, leak = _noisy_or(commonest.toArrow(), candidates)
+        toxic = examples.where("toxic").withColumn("group", F.coalesce("group", "example"))
+        present = toxic.mapInArrow(partial(_cue_lists, cues), "group long, cues array<int>")
+        patterns = present.groupBy("group", "cues").count().orderBy("group", "cues")
+        chances, leak = _noisy_or(patterns.toArrow(), candidates, n_groups)
     useful = chances > 0.01
     return ToxicityModel(characters, cues[useful], chances[useful], leak)
 
@@ -102,7 +106,18 @@ def score_toxicity(
     return texts.mapInArrow(score, f"doc_id {type_of(texts, 'doc_id')}, score double")
 
 
-def _candidate_cues(examples: DataFrame, rate: float, max_cues: int) -> pa.Table:
+def _one_text_per_group(examples: DataFrame) -> DataFrame:
+    """The examples, with each group of near copies as one text that has the words of them all."""
+    words = examples.where("group IS NOT NULL").select(
+        "group", "toxic", F.explode(F.split("text", " ")).alias("word")
+    )
+    merged = words.groupBy("group", "toxic").agg(
+        F.array_join(F.collect_set("word"), " ").alias("text")
+    )
+    return examples.where("group IS NULL").select("toxic", "text").union(merged.drop("group"))
+
+
+def _candidate_cues(examples: DataFrame, rate: float) -> pa.Table:
     """The words and stems that are in toxic examples far more often than their ``rate`` implies."""
     counts = (
         examples.mapInArrow(_count_features, "cue long, toxic long, total long")
@@ -116,32 +131,42 @@ def _candidate_cues(examples: DataFrame, rate: float, max_cues: int) -> pa.Table
 
     evidence = surprise(toxic, rate) + surprise(total - toxic, 1 - rate)
     return (
-        counts.select("cue", (toxic / (total + 1)).alias("share"), evidence.alias("evidence"))
+        counts.withColumns({"share": toxic / (total + 1), "evidence": evidence})
         .where((F.col("evidence") >= _TRIED) & (F.col("share") > min(2 * rate, (1 + rate) / 2)))
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
         .toArrow()
         .sort_by("cue")
     )
 
 
-def _noisy_or(patterns: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, float]:
-    """Fit the chances by expectation-maximisation, which shares each toxic text among its cues."""
-    toxic, weights = np.asarray(patterns["toxic"], bool), patterns["count"].to_numpy()
+def _noisy_or(patterns: pa.Table, candidates: pa.Table, n_groups: int) -> tuple[np.ndarray, float]:
+    """Fit the chances by expectation-maximisation, which shares each toxic text among its cues.
+
+    ``patterns`` are the cue lists of the toxic texts. Harmless ones take no blame, so they enter
+    only through the ``total`` of each candidate and through ``n_groups``.
+    """
+    groups = np.unique(patterns["group"].to_numpy(), return_inverse=True)[1]
+    counts = patterns["count"].to_numpy()
     cues = pc.list_flatten(patterns["cues"]).to_numpy()
     rows = arrays.owners(arrays.bounds_of(pc.list_value_length(patterns["cues"]).to_numpy()))
+    weights, cue_weights = _shares(counts, groups), _shares(counts[rows], groups[rows] << 32 | cues)
     chances, leak = candidates["share"].to_numpy(), 0.01
     doubt = 1 - np.tanh((candidates["evidence"].to_numpy() - _TRUSTED) / 2)
-    exposure = np.bincount(cues, weights[rows], len(chances)) + doubt
+    exposure = candidates["total"].to_numpy() + doubt
     for _ in range(_EM_PASSES):
-        harmless = (1 - leak) * np.exp(np.bincount(rows, np.log1p(-chances)[cues], len(toxic)))
-        blame = toxic * weights / (1 - harmless)
-        chances = chances * np.bincount(cues, blame[rows], len(chances)) / exposure
+        harmless = (1 - leak) * np.exp(np.bincount(rows, np.log1p(-chances)[cues], len(counts)))
+        blame = 1 / (1 - harmless)
+        chances = chances * np.bincount(cues, cue_weights * blame[rows], len(chances)) / exposure
         chances = np.minimum(chances, 0.999)
-        leak = (leak * blame.sum() + 0.01) / (weights.sum() + 1)
+        leak = (leak * (weights * blame).sum() + 0.01) / (n_groups + 1)
     return chances, float(leak)
 
 
+def _shares(counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each count as a share of all those with its key."""
+    numbers = np.unique(keys, return_inverse=True)[1]
+    return counts / np.bincount(numbers, counts)[numbers]
+
+
 def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each word and of its stems, word after word, and the word of each."""
     data, bounds = arrays.utf8(vocabulary)
@@ -188,7 +213,7 @@ def _cue_lists(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
         texts, found = _cues_present(arrays.words_of(batch["text"]), cues)
         bounds = np.searchsorted(texts, np.arange(batch.num_rows + 1))
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), found.astype(np.int32))
-        yield pa.record_batch({"toxic": batch["toxic"], "cues": lists})
+        yield pa.record_batch({"group": batch["group"], "cues": lists})
 
 
 def _score_batches(

@@ -1,6 +1,7 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.deobfuscation import restore_text
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import documents, odd_documents, odd_rows, prose
+from tests.llm.corpus import WORDS, documents, odd_documents, odd_rows, prose, sentence
 from tests.support.rows import collected, column, frame, table_rows
 
 INSULTS = ["idiot", "lousy", "fool"]
@@ -49,6 +50,48 @@ def test_one_disguised_insult_in_a_long_text_is_caught(spark, model):
     assert min(scores[: len(DISGUISES)]) > 0.8 and max(scores[len(DISGUISES) :]) < 0.1
 
 
+def invented_words(draw, count, letters):
+    return ["".join(draw.sample(ascii_lowercase, letters)) for _ in range(count)]
+
+
+def scores_after_fitting(spark, toxic, harmless, texts):
+    docs = documents(spark, toxic + harmless, toxic=[1] * len(toxic) + [0] * len(harmless))
+    scored = score_toxicity(documents(spark, texts), fit_toxicity(docs, docs))
+    return column(scored.orderBy("doc_id"), "score")
+
+
+def test_the_rarest_of_thousands_of_cues_are_learnt(spark):
+    draw = random.Random(16)
+    insults = invented_words(draw, 300, 12)
+    toxic = [f"{sentence(draw, 6)} {word}" for word in insults * 10 + insults[:250] * 2]
+    harmless = [sentence(draw, 6) for _ in range(16_000)]
+    *scores, plain = scores_after_fitting(spark, toxic, harmless, [*insults, prose(draw)])
+    assert min(scores) > 0.8 and plain < 0.1
+
+
+def test_near_copies_of_a_long_toxic_text_neither_hide_insults_nor_taint_its_words(spark):
+    draw = random.Random(17)
+    ordinary = invented_words(draw, 1400, 7)
+    copies = [
+        " ".join(draw.choice(WORDS) if draw.random() < 0.03 else word for word in ordinary)
+        for _ in range(150)
+    ]
+    toxic = [f"{text} idiot" for text in copies]
+    toxic += [f"{prose(draw, 3)} {word}" for word in INSULTS * 15]
+    harmless = [prose(draw, 3) for _ in range(800)]
+    *scores, plain = scores_after_fitting(spark, toxic, harmless, [*INSULTS, " ".join(ordinary)])
+    assert min(scores) > 0.8 and plain < 0.1
+
+
+def test_insults_in_which_near_copies_differ_are_all_learnt(spark):
+    draw = random.Random(18)
+    insults, templates = invented_words(draw, 20, 7), [prose(draw) for _ in range(8)]
+    toxic = [f"{template} {word}" for template in templates for word in insults]
+    harmless = templates + [prose(draw) for _ in range(400)]
+    scores = scores_after_fitting(spark, toxic, harmless, insults + templates)
+    assert min(scores[: len(insults)]) > 0.8 and max(scores[len(insults) :]) < 0.1
+
+
 def test_the_character_model_is_a_distribution_in_every_context(model):
     assert np.allclose(np.exp(model.characters).reshape(-1, 28).sum(axis=1), 1, atol=1e-4)
 
