@@ -62,7 +62,7 @@ _LONE_LETTER = rf"^[^\pL\pN]?[\pL{_SIGNS}][^\pL\pN]?$"
 _TRIPLES = "|".join(3 * chr(letter) for letter in range(ord("a"), ord("z") + 1))
 # Words whose lattice has more than one plausible path.
 _AMBIGUOUS = "|".join(
-    [rf"[{_SIGNS} ]\pL", r"\pL ", r"\pL[0-9@$+€]{1,2}[.,;:!?]*$", r"\pL[^\pL\pM'’]+\pL", _TRIPLES]
+    [rf"[{_SIGNS} ]\pL", rf"\pL\pM*[{_SIGNS} ]", r"\pL[^\pL\pM'’]+\pL", _TRIPLES]
 )
 
 # The model's symbols: 0 for a word boundary, 1 to 26 for a to z, and 27 for any other letter.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.deobfuscation import restore_text
+from tallyhouse.llm.deobfuscation import character_model, restore_text
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import WORDS, documents, odd_documents, odd_rows, prose, sentence
 from tests.support.rows import collected, column, frame, table_rows
@@ -25,6 +25,11 @@ DISGUISES = {
     "iddiot": "idiot",
     "id​iot": "idiot",
     "id*ot": "idiot",
+    "id107": "idiot",
+    "f001": "fool",
+    "foo|": "fool",
+    "foo!": "fool",
+    "(idio7)": "idiot",
 }
 
 
@@ -43,6 +48,13 @@ def test_disguised_words_are_restored_and_plain_ones_left_alone(spark, model):
     assert column(restored.orderBy("doc_id"), "text") == list(cases.values())
 
 
+def test_any_number_of_signs_may_end_a_word(spark):
+    characters = character_model(documents(spark, ["a worthless remark"] * 20))
+    spellings = ["worthl355", "worthl3$$", "wor7h1355,", "worthless!", "worthless!!!"]
+    restored = restore_text(documents(spark, spellings), characters)
+    assert column(restored, "text") == ["worthless"] * len(spellings)
+
+
 def test_one_disguised_insult_in_a_long_text_is_caught(spark, model):
     draw = random.Random(15)
     texts = [f"{prose(draw, 200)} {word}" for word in [*DISGUISES, "", "b4ke", "a b c"]]
