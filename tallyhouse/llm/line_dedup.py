@@ -45,7 +45,7 @@ class LineSimilarity:
     """
 
     threshold: float = 0.8
-    shingle_chars: int = 8
+    shingle_chars: int = 7
     bands: int = 8
     rows: int = 4
 

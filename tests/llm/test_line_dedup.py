@@ -75,7 +75,8 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
 
 def test_lines_with_fewer_shingles_than_bins_are_found_as_often(spark):
     draw = random.Random(4)
-    longer = ["".join(draw.choices(ascii_lowercase, k=draw.choice((17, 22)))) for _ in range(1500)]
+    lengths = [count + LineSimilarity.shingle_chars - 1 for count in (10, 15)]
+    longer = ["".join(draw.choices(ascii_lowercase, k=draw.choice(lengths))) for _ in range(1500)]
     pairs = [(line, line[: -(len(shingles(line)) // 5)]) for line in longer]
     assert {jaccard(*pair) for pair in pairs} == {0.8}
 
@@ -84,6 +85,16 @@ def test_lines_with_fewer_shingles_than_bins_are_found_as_often(spark):
     assert sum(column(result, "gone")) >= 0.97 * len(pairs)
 
 
+def test_lines_from_69_characters_on_link_despite_a_changed_middle(spark):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices(ascii_lowercase, k=69 + n % 10)) for n in range(500)]
+    texts = [f"{line}\n{line[:35]}_{line[36:]}" for line in lines]
+
+    result = dedup_lines(documents(spark, texts), removed_col="gone")
+
+    assert sum(column(result, "gone")) >= 0.97 * len(texts)
+
+
 def test_odd_rows_pass_unharmed_and_no_step_runs_python(spark, monkeypatch):
     plans, write = [], Steps.write
 
