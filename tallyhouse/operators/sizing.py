@@ -1,4 +1,4 @@
-"""Choices that depend on the size of an input. They use Spark's statistics and run no job."""
+"""Choices that depend on the size of an input. Only :func:`sort_tasks` may run a job."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # Spark does not split files into smaller pieces than this by itself.
 _MIN_SPLIT_BYTES = 4 << 20
 
+# How many values (rows times columns) one task sorts: about 150 MB of numbers and short texts.
+TASK_CELLS = 8 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that ``rows`` are computed from."""
@@ -24,6 +27,20 @@ def cores_of(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def sort_tasks(rows: DataFrame) -> int:
+    """Among how many tasks to divide ``rows``, so that each can sort its part in memory.
+
+    Stored bytes cannot tell, as repetitive rows grow twentyfold or more when they are decoded.
+    So the rows are counted, unless they are too few bytes for Spark to split.
+    """
+    if input_bytes(rows) < _MIN_SPLIT_BYTES:
+        return 1
+    cells = rows.count() * len(rows.columns)
+    if cells < TASK_CELLS:
+        return 1
+    return max(cells // TASK_CELLS + 1, min(cores_of(rows), 4 * cells // TASK_CELLS))
+
+
 def spread(rows: DataFrame, task_bytes: int, *by: str) -> DataFrame:
     """Deal a small input out to one task per ``task_bytes``, if Spark would use far fewer.
 

@@ -24,11 +24,13 @@ from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import match, screened, union_all
 from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
-from tallyhouse.operators.sizing import input_bytes, spread
+from tallyhouse.operators.sizing import TASK_CELLS, input_bytes, sort_tasks, spread
 from tallyhouse.sinks.store import Note
 
 # A merge rewrites files below this size even if it does not change them, so that they add up.
 SMALL_FILE_BYTES = 32 << 20
+# A file with this many values is not small, however well they compress.
+_SMALL_FILE_CELLS = TASK_CELLS // 8
 
 _REWRITE_TASK_BYTES = 512 << 10
 _LEAST_FILE_BYTES = 16 << 10
@@ -120,12 +122,13 @@ class ParquetTable:
         rewritten, kept = self._split_paths(base, changes, keys)
         stored = self._scan(rewritten, base.schema or inserts_of(changes).schema)
         size = input_bytes(stored) + input_bytes(changes)
-        if size < self.small_file_bytes:
+        tasks = sort_tasks(union_all([stored, inserts_of(changes)]))
+        if size < self.small_file_bytes and tasks == 1:
             stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
             merged = apply_changes(stored, changes, keys)
         else:
             file_bytes = max(8 * self.small_file_bytes, _LEAST_FILE_BYTES)
-            files = max(size // file_bytes + 1, min(len(rewritten), 4 * size // file_bytes))
+            files = max(tasks, size // file_bytes + 1, min(len(rewritten), 4 * size // file_bytes))
             merged = _in_key_order(apply_changes(stored, changes, keys), keys, files, "hash(*)")
         self._write(base, merged, kept, note)
 
@@ -174,11 +177,13 @@ class ParquetTable:
         file = "_metadata.file_path AS _file"
         located = screened(rows.selectExpr(*columns, file), updated, keys)
         reasons = [
-            match(located, updated, keys, "left_semi").selectExpr("_file", "true AS _rewrite"),
-            rows.selectExpr(file, f"_metadata.file_size < {self.small_file_bytes} AS _rewrite"),
+            match(located, updated, keys, "left_semi").selectExpr("_file", "true AS _updated"),
+            rows.selectExpr(file, f"_metadata.file_size < {self.small_file_bytes} AS _small"),
         ]
+        few_rows = _SMALL_FILE_CELLS // len(rows.columns)
+        rewrite = f"count(_updated) > 0 OR bool_or(_small) AND count(_small) < {few_rows}"
         # One row per file of the table: the same list that Spark holds to plan any scan of it.
-        files = union_all(reasons).groupBy("_file").agg(F.bool_or("_rewrite")).collect()
+        files = union_all(reasons).groupBy("_file").agg(F.expr(rewrite)).collect()
         return (
             [unquote(uri) for uri, rewritten in files if rewritten],
             [unquote(uri) for uri, rewritten in files if not rewritten],

@@ -1,5 +1,6 @@
 """Looking at how Spark ran a query."""
 
+import uuid
 from contextlib import contextmanager
 
 
@@ -20,3 +21,24 @@ def configured(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def recorded_stages(spark):
+    """A list that, after the block, holds the metrics of the stages that ran within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stage_ids():
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = context.statusTracker().getJobIdsForTag(tag)
+        return {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+
+    stages, tag = [], uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stage_ids())
+    stages += map(context.statusStore().lastStageAttempt, known)
