@@ -43,6 +43,13 @@ def screened(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFram
     return _by_bitmap(rows, keyed, keys, "left_semi") if _screens(rows, keyed, keys) else rows
 
 
+def screened_out(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`screened` leaves out. None of them has a key of ``keyed``."""
+    if not _screens(rows, keyed, keys):
+        return rows.where("false")
+    return _by_bitmap(rows, keyed, keys, "left_anti")
+
+
 def without(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti join for wide rows: only those that may have a key of ``keyed`` are shuffled."""
     unmatched = match(screened(rows, keyed, keys), keyed, keys, "left_anti")

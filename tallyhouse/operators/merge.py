@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted, quoted_list
-from tallyhouse.operators.joins import is_complete, lookup, match, union_all
+from tallyhouse.operators.joins import is_complete, lookup, match, screened, screened_out, union_all
 from tallyhouse.operators.sizing import fits_broadcast, input_bytes
 from tallyhouse.scratch import Scratch
 from tallyhouse.spec import ORIGIN, STAMP, LoadSpec
@@ -195,8 +195,13 @@ def overwrite(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table after a change set. Inserted rows are null in the columns they lack."""
-    return overwrite(union_all([stored, inserts_of(changes)]), updates_of(changes), keys)
+    """The rows of a table after a change set. Inserted rows are null in the columns they lack.
+
+    Only rows that may have an updated key are shuffled to meet the updates.
+    """
+    rows, updates = union_all([stored, inserts_of(changes)]), updates_of(changes)
+    touched = overwrite(screened(rows, updates, keys), updates, keys)
+    return touched.union(screened_out(rows, updates, keys))
 
 
 def _inserts(rows: DataFrame, spec: LoadSpec) -> DataFrame:

@@ -1,10 +1,14 @@
 """What a task holds stays bounded as tables grow, and rows are shuffled only where needed."""
 
+import pytest
+
 from tallyhouse.operators import merge
 from tallyhouse.operators.sizing import TASK_CELLS
 from tallyhouse.scratch import materialize
-from tests.support.plans import recorded_stages
+from tests.support.plans import configured, recorded_stages
+from tests.support.rows import assert_same_rows
 
+ROWS = 20_000
 # Rows that take few bytes when stored, but hold more values than two tasks should sort.
 WIDE_ROWS = 450_000
 FILLERS = [f"c{at}" for at in range(38)]
@@ -23,6 +27,16 @@ def most_rows_per_task(stages):
     return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
 
 
+def shuffled_rows(stages):
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_a_well_compressed_table_is_sorted_in_parts_that_later_merges_keep(spark, warehouse):
     table = warehouse.table("t")
     table.replace(wide_rows(spark.range(WIDE_ROWS)))
@@ -36,3 +50,14 @@ def test_a_well_compressed_table_is_sorted_in_parts_that_later_merges_keep(spark
     assert 0 < most_rows_per_task(stages) < TASK_CELLS / len(table.schema())
     assert len(before) > 2 and len(before - set(table.read().inputFiles())) == 1
     assert table.count() == WIDE_ROWS
+
+
+def test_rows_that_no_update_addresses_are_not_shuffled(spark, no_broadcast):
+    stored = spark.range(ROWS).selectExpr("nullif(id, 1) AS k", "'old' AS v")
+    changes = as_updates(spark.range(0, ROWS, 100).selectExpr("id AS k", "'new' AS v"))
+    expected = [{"k": None if n == 1 else n, "v": "old" if n % 100 else "new"} for n in range(ROWS)]
+
+    with recorded_stages(spark) as stages:
+        assert_same_rows(merge.apply_changes(stored, changes, ["k"]), expected)
+
+    assert 0 < shuffled_rows(stages) < ROWS / 10
