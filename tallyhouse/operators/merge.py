@@ -67,16 +67,23 @@ def last_per_key(
     return rows.groupBy(*keys).agg(*measures).selectExpr(*keys, "_last.*", *aggregates)
 
 
-def stored_matches(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The :func:`key_counts` of at least those stored keys that occur in the batch.
+def stored_candidates(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those stored rows whose key occurs in the batch, found without shuffling any.
 
-    While the batch's keys can be broadcast, they filter a larger table first, and none of its
-    other keys is shuffled. Beyond that size, filtering would only add shuffles.
+    A table larger than the batch is filtered by the batch's keys while they can be broadcast, and
+    by a bitmap of them beyond that size.
     """
-    wanted = batch.selectExpr(*map(quoted, keys)).distinct()
-    if fits_broadcast(wanted) and input_bytes(stored) > input_bytes(wanted):
-        stored = match(stored, wanted, keys, "left_semi")
-    return key_counts(stored, keys)
+    wanted = batch.selectExpr(*map(quoted, keys))
+    if input_bytes(stored) <= input_bytes(wanted):
+        return stored
+    if fits_broadcast(distinct := wanted.distinct()):
+        return match(stored, distinct, keys, "left_semi")
+    return screened(stored, wanted, keys)
+
+
+def stored_matches(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`key_counts` of at least those stored keys that occur in the batch."""
+    return key_counts(stored_candidates(batch, stored, keys), keys)
 
 
 def with_stored_rows(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -61,3 +61,13 @@ def test_rows_that_no_update_addresses_are_not_shuffled(spark, no_broadcast):
         assert_same_rows(merge.apply_changes(stored, changes, ["k"]), expected)
 
     assert 0 < shuffled_rows(stages) < ROWS / 10
+
+
+def test_a_batch_too_large_to_broadcast_still_filters_the_stored_keys(spark, no_broadcast):
+    stored = spark.range(ROWS).selectExpr("nullif(id, 1) AS k")
+    batch = spark.range(-2, 200).selectExpr("nullif(id, 1) AS k")
+
+    with recorded_stages(spark) as stages:
+        assert_same_rows(merge.new_rows(batch, stored, ["k"]), [{"k": -2}, {"k": -1}])
+
+    assert 0 < shuffled_rows(stages) < ROWS / 10
