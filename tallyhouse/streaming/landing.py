@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import posixpath
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +41,36 @@ _DATED_PATH = r"(?s)^(?:.*?/)??(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{6})?
 # What form encoding leaves open: spaces, wildcards, and first characters that hide a file.
 _FURTHER_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"%2F\.": "%2F%2E", "%2F_": "%2F%5F"}
 _MAX_NAME_BYTES = 240
+# By default Spark starts a task to look up each file of a batch, and one to read every 32 of them.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 
 def file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The files that arrive below ``folder``. A batch takes all that are there, to keep order."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = _small_file_session(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
     # Spark would silently ignore files that are a week older than the newest one.
-    return reader.options(recursiveFileLookup="true", maxFileAge="36500d").load(folder)
+    files = reader.options(recursiveFileLookup="true", maxFileAge="36500d").load(folder)
+    # The source keeps its own settings, while the query belongs to the caller's session.
+    view = f"landed_{uuid.uuid4().hex}"
+    files.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark``, except that each of its tasks takes many small files."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _SMALL_FILE_SETTINGS).items():
+        # Settings that cannot be changed are common to all sessions.
+        with suppress(AnalysisException):
+            if session.conf.get(name, None) != value:
+                session.conf.set(name, value)
+    return session
 
 
 def landed_workbooks(files: DataFrame, folder: str, checkpoint: str, batch_id: int) -> DataFrame:

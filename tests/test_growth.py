@@ -5,6 +5,8 @@ import pytest
 from tallyhouse.operators import merge
 from tallyhouse.operators.sizing import TASK_CELLS
 from tallyhouse.scratch import materialize
+from tallyhouse.streaming.landing import file_stream
+from tallyhouse.streaming.queries import start
 from tests.support.plans import configured, recorded_stages
 from tests.support.rows import assert_same_rows
 
@@ -71,3 +73,27 @@ def test_a_batch_too_large_to_broadcast_still_filters_the_stored_keys(spark, no_
         assert_same_rows(merge.new_rows(batch, stored, ["k"]), [{"k": -2}, {"k": -1}])
 
     assert 0 < shuffled_rows(stages) < ROWS / 10
+
+
+def test_landed_files_share_the_tasks_that_list_and_read_them(spark, tmp_path):
+    inbox, files, batches = tmp_path / "inbox", 600, []
+    inbox.mkdir()
+    for number in range(files):
+        (inbox / f"{number}.xlsx").write_bytes(b"made up for the test")
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+    def note_batch(batch, _):
+        batches.append((batch.count(), batch.rdd.getNumPartitions()))
+
+    with configured(spark, {listing_tasks: "10000"}), recorded_stages(spark) as stages:
+        writer = file_stream(spark, str(inbox)).writeStream.foreachBatch(note_batch)
+        query = start(writer, str(tmp_path / "checkpoint"), every="1 second")
+        try:
+            query.processAllAvailable()
+            assert query.id in [active.id for active in spark.streams.active]
+            assert spark.conf.get(listing_tasks) == "10000"
+        finally:
+            query.stop()
+
+    assert batches == [(files, spark.sparkContext.defaultParallelism)]
+    assert max(stage.numTasks() for stage in stages) < files / 4
