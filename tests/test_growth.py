@@ -2,14 +2,18 @@
 
 import pytest
 
+from tallyhouse.catalog import INTEGER, TEXT
 from tallyhouse.operators import merge
 from tallyhouse.operators.sizing import TASK_CELLS
+from tallyhouse.plans.replay import row_counts
 from tallyhouse.scratch import materialize
+from tallyhouse.spec import LoadSpec
 from tallyhouse.streaming.landing import file_stream
 from tallyhouse.streaming.queries import start
 from tests.support.plans import configured, recorded_stages
 from tests.support.rows import assert_same_rows
 
+SPEC = LoadSpec("t", "t.xlsx", {"k": INTEGER, "v": TEXT}, keys=["k"])
 ROWS = 20_000
 # Rows that take few bytes when stored, but hold more values than two tasks should sort.
 WIDE_ROWS = 450_000
@@ -25,6 +29,11 @@ def as_updates(rows):
     return rows.selectExpr("*", f"'update' AS {merge.ACTION}", f"1L AS {merge.BATCH_ROWS}")
 
 
+def exported(rows, day):
+    run_at = f"TIMESTAMP_NTZ '2024-01-{day:02}' AS run_at"
+    return rows.selectExpr(run_at, f"{day}L AS sheet_id", "k AS row_no", "*")
+
+
 def most_rows_per_task(stages):
     return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
 
@@ -97,3 +106,17 @@ def test_landed_files_share_the_tasks_that_list_and_read_them(spark, tmp_path):
 
     assert batches == [(files, spark.sparkContext.defaultParallelism)]
     assert max(stage.numTasks() for stage in stages) < files / 4
+
+
+def test_load_counts_shuffle_only_the_stored_keys_of_their_batch(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(spark.range(ROWS).selectExpr("id AS k", "'old' AS v"))
+    rows = spark.range(-2, 98).selectExpr("id AS k", "'new' AS v")
+    batch = exported(rows, 1).union(exported(rows, 2))
+
+    with recorded_stages(spark) as stages:
+        (counts,) = row_counts([(SPEC, batch)], {"t": table}, ["run_at"])
+        sums = counts.groupBy("run_at").sum("rows_read", "inserted").collect()
+
+    assert [row[1:] for row in sorted(sums)] == [(100, 2), (100, 0)]
+    assert 0 < shuffled_rows(stages) < ROWS / 10
