@@ -9,6 +9,7 @@ from tallyhouse.functions.sql_text import literal, quoted, quoted_list
 from tallyhouse.jobs.common import open_warehouse, typed_backlog
 from tallyhouse.operators.joins import is_complete, union_all
 from tallyhouse.operators.merge import last_per_key
+from tallyhouse.operators.sizing import sort_tasks
 from tallyhouse.scratch import Scratch
 from tallyhouse.spec import LoadSpec
 from tallyhouse.threads import side_by_side
@@ -22,7 +23,7 @@ def row_versions(batch: DataFrame, spec: LoadSpec) -> DataFrame:
     A key's state in a run is its last row there. Those are aggregated first, so a window holds at
     most one row per run however often a key is exported.
     """
-    states = last_per_key(batch.where(is_complete(spec.keys)), [*spec.keys, "run_at"])
+    states = _states(batch.where(is_complete(spec.keys)), spec)
     in_time = f"OVER (PARTITION BY {quoted_list(spec.keys)} ORDER BY run_at)"
     differing = [
         f"if({quoted(name)} <=> _before.{quoted(name)}, NULL, {literal(name)})"
@@ -43,6 +44,17 @@ def row_versions(batch: DataFrame, spec: LoadSpec) -> DataFrame:
     )
 
 
+def _states(rows: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The last row of each key and run. Many rows are dealt out by key, in bounded parts."""
+    keys, state = [quoted(key) for key in spec.keys], [*spec.keys, "run_at"]
+    if (tasks := sort_tasks(rows)) > 1:
+        # A hot key is reduced in shares first, so that no task receives all its rows.
+        shares = rows.selectExpr("*", f"pmod(xxhash64(sheet_id, row_no), {tasks}) AS _share")
+        reduced = last_per_key(shares.repartition(tasks, *keys, "_share"), [*state, "_share"])
+        rows = reduced.drop("_share").repartition(tasks, *keys)
+    return last_per_key(rows, state)
+
+
 def keyed_row_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

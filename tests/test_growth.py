@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.catalog import INTEGER, TEXT
+from tallyhouse.jobs.loads.history import row_versions
 from tallyhouse.operators import merge
 from tallyhouse.operators.sizing import TASK_CELLS
 from tallyhouse.plans.replay import row_counts
@@ -120,3 +121,17 @@ def test_load_counts_shuffle_only_the_stored_keys_of_their_batch(spark, warehous
 
     assert [row[1:] for row in sorted(sums)] == [(100, 2), (100, 0)]
     assert 0 < shuffled_rows(stages) < ROWS / 10
+
+
+def test_a_long_history_is_sorted_in_bounded_parts(spark):
+    spec = LoadSpec("t", "t.xlsx", {**SPEC.types, **dict.fromkeys(FILLERS, INTEGER)}, keys=["k"])
+    first = exported(wide_rows(spark.range(WIDE_ROWS)), 1)
+    hot = exported(wide_rows(spark.range(1000)), 2).selectExpr("* EXCEPT (k)", "0L AS k")
+    batch = materialize(first.unionByName(hot))
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}), recorded_stages(spark) as stages:
+        changed = row_versions(batch, spec).where("version > 1")
+        found = changed.select("k", "version", "row_no", "changed_columns").collect()
+
+    assert found == [(0, 2, 999, "v")]
+    assert 0 < most_rows_per_task(stages) < TASK_CELLS / len(batch.columns)
