@@ -13,7 +13,7 @@ from tallyhouse.catalog import DIM_CUSTOMER, DIM_SUPPLIER, STOCK_IN, STOCK_REMAI
 from tallyhouse.functions.sql_text import time_literal
 from tallyhouse.jobs.common import LOAD_TIME, backlog, backlog_batch, open_warehouse, typed_backlog
 from tallyhouse.operators import merge
-from tallyhouse.operators.joins import match
+from tallyhouse.operators.joins import match, screened, without
 from tallyhouse.plans.ingest import load_exports
 from tallyhouse.plans.journal import FAILED, Journal
 from tallyhouse.plans.load import Run, load_report
@@ -153,12 +153,13 @@ def merge_conflict(
     stored, source = draft.read(), {"from_version": draft.latest().number}
     with Scratch(spark) as scratch:
         repeated = scratch.keep(merge.repeated_keys(stored, spec.keys))
-        draft.replace(match(stored, repeated, spec.keys, "left_anti"))
+        draft.replace(without(stored, repeated, spec.keys))
         exports = typed_backlog(spark, data_dir, [spec], scratch)
         Journal(warehouse).report_rejected(exports, run.run_id)
         if load_report(exports, spec, draft, run).status != FAILED:
             if not find_note(set_aside, **source):
-                set_aside.append(match(stored, repeated, spec.keys, "left_semi"), source)
+                suspects = screened(stored, repeated, spec.keys)
+                set_aside.append(match(suspects, repeated, spec.keys, "left_semi"), source)
             draft.commit()
     return draft.read()
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tallyhouse.catalog import INTEGER, TEXT
+from tallyhouse.catalog import INTEGER, STOCK_IN, TEXT
 from tallyhouse.jobs.loads.history import row_versions
+from tallyhouse.jobs.loads.merges import merge_conflict
 from tallyhouse.operators import merge
 from tallyhouse.operators.sizing import TASK_CELLS
 from tallyhouse.plans.replay import row_counts
@@ -11,6 +12,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.spec import LoadSpec
 from tallyhouse.streaming.landing import file_stream
 from tallyhouse.streaming.queries import start
+from tests.support.awkward_tables import write_tables
 from tests.support.plans import configured, recorded_stages
 from tests.support.rows import assert_same_rows
 
@@ -135,3 +137,20 @@ def test_a_long_history_is_sorted_in_bounded_parts(spark):
 
     assert found == [(0, 2, 999, "v")]
     assert 0 < most_rows_per_task(stages) < TASK_CELLS / len(batch.columns)
+
+
+def test_repeated_keys_are_set_aside_without_shuffling_the_other_rows(
+    spark, warehouse, tmp_path, no_broadcast
+):
+    write_tables(tmp_path, empty=True)
+    table = warehouse.table(STOCK_IN.table_name)
+    table.create(STOCK_IN.table_schema)
+    keys = [f"string(greatest(id, 1)) AS {key}" for key in STOCK_IN.keys]
+    table.replace(spark.range(ROWS).selectExpr(*keys))
+
+    with recorded_stages(spark) as stages:
+        merged = merge_conflict(spark, str(tmp_path), warehouse.path)
+
+    assert (merged.count(), warehouse.table("stock_in_set_aside").count()) == (ROWS - 2, 2)
+    # Finding the repeated keys shuffles each key once.
+    assert 0 < shuffled_rows(stages) < 1.1 * ROWS
