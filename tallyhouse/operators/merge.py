@@ -170,7 +170,10 @@ def successive_upsert_changes(
 
     new_keys = last.where(f"{STORED_ROWS} = 0")
     first_loads = new_keys.selectExpr(*map(quoted, spec.keys), "_first_load AS _load")
-    inserts = match(batch, first_loads, [*spec.keys, "_load"], "left_semi")
+    arrival = [*spec.keys, "_load"]
+    inserts = match(screened(batch, first_loads, arrival), first_loads, arrival, "left_semi")
+    # A merge reads its inserts more than once.
+    inserts = scratch.keep(inserts.drop("_load"))
     updates = last.where(is_complete(spec.keys)).where(f"{STORED_ROWS} > 0 OR _load > _first_load")
     return _inserts(inserts, spec).unionByName(_changes(updates, spec, "'update'", "run_at"))
 

@@ -8,7 +8,7 @@ from tallyhouse.jobs.loads.merges import merge_conflict
 from tallyhouse.operators import merge
 from tallyhouse.operators.sizing import TASK_CELLS
 from tallyhouse.plans.replay import row_counts
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.spec import LoadSpec
 from tallyhouse.streaming.landing import file_stream
 from tallyhouse.streaming.queries import start
@@ -154,3 +154,15 @@ def test_repeated_keys_are_set_aside_without_shuffling_the_other_rows(
     assert (merged.count(), warehouse.table("stock_in_set_aside").count()) == (ROWS - 2, 2)
     # Finding the repeated keys shuffles each key once.
     assert 0 < shuffled_rows(stages) < 1.1 * ROWS
+
+
+def test_successive_upserts_shuffle_the_rows_of_stored_keys_once(spark, no_broadcast):
+    stored = spark.range(100).selectExpr("id AS k")
+    rows = exported(spark.range(-2, ROWS).selectExpr("id AS k", "'new' AS v"), 1)
+    batch = rows.selectExpr("* EXCEPT (k)", "k % 100 AS k")
+
+    with Scratch(spark) as scratch, recorded_stages(spark) as stages:
+        changes = merge.successive_upsert_changes(batch, stored, SPEC, ["run_at"], scratch)
+        assert_same_rows(merge.inserts_of(changes), [{"k": k, "v": "new"} for k in (-2, -1)])
+
+    assert 0 < shuffled_rows(stages) < ROWS / 10
