@@ -24,6 +24,7 @@ from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import match, screened, union_all
 from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
+from tallyhouse.operators.ranges import in_key_ranges
 from tallyhouse.operators.sizing import TASK_CELLS, input_bytes, sort_tasks, spread
 from tallyhouse.sinks.store import Note
 
@@ -122,14 +123,16 @@ class ParquetTable:
         rewritten, kept = self._split_paths(base, changes, keys)
         stored = self._scan(rewritten, base.schema or inserts_of(changes).schema)
         size = input_bytes(stored) + input_bytes(changes)
-        tasks = sort_tasks(union_all([stored, inserts_of(changes)]))
+        # Updates change neither the number of rows nor their keys.
+        extended = union_all([stored, inserts_of(changes)])
+        tasks = sort_tasks(extended)
         if size < self.small_file_bytes and tasks == 1:
             stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
             merged = apply_changes(stored, changes, keys)
         else:
             file_bytes = max(8 * self.small_file_bytes, _LEAST_FILE_BYTES)
             files = max(tasks, size // file_bytes + 1, min(len(rewritten), 4 * size // file_bytes))
-            merged = _in_key_order(apply_changes(stored, changes, keys), keys, files, "hash(*)")
+            merged = in_key_ranges(apply_changes(stored, changes, keys), extended, keys, files)
         self._write(base, merged, kept, note)
 
     def compact(self, most_parts: int = 64) -> None:

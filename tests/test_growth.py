@@ -1,11 +1,15 @@
 """What a task holds stays bounded as tables grow, and rows are shuffled only where needed."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import INTEGER, STOCK_IN, TEXT
 from tallyhouse.jobs.loads.history import row_versions
 from tallyhouse.jobs.loads.merges import merge_conflict
 from tallyhouse.operators import merge
+from tallyhouse.operators.ranges import in_key_ranges
 from tallyhouse.operators.sizing import TASK_CELLS
 from tallyhouse.plans.replay import row_counts
 from tallyhouse.scratch import Scratch, materialize
@@ -14,7 +18,7 @@ from tallyhouse.streaming.landing import file_stream
 from tallyhouse.streaming.queries import start
 from tests.support.awkward_tables import write_tables
 from tests.support.plans import configured, recorded_stages
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, collected
 
 SPEC = LoadSpec("t", "t.xlsx", {"k": INTEGER, "v": TEXT}, keys=["k"])
 ROWS = 20_000
@@ -166,3 +170,38 @@ def test_successive_upserts_shuffle_the_rows_of_stored_keys_once(spark, no_broad
         assert_same_rows(merge.inserts_of(changes), [{"k": k, "v": "new"} for k in (-2, -1)])
 
     assert 0 < shuffled_rows(stages) < ROWS / 10
+
+
+def test_an_ordered_merge_joins_its_rows_to_the_updates_once(spark, warehouse, no_broadcast):
+    table = warehouse.table("t")
+    table.replace(spark.range(ROWS).selectExpr("id AS k", "md5(string(id)) AS v"))
+    table.small_file_bytes = 32 << 10
+    changes = materialize(as_updates(spark.range(ROWS).selectExpr("id AS k", "'new' AS v")))
+
+    with recorded_stages(spark) as stages:
+        table.merge(changes, ["k"])
+
+    assert table.read().where("v = 'new'").count() == table.count() == ROWS
+    assert sum(stage.shuffleReadRecords() for stage in stages) == shuffled_rows(stages)
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "n",
+        "concat('\"ổ', n)",
+        "CAST(n / 7 AS DECIMAL(20, 4))",
+        "TIMESTAMP_NTZ '2024-01-01' + n * INTERVAL 1 HOUR",
+    ],
+)
+def test_key_ranges_are_ordered_and_even_with_null_and_hot_keys(spark, key):
+    numbers = spark.range(2000).selectExpr("if(id < 800, 900, nullif(id, 999)) AS n", "id")
+    rows = numbers.selectExpr(f"{key} AS `the.key`", "id")
+
+    ranged = in_key_ranges(rows, rows, ["the.key"], 10)
+    found = collected(ranged.withColumn("task", F.spark_partition_id()))
+
+    keys = [row["the.key"] for row in found]
+    assert keys[0] is None and keys[1:] == sorted(keys[1:])
+    assert sorted(row["id"] for row in found) == list(range(2000))
+    assert max(Counter(row["task"] for row in found).values()) < 400
