@@ -20,6 +20,7 @@ from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.spec import ORIGIN, LoadSpec, require_distinct
 
 _ONE_FOLDER_BYTES = 128 << 20
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def route_by_name(files: DataFrame, specs: Specs, name: str = "file_name") -> DataFrame:
@@ -125,7 +126,7 @@ class TypedExports(Exports):
         rows = rows.withColumn("slot", F.expr(slot)).selectExpr("* EXCEPT (cells, slot)", *typed)
         # A folder per report spares each load of a large grid the files of all the others.
         is_large = len(self.specs) > 1 and input_bytes(rows) > _ONE_FOLDER_BYTES
-        self._path = scratch.write(rows, partition_by=["report"] if is_large else [])
+        self._path = self._write_by_report(rows, scratch) if is_large else scratch.write(rows)
         self._schema = rows.schema
         return self._read(rows.columns[: -len(typed)])
 
@@ -137,6 +138,16 @@ class TypedExports(Exports):
         body = sheets.skip_footer(own_rows, accepted, [spec])
         return body.drop("report", "is_data").withColumnsRenamed(stored_names)
 
+    def _write_by_report(self, rows: DataFrame, scratch: Scratch) -> str:
+        # Unless it may keep a file open for each report, a task sorts all its rows by report.
+        settings = rows.sparkSession.conf
+        before = settings.get(_OPEN_FILES)
+        settings.set(_OPEN_FILES, len(self.specs) + 1)
+        try:
+            return scratch.write(rows, partition_by=["report"])
+        finally:
+            settings.set(_OPEN_FILES, before)
+
     def _read(self, names: Sequence[str]) -> DataFrame:
         # Spark judges the size of a selection by its share of the declared columns. With the null
         # columns of all other reports declared, a large batch would look fit to be broadcast.

@@ -11,6 +11,7 @@ from tallyhouse.jobs.loads.merges import merge_conflict
 from tallyhouse.operators import merge
 from tallyhouse.operators.ranges import in_key_ranges
 from tallyhouse.operators.sizing import TASK_CELLS
+from tallyhouse.plans.exports import TypedExports
 from tallyhouse.plans.replay import row_counts
 from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.spec import LoadSpec
@@ -205,3 +206,17 @@ def test_key_ranges_are_ordered_and_even_with_null_and_hot_keys(spark, key):
     assert keys[0] is None and keys[1:] == sorted(keys[1:])
     assert sorted(row["id"] for row in found) == list(range(2000))
     assert max(Counter(row["task"] for row in found).values()) < 400
+
+
+def test_a_large_grid_is_written_by_report_without_being_sorted(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.exports._ONE_FOLDER_BYTES", 0)
+    specs = [SPEC, LoadSpec("u", "u.xlsx", SPEC.types, keys=["k"])]
+    rows = exported(spark.range(1, 101).selectExpr("id AS k"), 1)
+    cells = "array(string(k), 'a') AS cells"
+    grid = rows.selectExpr("* EXCEPT (k)", "if(k % 4 = 0, 't', 'u') AS report", cells)
+
+    with recorded_stages(spark) as stages:
+        exports = TypedExports(grid, specs, Scratch(spark))
+
+    assert [exports.batch(spec).count() for spec in specs] == [25, 75]
+    assert [one.peakExecutionMemory() for one in stages if one.outputRecords() == 100] == [0]
