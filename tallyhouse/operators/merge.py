@@ -205,11 +205,12 @@ def overwrite(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table after a change set. Inserted rows are null in the columns they lack.
+    """The rows of a table after a change set. Inserted rows are null in the columns they lack."""
+    return apply_updates(union_all([stored, inserts_of(changes)]), updates_of(changes), keys)
 
-    Only rows that may have an updated key are shuffled to meet the updates.
-    """
-    rows, updates = union_all([stored, inserts_of(changes)]), updates_of(changes)
+
+def apply_updates(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`overwrite`, but only rows that may have an updated key are shuffled."""
     touched = overwrite(screened(rows, updates, keys), updates, keys)
     return touched.union(screened_out(rows, updates, keys))
 

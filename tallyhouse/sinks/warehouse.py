@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import match, screened, union_all
-from tallyhouse.operators.merge import apply_changes, inserts_of, updates_of
+from tallyhouse.operators.merge import apply_changes, apply_updates, inserts_of, updates_of
 from tallyhouse.operators.ranges import in_key_ranges
 from tallyhouse.operators.sizing import TASK_CELLS, input_bytes, sort_tasks, spread
 from tallyhouse.sinks.store import Note
@@ -36,6 +36,9 @@ _SMALL_FILE_CELLS = TASK_CELLS // 8
 _REWRITE_TASK_BYTES = 512 << 10
 _LEAST_FILE_BYTES = 16 << 10
 
+# Tells equal stored rows apart, and in the same way whenever a task is run again.
+_STORED_PLACE = "hash(_metadata.file_path, _metadata.row_index)"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -123,16 +126,14 @@ class ParquetTable:
         rewritten, kept = self._split_paths(base, changes, keys)
         stored = self._scan(rewritten, base.schema or inserts_of(changes).schema)
         size = input_bytes(stored) + input_bytes(changes)
-        # Updates change neither the number of rows nor their keys.
-        extended = union_all([stored, inserts_of(changes)])
-        tasks = sort_tasks(extended)
+        tasks = sort_tasks(union_all([stored, inserts_of(changes)]))
         if size < self.small_file_bytes and tasks == 1:
             stored = spread(stored, _REWRITE_TASK_BYTES, *map(quoted, keys))
             merged = apply_changes(stored, changes, keys)
         else:
             file_bytes = max(8 * self.small_file_bytes, _LEAST_FILE_BYTES)
             files = max(tasks, size // file_bytes + 1, min(len(rewritten), 4 * size // file_bytes))
-            merged = in_key_ranges(apply_changes(stored, changes, keys), extended, keys, files)
+            merged = _merged_in_key_order(stored, changes, keys, files)
         self._write(base, merged, kept, note)
 
     def compact(self, most_parts: int = 64) -> None:
@@ -149,8 +150,8 @@ class ParquetTable:
     def cluster(self, keys: Sequence[str], file_bytes: int = 8 * SMALL_FILE_BYTES) -> None:
         """Rewrite the whole table in key order, as after starting it from unordered files."""
         base = self.latest()
-        rows, place = self.read(base), "hash(_metadata.file_path, _metadata.row_index)"
-        ordered = _in_key_order(rows, keys, input_bytes(rows) // file_bytes + 1, place)
+        rows = self.read(base)
+        ordered = _in_key_order(rows, keys, input_bytes(rows) // file_bytes + 1, _STORED_PLACE)
         self._write(base, ordered, kept=(), note=None)
 
     def publish(self, version: Version) -> None:
@@ -249,6 +250,20 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.path}/{name}")
 
 
+def _merged_in_key_order(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], files: int
+) -> DataFrame:
+    """The rows after a change set, in ranges of keys.
+
+    An update makes all rows of its key equal, so a hot key is dealt out by where they came from.
+    """
+    inserts = inserts_of(changes.selectExpr("*", "hash(*) AS _salt"))
+    extended = union_all([stored.selectExpr("*", f"{_STORED_PLACE} AS _salt"), inserts])
+    # Updates change neither the number of rows nor their keys.
+    merged = apply_updates(extended, updates_of(changes), keys)
+    return in_key_ranges(merged, extended, keys, files).drop("_salt")
+
+
 def _in_key_order(rows: DataFrame, keys: Sequence[str], files: int, salt: str) -> DataFrame:
     """``rows`` in ranges of keys; the SQL ``salt`` lets a hot key continue in the next range."""
     columns = [quoted(key) for key in keys]

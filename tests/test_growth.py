@@ -186,6 +186,22 @@ def test_an_ordered_merge_joins_its_rows_to_the_updates_once(spark, warehouse, n
     assert sum(stage.shuffleReadRecords() for stage in stages) == shuffled_rows(stages)
 
 
+@pytest.mark.parametrize("is_stored", [True, False], ids=["overwritten", "inserted"])
+def test_equal_rows_of_a_hot_key_are_sorted_by_many_tasks(spark, warehouse, is_stored):
+    others = spark.range(1, ROWS + 1).selectExpr("id AS k", "md5(string(id)) AS v")
+    table = warehouse.table("t")
+    table.replace(others.union(others.selectExpr("0L AS k", "v")) if is_stored else others)
+    table.small_file_bytes = 8 << 10
+    hot = exported(others, 2).selectExpr("* EXCEPT (k, v)", "0L AS k", "'new' AS v")
+    batch = exported(others, 1).unionByName(hot)
+
+    table.merge(materialize(merge.upsert_changes(batch, table.read(), SPEC, "NULL")), ["k"])
+
+    assert_same_rows(table.read(), collected(others) + [{"k": 0, "v": "new"}] * ROWS)
+    per_file = table.read().where("k = 0").groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in per_file.collect()) < ROWS / 3
+
+
 @pytest.mark.parametrize(
     "key",
     [
